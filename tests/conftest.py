@@ -7,6 +7,9 @@ from tests.support.awkward import write_awkward_dataset
 from tests.support.tables import Log, write_dataset
 from viewmart.streaming.runner import Schedule
 
+# The tests run thousands of tiny queries, for which the JVM's optimising compiler only costs time.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +23,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.sql.shuffle.partitions", "8")

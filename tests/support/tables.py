@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewmart.schemas import EVENT_FIELDS, MESSAGE_FIELDS, PRODUCT_VIEW, Fields, ddl
 from viewmart.sources.datasets import TABLE_FIELDS, table_path
@@ -94,3 +95,8 @@ class Log:
 
     def stream(self) -> DataFrame:
         return stream_saved_log(self._spark, str(self._folder), {"maxFilesPerTrigger": "1"})
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with a text column whose computation fails on the executors."""
+    return rows.repartition(1).withColumn(column, F.raise_error("planned failure").cast("string"))

@@ -33,17 +33,18 @@ def all_jobs() -> dict[str, Job]:
 def specification(function: Job) -> str | None:
     """DuckDB SQL that states the job's result, or None if SQL cannot state it.
 
-    It is kept as `sql/<job>.sql` beside the job's module. `{{name}}` in it stands for the shared
-    query `viewmart/sql/<name>.sql`.
+    It is kept as `sql/<job>.sql` beside the job's module.
     """
     package = function.__module__.rpartition(".")[0]
     file = resources.files(package) / "sql" / f"{function.__name__}.sql"
-    return _expand(file.read_text(encoding="utf-8")) if file.is_file() else None
+    return expand_sql(file.read_text(encoding="utf-8")) if file.is_file() else None
 
 
-def _expand(sql: str) -> str:
+def expand_sql(sql: str) -> str:
+    """Replace each `{{name}}` by the shared query or expression in `viewmart/sql/<name>.sql`."""
+
     def shared(match: re.Match) -> str:
         file = resources.files("viewmart") / "sql" / f"{match[1]}.sql"
-        return _expand(file.read_text(encoding="utf-8"))
+        return expand_sql(file.read_text(encoding="utf-8"))
 
     return _INCLUDE.sub(shared, sql)

@@ -23,12 +23,16 @@ class Folder:
         """The full path of `name`. A name that is a full path already is returned as it is."""
         return name if ":/" in name else f"{self.path}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether the entry exists."""
+        return self._system.exists(self._child(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The entries of a subfolder; none if it does not exist."""
-        child = self._child(subfolder)
-        if not self._system.exists(child):
+        if not self.has(subfolder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(child)]
+        entries = self._system.listStatus(self._child(subfolder))
+        return [entry.getPath().getName() for entry in entries]
 
     def size(self, name: str = "") -> int:
         """Total bytes under `name`."""

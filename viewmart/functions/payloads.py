@@ -16,7 +16,6 @@ from viewmart.schemas import EVENT_FIELDS, ddl
 
 # Switches off the parser's extensions to RFC 8259.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _SCALAR_TYPES = ("bigint", "boolean")
 
@@ -34,11 +33,6 @@ def is_json(value: ColumnOrName = "value") -> Column:
     return whole.isNotNull()
 
 
-def opens_object(value: ColumnOrName = "value") -> Column:
-    """Whether the payload starts like a JSON object."""
-    return _text(value).rlike(_OPENS_OBJECT)
-
-
 def parse_events(value: ColumnOrName = "value", names: Iterable[str] = EVENT_FIELDS) -> Column:
     """The named event fields as a struct, or null unless the payload is one JSON object.
 

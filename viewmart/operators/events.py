@@ -68,6 +68,6 @@ def views_in_messages(messages: DataFrame, names: Iterable[str] = VIEW_COLUMNS)
     return kept_views(decode_events(messages, needed), LOG_ORDER)
 
 
-def views_in_archive(archive: DataFrame) -> DataFrame:
-    """The kept views of archived events, with their `archive_id` and the fields of a fact."""
-    return kept_views(archive.select(*ARCHIVE_ORDER, *VIEW_COLUMNS), ARCHIVE_ORDER)
+def views_in_archive(archive: DataFrame, arrival: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:
+    """The kept views of archived events, with the `arrival` columns and the fields of a fact."""
+    return kept_views(archive.select(*arrival, *VIEW_COLUMNS), arrival)

@@ -39,7 +39,7 @@ BATCH_LOG = "loaded_batches"
 _SETTINGS = "spark.viewmart.jdbc."
 _STAGED_NO = "staged_no"
 _STAGING_ATTEMPTS = 3
-_ROWS_PER_CALL = "10000"
+_DEFAULT_PROPERTIES = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
@@ -94,25 +94,15 @@ class Database:
 class DatabaseWarehouse(Warehouse):
     """A warehouse whose tables all lie in the database at `url`.
 
-    `properties` are options of Spark's JDBC source, such as `user` and `password`. At most
-    `connections` tasks talk to the database at a time.
+    `properties` are options of Spark's JDBC source, such as `user`, `password` and
+    `numPartitions`, the number of tasks that may talk to the database at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        properties: Mapping[str, str] | None = None,
-        connections: int = 8,
-    ):
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
         self._spark = spark
-        self._url = url
-        self._properties = {
-            "batchsize": _ROWS_PER_CALL,
-            "fetchsize": _ROWS_PER_CALL,
-            **(properties or {}),
-        }
-        self._connections = connections
+        self.url = url
+        self._properties = {**_DEFAULT_PROPERTIES, **(properties or {})}
+        self._connections = int(self._properties.pop("numPartitions"))
         self._text_type = "CLOB" if url.startswith("jdbc:derby:") else "TEXT"
         self._columns: dict[str, list[str]] = {}
         self.database = Database(spark, url, self._properties)
@@ -159,7 +149,7 @@ class DatabaseWarehouse(Warehouse):
                 "upperBound": high + 1,
                 "numPartitions": self._connections,
             }
-        table = self._spark.read.jdbc(self._url, name, properties=self._properties, **split)
+        table = self._spark.read.jdbc(self.url, name, properties=self._properties, **split)
         return table.drop(ROW_NO, KEY_DIGEST)
 
     def _create_missing_tables(self) -> None:
@@ -218,7 +208,7 @@ class DatabaseWarehouse(Warehouse):
         raise RuntimeError(f"Tasks kept being repeated while the rows for {name} were staged.")
 
     def _fill(self, staging: str, rows: DataFrame) -> None:
-        rows.write.jdbc(self._url, staging, mode="append", properties=self._properties)
+        rows.write.jdbc(self.url, staging, mode="append", properties=self._properties)
 
 
 def embedded_database(spark: SparkSession) -> DatabaseWarehouse:

@@ -36,6 +36,7 @@ SMALL_FOLDER_BYTES = 32 << 20
 AGE = "_age"
 
 _VERSIONS = "_versions"
+_WRITE_FOLDER = "write="
 _DATE_FOLDER = "/date="
 
 
@@ -132,6 +133,18 @@ class Table:
         if added:
             self._publish(added, [old for old in version.folders if _date_of(old) in dates], batch)
 
+    def unused_folders(self) -> list[str]:
+        """The paths of written folders that are no longer, or not yet, part of the table.
+
+        Those left by earlier runs are never removed here. An operator may delete them once no
+        running job can still be reading or writing them.
+        """
+        used = set(self.version().folders)
+        partly_used = {folder.partition(_DATE_FOLDER)[0] for folder in used if _date_of(folder)}
+        found = [name for name in self._root.names("") if name.startswith(_WRITE_FOLDER)]
+        found += [dated for folder in sorted(partly_used) for dated in self._dates_in(folder)]
+        return [self._root.locate(name) for name in found if name not in used | partly_used]
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders)
 
@@ -147,17 +160,22 @@ class Table:
         by_date = reader.option("basePath", self._root.path).parquet(*dated).select(rows.columns)
         return rows.unionByName(by_date) if flat else by_date
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder, written = self._root.new_name("write="), Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._root.locate(folder))
-        if written.get["rows"]:
+    def _write(self, rows: DataFrame, then: Callable[[DataFrame], DataFrame] | None = None) -> list[str]:
+        """Write `then(rows)` to a new folder. Returns no folder if `rows` turns out to be empty."""
+        folder, seen = self._root.new_name(_WRITE_FOLDER), Observation()
+        rows = rows.observe(seen, F.count("*").alias("rows"))
+        (then(rows) if then else rows).write.parquet(self._root.locate(folder))
+        if seen.get.get("rows"):
             return [folder]
         self._root.remove_if_own(folder)
         return []
 
     def _write_by_date(self, rows: DataFrame) -> list[str]:
-        folder = self._root.new_name("write=")
+        folder = self._root.new_name(_WRITE_FOLDER)
         write_by_date(rows, self._root.locate(folder))
+        return self._dates_in(folder)
+
+    def _dates_in(self, folder: str) -> list[str]:
         return sorted(filter(_date_of, (f"{folder}/{name}" for name in self._root.names(folder))))
 
     def _publish(
@@ -212,8 +230,8 @@ class MergingTable(Table):
         if version.holds(batch):
             return
         newest = self._folders_to_rewrite(version.folders)
-        layers = [self._scan([folder]) for folder in newest] + [rows.select(*self.fields)]
-        added = self._write(self._combined(layers))
+        stored = [self._scan([folder]) for folder in newest]
+        added = self._write(rows.select(*self.fields), lambda new: self._combined([*stored, new]))
         if added:
             self._publish(added, newest, batch)
 
@@ -251,7 +269,7 @@ def write_by_date(rows: DataFrame, path: str) -> None:
 
 def _date_of(folder: str) -> str:
     """The date in the name of a folder that this table wrote by date; '' for any other."""
-    return folder.partition(_DATE_FOLDER)[2] if folder.startswith("write=") else ""
+    return folder.partition(_DATE_FOLDER)[2] if folder.startswith(_WRITE_FOLDER) else ""
 
 
 def _version_file(version: Version) -> str:

@@ -1,7 +1,12 @@
-"""A folder of Parquet tables, each stored as `<name>.parquet`, on which the named jobs run."""
+"""A folder of Parquet tables, each stored as `<name>.parquet`, on which the named jobs run.
+
+The folder of a warehouse that the loader maintains can stand in for the `stored_*` tables, so that
+reports and audits run on it directly.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmart.files import Folder
 from viewmart.functions.agents import AgentRules
 from viewmart.schemas import (
     AGENT_RULE_FIELDS,
@@ -13,6 +18,7 @@ from viewmart.schemas import (
     MESSAGE_FIELDS,
     ddl,
 )
+from viewmart.sinks.warehouse import FolderWarehouse
 from viewmart.sources.topic import read_saved_log, stream_saved_log
 
 # The names under which a dataset holds the tables of an existing warehouse.
@@ -23,6 +29,7 @@ STORED_NAMES = {
     "dim_user_agent": "stored_agents",
     FACT_TABLE: "stored_views",
 }
+_STAR_NAMES = {stored: name for name, stored in STORED_NAMES.items()}
 
 TABLE_FIELDS = {
     "topic_messages": MESSAGE_FIELDS,
@@ -41,6 +48,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, with its declared schema."""
+    if name in _STAR_NAMES and Folder(spark, data_dir).has(FACT_TABLE):
+        return FolderWarehouse(spark, data_dir).read(_STAR_NAMES[name]).select(*TABLE_FIELDS[name])
     return spark.read.schema(ddl(TABLE_FIELDS[name])).parquet(table_path(data_dir, name))
 
 

@@ -1,7 +1,8 @@
 """Live tables about products.
 
 Counts are kept in Spark's state store without a watermark, so an event corrects them however late
-it comes. Each batch passes only the changed rows on to the table.
+it comes. Each batch passes only the changed rows on to the table. They hold totals rather than
+increments, so merging a replayed batch again does no harm.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,7 @@ def start_hourly_views(
         .groupBy("hour_start", "product_id")
         .agg(F.count_if(~F.col("is_view")).alias("deliveries"), F.count_if("is_view").alias("views"))
     )
-    return start_batches(counts, table.merge, schedule)
+    return start_batches(counts, lambda changed, _: table.merge(changed), schedule)
 
 
 def trending_table(spark: SparkSession, path: str) -> MergingTable:
@@ -88,7 +89,7 @@ def start_trending(messages: DataFrame, table: MergingTable, schedule: Schedule)
         .agg(F.count("*").alias("devices"))
         .withColumn("rank", F.lit(None).cast("int"))
     )
-    return start_batches(counts, table.merge, schedule)
+    return start_batches(counts, lambda changed, _: table.merge(changed), schedule)
 
 
 def unknown_products_table(spark: SparkSession, path: str) -> MergingTable:
@@ -124,8 +125,8 @@ def start_unknown_products(
         )
     )
 
-    def merge_unknown(changed: DataFrame, batch: BatchId) -> None:
-        table.merge(changed.join(products, "product_id", "left_anti"), batch)
+    def merge_unknown(changed: DataFrame, _: BatchId) -> None:
+        table.merge(changed.join(products, "product_id", "left_anti"))
 
     return start_batches(sightings, merge_unknown, schedule)
 

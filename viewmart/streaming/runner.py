@@ -66,7 +66,8 @@ def start_batches(
     """Call `handle` with the new or changed rows of each batch.
 
     After a failure the same rows come again with the same id. The id names the query as well,
-    because batch numbers start from 0 with every new checkpoint.
+    because batch numbers start from 0 with every new checkpoint. If the stream has state, `handle`
+    must read all rows even then, since reading them is what saves the state.
     """
 
     def handle_batch(rows: DataFrame, number: int) -> None:
@@ -84,7 +85,7 @@ def await_query(query: StreamingQuery) -> Counter[str]:
     while not ended:
         ended = query.awaitTermination(_POLL_SECONDS)
         for progress in query.recentProgress:
-            if progress.batchId <= reported or not progress.numInputRows:
+            if progress.batchId <= reported or not progress.observedMetrics:
                 continue
             reported = progress.batchId
             for name, counts in progress.observedMetrics.items():
