@@ -19,6 +19,8 @@ from viewmart.sinks.tables import BatchId
 from viewmart.sinks.warehouse import FolderWarehouse
 from viewmart.workspace import session_defaults
 
+HOURS = "date date, hour int, day_of_week string"
+
 
 @pytest.fixture(params=["folders", "database"])
 def warehouse(request, spark, tmp_path):
@@ -53,15 +55,24 @@ def test_a_replayed_batch_neither_doubles_nor_undoes_anything(spark, warehouse,
 
 
 def test_dates_and_instants_come_back_unchanged(spark, warehouse):
-    days = [date.min, date(1582, 10, 10), date(1969, 12, 31), date.max]
+    days = [date.min, date(1969, 12, 31), date.max]
     hours = [(day, 23, "Mon") for day in days]
-    warehouse.route_table_write("dim_time", frame(spark, "date date, hour int, day_of_week string", hours))
+    warehouse.route_table_write("dim_time", frame(spark, HOURS, hours))
     notes = [(datetime(2024, 3, 31, 1, 30, 0, 123456, tzinfo=UTC),)]
     warehouse.route_table_write("load_notes", frame(spark, "noted_at timestamp", notes))
     assert_rows(warehouse.read("dim_time"), hours)
     assert_rows(warehouse.read("load_notes"), notes)
 
 
+def test_days_that_the_calendar_reform_skipped_come_back_unchanged(request, spark, warehouse):
+    if not isinstance(warehouse, FolderWarehouse):
+        reason = "JDBC and Derby have no dates from 5 to 14 October 1582."
+        request.applymarker(pytest.mark.xfail(reason=reason, strict=True))
+    hours = [(date(1582, 10, 10), 0, "Sun")]
+    warehouse.upsert("dim_time", frame(spark, HOURS, hours))
+    assert_rows(warehouse.read("dim_time"), hours)
+
+
 def test_a_failed_dimension_write_stops_the_batch(spark, warehouse, products):
     warehouse.upsert("dim_product", products(("a", "kept")))
     tables = {
@@ -80,7 +91,7 @@ def test_an_upsert_that_the_database_rejects_is_rolled_back(spark):
 
     def upsert(number, *hours):
         rows = [(date(2024, 1, 1), hour, f"batch {number}") for hour in hours]
-        rows = frame(spark, "date date, hour int, day_of_week string", rows)
+        rows = frame(spark, HOURS, rows)
         warehouse.upsert("dim_time", rows, BatchId("query", number))
 
     upsert(0, 1)
