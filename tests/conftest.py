@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import write_awkward_dataset
 from tests.support.tables import Log, write_dataset
+from viewmart.operators.skew import MIN_PART_ROWS
 from viewmart.streaming.runner import Schedule
 
 # The tests run thousands of tiny queries, for which the JVM's optimising compiler only costs time.
@@ -13,9 +14,9 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UsePa
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in an unusual time zone and without automatic broadcasts.
+    """A session in an unusual time zone, which would show any dependence on the zone.
 
-    The first shows any dependence on the zone. The second makes joins take the path of large data.
+    It does not broadcast by itself and salts small keys, so that joins take the path of large data.
     """
     folder = tmp_path_factory.mktemp("spark")
     session = (
@@ -30,6 +31,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config(MIN_PART_ROWS, "50")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

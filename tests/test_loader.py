@@ -27,9 +27,10 @@ class WatchedWarehouse(FolderWarehouse):
         self.writes = []
         self._fail_after = fail_after
 
-    def route_table_write(self, name, rows, batch=None):
-        super().route_table_write(name, rows, batch)
-        self.writes.append((batch.number, name))
+    def publish(self, name, change):
+        super().publish(name, change)
+        if change.added:
+            self.writes.append((change.batch.number, name))
         if name == self._fail_after:
             raise RuntimeError("planned failure")
 
@@ -50,15 +51,16 @@ def stored_facts(warehouse):
 
 def test_batches_are_deduplicated_counted_and_written_in_order(log, run, caplog):
     referrer = "https://a.example/"
+    keys = {"product_id": "1", "referrer_url": referrer, "user_agent": ""}
     log.add(
         {"_id": "a", "collection": "place_order"},
-        view("a", product_id="1", current_url="newer event", time_stamp=9, referrer_url=referrer),
+        view("a", current_url="newer event", time_stamp=9, **keys),
         view("a", product_id="2"),
         view(None, product_id="1", current_url="older event", time_stamp=8),
         view(None),
         b"not JSON",
     )
-    log.add(view("a", product_id="1", current_url="later batch", time_stamp=1, referrer_url=referrer))
+    log.add(view("a", current_url="later batch", time_stamp=1, **keys))
     with caplog.at_level(logging.INFO, "viewmart"):
         warehouse = run()
 
@@ -85,7 +87,7 @@ def test_a_stopped_batch_is_finished_once_by_the_next_run(log, run, stop_after):
         run(fail_after=stop_after)
 
     resumed = run()
-    assert {number for number, _ in resumed.writes} == {1}
+    assert resumed.writes == ([] if stop_after == FACT_TABLE else [(1, FACT_TABLE)])
     assert_rows(stored_facts(resumed), [(0, "a", 0), (1, "b", 1)])
     assert_rows(resumed.read("dim_product"), [("1", "second")])
     assert run().writes == []

@@ -10,7 +10,7 @@ from tests.support.awkward import BROKEN_PAYLOADS
 from tests.support.compare import records
 from tests.support.tables import messages
 from viewmart.functions.payloads import decode_payload, is_json, member_types, options_to_json
-from viewmart.operators.events import decode_events
+from viewmart.operators.events import decode_collection, decode_events
 from viewmart.schemas import EVENT_FIELDS
 
 NO_MEMBERS = dict.fromkeys(["option_label", "option_id", "value_label", "value_id"])
@@ -111,6 +111,11 @@ def test_options_become_compact_json_without_null_members(spark):
     assert [record["text"] for record in texts] == expected
 
 
+def test_a_kind_is_recognised_when_written_with_escapes(spark):
+    payloads = [b'{"collection": "view\\u005fproduct_detail"}', b'{"id": "view_product_detail"}']
+    assert [view.offset for view in decode_collection(messages(spark, payloads), []).collect()] == [0]
+
+
 def test_filters_do_not_parse_the_payload_again(spark, capsys):
     events = decode_events(messages(spark, [{}]).repartition(2))
     events.where((F.col("collection") == "a") & F.col("_id").isNotNull()).explain()

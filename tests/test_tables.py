@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.tables import failing, frame
-from viewmart.sinks.tables import BatchId, ConcurrentChange, MergingTable, Table, newest_wins
+from viewmart.sinks.tables import MergingTable, Table, newest_wins
+from viewmart.sinks.versions import BatchId, ConcurrentChange
 
 FIELDS = {"key": "string", "value": "string"}
 
@@ -83,6 +84,20 @@ def test_only_the_given_dates_are_replaced(spark, tmp_path):
     assert_rows(table.read(), [(first, 1), (second, 2), (None, 2)])
 
 
+def test_deleting_rewrites_only_the_folders_with_matching_rows(table, pairs):
+    days = F.when(F.col("value") == "early", "0001-01-01").otherwise("9999-12-31").cast("date")
+    rows = pairs(("old", "early"), ("a", "early"), ("b", "late"))
+    table.replace(rows.withColumn("date", days), by_date=True)
+    table.append(pairs(("old", "appended"), (None, "appended")))
+    table.append(pairs(("c", "appended")))
+    _, late_day, _, last_append = table.version().folders
+
+    table.delete_where(F.col("key") == "old")
+    assert table.version().folders[0].endswith("date=0001-01-01")
+    assert table.version().folders[2:] == [late_day, last_append]
+    assert_rows(table.read().select("key"), [("a",), ("b",), (None,), ("c",)])
+
+
 def test_upserts_overwrite_insert_and_never_delete(spark, tmp_path, pairs):
     table = keyed(spark, tmp_path)
     table.merge(pairs(("1", "a"), ("2", "b")))

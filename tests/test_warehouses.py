@@ -15,7 +15,7 @@ from viewmart.sinks.database import (
     merge_statement,
     session_database,
 )
-from viewmart.sinks.tables import BatchId
+from viewmart.sinks.versions import BatchId
 from viewmart.sinks.warehouse import FolderWarehouse
 from viewmart.workspace import session_defaults
 

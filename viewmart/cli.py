@@ -15,7 +15,7 @@ from viewmart.operators.events import decode_events
 from viewmart.plans import derived, facts, loads, maintenance
 from viewmart.settings import Settings, SettingsError, rules_at
 from viewmart.sinks.streams import console_sink, folder_sink
-from viewmart.sinks.tables import BatchId
+from viewmart.sinks.versions import BatchId
 from viewmart.sinks.warehouse import FolderWarehouse
 from viewmart.sources.topic import read_dump
 from viewmart.streaming import dedup, devices, products

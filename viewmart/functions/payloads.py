@@ -33,6 +33,14 @@ def is_json(value: ColumnOrName = "value") -> Column:
     return whole.isNotNull()
 
 
+def may_hold(word: str, value: ColumnOrName = "value") -> Column:
+    """False only if the payload cannot hold the ASCII `word`, written plainly or with escapes.
+
+    A search of the bytes costs a small fraction of parsing them.
+    """
+    return _text(value).contains(word) | _text(value).contains("\\u00")
+
+
 def parse_events(value: ColumnOrName = "value", names: Iterable[str] = EVENT_FIELDS) -> Column:
     """The named event fields as a struct, or null unless the payload is one JSON object.
 

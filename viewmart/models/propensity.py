@@ -94,8 +94,13 @@ def fit(labelled: DataFrame) -> CartModel:
 def cart_propensity(
     spark: SparkSession, data_dir: str, train_until: datetime = DEFAULT_TRAIN_UNTIL
 ) -> DataFrame:
-    """Learn from the views before `train_until` which ones lead to a cart, and score the rest."""
+    """Learn from the views before `train_until` which ones lead to a cart, and score the rest.
+
+    The last 30 minutes of those views are not learned from, as their outcome was not yet known.
+    """
     views = labelled_views(read_table(spark, data_dir, "event_archive"))
-    is_training = F.col("time_stamp") < int(train_until.timestamp())
-    probability = fit(views.where(is_training)).probability()
-    return views.where(~is_training).select("archive_id", "carted", probability.alias("probability"))
+    time, cutoff = F.col("time_stamp"), int(train_until.timestamp())
+    model = fit(views.where(time < cutoff - CART_SECONDS))
+    return views.where(time >= cutoff).select(
+        "archive_id", "carted", model.probability().alias("probability")
+    )

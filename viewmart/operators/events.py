@@ -1,4 +1,4 @@
-"""From raw messages to clean events. Apart from `kept_views`, all of this works on streams too."""
+"""From raw messages to clean events. All but the deduplication works on streams too."""
 
 from collections.abc import Iterable, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions import ColumnOrName
-from viewmart.functions.payloads import parse_events
+from viewmart.functions.payloads import may_hold, parse_events
 from viewmart.functions.times import is_usable_time
 from viewmart.operators.ranking import dedup_by_key
 from viewmart.schemas import EVENT_FIELDS, PRODUCT_VIEW, VIEW_COLUMNS
@@ -36,6 +36,18 @@ def filter_collection(events: DataFrame, collection: str = PRODUCT_VIEW) -> Data
     return events.where(F.col("collection") == collection)
 
 
+def decode_collection(
+    messages: DataFrame,
+    names: Iterable[str],
+    collection: str = PRODUCT_VIEW,
+    keep: Sequence[ColumnOrName] = LOG_ORDER,
+) -> DataFrame:
+    """The decoded events of one kind. Most messages of other kinds are dropped unparsed."""
+    candidates = messages.where(may_hold(collection))
+    events = decode_events(candidates, dict.fromkeys((*names, "collection")), keep)
+    return filter_collection(events, collection)
+
+
 def drop_null_keys(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     """The rows in which none of `keys` is null. '' is a value."""
     for key in keys:
@@ -64,8 +76,7 @@ def kept_views(events: DataFrame, arrival: Sequence[ColumnOrName]) -> DataFrame:
 
 def views_in_messages(messages: DataFrame, names: Iterable[str] = VIEW_COLUMNS) -> DataFrame:
     """The kept views of a batch of messages, with their place in the log and the named fields."""
-    needed = dict.fromkeys(("_id", "collection", *names))
-    return kept_views(decode_events(messages, needed), LOG_ORDER)
+    return dedup_by_key(decode_collection(messages, ("_id", *names)), ["_id"], LOG_ORDER)
 
 
 def views_in_archive(archive: DataFrame, arrival: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:

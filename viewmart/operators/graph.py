@@ -47,9 +47,9 @@ def sending_along(edges: DataFrame) -> Iterator[Send]:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes of undirected edges. A component is named by some member.
 
-    Each pass merges every node into its neighbour with the lowest random draw. That shrinks any
-    graph by a constant factor, so even a long chain takes a logarithmic number of passes
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each pass merges every node into the one with the lowest random draw within two steps. That
+    shrinks any graph by a constant factor, so even a long chain takes a logarithmic number of
+    passes (Lacki et al., "Connected components at scale via local contractions", 2018).
     """
     reverse = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
     links = edges.select("source", "target").unionByName(reverse)
@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links, hubs, seen = materialize_with_hot_keys(between, ["source"])
         if not seen["rows"]:
             break
-        leaders, popular, _ = materialize_with_hot_keys(_leaders(links, draw), ["component"])
+        leaders, popular, _ = materialize_with_hot_keys(_leaders(links, hubs, draw), ["component"])
         merges.append((leaders, popular))
         for end in ("source", "target"):
             links = salted_join(links, leaders.withColumnRenamed("node", end), [end], hot=hubs)
@@ -74,12 +74,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _leaders(links: DataFrame, draw: int) -> DataFrame:
+def _leaders(links: DataFrame, hubs: HotKeys, draw: int) -> DataFrame:
     def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(draw), end).alias("number"), F.col(end).alias("node"))
 
     lowest = F.min(F.least(ticket("source"), ticket("target")))
-    return links.groupBy(F.col("source").alias("node")).agg(lowest["node"].alias("component"))
+    within_one_step = links.groupBy("source").agg(lowest.alias("ticket"))
+    return (
+        salted_join(links, within_one_step, ["source"], hot=hubs)
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.min("ticket")["node"].alias("component"))
+    )
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -109,17 +114,19 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """(node, depth): the fewest edges from any start to each node that can be reached."""
-    edges, hubs, _ = materialize_with_hot_keys(edges.distinct(), ["source"])
-    candidates = starts.select("node", F.lit(0).alias("depth"))
-    for depth in count():
-        is_new = F.col("depth") == depth
-        nearest = candidates.groupBy("node").agg(F.min("depth").alias("depth"))
-        reached, seen = materialize_observing(nearest, new=F.count_if(is_new))
-        if not seen["new"]:
-            return reached
-        frontier = reached.where(is_new).select(F.col("node").alias("source"))
-        onward = salted_join(edges, frontier, ["source"], "left_semi", hubs)
-        candidates = reached.union(onward.select("target", F.lit(depth + 1)))
+    own_and_outgoing = F.stack(F.lit(2), "source", "target", "target", "target")
+    links = edges.select(own_and_outgoing).union(starts.select("node", "node")).distinct()
+    reached = starts.select("node", F.lit(0).alias("depth"))
+    depth, stays = F.col("depth"), F.col("source") == F.col("target")
+    nearest = F.min(F.when(stays, depth).otherwise(depth + 1)).alias("depth")
+    with sending_along(links.toDF("source", "target")) as send:
+        for levels in _passes():
+            for level in levels:
+                sent = send(reached).where(stays | (depth == level))
+                reached = sent.groupBy(F.col("target").alias("node")).agg(nearest)
+            reached, seen = materialize_observing(reached, frontier=F.count_if(depth == levels.stop))
+            if not seen["frontier"]:
+                return reached
 
 
 def pagerank(
@@ -173,8 +180,8 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, unsettled: float = 0.02
     """
     labels = nodes.select("node", F.col("node").alias("label"))
     with sending_along(_with_own_edges(edges, nodes)) as send:
-        for first_step in count(step=_STEPS_PER_PASS):
-            for step in range(first_step, first_step + _STEPS_PER_PASS):
+        for steps in _passes():
+            for step in steps:
                 labels = _label_step(send(labels.select("node", "label")), step)
             labels, seen = materialize_observing(
                 labels, nodes=F.count("*"), restless=F.count_if("restless")
@@ -200,6 +207,11 @@ def _label_step(sent: DataFrame, step: int) -> DataFrame:
     )
 
 
+def _passes() -> Iterator[range]:
+    """The step numbers of each pass, without end."""
+    return (range(first, first + _STEPS_PER_PASS) for first in count(step=_STEPS_PER_PASS))
+
+
 def _with_own_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add a weightless edge, marked `own`, by which each node hands its state to itself."""
     own = nodes.select(

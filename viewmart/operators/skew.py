@@ -19,9 +19,12 @@ SALT = "_salt"
 MAX_HOT_KEYS = 64
 MAX_BROADCAST_ROWS = 100_000
 
+# The session setting for the fewest rows that are worth a part of their own.
+MIN_PART_ROWS = "spark.viewmart.skew.minPartRows"
+DEFAULT_MIN_PART_ROWS = 2_000
+
 _TRACKED_KEYS = 2_048
 _PARTS_PER_TASK = 4
-_SMALLEST_PART = 256
 
 
 @dataclass(frozen=True)
@@ -104,6 +107,8 @@ def _leaders(keys: Sequence[str]) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], total: int, leaders: list[Row]) -> HotKeys:
-    part = max(total / (parallelism(rows.sparkSession) * _PARTS_PER_TASK), _SMALLEST_PART)
+    spark = rows.sparkSession
+    smallest = int(spark.conf.get(MIN_PART_ROWS, str(DEFAULT_MIN_PART_ROWS)))
+    part = max(total / (parallelism(spark) * _PARTS_PER_TASK), smallest)
     parts = {key: ceil(count / part) for key, count in leaders if count > part}
     return HotKeys(parts, [rows.schema[key].dataType for key in keys])

@@ -10,7 +10,6 @@ a `row_no` by which reads are split. Tables that exist already are used as they
 """
 
 import re
-import tempfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from itertools import pairwise
@@ -19,6 +18,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmart.files import Folder
+from viewmart.operators.events import drop_null_keys
 from viewmart.operators.ranking import dedup_by_key
 from viewmart.schemas import (
     DIMENSION_FIELDS,
@@ -28,9 +29,9 @@ from viewmart.schemas import (
     LINEAGE_FIELDS,
     Fields,
 )
-from viewmart.sinks.tables import BatchId
+from viewmart.sinks.versions import BatchId
 from viewmart.sinks.warehouse import Warehouse
-from viewmart.workspace import settings_under
+from viewmart.workspace import output_folder, settings_under
 
 ROW_NO = "row_no"
 KEY_DIGEST = "key_digest"
@@ -113,7 +114,8 @@ class DatabaseWarehouse(Warehouse):
             return
         keys = DIMENSION_KEYS[name]
         values = [column for column in DIMENSION_FIELDS[name] if column not in keys]
-        rows = dedup_by_key(rows.select(*keys, *values), keys, [F.desc(value) for value in values])
+        keyed = drop_null_keys(rows, keys).select(*keys, *values)
+        rows = dedup_by_key(keyed, keys, [F.desc(value) for value in values])
         if KEY_DIGEST in self._columns[name]:
             rows = rows.withColumn(KEY_DIGEST, F.sha2(F.concat_ws("|", *keys), 256))
             keys = [KEY_DIGEST]
@@ -216,11 +218,13 @@ def embedded_database(spark: SparkSession) -> DatabaseWarehouse:
 
     No other process can see it, so it serves only sessions whose tasks run in this one.
     """
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    scheme, _, folder = Folder(spark, output_folder(spark, "database")).path.partition(":")
+    if scheme != "file" or not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"Name a database that all executors can reach in {_SETTINGS}url.")
-    folder = tempfile.mkdtemp(prefix="viewmart-database-")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return DatabaseWarehouse(spark, f"jdbc:derby:{folder}/warehouse;create=true")
+    # Without this, Derby writes a log file to the working directory. Errors are raised anyway.
+    no_log = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", no_log)
+    return DatabaseWarehouse(spark, f"jdbc:derby:{folder};create=true")
 
 
 def session_database(spark: SparkSession) -> DatabaseWarehouse:

@@ -11,20 +11,18 @@ Readers see the old table until the version file appears, and a failed write cha
 version also records the last batch of each writer, so that a replayed batch is recognised.
 """
 
-import json
 import time
 from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.files import Folder
+from viewmart.operators.counts import union_all
 from viewmart.operators.ranking import dedup_by_key
 from viewmart.schemas import Fields, ddl
+from viewmart.sinks.versions import BatchId, Change, Version
 
 # How long replaced folders stay, so that queries which started earlier can finish.
 GRACE_SECONDS = 3_600
@@ -35,37 +33,15 @@ SMALL_FOLDER_BYTES = 32 << 20
 # In the input of a merging table's `combine`: 0 for the newest rows, higher for older ones.
 AGE = "_age"
 
-_VERSIONS = "_versions"
 _WRITE_FOLDER = "write="
 _DATE_FOLDER = "/date="
+_FOLDER_OF_FILE = f"/({_WRITE_FOLDER}[^/]+(?:{_DATE_FOLDER}[^/]+)?)/[^/]+$"
 
-
-class BatchId(NamedTuple):
-    """Names a batch. Each writer numbers its batches in rising order."""
-
-    writer: str
-    number: int
-
-
-class ConcurrentChange(RuntimeError):
-    """Another job replaced the rows that this one was rewriting."""
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: its folders, oldest first, and the last batch of each writer."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def holds(self, batch: BatchId | None) -> bool:
-        """Whether the batch has been written already."""
-        return batch is not None and batch.number <= self.batches.get(batch.writer, -1)
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Table:
-    """A table that can be appended to and replaced, as a whole or date by date."""
+    """A table that can be appended to and replaced, as a whole or in parts."""
 
     def __init__(
         self, spark: SparkSession, path: str, fields: Fields, grace_seconds: float = GRACE_SECONDS
@@ -77,11 +53,8 @@ class Table:
         self._retired: deque[tuple[float, str]] = deque()
 
     def version(self) -> Version:
-        """The current state; version 0 is the empty table."""
-        files = [name for name in self._root.names(_VERSIONS) if name.endswith(".json")]
-        if not files:
-            return Version()
-        return Version(**json.loads(self._root.read_text(f"{_VERSIONS}/{max(files)}")))
+        """The current state."""
+        return Version.latest(self._root)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes do not show in the returned frame."""
@@ -99,39 +72,60 @@ class Table:
 
         The files must stay in place. They are only ever read, whatever happens to the table.
         """
-        self._publish(added=[Folder(self.spark, path).path])
+        self.publish(Change(added=[Folder(self.spark, path).path]))
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> DataFrame:
         """Add rows, unless `batch` was added before. Returns the added rows, as read back."""
-        if self.version().holds(batch):
-            return self._scan([])
-        added = self._write(rows)
-        if added:
-            self._publish(added, batch=batch)
-        return self._scan(added)
+        change = self.prepare_append(rows, batch)
+        self.publish(change)
+        return self._scan(change.added)
+
+    def prepare_append(self, rows: DataFrame, batch: BatchId | None = None) -> Change:
+        """Write the files of an `append`. They stay out of sight until they are published."""
+        return Change() if self.version().holds(batch) else Change(self._write(rows), batch=batch)
 
     def replace(self, rows: DataFrame, by_date: bool = False) -> None:
-        """Replace the table's rows by `rows`."""
+        """Replace the table's rows. With `by_date`, each value of their `date` gets a folder."""
         self.rewrite(lambda _: rows, by_date)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], by_date: bool = False) -> None:
-        """Replace the rows by `change(rows)`. Rows that others append meanwhile are kept.
+    def rewrite(self, transform: Transform, by_date: bool = False) -> None:
+        """Replace the rows by `transform(rows)`. Rows that others append meanwhile are kept."""
+        self.publish(self.prepare_rewrite(transform, by_date))
 
-        With `by_date`, the new rows need a `date` column and get one folder per date.
-        """
+    def prepare_rewrite(self, transform: Transform, by_date: bool = False) -> Change:
+        """Write the files of a `rewrite`. They stay out of sight until they are published."""
         folders = self.version().folders
-        rows = change(self._read(folders))
-        self._publish(self._write_by_date(rows) if by_date else self._write(rows), folders)
+        rows = transform(self._read(folders))
+        return Change(self._write_by_date(rows) if by_date else self._write(rows), folders)
 
-    def replace_dates(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+    def replace_dates(self, rows: DataFrame) -> None:
         """Replace the folders of the dates that `rows` has, and leave all others untouched."""
-        version = self.version()
-        if version.holds(batch):
-            return
-        added = self._write_by_date(rows)
+        folders, added = self.version().folders, self._write_by_date(rows)
         dates = {_date_of(folder) for folder in added}
-        if added:
-            self._publish(added, [old for old in version.folders if _date_of(old) in dates], batch)
+        self.publish(Change(added, [folder for folder in folders if _date_of(folder) in dates]))
+
+    def delete_where(self, condition: Column) -> None:
+        """Delete the rows for which `condition` is true. Only their folders are rewritten."""
+        folders = self.version().folders
+        holders = self._scan(folders, located=True).where(condition).select("folder").distinct()
+        found = {row.folder for row in holders.collect()}
+        in_adopted = not found <= set(folders)
+        touched = [name for name in folders if name in found or in_adopted and _is_adopted(name)]
+        flat = [folder for folder in touched if not _date_of(folder)]
+        dated = [folder for folder in touched if _date_of(folder)]
+        stays, added = ~condition.eqNullSafe(True), []
+        if dated:
+            added += self._write_by_date(self._scan(dated, date=F.lit(None)).where(stays))
+        if flat:
+            added += self._write(self._scan(flat).where(stays))
+        self.publish(Change(added, touched))
+
+    def publish(self, change: Change) -> None:
+        """Make a prepared change visible."""
+        if change.added or change.replaced:
+            current = self.version()
+            current.after(change).save(self._root)
+            self._retire([*change.replaced, current.file])
 
     def unused_folders(self) -> list[str]:
         """The paths of written folders that are no longer, or not yet, part of the table.
@@ -148,19 +142,25 @@ class Table:
     def _read(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders)
 
-    def _scan(self, folders: Sequence[str], date: Column | None = None) -> DataFrame:
+    def _scan(
+        self, folders: Sequence[str], date: Column | None = None, located: bool = False
+    ) -> DataFrame:
+        """The stored rows, with their `date` if that is given and their `folder` if `located`."""
         dated = [self._root.locate(folder) for folder in folders if _date_of(folder)]
         flat = [self._root.locate(folder) for folder in folders if not _date_of(folder)]
-        rows = self.spark.read.schema(ddl(self.fields)).parquet(*flat)
-        if date is not None:
-            rows = rows.withColumn("date", date)
-        if not dated:
-            return rows
-        reader = self.spark.read.schema(ddl({**self.fields, "date": "date"}))
-        by_date = reader.option("basePath", self._root.path).parquet(*dated).select(rows.columns)
-        return rows.unionByName(by_date) if flat else by_date
-
-    def _write(self, rows: DataFrame, then: Callable[[DataFrame], DataFrame] | None = None) -> list[str]:
+        columns = [*self.fields, "date"] if date is not None else list(self.fields)
+        if located:
+            columns.append(F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1).alias("folder"))
+        parts = []
+        if dated:
+            reader = self.spark.read.schema(ddl({**self.fields, "date": "date"}))
+            parts.append(reader.option("basePath", self._root.path).parquet(*dated))
+        if flat or not dated:
+            rows = self.spark.read.schema(ddl(self.fields)).parquet(*flat)
+            parts.append(rows if date is None else rows.withColumn("date", date))
+        return union_all(part.select(*columns) for part in parts)
+
+    def _write(self, rows: DataFrame, then: Transform | None = None) -> list[str]:
         """Write `then(rows)` to a new folder. Returns no folder if `rows` turns out to be empty."""
         folder, seen = self._root.new_name(_WRITE_FOLDER), Observation()
         rows = rows.observe(seen, F.count("*").alias("rows"))
@@ -178,22 +178,6 @@ class Table:
     def _dates_in(self, folder: str) -> list[str]:
         return sorted(filter(_date_of, (f"{folder}/{name}" for name in self._root.names(folder))))
 
-    def _publish(
-        self, added: Sequence[str], replaced: Sequence[str] = (), batch: BatchId | None = None
-    ) -> None:
-        current, gone = self.version(), set(replaced)
-        if not gone <= set(current.folders) or current.holds(batch):
-            raise ConcurrentChange(f"{self._root.path} was changed by another job.")
-        kept = [folder for folder in current.folders if folder not in gone]
-        place = current.folders.index(replaced[0]) if replaced else len(kept)
-        following = Version(
-            current.number + 1,
-            [*kept[:place], *added, *kept[place:]],
-            {**current.batches, batch.writer: batch.number} if batch else current.batches,
-        )
-        self._root.publish_text(_version_file(following), json.dumps(asdict(following)))
-        self._retire([*replaced, _version_file(current)])
-
     def _retire(self, names: Sequence[str]) -> None:
         """After the grace period, remove what this object wrote and the table no longer uses."""
         now = time.monotonic()
@@ -216,7 +200,7 @@ class MergingTable(Table):
         spark: SparkSession,
         path: str,
         fields: Fields,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Transform,
         small_folder_bytes: int = SMALL_FOLDER_BYTES,
         grace_seconds: float = GRACE_SECONDS,
     ):
@@ -226,14 +210,21 @@ class MergingTable(Table):
 
     def merge(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Combine `rows` with the stored ones, unless `batch` was merged before."""
+        self.publish(self.prepare_merge(rows, batch))
+
+    def prepare_merge(self, rows: DataFrame, batch: BatchId | None = None) -> Change:
+        """Write the files of a `merge`. They stay out of sight until they are published."""
         version = self.version()
         if version.holds(batch):
-            return
+            return Change()
         newest = self._folders_to_rewrite(version.folders)
         stored = [self._scan([folder]) for folder in newest]
-        added = self._write(rows.select(*self.fields), lambda new: self._combined([*stored, new]))
-        if added:
-            self._publish(added, newest, batch)
+        added = self._write(rows, lambda new: self._combined([*stored, new]))
+        return Change(added, newest, batch) if added else Change()
+
+    def delete_where(self, condition: Column) -> None:
+        """Delete combined rows. All folders are rewritten, so that no older row comes back."""
+        self.rewrite(lambda rows: rows.where(~condition.eqNullSafe(True)))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if len(folders) <= 1:
@@ -242,9 +233,9 @@ class MergingTable(Table):
 
     def _combined(self, layers: Sequence[DataFrame]) -> DataFrame:
         aged = (layer.withColumn(AGE, F.lit(age)) for age, layer in enumerate(reversed(layers)))
-        return self._combine(reduce(DataFrame.unionByName, aged)).select(*self.fields)
+        return self._combine(union_all(aged)).select(*self.fields)
 
-    def _folders_to_rewrite(self, folders: list[str]) -> list[str]:
+    def _folders_to_rewrite(self, folders: Sequence[str]) -> Sequence[str]:
         sizes = [self._root.size(folder) for folder in folders]
         for at, size in enumerate(sizes):
             if size <= max(self._small_folder_bytes, sum(sizes[at + 1 :])):
@@ -252,7 +243,7 @@ class MergingTable(Table):
         return []
 
 
-def newest_wins(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def newest_wins(keys: Sequence[str]) -> Transform:
     """The `combine` of an upsert: a key's newest row replaces its older ones entirely."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -267,10 +258,10 @@ def write_by_date(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance", "date").write.partitionBy("date").parquet(path)
 
 
-def _date_of(folder: str) -> str:
-    """The date in the name of a folder that this table wrote by date; '' for any other."""
-    return folder.partition(_DATE_FOLDER)[2] if folder.startswith(_WRITE_FOLDER) else ""
+def _is_adopted(folder: str) -> bool:
+    return not folder.startswith(_WRITE_FOLDER)
 
 
-def _version_file(version: Version) -> str:
-    return f"{_VERSIONS}/{version.number:012d}.json"
+def _date_of(folder: str) -> str:
+    """The date in the name of a folder that this table wrote by date; '' for any other."""
+    return "" if _is_adopted(folder) else folder.partition(_DATE_FOLDER)[2]

@@ -1,7 +1,7 @@
 """The star schema as a target of loads, and its form as folders of Parquet."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,36 +13,35 @@ from viewmart.schemas import (
     FACT_TABLE,
     LINEAGE_FIELDS,
 )
-from viewmart.sinks.tables import BatchId, MergingTable, Table, newest_wins
+from viewmart.sinks.tables import MergingTable, Table, newest_wins
+from viewmart.sinks.versions import BatchId, Change
+from viewmart.workspace import side_by_side
 
 
 class Warehouse(ABC):
     """Four dimensions that are upserted by key, and tables that are appended to.
 
     Each write to a table happens completely or not at all, and fails the caller if it does not.
+    A table that has received a `batch` ignores it when it comes again.
     """
 
     def load(self, tables: Mapping[str, DataFrame], batch: BatchId | None = None) -> None:
         """Write the tables of one batch, dimensions first so that no fact precedes its rows."""
-        dimensions = [name for name in DIMENSION_KEYS if name in tables]
-        others = [name for name in tables if name not in DIMENSION_KEYS]
-        for name in dimensions + others:
+        for name in load_order(tables):
             self.route_table_write(name, tables[name], batch)
 
     def route_table_write(self, name: str, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Upsert a dimension, or append to a table of any other name."""
-        if name in DIMENSION_KEYS:
-            self.upsert(name, drop_null_keys(rows, DIMENSION_KEYS[name]), batch)
-        else:
-            self.append(name, rows, batch)
+        write = self.upsert if name in DIMENSION_KEYS else self.append
+        write(name, rows, batch)
 
     @abstractmethod
     def upsert(self, name: str, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Insert new keys and overwrite known ones, even with nulls. Nothing is deleted."""
+        """Insert new keys and overwrite known ones, even with nulls. Null keys are skipped."""
 
     @abstractmethod
     def append(self, name: str, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Add the rows, unless the table has received `batch` before."""
+        """Add the rows to a table."""
 
     @abstractmethod
     def read(self, name: str) -> DataFrame:
@@ -66,13 +65,46 @@ class FolderWarehouse(Warehouse):
         self.facts = Table(spark, f"{path}/{FACT_TABLE}", {**FACT_FIELDS, **LINEAGE_FIELDS})
         self.tables: dict[str, Table] = {**self.dimensions, FACT_TABLE: self.facts}
 
+    def load(self, tables: Mapping[str, DataFrame], batch: BatchId | None = None) -> None:
+        def prepare(name: str) -> Change:
+            write = self._prepare_upsert if name in DIMENSION_KEYS else self._prepare_append
+            return write(name, tables[name], batch)
+
+        self._change(tables, prepare)
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the rows of the named tables, dimensions first."""
+        self._change(tables, lambda name: self.tables[name].prepare_rewrite(lambda _: tables[name]))
+
     def upsert(self, name: str, rows: DataFrame, batch: BatchId | None = None) -> None:
-        self.dimensions[name].merge(rows, batch)
+        self.publish(name, self._prepare_upsert(name, rows, batch))
 
     def append(self, name: str, rows: DataFrame, batch: BatchId | None = None) -> None:
-        if name not in self.tables:
-            self.tables[name] = Table(self._spark, f"{self._path}/{name}", dict(rows.dtypes))
-        self.tables[name].append(rows, batch)
+        self.publish(name, self._prepare_append(name, rows, batch))
 
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read()
+
+    def publish(self, name: str, change: Change) -> None:
+        """The moment at which a table changes."""
+        self.tables[name].publish(change)
+
+    def _change(self, names: Collection[str], prepare: Callable[[str], Change]) -> None:
+        """Write the files of all tables at once, then change the tables one by one, in order."""
+        for name, change in side_by_side(self._spark, prepare, load_order(names)).items():
+            self.publish(name, change)
+
+    def _prepare_upsert(self, name: str, rows: DataFrame, batch: BatchId | None) -> Change:
+        keyed = drop_null_keys(rows, DIMENSION_KEYS[name]).select(*DIMENSION_FIELDS[name])
+        return self.dimensions[name].prepare_merge(keyed, batch)
+
+    def _prepare_append(self, name: str, rows: DataFrame, batch: BatchId | None) -> Change:
+        if name not in self.tables:
+            self.tables[name] = Table(self._spark, f"{self._path}/{name}", dict(rows.dtypes))
+        return self.tables[name].prepare_append(rows, batch)
+
+
+def load_order(names: Collection[str]) -> list[str]:
+    """The dimensions in their fixed order, then the other tables."""
+    dimensions = [name for name in DIMENSION_KEYS if name in names]
+    return dimensions + [name for name in names if name not in DIMENSION_KEYS]

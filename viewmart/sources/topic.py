@@ -59,5 +59,5 @@ def _spread_if_small(messages: DataFrame, path: str) -> DataFrame:
     """
     spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, path).size() < cores * _SMALLEST_SPLIT
+    is_small = Folder(spark, path).size() / _SMALLEST_SPLIT < cores / 2
     return messages.repartition(cores) if is_small else messages

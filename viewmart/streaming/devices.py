@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.catalog import job
-from viewmart.operators.events import decode_events, filter_collection, timed
+from viewmart.operators.events import decode_collection, decode_events, timed
 from viewmart.operators.ranking import top_per_key
 from viewmart.operators.timeline import merge_sessions
 from viewmart.schemas import CART, ORDER, PRODUCT_VIEW
@@ -24,8 +24,6 @@ from viewmart.workspace import output_folder
 RECENT_PLACES = 5
 CART_SECONDS = 1_800
 
-_PRODUCT_EVENT_FIELDS = ("time_stamp", "device_id", "collection", "product_id")
-
 
 def sessions_table(spark: SparkSession, path: str) -> MergingTable:
     """Each device's visits. Merging an event in extends or joins the visits next to it."""
@@ -75,7 +73,7 @@ def start_recently_viewed(
 ) -> StreamingQuery:
     """Keep a `recently_viewed_table` current."""
     views = _product_events(messages, PRODUCT_VIEW, "last_viewed")
-    return start_batches(views.withColumn("rank", F.lit(None).cast("int")), table.merge, schedule)
+    return start_batches(views, table.merge, schedule)
 
 
 def view_cart_matches(messages: DataFrame) -> DataFrame:
@@ -102,10 +100,9 @@ def view_cart_matches(messages: DataFrame) -> DataFrame:
 
 
 def _product_events(messages: DataFrame, collection: str, time_name: str) -> DataFrame:
-    events = filter_collection(decode_events(messages, _PRODUCT_EVENT_FIELDS), collection)
-    return timed(events, "device_id", "product_id").select(
-        "device_id", "product_id", F.col("time_stamp").alias(time_name)
-    )
+    ids = ["device_id", "product_id"]
+    events = decode_collection(messages, ["time_stamp", *ids], collection)
+    return timed(events, *ids).select(*ids, F.col("time_stamp").alias(time_name))
 
 
 @job

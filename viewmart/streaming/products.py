@@ -11,15 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.catalog import job
 from viewmart.functions.times import HOUR, floor_to
-from viewmart.operators.events import (
-    LOG_ORDER,
-    decode_events,
-    drop_null_keys,
-    filter_collection,
-    timed,
-)
+from viewmart.operators.events import LOG_ORDER, decode_collection, drop_null_keys, timed
 from viewmart.operators.ranking import top_per_key
-from viewmart.sinks.tables import BatchId, MergingTable, newest_wins
+from viewmart.sinks.tables import MergingTable, newest_wins
+from viewmart.sinks.versions import BatchId
 from viewmart.sources.datasets import read_table, stream_messages
 from viewmart.streaming.dedup import drop_repeats
 from viewmart.streaming.runner import Schedule, await_query, single_run, start_batches
@@ -44,8 +39,8 @@ def start_hourly_views(
     messages: DataFrame, table: MergingTable, schedule: Schedule
 ) -> StreamingQuery:
     """Keep an `hourly_views_table` current."""
-    events = decode_events(messages, ["_id", "time_stamp", "collection", "product_id"], keep=())
-    deliveries = timed(filter_collection(events), "product_id").select(
+    views = decode_collection(messages, ["_id", "time_stamp", "product_id"])
+    deliveries = timed(views, "product_id").select(
         floor_to("time_stamp", HOUR).alias("hour_start"), "product_id", "_id"
     )
     first_deliveries = drop_repeats(deliveries, deliveries.columns)
@@ -76,8 +71,8 @@ def trending_table(spark: SparkSession, path: str) -> MergingTable:
 
 def start_trending(messages: DataFrame, table: MergingTable, schedule: Schedule) -> StreamingQuery:
     """Keep a `trending_table` current."""
-    names = ["time_stamp", "device_id", "collection", "product_id"]
-    views = timed(filter_collection(decode_events(messages, names)), "device_id", "product_id")
+    ids = ["device_id", "product_id"]
+    views = timed(decode_collection(messages, ["time_stamp", *ids]), *ids)
     last_start = floor_to("time_stamp", TREND_SLIDE_SECONDS)
     starts = F.sequence(
         last_start - HOUR + TREND_SLIDE_SECONDS, last_start, F.lit(TREND_SLIDE_SECONDS)
@@ -87,7 +82,6 @@ def start_trending(messages: DataFrame, table: MergingTable, schedule: Schedule)
         drop_repeats(visits, visits.columns)
         .groupBy("window_start", "product_id")
         .agg(F.count("*").alias("devices"))
-        .withColumn("rank", F.lit(None).cast("int"))
     )
     return start_batches(counts, lambda changed, _: table.merge(changed), schedule)
 
@@ -111,12 +105,11 @@ def start_unknown_products(
     Views are counted before the dimension is consulted, so a popular product is looked up once per
     batch rather than once per view.
     """
-    events = decode_events(
-        messages, ["current_url", "collection", "product_id"], keep=["timestamp", *LOG_ORDER]
-    )
-    first = F.min(F.struct("timestamp", *LOG_ORDER, "current_url"))
+    arrival = ["timestamp", *LOG_ORDER]
+    views = decode_collection(messages, ["current_url", "product_id"], keep=arrival)
+    first = F.min(F.struct(*arrival, "current_url"))
     sightings = (
-        drop_null_keys(filter_collection(events), ["product_id"])
+        drop_null_keys(views, ["product_id"])
         .groupBy("product_id")
         .agg(
             F.count("*").alias("messages"),

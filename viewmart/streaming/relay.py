@@ -22,7 +22,7 @@ from viewmart.operators.skew import broadcast_if_small
 from viewmart.schemas import COMMIT_FIELDS
 from viewmart.sinks.streams import StreamSink, folder_sink
 from viewmart.sinks.tables import Table
-from viewmart.sources.datasets import read_messages, stream_messages, table_path
+from viewmart.sources.datasets import read_table, stream_messages, table_path
 from viewmart.streaming.runner import Schedule, await_query, single_run, start_appending
 from viewmart.workspace import cached, materialize, output_folder
 
@@ -104,4 +104,4 @@ def topic_relay_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     commits = Table(spark, output_folder(spark, "commits"), COMMIT_FIELDS)
     commits.adopt(table_path(data_dir, "consumer_commits"))
     target = folder_sink(output_folder(spark, "relay-target"))
-    return resume_relay(read_messages(spark, data_dir), commits, target)
+    return resume_relay(read_table(spark, data_dir, "topic_messages"), commits, target)

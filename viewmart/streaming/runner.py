@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewmart.sinks.streams import StreamSink, folder_sink
-from viewmart.sinks.tables import BatchId
+from viewmart.sinks.versions import BatchId
 from viewmart.workspace import output_folder, session_defaults
 
 logger = logging.getLogger(__name__)

@@ -4,15 +4,19 @@ It lies in the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypeVar
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from viewmart.files import Folder
 
+Result = TypeVar("Result")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back on a temporary one."""
@@ -79,6 +83,17 @@ def cached(rows: DataFrame, keep_partitions: bool = False) -> Iterator[DataFrame
         rows.unpersist()
 
 
+def side_by_side(
+    spark: SparkSession, action: Callable[[str], Result], names: Collection[str]
+) -> dict[str, Result]:
+    """Run the Spark jobs of `action` for all names at once, so that small ones leave no core idle."""
+    with ThreadPoolExecutor(max(len(names), 1)) as threads:
+        started = {
+            name: threads.submit(inheritable_thread_target(spark)(action), name) for name in names
+        }
+    return {name: run.result() for name, run in started.items()}
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
