@@ -47,7 +47,7 @@ def shop_dir():
 
 @pytest.fixture(scope="session")
 def large_shop_dir():
-    """The sample shop with enough rows to judge a model."""
+    """The sample shop with enough rows to measure a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

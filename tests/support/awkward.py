@@ -19,15 +19,23 @@ ODD_TIMES = [
     *(None, 0, -1, -1801, 1704067200000, 2**63 - 1, -(2**63)),
     *(FIRST_SECOND - 1, FIRST_SECOND, LAST_SECOND, LAST_SECOND + 1),
 ]
+ODD_IDS = [None, "", "e", "E"]
 DEVICES = ["crawler"] * 8 + ["", None, "D", "d", "d ", *(f"device-{n}" for n in range(14))]
 PRODUCTS = ["7"] * 5 + ["", None, "07", "7 ", "10", "9", "é", "～", "\U0001f600", "A", "a"]
 STORES = ["1", "1", "2", "", None]
 KINDS = [PRODUCT_VIEW] * 9 + [CART] * 3 + [CHECKOUT, CHECKOUT, ORDER, ORDER, None]
 KINDS += [PRODUCT_VIEW.upper(), f"{PRODUCT_VIEW} "]
-AGENTS = [None, "", "x", "X", "x ", "Chrome/1 Mobile Android", "Chrome/1\r Mobile", "Chrome/1\n Mobile"]
-EMAILS = [None, "", " ", "ann@example.com", " Ann@Example.com ", "É@example.com", "é@example.com", "5"]
+AGENTS = [
+    *(None, "", "x", "X", "x "),
+    *("Chrome/1 Mobile Android", "Chrome/1\r Mobile", "Chrome/1\n Mobile"),
+]
+EMAILS = [
+    *(None, "", " "),
+    *("ann@example.com", " Ann@Example.com ", "É@example.com", "é@example.com", "5"),
+]
 QUERIES = [
-    *("", "", "", "", "#top", "#?utm_source=late", "?utm_source=", "?xutm_source=a", "?utm_source=É"),
+    *("", "", "", "", "#top", "#?utm_source=late"),
+    *("?utm_source=", "?xutm_source=a", "?utm_source=É"),
     *("?utm_source=Mail&utm_source=other", "?a=?utm_medium=no&utm_medium=CPC#&utm_source=no"),
     *("?utm_source=&utm_source=second&utm_medium=a%20b", "&utm_source=nope", "?&utm_medium=a\nb"),
 ]
@@ -82,8 +90,12 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         consumer_commits=_commits(dice, log),
         event_archive=_archive(dice),
         stored_views=_facts(dice),
-        stored_products=[{"product_id": p, "url": None if p else "old"} for p in ("7", "", "unused")],
-        stored_referrers=[{"referrer_url": u, "domain_name": "old"} for u in ("", "https://", "gone")],
+        stored_products=[
+            {"product_id": key, "url": None if key else "old"} for key in ("7", "", "unused")
+        ],
+        stored_referrers=[
+            {"referrer_url": url, "domain_name": "old"} for url in ("", "https://", "gone")
+        ],
         stored_agents=[
             {"user_agent": agent, "browser": dice.choice([None, "old"]), "os": agent[:1] or None}
             for agent in ("", "x", "unused", AGENTS[5])
@@ -118,7 +130,7 @@ def _events(dice: random.Random, first_day: datetime, days: int, visits: int):
 def _event(dice: random.Random, clock: int, device, store, url, referrer) -> dict:
     signs_in = dice.random() < 0.02
     return {
-        "_id": dice.choice([None, "", "e", "E"]) if dice.random() < 0.1 else str(dice.randrange(3000)),
+        "_id": dice.choice(ODD_IDS) if dice.random() < 0.1 else str(dice.randrange(3000)),
         "time_stamp": clock if dice.random() < 0.93 else dice.choice(ODD_TIMES),
         "user_agent": dice.choice(AGENTS),
         "user_id_db": dice.choice(["5", "6", "6 ", "8", ""] if signs_in else [None, ""]),
@@ -149,7 +161,7 @@ def _archive(dice: random.Random) -> list[dict]:
 
 def _facts(dice: random.Random) -> list[dict]:
     facts = [
-        {**event, "collection": PRODUCT_VIEW, "option": dice.choice(OPTION_TEXTS), "inserted_at": at}
+        dict(event, collection=PRODUCT_VIEW, option=dice.choice(OPTION_TEXTS), inserted_at=at)
         for at, event in _events(dice, datetime(2024, 1, 12, tzinfo=UTC), days=28, visits=110)
     ]
     return facts + dice.sample(facts, 100)

@@ -88,7 +88,7 @@ def test_a_backfill_replaces_what_was_there_with_a_consistent_star(archive, ware
 
 def test_a_backfill_names_missing_and_mistyped_fields(spark, archive, rules):
     wrong = archive.drop("ip").withColumn("time_stamp", F.lit("noon"))
-    with pytest.raises(ValueError, match="time_stamp should be bigint.*ip should be string but is missing"):
+    with pytest.raises(ValueError, match="time_stamp should be bigint.*; ip .* is missing"):
         loads.backfill(wrong, empty_warehouse(spark), rules)
 
 
@@ -111,7 +111,7 @@ def test_a_repair_leaves_no_orphans_and_changes_no_row(warehouse, rules):
     added = maintenance.repair_dimensions(warehouse, rules)
     for name in DIMENSION_KEYS:
         assert_rows(warehouse.read(name), before[name].unionByName(added[name]))
-    assert not any(audit["orphan_facts"] for audit in records(star_integrity(warehouse.read_star())))
+    assert star_integrity(warehouse.read_star()).where("orphan_facts > 0").isEmpty()
 
 
 def test_expiry_orphans_no_fact_and_is_final(warehouse):
@@ -143,5 +143,6 @@ def test_the_export_is_plain_parquet_by_date(spark, tmp_path, awkward_dir):
     star = read_stored_star(spark, awkward_dir)
     derived.export_wide(star, str(tmp_path / "wide"))
     assert (tmp_path / "wide" / "date=__HIVE_DEFAULT_PARTITION__").is_dir()
-    counted_elsewhere = query(awkward_dir, f"SELECT count(*) FROM '{tmp_path}/wide/date=*/*.parquet'")
+    files = tmp_path / "wide" / "date=*" / "*.parquet"
+    counted_elsewhere = query(awkward_dir, f"SELECT count(*) FROM '{files}'")
     assert tuples(counted_elsewhere) == [(star[FACT_TABLE].count(),)]

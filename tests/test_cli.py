@@ -42,7 +42,7 @@ def test_load_maintain_and_report(spark, output):
     main(["export", FOLDERS, str(output / "wide")])
     exported = spark.read.parquet(str(output / "wide"))
     assert_rows(exported.select("_id", "browser"), [("a", "curl"), ("b", "curl")])
-    main(["run", "approx_product_reach", str(output / "warehouse"), "--output", str(output / "reach")])
+    main(["run", "approx_product_reach", f"{output}/warehouse", "--output", f"{output}/reach"])
     assert_rows(spark.read.parquet(str(output / "reach")), [("1", 2, 1)])
     main(["expire", FOLDERS, "--before", "9999-01-01"])
     assert all(table.isEmpty() for table in warehouse.read_star().values())

@@ -49,7 +49,8 @@ LABELLED_AGENTS = [
 
 def labels(spark, texts, rules):
     rows = frame(spark, "agent string", [(text,) for text in texts])
-    return rows.select("agent", agents.browser_family("agent", rules), agents.os_family("agent", rules))
+    families = agents.browser_family("agent", rules), agents.os_family("agent", rules)
+    return rows.select("agent", *families)
 
 
 def test_time_parts_are_utc_and_null_outside_the_calendar(spark):
@@ -69,7 +70,8 @@ def test_time_parts_are_utc_and_null_outside_the_calendar(spark):
 
 def test_epoch_seconds_become_instants(spark):
     rows = frame(spark, "time_stamp bigint", [(1_704_067_200,), (2**63 - 1,)])
-    assert_rows(rows.select(times.epoch_to_timestamp()), [(datetime(2024, 1, 1, tzinfo=UTC),), (None,)])
+    new_year = datetime(2024, 1, 1, tzinfo=UTC)
+    assert_rows(rows.select(times.epoch_to_timestamp()), [(new_year,), (None,)])
 
 
 def test_domain_is_the_text_between_scheme_and_slash(spark):
@@ -95,7 +97,7 @@ def test_the_lowest_matching_rule_of_a_table_wins(spark):
     table = frame(
         spark,
         "rule_no bigint, kind string, pattern string, family string",
-        [(10, "browser", "a", "Later"), (9, "browser", "ab?c|z", "Earlier"), (1, "device", "a", "No")],
+        [(10, "browser", "a", "Later"), (9, "browser", "ab?c|z", "Earlier"), (1, "app", "a", "No")],
     )
     assert_rows(
         labels(spark, ["xac", "a", "A"], agents.AgentRules.from_table(table)),

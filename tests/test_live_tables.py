@@ -42,13 +42,23 @@ def run_with_mishaps(awkward_dir, log, schedule):
 @pytest.mark.parametrize(
     ("job", "open_table", "start"),
     [
-        (products.stream_hourly_product_views, products.hourly_views_table, products.start_hourly_views),
+        (
+            products.stream_hourly_product_views,
+            products.hourly_views_table,
+            products.start_hourly_views,
+        ),
         (products.stream_trending_products, products.trending_table, products.start_trending),
         (devices.stream_device_sessions, devices.sessions_table, devices.start_sessions),
-        (devices.stream_recently_viewed, devices.recently_viewed_table, devices.start_recently_viewed),
+        (
+            devices.stream_recently_viewed,
+            devices.recently_viewed_table,
+            devices.start_recently_viewed,
+        ),
     ],
 )
-def test_live_table(spark, tmp_path, awkward_dir, schedule, run_with_mishaps, job, open_table, start):
+def test_live_table(
+    spark, tmp_path, awkward_dir, schedule, run_with_mishaps, job, open_table, start
+):
     path = str(tmp_path / "table")
     run_with_mishaps(lambda stream: start(stream, open_table(spark, path), schedule))
     assert_rows(open_table(spark, path).read(), query(awkward_dir, specification(job)))
@@ -61,10 +71,10 @@ def test_unknown_products(spark, tmp_path, awkward_dir, schedule, run_with_misha
     assert_rows(table.read(), query(awkward_dir, specification(products.stream_unknown_products)))
 
 
-def test_views_and_carts_match_across_batches(spark, tmp_path, awkward_dir, schedule, run_with_mishaps):
+def test_view_to_cart_matches(spark, tmp_path, awkward_dir, schedule, run_with_mishaps):
     path = str(tmp_path / "matches")
     run_with_mishaps(
-        lambda stream: start_appending(devices.view_cart_matches(stream), folder_sink(path), schedule)
+        lambda log: start_appending(devices.view_cart_matches(log), folder_sink(path), schedule)
     )
     expected = query(awkward_dir, specification(devices.stream_view_to_cart))
     assert_rows(spark.read.parquet(path), expected)
@@ -72,7 +82,8 @@ def test_views_and_carts_match_across_batches(spark, tmp_path, awkward_dir, sche
 
 def assert_one_real_view_per_id(stored, data_dir) -> None:
     columns = ", ".join(f'"{name}"' for name in stored.columns)
-    views = set(tuples(query(data_dir, f"SELECT {columns} FROM ({specification(filter_collection)})")))
+    all_views = f"SELECT {columns} FROM ({specification(filter_collection)})"
+    views = set(tuples(query(data_dir, all_views)))
     kept = tuples(stored)
     assert set(kept) <= views
     assert len(kept) == len({row[0] for row in kept}) == len({row[0] for row in views})
@@ -98,7 +109,8 @@ def test_bounded_deduplication_forgets_ids_after_the_lateness(spark, tmp_path, l
     log.add(view("c"), timestamp=START + timedelta(hours=5))
     log.add(view("a"), timestamp=START + timedelta(hours=5))
     path = str(tmp_path / "views")
-    running = start_appending(dedup.unique_views(log.stream(), "1 hour"), folder_sink(path), schedule)
+    views = dedup.unique_views(log.stream(), "1 hour")
+    running = start_appending(views, folder_sink(path), schedule)
     await_query(running)
     assert_rows(spark.read.parquet(path).select("offset"), [(0,), (1,), (3,), (4,), (6,)])
     assert running.lastProgress.stateOperators[0].numRowsTotal == 2

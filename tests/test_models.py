@@ -45,7 +45,7 @@ def labelled_views(data_dir: str) -> pd.DataFrame:
     sql = """
         WITH events AS MATERIALIZED (FROM ({{device_events}}) WHERE product_id IS NOT NULL)
         SELECT archive_id, time_stamp,
-            coalesce(email_address <> '', false)::INT * 2 + coalesce(len(option) > 0, false)::INT AS kind,
+            if(email_address <> '', 2, 0) + if(len(option) > 0, 1, 0) AS kind,
             EXISTS (
                 FROM events c WHERE c.collection = 'add_to_cart' AND c.device_id = v.device_id
                 AND c.product_id = v.product_id AND c.time_stamp - v.time_stamp BETWEEN 0 AND 1800
@@ -62,13 +62,14 @@ def test_cart_propensity_beats_group_rates(spark, large_shop_dir):
     scored = propensity.cart_propensity(spark, large_shop_dir).toPandas().set_index("archive_id")
     assert scored.carted.sort_index().equals(later.carted.sort_index())
     group_rates = later.kind.map(views[~views.held_out].groupby("kind").carted.mean())
-    assert area_under_curve(scored.carted, scored.probability) > area_under_curve(later.carted, group_rates)
+    to_beat = area_under_curve(later.carted, group_rates)
+    assert area_under_curve(scored.carted, scored.probability) > to_beat
     assert scored.probability.mean() == pytest.approx(later.carted.mean(), rel=0.1)
 
 
 def test_cart_outcomes_are_right_on_odd_rows(spark, awkward_dir):
     views = labelled_views(awkward_dir)
-    scored = propensity.cart_propensity(spark, awkward_dir).where(F.col("probability").between(0, 1))
+    scored = propensity.cart_propensity(spark, awkward_dir).where("probability BETWEEN 0 AND 1")
     assert_rows(scored.drop("probability"), views[views.held_out].carted.items())
 
 
@@ -81,7 +82,8 @@ def test_cart_propensity_can_be_fitted_without_any_cart(spark):
 def checked_recommendations(spark, data_dir) -> tuple[dict, dict]:
     """(viewed, recommended) by device, once the form of the lists has been checked."""
     views = device_views(data_dir)
-    viewed = views[views.time_stamp < TRAIN_UNTIL].groupby("device_id").product_id.agg(set).to_dict()
+    earlier = views[views.time_stamp < TRAIN_UNTIL]
+    viewed = earlier.groupby("device_id").product_id.agg(set).to_dict()
     catalogue = set().union(*viewed.values())
     lists = defaultdict(list)
     for device, *entry in sorted(tuples(recommendations.product_recommendations(spark, data_dir))):
@@ -143,7 +145,8 @@ def test_later_moves_stay_within_product_families(spark, shop_dir):
 
     family = dict(zip(found.product_id, found.community_id))
     moves = pd.DataFrame([(family[a], family[b]) for a, b in later_moves(views, family)])
-    by_chance = (moves[0].value_counts(normalize=True) * moves[1].value_counts(normalize=True)).sum()
+    origins, destinations = (moves[end].value_counts(normalize=True) for end in (0, 1))
+    by_chance = (origins * destinations).sum()
     assert (moves[0] == moves[1]).mean() > by_chance + 0.25
 
 
@@ -161,7 +164,8 @@ def test_segments_are_tighter_than_bands_by_views(spark, large_shop_dir):
     means = np.array([points[own == number].mean(axis=0) for number in range(5)])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == own).mean() >= 0.99
     bands = np.array_split(points, 5)
-    assert ((points - means[own]) ** 2).sum() < sum(((b - b.mean(axis=0)) ** 2).sum() for b in bands)
+    to_beat = sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
+    assert ((points - means[own]) ** 2).sum() < to_beat
 
 
 @pytest.mark.parametrize(("kinds", "used"), [(1, 1), (3, 3), (20, 5)])
@@ -173,8 +177,9 @@ def test_segments_are_all_used_although_most_devices_are_alike(spark, kinds, use
 
 def test_the_forecast_beats_each_stores_mean(spark, large_shop_dir):
     start = int(forecast.DEFAULT_FORECAST_FROM.timestamp())
-    facts = table(large_shop_dir, "SELECT store_id, time_stamp FROM stored_views WHERE {{usable_time}}")
-    means = facts[facts.time_stamp.between(start - 5 * WEEK, start - 1)].store_id.value_counts() / 840
+    facts = table(large_shop_dir, "FROM stored_views WHERE {{usable_time}}")
+    training = facts[facts.time_stamp.between(start - 5 * WEEK, start - 1)]
+    means = training.store_id.value_counts() / (5 * 168)
     actual = Counter(zip(facts.store_id, facts.time_stamp // 3600 * 3600))
 
     result = forecast.hourly_views_forecast(spark, large_shop_dir)

@@ -34,7 +34,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
-    table = frame(spark, "key int, label string", [(3, "hot"), (3, "too"), (4, "cold"), (None, "no")])
+    labels = [(3, "hot"), (3, "too"), (4, "cold"), (None, "no")]
+    table = frame(spark, "key int, label string", labels)
     assert_rows(salted_join(skewed, table, ["key"], how), skewed.join(table, ["key"], how))
 
 
@@ -91,7 +92,8 @@ def test_roots_are_found_however_far_they_are(spark, dice):
 
 def test_distances_take_the_shortest_way_and_survive_loops(spark):
     edges = [*pairwise(range(21)), (20, 0), (5, 5), (1, 4), (30, 31), (31, 30), (30, 2), (40, 19)]
-    depths = graph.hop_distances(frame(spark, EDGES, edges), frame(spark, "node int", [(0,), (40,)]))
+    starts = frame(spark, "node int", [(0,), (40,)])
+    depths = graph.hop_distances(frame(spark, EDGES, edges), starts)
     expected = {node: node if node < 4 else node - 2 for node in range(19)} | {40: 0, 19: 1, 20: 2}
     assert_rows(depths, expected.items())
 
@@ -143,7 +145,9 @@ def test_labels_settle_on_tightly_linked_groups(spark):
 def test_itemsets_are_exact_whichever_baskets_are_set_aside(spark, dice, large_basket):
     sizes = [14, 13, 12, 9, 9, 9, *(dice.randint(1, 6) for _ in range(40))]
     baskets = [sorted(dice.sample(range(16), size)) for size in sizes]
-    counts = Counter(items for basket in baskets for n in (2, 3, 4) for items in combinations(basket, n))
+    counts = Counter(
+        items for basket in baskets for size in (2, 3, 4) for items in combinations(basket, size)
+    )
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     found = frequent_itemsets(frame(spark, "basket int, item int", contents), 5, 4, large_basket)
     expected = [(items, count) for items, count in counts.items() if count >= 5]

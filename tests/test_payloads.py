@@ -16,7 +16,10 @@ from viewmart.schemas import EVENT_FIELDS
 NO_MEMBERS = dict.fromkeys(["option_label", "option_id", "value_label", "value_id"])
 
 DECODED = [
-    (b'{"_id": "a", "time_stamp": -1, "utm_source": false}', {"_id": "a", "time_stamp": -1, "utm_source": False}),
+    (
+        b'{"_id": "a", "time_stamp": -1, "utm_source": false}',
+        {"_id": "a", "time_stamp": -1, "utm_source": False},
+    ),
     (b' \n{"_id": " a\\u00e9\\n"}\r\t', {"_id": " aé\n"}),
     (b'{"_id": 12, "ip": true, "id": {"a": [1]}}', {"_id": "12", "ip": "true", "id": '{"a":[1]}'}),
     (b'{"_ID": "a", "unknown": {"_id": "b"}, "seal": "c", "id": "d"}', {"id": "d"}),
@@ -34,7 +37,8 @@ DECODED = [
     (b'{"option": []}', {"option": []}),
     (b'{"option": [null, {"value_id": 3}]}', {"option": [None, {**NO_MEMBERS, "value_id": "3"}]}),
     (b'{"_id": "a", "_id": "b", "ip": "c", "ip": null}', {"_id": "b"}),
-    (b'{"time_stamp": 1, "time_stamp": "x", "utm_source": 0, "utm_source": true}', {"utm_source": True}),
+    (b'{"time_stamp": 1, "time_stamp": "x"}', {}),
+    (b'{"utm_source": 0, "utm_source": true}', {"utm_source": True}),
     (b'{"_id": "a"},{"seal": "1"}', {}),
     (b'{"_id": "a"},{"seal": "1"}]', {}),
     *((payload, {}) for payload in BROKEN_PAYLOADS),
@@ -61,7 +65,8 @@ def strict_json(payload: bytes | None):
 def mangled():
     """Valid payloads in which a few bytes were replaced, added or removed."""
     dice = random.Random(3)
-    seeds = [b'{"a": [1, -2.5e3, "x\\"y"], "b": {"c": null, "c": 1}, "a": "\xc3\xa9"}', b"[true]", b'"s"', b"10"]
+    nested = b'{"a": [1, -2.5e3, "x\\"y"], "b": {"c": null, "c": 1}, "a": "\xc3\xa9"}'
+    seeds = [nested, b"[true]", b'"s"', b"10"]
     pieces = [b"", *(bytes([byte]) for byte in b'{}[]",:\\ \t\n0-+.eu\'/\x00\x0b\xff\xc3\xed\xa0')]
     payloads = list(BROKEN_PAYLOADS)
     for _ in range(4_000):
@@ -77,7 +82,8 @@ def test_events_are_decoded_by_the_declared_schema(spark):
     events = decode_events(messages(spark, [payload for payload, _ in DECODED]))
     assert events.dtypes[2:] == list(EVENT_FIELDS.items())
     for (payload, expected), event in zip(DECODED, by_offset(events), strict=True):
-        assert {name: event[name] for name in EVENT_FIELDS if event[name] is not None} == expected, payload
+        filled = {name: event[name] for name in EVENT_FIELDS if event[name] is not None}
+        assert filled == expected, payload
 
 
 def test_json_validity_agrees_with_a_strict_parser(spark, mangled):
@@ -99,7 +105,7 @@ def test_member_types_agree_with_a_strict_parser(spark, mangled):
 
 def test_invalid_bytes_become_replacement_characters(spark, mangled):
     texts = by_offset(messages(spark, mangled).select("offset", decode_payload().alias("text")))
-    expected = [None if payload is None else payload.decode(errors="replace") for payload in mangled]
+    expected = [None if value is None else value.decode(errors="replace") for value in mangled]
     assert [record["text"] for record in texts] == expected
 
 
@@ -113,7 +119,8 @@ def test_options_become_compact_json_without_null_members(spark):
 
 def test_a_kind_is_recognised_when_written_with_escapes(spark):
     payloads = [b'{"collection": "view\\u005fproduct_detail"}', b'{"id": "view_product_detail"}']
-    assert [view.offset for view in decode_collection(messages(spark, payloads), []).collect()] == [0]
+    views = decode_collection(messages(spark, payloads), [])
+    assert [view["offset"] for view in records(views)] == [0]
 
 
 def test_filters_do_not_parse_the_payload_again(spark, capsys):

@@ -77,7 +77,8 @@ def test_of_two_overlapping_rewrites_the_later_fails(table, pairs):
 def test_only_the_given_dates_are_replaced(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), {"date": "date", "value": "int"})
     first, second = date.min, date(2024, 2, 29)
-    table.replace(frame(spark, "date date, value int", [(first, 1), (second, 1), (None, 1)]), by_date=True)
+    days = frame(spark, "date date, value int", [(first, 1), (second, 1), (None, 1)])
+    table.replace(days, by_date=True)
     untouched = table.version().folders[0]
     table.replace_dates(frame(spark, "date date, value int", [(second, 2), (None, 2)]))
     assert untouched in table.version().folders

@@ -1,4 +1,4 @@
-"""The relay, the Kafka settings and the topic audits. Hosts and logins are made up for the tests."""
+"""The relay, Kafka settings and topic audits. Hosts and logins are made up for the tests."""
 
 import logging
 from unittest.mock import Mock
@@ -72,7 +72,7 @@ def test_the_relay_forwards_bytes_unchanged_and_resumes(spark, tmp_path, log, sc
     assert_rows(spark.read.parquet(path), [(value,) for value in [*values, b"7"]])
 
 
-def test_a_second_restart_from_saved_positions_forwards_nothing(spark, tmp_path, awkward_dir, commits):
+def test_a_second_restart_forwards_nothing(spark, tmp_path, awkward_dir, commits):
     path = str(tmp_path / "target")
     log = read_table(spark, awkward_dir, "topic_messages")
     first = records(resume_relay(log, commits, folder_sink(path)))
@@ -100,7 +100,12 @@ def test_unreadable_messages_are_quarantined_with_their_bytes(spark, tmp_path):
     assert find_rejected(messages(spark, payloads), folder_sink(path)).count() == 6
     assert_rows(
         spark.read.parquet(path).select("offset", "reason", "value"),
-        [(0, "empty", None), (1, "malformed", b"\xff"), (2, "not_object", b"[]"), (3, "no_collection", b"{}")],
+        [
+            (0, "empty", None),
+            (1, "malformed", b"\xff"),
+            (2, "not_object", b"[]"),
+            (3, "no_collection", b"{}"),
+        ],
     )
 
 

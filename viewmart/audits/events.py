@@ -30,7 +30,7 @@ def field_profile(events: DataFrame) -> DataFrame:
         F.count("text").alias("distinct_values"),
         F.max("length").alias("max_length"),
     )
-    fields = events.sparkSession.range(1).select(F.posexplode(F.lit(names)).alias("field_no", "field"))
+    fields = events.sparkSession.tvf.posexplode(F.lit(names)).toDF("field_no", "field")
     counts = (F.zeroifnull(name).alias(name) for name in ("nulls", "empties", "distinct_values"))
     return fields.join(profile, "field_no", "left").select("field", *counts, "max_length")
 
@@ -86,7 +86,8 @@ def arrival_delays(archive: DataFrame) -> DataFrame:
         events_with(delay < 0).alias("early"),
         events_with(delay > TRIGGER_SECONDS).alias("late"),
     )
-    blocks = histogram.where(delay.isNotNull()).withColumn(BLOCK, F.shiftright(delay, _DELAY_BLOCK_BITS))
+    block = F.shiftright(delay, _DELAY_BLOCK_BITS)
+    blocks = histogram.where(delay.isNotNull()).withColumn(BLOCK, block)
     placed = sums_before(blocks, ["date"], ["delay"], shorter=count)
 
     def quantile(percent: int) -> Column:
@@ -106,7 +107,7 @@ def arrival_delays(archive: DataFrame) -> DataFrame:
 
 @job
 def event_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the 21 event fields, to judge their quality and to size warehouse columns."""
+    """Profile the 21 event fields, to assess their quality and to size warehouse columns."""
     return field_profile(read_table(spark, data_dir, "event_archive"))
 
 

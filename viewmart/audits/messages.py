@@ -29,7 +29,8 @@ def messages_per_interval(messages: DataFrame, seconds: int = TRIGGER_SECONDS) -
     """The messages and payload bytes in each epoch-aligned interval that has any."""
     start = F.timestamp_seconds(floor_to(F.unix_seconds("timestamp"), seconds))
     return messages.groupBy(start.alias("interval_start")).agg(
-        F.count("*").alias("messages"), F.sum(F.zeroifnull(F.length("value"))).alias("payload_bytes")
+        F.count("*").alias("messages"),
+        F.sum(F.zeroifnull(F.length("value"))).alias("payload_bytes"),
     )
 
 

@@ -53,7 +53,8 @@ def reader_positions(
     )
     if fail_on_data_loss and seen["outside"]:
         raise DataLossError(f"{seen['outside']} saved positions lie outside the retained log.")
-    return readers.join(_backlogs(messages, readers), [*PARTITION_KEYS, "start_if_earliest"]).select(
+    backlogs = _backlogs(messages, readers)
+    return readers.join(backlogs, [*PARTITION_KEYS, "start_if_earliest"]).select(
         "group_id",
         *PARTITION_KEYS,
         "committed",
@@ -103,7 +104,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def offset_policy(spark: SparkSession, data_dir: str, fail_on_data_loss: bool = False) -> DataFrame:
-    """Where each reader would start under the earliest and latest policies, and what it has lost."""
+    """Where each reader would start under either policy, its backlog, and what it has lost."""
     messages = read_table(spark, data_dir, "topic_messages")
     commits = read_table(spark, data_dir, "consumer_commits")
     return reader_positions(messages, commits, fail_on_data_loss)

@@ -54,7 +54,8 @@ def reconcile(archive: DataFrame, facts: DataFrame) -> DataFrame:
     An id is 'missing' from the facts, 'unsourced' if the archive lacks it, 'repeated' if it is
     stored more than once, and otherwise 'ok'. Its date is that of its first arrival, or else load.
     """
-    sides = filter_collection(archive).select("_id", "received_at"), facts.select("_id", "inserted_at")
+    sent = filter_collection(archive).select("_id", "received_at")
+    sides = sent, facts.select("_id", "inserted_at")
     ids = (
         drop_null_keys(union_all(sides), ["_id"])
         .groupBy("_id")

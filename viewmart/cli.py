@@ -92,7 +92,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_dump(spark: SparkSession, args: Namespace) -> None:
-    """Load JSON-lines files into the warehouse. A path that was loaded before is not added again."""
+    """Load JSON-lines files into the warehouse, unless that path has been loaded before."""
     warehouse, rules = args.settings.warehouse(spark), args.settings.agent_rules(spark)
     loads.load_dump(read_dump(spark, args.input), warehouse, rules, BatchId(args.input, 0))
 

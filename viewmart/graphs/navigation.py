@@ -29,7 +29,7 @@ def _page(url: str) -> Column:
 
 
 def chain_origins(archive: DataFrame) -> DataFrame:
-    """For each product view, the event at the start of its chain of referrers, and how far it is."""
+    """For each product view, the event at the start of its chain of referrers, and its distance."""
     events = timed(archive, "device_id")
     roots = follow_to_roots(_parents(events)).withColumnRenamed("node", "archive_id")
     views, hot, _ = materialize_with_hot_keys(

@@ -64,7 +64,7 @@ def _nodes(views: DataFrame) -> DataFrame:
 
 
 def _affinities(views: DataFrame) -> DataFrame:
-    """Co-views relative to how linked both products are, so that a bestseller joins no two families."""
+    """Co-views relative to how linked both products are, so no bestseller joins two families."""
     links, hubs, _ = materialize_with_hot_keys(
         co_viewed_products(views).toDF("source", "target", "devices"), ["source"]
     )

@@ -3,7 +3,9 @@ marks AS (
     SELECT device_id, 'account' AS kind, user_id_db AS mark FROM events
     UNION
     SELECT device_id, 'address',
-        translate(trim(email_address, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        translate(
+            trim(email_address, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        )
     FROM events
 ),
 links AS (

@@ -69,7 +69,8 @@ def with_actual_views(forecast: DataFrame, facts: DataFrame, start: int) -> Data
 def _hours_since(facts: DataFrame, start: int, weeks: int) -> DataFrame:
     """(store_id, hour) for the facts of the weeks from `start`, with hours counted from there."""
     time = F.col("time_stamp")
-    in_span = drop_null_keys(facts, ["store_id"]).where(time.between(start, start + weeks * WEEK - 1))
+    last_second = start + weeks * WEEK - 1
+    in_span = drop_null_keys(facts, ["store_id"]).where(time.between(start, last_second))
     return in_span.select("store_id", F.floor((time - start) / HOUR).alias("hour"))
 
 

@@ -79,7 +79,8 @@ def fit(labelled: DataFrame) -> CartModel:
     views = F.count("*") + 2 * _PRIOR_VIEWS
     rate = (F.count_if("carted") + _PRIOR_VIEWS) / views
     cells, seen = materialize_observing(
-        labelled.groupBy(*names).agg(views.alias("views"), rate.alias("label")), views=F.sum("views")
+        labelled.groupBy(*names).agg(views.alias("views"), rate.alias("label")),
+        views=F.sum("views"),
     )
     if not seen["views"]:
         return CartModel(0.0, {})

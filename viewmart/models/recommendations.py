@@ -30,7 +30,7 @@ _PLACES_PER_ROW = 1_024
 
 
 def recommend(views: DataFrame, wanted: int = 10, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """For each device in the distinct `views`, its `wanted` best products that it has not viewed."""
+    """For each device in the distinct `views`, the `wanted` best products that are new to it."""
     viewed, bestsellers, _ = materialize_with_hot_keys(
         views.select("device_id", "product_id").distinct(), ["product_id"]
     )

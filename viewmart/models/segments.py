@@ -72,7 +72,8 @@ def _fit(points: DataFrame, centres: Centres, segments: int) -> Centres:
     candidate: Centres = []
     while centres:
         groups = _assign(points, centres, candidate)
-        moved, devices = sum(group.moved for group in groups), sum(group.devices for group in groups)
+        moved = sum(group.moved for group in groups)
+        devices = sum(group.devices for group in groups)
         if moved <= _SETTLED_SHARE * devices:
             break
         misfits = sorted((group.worst for group in groups if group.points > 1), reverse=True)
@@ -83,7 +84,7 @@ def _fit(points: DataFrame, centres: Centres, segments: int) -> Centres:
 
 
 def _assign(points: DataFrame, centres: Centres, previous: Centres) -> list[Row]:
-    """One summary per segment in use: its new centre, its worst point, the devices that moved in."""
+    """One row per segment in use: its new centre, its worst point, the devices that moved in."""
     assigned = points.withColumns({"now": _nearest(centres), "before": _nearest(previous)})
     moved = ~F.col("now.segment").eqNullSafe(F.col("before.segment"))
     misfit = F.struct((F.col("now.distance") * F.col("devices")).alias("cost"), _point())
@@ -114,7 +115,8 @@ def _nearest(centres: Centres) -> Column:
         return f"struct({' + '.join(squares)} AS distance, {number} AS segment)"
 
     choices = ", ".join(choice(number, centre) for number, centre in enumerate(centres))
-    return F.array_min(F.expr(f"array({choices})").cast("array<struct<distance:double,segment:int>>"))
+    listed = F.expr(f"array({choices})").cast("array<struct<distance:double,segment:int>>")
+    return F.array_min(listed)
 
 
 @job

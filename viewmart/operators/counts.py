@@ -27,7 +27,9 @@ def total(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.sum(column)).scalar()
 
 
-def at_levels(rows: DataFrame, levels: Mapping[str, Sequence[str]], **measures: Column) -> DataFrame:
+def at_levels(
+    rows: DataFrame, levels: Mapping[str, Sequence[str]], **measures: Column
+) -> DataFrame:
     """Aggregate by several sets of columns in one pass, with each set's name in `level`.
 
     The columns that a level does not group by are null in its rows.

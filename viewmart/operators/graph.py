@@ -33,7 +33,8 @@ def sending_along(edges: DataFrame) -> Iterator[Send]:
     stored, hot, _ = materialize_with_hot_keys(edges, ["source"])
     keys = ["source", SALT] if hot.parts else ["source"]
     salted = hot.split(stored, ["source"]) if hot.parts else stored
-    laid_out = salted.repartition(parallelism(edges.sparkSession), *keys).sortWithinPartitions(*keys)
+    tasks = parallelism(edges.sparkSession)
+    laid_out = salted.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
     def send(state: DataFrame) -> DataFrame:
         sources = state.withColumnRenamed("node", "source")
@@ -124,7 +125,8 @@ def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
             for level in levels:
                 sent = send(reached).where(stays | (depth == level))
                 reached = sent.groupBy(F.col("target").alias("node")).agg(nearest)
-            reached, seen = materialize_observing(reached, frontier=F.count_if(depth == levels.stop))
+            frontier = F.count_if(depth == levels.stop)
+            reached, seen = materialize_observing(reached, frontier=frontier)
             if not seen["frontier"]:
                 return reached
 
@@ -167,7 +169,9 @@ def pagerank(
 def _pagerank_step(sent: DataFrame, base: float, damping: float) -> DataFrame:
     received = F.zeroifnull(F.sum(F.col("score") * F.col("weight") / F.col("outgoing")))
     return sent.groupBy(F.col("target").alias("node")).agg(
-        _own("outgoing"), (base + damping * received).alias("score"), _own("score").alias("previous")
+        _own("outgoing"),
+        (base + damping * received).alias("score"),
+        _own("score").alias("previous"),
     )
 
 

@@ -41,7 +41,8 @@ def frequent_itemsets(
     proposing, holders, aside = _set_large_aside(baskets, min_baskets, large_basket)
 
     # An opening says that `weight` baskets hold `items` and, after those in order, `rest`.
-    openings = proposing.select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("weight"))
+    no_items = F.slice("rest", 1, 0).alias("items")
+    openings = proposing.select(no_items, "rest", F.lit(1).alias("weight"))
     found = []
     for size in range(2, max_size + 1):
         openings, hot, _ = materialize_with_hot_keys(_advance(openings), ["items"])

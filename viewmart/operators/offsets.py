@@ -18,9 +18,10 @@ def partition_ranges(messages: DataFrame) -> DataFrame:
 
 
 def saved_positions(commits: DataFrame) -> DataFrame:
-    """Per group, topic and partition: `committed`, the latest position saved; on a tie the highest."""
+    """Per group and partition: `committed`, the latest position saved; on a tie the highest."""
     latest = F.max(F.struct("committed_at", "next_offset"))
-    return commits.groupBy("group_id", *PARTITION_KEYS).agg(latest["next_offset"].alias("committed"))
+    committed = latest["next_offset"].alias("committed")
+    return commits.groupBy("group_id", *PARTITION_KEYS).agg(committed)
 
 
 def position_status() -> Column:
@@ -35,6 +36,6 @@ def position_status() -> Column:
 
 
 def start_offset(policy: str) -> Column:
-    """Where a reader starts: at its position if usable, else by `policy`, 'earliest' or 'latest'."""
+    """Where a reader starts: at its position if usable, else at the 'earliest' or 'latest'."""
     fallback = {"earliest": "beginning", "latest": "end"}[policy]
     return F.when(position_status() == "ok", F.col("committed")).otherwise(F.col(fallback))

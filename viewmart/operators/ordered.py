@@ -68,7 +68,7 @@ def gaps(
     `detail` of the row at `after`. Neighbours are compared within blocks of 2**bits positions, for
     each of the rising `block_bits`; only the two ends of a block go on to the next size.
     """
-    spans = rows.select(*keys, position.alias("first"), position.alias("last"), detail.alias("detail"))
+    spans = rows.select(*keys, position, position, detail).toDF(*keys, "first", "last", "detail")
     found = []
     for bits in block_bits:
         spans = spans.withColumn(BLOCK, F.shiftright("last", bits))

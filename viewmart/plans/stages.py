@@ -1,4 +1,4 @@
-"""The loader's stages as jobs of their own, to see what it would make of a topic without loading."""
+"""The loader's stages as jobs, to see what it would make of a topic without loading it."""
 
 from pyspark.sql import DataFrame, SparkSession
 

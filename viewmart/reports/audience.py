@@ -19,7 +19,8 @@ def platform_shares(facts: DataFrame, agents: DataFrame) -> DataFrame:
     devices = facts.groupBy("user_agent", "device_id").count()
     labelled = salted_join(devices, agents, ["user_agent"], "left", hot)
     levels = {"browser_os": ["browser", "os"], "browser": ["browser"], "os": ["os"], "all": []}
-    groups = at_levels(labelled, levels, views=F.sum("count"), devices=F.count_distinct("device_id"))
+    measures = {"views": F.sum("count"), "devices": F.count_distinct("device_id")}
+    groups = at_levels(labelled, levels, **measures)
     return groups.withColumn("share", F.col("views") / facts.agg(F.count("*")).scalar())
 
 

@@ -45,7 +45,7 @@ def funnel(events: DataFrame) -> DataFrame:
 
 
 def cart_abandonment(events: DataFrame, within: int = DAY) -> DataFrame:
-    """Per product, the cart additions after which the device placed no order in `within` seconds."""
+    """Per product, the cart additions that no order of the device followed in `within` seconds."""
     events = timed(events, "device_id")
     carts = filter_collection(timed(events, "product_id"), CART)
     judged = with_follow_up(

@@ -53,7 +53,7 @@ def daily_audiences(facts: DataFrame) -> DataFrame:
 
 
 def reach_rollup(audiences: DataFrame) -> DataFrame:
-    """Estimated devices per store and day or week, per store and in all, from the sketches alone."""
+    """Estimated devices per store and day or week, per store and in all, from sketches alone."""
     levels = {
         "day": ["store_id", "date"],
         "week": ["store_id", "week"],

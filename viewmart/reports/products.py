@@ -36,7 +36,9 @@ def weekly_trend(facts: DataFrame) -> DataFrame:
     the square root of n different gains, so no task sorts a week's products.
     """
     counts = (
-        timed(facts, "product_id").groupBy(week_start(utc_date()).alias("week"), "product_id").count()
+        timed(facts, "product_id")
+        .groupBy(week_start(utc_date()).alias("week"), "product_id")
+        .count()
     )
     nothing = F.lit(0).cast("bigint")
     in_both_weeks = F.stack(
@@ -94,7 +96,9 @@ def option_shares(facts: DataFrame) -> DataFrame:
     texts = drop_null_keys(facts, ["product_id", "option"]).groupBy("product_id", "option").count()
     chosen = texts.select("product_id", "count", F.inline(F.array_distinct(options_from_json())))
     values = (
-        drop_null_keys(chosen, labels).groupBy("product_id", *labels).agg(F.sum("count").alias("views"))
+        drop_null_keys(chosen, labels)
+        .groupBy("product_id", *labels)
+        .agg(F.sum("count").alias("views"))
     )
     return with_group_aggregates(
         values, ["product_id", "option_label"], F.sum("views").alias("option_views")

@@ -7,6 +7,7 @@ links AS (
     GROUP BY ALL
 )
 SELECT product_id,
-    row_number() OVER (PARTITION BY product_id ORDER BY devices DESC, other_product_id)::INT AS rank,
+    row_number() OVER (PARTITION BY product_id ORDER BY devices DESC, other_product_id)::INT
+        AS rank,
     other_product_id, devices
 FROM links QUALIFY rank <= 10

@@ -1,6 +1,7 @@
 WITH queries AS (
     SELECT device_id,
-        string_split(regexp_extract(split_part(current_url, '#', 1), '(?s)\?(.*)', 1), '&') AS pieces
+        regexp_extract(split_part(current_url, '#', 1), '(?s)\?(.*)', 1) AS query,
+        string_split(query, '&') AS pieces
     FROM stored_views
 ),
 tags AS (

@@ -6,7 +6,8 @@ hours AS (
 judged AS (
     SELECT h.date, h.hour, h.views, median(earlier.views)::BIGINT AS expected,
         greatest(mad(earlier.views), 1)::BIGINT AS spread
-    FROM hours h JOIN hours earlier ON earlier.hour = h.hour AND h.date - earlier.date BETWEEN 1 AND 7
+    FROM hours h
+    JOIN hours earlier ON earlier.hour = h.hour AND h.date - earlier.date BETWEEN 1 AND 7
     GROUP BY ALL HAVING count(*) = 7
 )
 SELECT *,

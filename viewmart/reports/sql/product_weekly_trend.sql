@@ -3,7 +3,8 @@ WITH weekly AS (
     FROM ({{dated_facts}}) WHERE date IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
 ),
 paired AS (
-    SELECT week_start, product_id, coalesce(this.n, 0) AS views, coalesce(last.n, 0) AS previous_views
+    SELECT week_start, product_id,
+        coalesce(this.n, 0) AS views, coalesce(last.n, 0) AS previous_views
     FROM weekly this
     FULL JOIN (SELECT * REPLACE (week_start + 7 AS week_start) FROM weekly) last
     USING (week_start, product_id)

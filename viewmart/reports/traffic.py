@@ -81,7 +81,7 @@ def store_rollup(facts: DataFrame) -> DataFrame:
 
 
 def traffic_anomalies(facts: DataFrame) -> DataFrame:
-    """Judge each hour against the same hour of the seven days before, by median and spread.
+    """Compare each hour with the same hour of the seven days before, by median and spread.
 
     The spread is the median distance from the median, so one odd day does not hide the next. Only
     dates that have rows on all eight days are judged.

@@ -228,7 +228,7 @@ def embedded_database(spark: SparkSession) -> DatabaseWarehouse:
 
 
 def session_database(spark: SparkSession) -> DatabaseWarehouse:
-    """The warehouse that the session's `spark.viewmart.jdbc.*` settings name, or an embedded one."""
+    """The warehouse named by the session's `spark.viewmart.jdbc.*`, or else an embedded one."""
     properties = settings_under(spark, _SETTINGS)
     if "url" not in properties:
         return embedded_database(spark)
@@ -238,7 +238,9 @@ def session_database(spark: SparkSession) -> DatabaseWarehouse:
 def create_statement(name: str, fields: Fields, text_type: str) -> str:
     """DDL for a warehouse table. `text_type` is the database's type for text of any length."""
     types = {"string": text_type, "double": "DOUBLE PRECISION"}
-    columns = [f"{_quoted(column)} {types.get(kind, kind.upper())}" for column, kind in fields.items()]
+    columns = [
+        f"{_quoted(column)} {types.get(kind, kind.upper())}" for column, kind in fields.items()
+    ]
     if name in DIMENSION_KEYS:
         columns.append(f"{_quoted(KEY_DIGEST)} VARCHAR(64) PRIMARY KEY")
     else:

@@ -150,7 +150,8 @@ class Table:
         flat = [self._root.locate(folder) for folder in folders if not _date_of(folder)]
         columns = [*self.fields, "date"] if date is not None else list(self.fields)
         if located:
-            columns.append(F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1).alias("folder"))
+            folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
+            columns.append(folder.alias("folder"))
         parts = []
         if dated:
             reader = self.spark.read.schema(ddl({**self.fields, "date": "date"}))

@@ -26,7 +26,8 @@ def kafka_source(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     if sum(key in options for key in _SUBSCRIPTIONS) != 1:
         raise ValueError(f"The Kafka source needs exactly one of {', '.join(_SUBSCRIPTIONS)}.")
     stream = spark.readStream.format("kafka").options(**options).load()
-    return stream.select([F.col(name).cast(kind).alias(name) for name, kind in MESSAGE_FIELDS.items()])
+    declared = [F.col(name).cast(kind).alias(name) for name, kind in MESSAGE_FIELDS.items()]
+    return stream.select(declared)
 
 
 def stream_saved_log(

@@ -60,7 +60,8 @@ def recently_viewed_table(spark: SparkSession, path: str) -> MergingTable:
     """
 
     def most_recent(rows: DataFrame) -> DataFrame:
-        seen = rows.groupBy("device_id", "product_id").agg(F.max("last_viewed").alias("last_viewed"))
+        latest = F.max("last_viewed").alias("last_viewed")
+        seen = rows.groupBy("device_id", "product_id").agg(latest)
         order = [F.desc("last_viewed"), "product_id"]
         return top_per_key(seen, ["device_id"], order, RECENT_PLACES)
 

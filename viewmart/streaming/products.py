@@ -48,7 +48,10 @@ def start_hourly_views(
         deliveries.withColumn("is_view", F.lit(False))
         .unionByName(first_deliveries.withColumn("is_view", F.lit(True)))
         .groupBy("hour_start", "product_id")
-        .agg(F.count_if(~F.col("is_view")).alias("deliveries"), F.count_if("is_view").alias("views"))
+        .agg(
+            F.count_if(~F.col("is_view")).alias("deliveries"),
+            F.count_if("is_view").alias("views"),
+        )
     )
     return start_batches(counts, lambda changed, _: table.merge(changed), schedule)
 
@@ -87,7 +90,7 @@ def start_trending(messages: DataFrame, table: MergingTable, schedule: Schedule)
 
 
 def unknown_products_table(spark: SparkSession, path: str) -> MergingTable:
-    """Per viewed product that the dimension lacks: its messages, and when and where it first came."""
+    """Per viewed product that the dimension lacks: its messages, and its first time and URL."""
     fields = {
         "product_id": "string",
         "messages": "bigint",

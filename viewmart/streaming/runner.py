@@ -45,7 +45,9 @@ def single_run(spark: SparkSession) -> Schedule:
     return Schedule(output_folder(spark, "checkpoint"), every_seconds=None)
 
 
-def triggered_run(writer: DataStreamWriter, spark: SparkSession, schedule: Schedule) -> StreamingQuery:
+def triggered_run(
+    writer: DataStreamWriter, spark: SparkSession, schedule: Schedule
+) -> StreamingQuery:
     """Start a query on its schedule."""
     if schedule.every_seconds is None:
         writer = writer.trigger(availableNow=True)

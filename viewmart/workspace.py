@@ -86,7 +86,7 @@ def cached(rows: DataFrame, keep_partitions: bool = False) -> Iterator[DataFrame
 def side_by_side(
     spark: SparkSession, action: Callable[[str], Result], names: Collection[str]
 ) -> dict[str, Result]:
-    """Run the Spark jobs of `action` for all names at once, so that small ones leave no core idle."""
+    """Run the Spark jobs of `action` for all names at once, so small ones leave no core idle."""
     with ThreadPoolExecutor(max(len(names), 1)) as threads:
         started = {
             name: threads.submit(inheritable_thread_target(spark)(action), name) for name in names
