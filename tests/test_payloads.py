@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tests.support.awkward import BROKEN_PAYLOADS
 from tests.support.compare import records
 from tests.support.tables import messages
-from viewmart.functions.payloads import decode_payload, is_json, member_types, options_to_json
+from viewmart.functions.payloads import (
+    decode_payload,
+    is_json,
+    member_types,
+    object_outline,
+    options_to_json,
+)
 from viewmart.operators.events import decode_collection, decode_events
 from viewmart.schemas import EVENT_FIELDS
 
@@ -34,6 +40,8 @@ DECODED = [
     (b'{"option": "[]", "id": "a"}', {"id": "a"}),
     (b'{"option": {"id": "x"}, "id": "a"}', {"id": "a"}),
     (b'{"option": [1, {"id": "x"}], "id": "a"}', {"id": "a"}),
+    (b'{"option": [], "option": ""}', {}),
+    (b'{"option": "", "id": "option", "option": []}', {"option": [], "id": "option"}),
     (b'{"option": []}', {"option": []}),
     (b'{"option": [null, {"value_id": 3}]}', {"option": [None, {**NO_MEMBERS, "value_id": "3"}]}),
     (b'{"_id": "a", "_id": "b", "ip": "c", "ip": null}', {"_id": "b"}),
@@ -94,7 +102,8 @@ def test_json_validity_agrees_with_a_strict_parser(spark, mangled):
 
 def test_member_types_agree_with_a_strict_parser(spark, mangled):
     names = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
-    found = by_offset(messages(spark, mangled).select("offset", member_types().alias("members")))
+    outlines = messages(spark, mangled).withColumn("outline", object_outline())
+    found = by_offset(outlines.select("offset", member_types("outline").alias("members")))
     for payload, record in zip(mangled, found, strict=True):
         (value,) = strict_json(payload) or [None]
         members = value.items() if isinstance(value, dict) else []
@@ -125,5 +134,8 @@ def test_a_kind_is_recognised_when_written_with_escapes(spark):
 
 def test_filters_do_not_parse_the_payload_again(spark, capsys):
     events = decode_events(messages(spark, [{}]).repartition(2))
+    events.explain()
+    parses = capsys.readouterr().out.count("from_json")
     events.where((F.col("collection") == "a") & F.col("_id").isNotNull()).explain()
-    assert capsys.readouterr().out.count("from_json") == 1
+    plan = capsys.readouterr().out
+    assert plan.count("from_json") == parses and plan.count("from_json(ArrayType") == 1

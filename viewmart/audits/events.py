@@ -1,17 +1,22 @@
 """The quality of decoded events: their fields, their repeats and their delays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.catalog import job
-from viewmart.functions.times import floor_to, instant_date, usable_time
+from viewmart.functions.times import DAY, HOUR, floor_to, instant_date, usable_time
 from viewmart.operators.events import drop_null_keys, filter_collection
 from viewmart.operators.ordered import BLOCK, sums_before
+from viewmart.operators.skew import with_group_aggregates
 from viewmart.schemas import EVENT_FIELDS
 from viewmart.sources.datasets import read_table
 from viewmart.streaming.runner import TRIGGER_SECONDS
 from viewmart.workspace import materialize
 
+LATENESS_LIMITS = (30, 300, HOUR, 6 * HOUR, DAY, 2 * DAY, 3 * DAY, 5 * DAY, 7 * DAY)
+
 _DELAY_BLOCK_BITS = 16
 
 
@@ -64,6 +69,25 @@ def redelivered_views(archive: DataFrame) -> DataFrame:
     )
 
 
+def repeats_by_lateness(archive: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> DataFrame:
+    """For each limit in seconds, the repeated views that came at most that long after the first."""
+    deliveries = (
+        drop_null_keys(filter_collection(archive), ["_id"])
+        .groupBy("_id", F.unix_seconds("received_at").alias("second"))
+        .count()
+    )
+    lateness = F.col("second") - F.col("first_second")
+    repeats = F.col("count") - (lateness == 0).cast("int")
+    caught = F.sum(F.when(lateness <= F.col("lateness_seconds"), repeats).otherwise(0))
+    return (
+        with_group_aggregates(deliveries, ["_id"], F.min("second").alias("first_second"))
+        .where(repeats > 0)
+        .withColumn("lateness_seconds", F.explode(F.lit(list(limits))))
+        .groupBy("lateness_seconds")
+        .agg(caught.alias("caught"), (F.sum(repeats) - caught).alias("missed"))
+    )
+
+
 def arrival_delays(archive: DataFrame) -> DataFrame:
     """Per UTC date of arrival: untimed, early and late events, and exact quantiles of the delay.
 
@@ -121,3 +145,9 @@ def duplicate_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how late events arrive and how many carry an unusable or future time."""
     return arrival_delays(read_table(spark, data_dir, "event_archive"))
+
+
+@job
+def redelivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeats each allowed lateness would catch, to tune the bounded deduplication."""
+    return repeats_by_lateness(read_table(spark, data_dir, "event_archive"))

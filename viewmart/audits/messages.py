@@ -2,13 +2,20 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmart.catalog import job
-from viewmart.functions.payloads import is_json, member_types, parse_events
+from viewmart.functions.payloads import (
+    decode_payload,
+    is_json,
+    member_types,
+    object_outline,
+    parse_events,
+)
 from viewmart.functions.times import floor_to
 from viewmart.operators.events import LOG_ORDER, decode_events
+from viewmart.operators.offsets import PARTITION_KEYS
 from viewmart.operators.ranking import dedup_by_key
 from viewmart.schemas import EVENT_FIELDS, PRODUCT_VIEW
 from viewmart.sinks.streams import StreamSink, folder_sink
@@ -94,18 +101,41 @@ def _judge_each(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in the payloads, when it was seen, and if it is declared."""
+    shapes = messages.groupBy(object_outline().alias("outline")).agg(
+        F.count("*").alias("messages"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
     return (
-        messages.select("timestamp", F.inline(member_types()))
+        shapes.select("*", F.inline(member_types("outline")))
         .groupBy("field", "json_type")
         .agg(
-            F.count("*").alias("messages"),
-            F.min("timestamp").alias("first_seen"),
-            F.max("timestamp").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("in_schema", F.col("field").isin(*EVENT_FIELDS))
     )
 
 
+def partition_loads(messages: DataFrame) -> DataFrame:
+    """Per partition: its messages, their share of the topic, and its most common routing key."""
+    count = F.col("count")
+    busiest = F.min(F.when(F.col("key").isNotNull(), F.struct((-count).alias("fewer"), "key")))
+    topic_messages = F.sum("messages").over(Window.partitionBy("topic"))
+    return (
+        messages.groupBy(*PARTITION_KEYS, "key")
+        .count()
+        .groupBy(*PARTITION_KEYS)
+        .agg(
+            F.sum(count).alias("messages"),
+            decode_payload(busiest["key"]).alias("top_key"),
+            F.zeroifnull(-busiest["fewer"]).alias("top_key_messages"),
+        )
+        .withColumn("share", F.col("messages") / topic_messages)
+    )
+
+
 @job
 def batch_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that each 30-second trigger interval brings."""
@@ -129,3 +159,9 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and types that producers really send, to compare with the event schema."""
     return schema_drift(read_messages(spark, data_dir))
+
+
+@job
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the partitions are loaded, and which routing key is behind a busy one."""
+    return partition_loads(read_table(spark, data_dir, "topic_messages"))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmart.catalog import job
+from viewmart.functions.times import HOUR, floor_to, instant_date
+from viewmart.operators.counts import union_all
 from viewmart.operators.offsets import (
     PARTITION_KEYS,
     DataLossError,
@@ -12,7 +14,7 @@ from viewmart.operators.offsets import (
     saved_positions,
     start_offset,
 )
-from viewmart.operators.ordered import gaps
+from viewmart.operators.ordered import BLOCK, gaps, maxima_before
 from viewmart.operators.skew import broadcast_if_small
 from viewmart.sources.datasets import read_table
 from viewmart.workspace import materialize_observing
@@ -96,6 +98,27 @@ def _backlogs(messages: DataFrame, readers: DataFrame) -> DataFrame:
     )
 
 
+def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group, partition and UTC date: its distinct commits, and their greatest lag.
+
+    A commit's lag is the distance from its position to where the log ended at that moment. Commits
+    from before a partition's first retained message are left out, since that end is unknown.
+    """
+    arrivals = messages.groupBy(*PARTITION_KEYS, F.col("timestamp").alias("at")).agg(
+        (F.max("offset") + 1).alias("end")
+    )
+    timeline = union_all([arrivals, commits.distinct().withColumnRenamed("committed_at", "at")])
+    hours = timeline.withColumn(BLOCK, floor_to(F.unix_seconds("at"), HOUR))
+    arrivals_first = ["at", F.asc_nulls_first("group_id")]
+    lag = F.greatest(F.col("log_end") - F.col("next_offset"), F.lit(0))
+    return (
+        maxima_before(hours, PARTITION_KEYS, arrivals_first, log_end=F.col("end"))
+        .dropna(subset=["group_id", "log_end"])
+        .groupBy("group_id", *PARTITION_KEYS, instant_date("at").alias("date"))
+        .agg(F.count("*").alias("commits"), F.max(lag).alias("max_lag"))
+    )
+
+
 @job
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing offsets inside each partition of the log."""
@@ -108,3 +131,10 @@ def offset_policy(spark: SparkSession, data_dir: str, fail_on_data_loss: bool =
     messages = read_table(spark, data_dir, "topic_messages")
     commits = read_table(spark, data_dir, "consumer_commits")
     return reader_positions(messages, commits, fail_on_data_loss)
+
+
+@job
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reader fell behind the log on each day, to see a loss coming before it does."""
+    messages = read_table(spark, data_dir, "topic_messages")
+    return reader_lag(messages, read_table(spark, data_dir, "consumer_commits"))

@@ -23,9 +23,12 @@ from viewmart.streaming.loader import start_loader
 from viewmart.streaming.relay import start_relay
 from viewmart.streaming.runner import Schedule, await_query, start_appending
 from viewmart.streaming.taps import raw_payloads, start_archiver
-from viewmart.workspace import output_folder
+from viewmart.workspace import materialize, output_folder, session_defaults
 
-# Live tables whose rows change: how to open each, and how to keep it current.
+# Unlike Spark's default, this encoding has statistics, by which filters on time skip files.
+_SESSION_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Live tables that need only the topic: how to open each, and how to keep it current.
 _UPDATED_TABLES = {
     "hourly-views": (products.hourly_views_table, products.start_hourly_views),
     "trending": (products.trending_table, products.start_trending),
@@ -33,8 +36,7 @@ _UPDATED_TABLES = {
     "recently-viewed": (devices.recently_viewed_table, devices.start_recently_viewed),
 }
 
-# Live tables that only gain rows.
-_APPENDED_TABLES = {"unique-views": dedup.unique_views, "view-to-cart": devices.view_cart_matches}
+_OTHER_LIVE_TABLES = ("unknown-products", "unique-views", "view-to-cart")
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -76,12 +78,20 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the topic."""
     messages = args.settings.source(spark)
     schedule = args.settings.schedule(args.table, args.once)
-    if args.table in _APPENDED_TABLES:
-        rows = _APPENDED_TABLES[args.table](messages)
-        await_query(start_appending(rows, folder_sink(args.output), schedule))
+    if args.table == "unique-views":
+        views = dedup.unique_views(messages, args.lateness)
+        query = start_appending(views, folder_sink(args.output), schedule)
+    elif args.table == "view-to-cart":
+        matches = devices.view_cart_matches(messages)
+        query = start_appending(matches, folder_sink(args.output), schedule)
+    elif args.table == "unknown-products":
+        known = materialize(args.settings.warehouse(spark).read("dim_product"))
+        table = products.unknown_products_table(spark, args.output)
+        query = products.start_unknown_products(messages, known, table, schedule)
     else:
         open_table, start = _UPDATED_TABLES[args.table]
-        await_query(start(messages, open_table(spark, args.output), schedule))
+        query = start(messages, open_table(spark, args.output), schedule)
+    await_query(query)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -144,15 +154,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("viewmart").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"viewmart {args.command.__name__}")
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
-        args.command(builder.config("spark.ui.enabled", args.spark_ui).getOrCreate(), args)
+        with session_defaults(spark, _SESSION_DEFAULTS):
+            args.command(spark, args)
     except SettingsError as error:
         parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="viewmart", description=__doc__)
-    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, settings: bool = True, streams: bool = False):
@@ -174,8 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--output", help="new folder to write to instead of the console")
     add(archive, streams=True).add_argument("output", help="folder of the archive")
     options = add(follow, streams=True)
-    options.add_argument("table", choices=[*_UPDATED_TABLES, *_APPENDED_TABLES])
+    options.add_argument("table", choices=[*_UPDATED_TABLES, *_OTHER_LIVE_TABLES])
     options.add_argument("output", help="folder of the table")
+    options.add_argument("--lateness", help='for unique-views: forget ids after, say, "5 days"')
     options = add(backfill, settings=False)
     options.add_argument("input", help="Parquet files of decoded events")
     options.add_argument("output", help="folder of the warehouse")

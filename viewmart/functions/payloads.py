@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from viewmart.functions import ColumnOrName, as_column
 from viewmart.schemas import EVENT_FIELDS, ddl
 
+Step = Callable[[Column], Column]
+
 # Switches off the parser's extensions to RFC 8259.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_SCALAR_TYPES = ("bigint", "boolean")
+
+# The parser's own type check lets an earlier value of a repeated key stand when the last one is
+# mistyped. So fields of these types are read as variants and checked afterwards.
+_CHECKED_TYPES = ("bigint", "boolean")
 
 
 def decode_payload(value: ColumnOrName = "value") -> Column:
@@ -28,7 +33,7 @@ def decode_payload(value: ColumnOrName = "value") -> Column:
 def is_json(value: ColumnOrName = "value") -> Column:
     """Whether the payload is valid UTF-8 holding exactly one JSON value. Never null."""
     whole = _parse_sealed(
-        _text(value), "string", '"{}"', seal_of=lambda seal: seal, then=lambda _: F.lit(True)
+        _text(value), "string", '"SEAL"', seal_of=lambda seal: seal, then=lambda _: F.lit(True)
     )
     return whole.isNotNull()
 
@@ -48,32 +53,55 @@ def parse_events(value: ColumnOrName = "value", names: Iterable[str] = EVENT_FIE
     the rest of the event survives. Fields that are not named are skipped without being decoded.
     """
     fields = {name: EVENT_FIELDS[name] for name in names}
-    read_as = {name: "variant" if kind in _SCALAR_TYPES else kind for name, kind in fields.items()}
+    checked = {name: kind for name, kind in fields.items() if kind in _CHECKED_TYPES}
+    read_as = {**fields, **dict.fromkeys(checked, "variant"), "seal": "string"}
 
-    def typed(event: Column) -> Column:
-        return F.struct(*(_typed(event[name], kind).alias(name) for name, kind in fields.items()))
+    def typed(parsed: Column) -> Column:
+        event = parsed.dropFields("seal")
+        for name, kind in checked.items():
+            is_right_type = F.schema_of_variant(parsed[name]) == kind.upper()
+            event = event.withField(name, F.when(is_right_type, parsed[name].cast(kind)))
+        if "option" in fields:
+            is_list = parsed["option"].isNotNull() & _last_is_list(_text(value), "option")
+            event = event.withField("option", F.when(is_list, parsed["option"]))
+        return event
 
-    return _parse_object(_text(value), f"struct<{ddl(read_as)}, seal string>", then=typed)
+    return _parse_object(_text(value), f"struct<{ddl(read_as)}>", then=typed)
 
 
-def member_types(value: ColumnOrName = "value") -> Column:
-    """A list of (field, json_type) for the top-level keys; null unless the payload is an object.
+def object_outline(value: ColumnOrName = "value") -> Column:
+    """A value that is equal for payloads of one shape; null unless the payload is a JSON object.
 
-    Of a repeated key, the last counts.
+    Payloads can be counted by outline, and `member_types` then describes each outline once.
     """
     # Every string literal gets a leading "s", so that "12" and 12 differ once both are text.
     marked = F.regexp_replace(F.try_validate_utf8(_text(value)), _STRING_LITERAL, '"s$1"')
 
-    def describe(members: Column) -> Column:
-        return F.transform(
-            _final_entries(members),
-            lambda entry: F.struct(
-                F.substr(entry["key"], F.lit(2)).alias("field"),
-                _json_type(entry["value"]).alias("json_type"),
-            ),
+    def outline(members: Column) -> Column:
+        initials = F.transform(F.map_values(members), lambda member: member.substr(1, 1))
+        kinds = F.translate(F.array_join(initials, "", "n"), "f123456789", "t000000000")
+        return F.struct(F.map_keys(members).alias("marked_keys"), kinds.alias("kinds"))
+
+    return _bind(marked, lambda text: _parse_object(text, "map<string,string>", then=outline))
+
+
+def member_types(outline: ColumnOrName) -> Column:
+    """The (field, json_type) of each top-level key of an outline; of a repeated key, the last."""
+    keys, kinds = as_column(outline)["marked_keys"], as_column(outline)["kinds"]
+
+    def describe(key: Column) -> Column:
+        kind = F.substr(F.reverse(kinds), F.array_position(F.reverse(keys), key), F.lit(1))
+        json_type = (
+            F.when(kind == "n", "null")
+            .when(kind == "s", "string")
+            .when(kind == "t", "boolean")
+            .when(kind == "[", "array")
+            .when(kind == "{", "object")
+            .otherwise("number")
         )
+        return F.struct(F.substr(key, F.lit(2)).alias("field"), json_type.alias("json_type"))
 
-    return _bind(marked, lambda text: _parse_object(text, "map<string,string>", then=describe))
+    return F.transform(F.array_distinct(keys), describe)
 
 
 def options_to_json(option: ColumnOrName = "option") -> Column:
@@ -87,7 +115,7 @@ def options_from_json(option: ColumnOrName = "option") -> Column:
     return _parse_sealed(
         _text(option),
         "array<string>",
-        '["{}"]',
+        '["SEAL"]',
         seal_of=lambda seal: F.get(seal, 0),
         then=lambda elements: F.transform(elements, lambda text: F.from_json(text, labels)),
     )
@@ -97,59 +125,29 @@ def _text(value: ColumnOrName) -> Column:
     return as_column(value).cast("string")
 
 
-def _typed(member: Column, kind: str) -> Column:
-    if kind not in _SCALAR_TYPES:
-        return member
-    return F.when(F.schema_of_variant(member) == kind.upper(), member.cast(kind))
-
-
-def _final_entries(members: Column) -> Column:
-    keys, entries = F.map_keys(members), F.map_entries(members)
-
-    def is_last(entry: Column, at: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
+def _last_is_list(text: Column, key: str) -> Column:
+    """For an object that has a list under `key`: whether no other kind of value replaces it."""
+    quoted = F.lit(f'"{key}"')
+    occurs_once = F.position(quoted, text, F.position(quoted, text) + 1) == 0
+    return occurs_once | F.from_json(text, f"{key} string")[key].startswith("[")
 
-    no_repeats = F.size(F.array_distinct(keys)) == F.size(keys)
-    return F.when(no_repeats, entries).otherwise(F.filter(entries, is_last))
 
-
-def _json_type(marked_value: Column) -> Column:
-    first = marked_value.substr(1, 1)
-    return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == "s", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+def _bind(value: Column, use: Step) -> Column:
     """Evaluate `value` once, however often `use` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.transform(F.array(value), use)[0]
 
 
-def _parse_object(text: Column, kind: str, then: Callable[[Column], Column]) -> Column:
-    return _parse_sealed(
-        text,
-        kind,
-        '{"seal":"{}"}',
-        seal_of=lambda seal: seal["seal"],
-        then=lambda parsed: F.when(parsed.isNotNull(), then(parsed)),
-    )
+def _parse_object(text: Column, kind: str, then: Step) -> Column:
+    return _parse_sealed(text, kind, '{"seal":"SEAL"}', lambda seal: seal["seal"], then)
 
 
-def _parse_sealed(
-    text: Column,
-    kind: str,
-    seal_form: str,
-    seal_of: Callable[[Column], Column],
-    then: Callable[[Column], Column],
-) -> Column:
-    """`then` applied to the text parsed as `kind`, or null if it is not exactly one such value."""
+def _parse_sealed(text: Column, kind: str, seal_form: str, seal_of: Step, then: Step) -> Column:
+    """`then` applied to the text parsed as `kind`, or null if it is not exactly one such value.
+
+    `seal_form` is JSON of that kind around the word SEAL, and `seal_of` gets the word back out.
+    """
     seal = F.xxhash64(text).cast("string")
-    before, after = seal_form.split("{}")
+    before, after = seal_form.split("SEAL")
     sealed = F.concat(
         F.lit("["), F.try_validate_utf8(text), F.lit(f",{before}"), seal, F.lit(f"{after}]")
     )
