@@ -108,10 +108,11 @@ def test_bounded_deduplication_forgets_ids_after_the_lateness(spark, tmp_path, l
     log.add(view("c"), timestamp=START + timedelta(hours=5))
     log.add(view("c"), timestamp=START + timedelta(hours=5))
     log.add(view("a"), timestamp=START + timedelta(hours=5))
+    log.add(view("from a lagging partition"), timestamp=START)
     path = str(tmp_path / "views")
     views = dedup.unique_views(log.stream(), "1 hour")
     running = start_appending(views, folder_sink(path), schedule)
-    await_query(running)
+    assert await_query(running) == {"too_late": 1}
     assert_rows(spark.read.parquet(path).select("offset"), [(0,), (1,), (3,), (4,), (6,)])
     assert running.lastProgress.stateOperators[0].numRowsTotal == 2
 

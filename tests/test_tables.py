@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows
 from tests.support.tables import failing, frame
 from viewmart.sinks.tables import MergingTable, Table, newest_wins
-from viewmart.sinks.versions import BatchId, ConcurrentChange
+from viewmart.sinks.versions import BatchId, ConcurrentChange, Version
 
 FIELDS = {"key": "string", "value": "string"}
 
@@ -74,6 +74,16 @@ def test_of_two_overlapping_rewrites_the_later_fails(table, pairs):
     assert_rows(table.read(), [("a", "winner")])
 
 
+def test_an_append_that_loses_the_race_for_a_version_takes_the_next(table, pairs, monkeypatch):
+    late = table.prepare_append(pairs(("a", "late")))
+    answers = [Version.latest, lambda _: Version()]
+    table.append(pairs(("b", "early")))
+    with monkeypatch.context() as patch:
+        patch.setattr(Version, "latest", lambda folder: answers.pop()(folder))
+        table.publish(late)
+    assert_rows(table.read(), [("a", "late"), ("b", "early")])
+
+
 def test_only_the_given_dates_are_replaced(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), {"date": "date", "value": "int"})
     first, second = date.min, date(2024, 2, 29)

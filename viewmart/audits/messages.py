@@ -13,7 +13,7 @@ from viewmart.functions.payloads import (
     object_outline,
     parse_events,
 )
-from viewmart.functions.times import floor_to
+from viewmart.functions.times import epoch_to_timestamp, floor_to
 from viewmart.operators.events import LOG_ORDER, decode_events
 from viewmart.operators.offsets import PARTITION_KEYS
 from viewmart.operators.ranking import dedup_by_key
@@ -34,7 +34,7 @@ _PREVIEW_FIELDS = ("_id", "time_stamp", "collection", "product_id", "current_url
 
 def messages_per_interval(messages: DataFrame, seconds: int = TRIGGER_SECONDS) -> DataFrame:
     """The messages and payload bytes in each epoch-aligned interval that has any."""
-    start = F.timestamp_seconds(floor_to(F.unix_seconds("timestamp"), seconds))
+    start = epoch_to_timestamp(floor_to(F.unix_seconds("timestamp"), seconds))
     return messages.groupBy(start.alias("interval_start")).agg(
         F.count("*").alias("messages"),
         F.sum(F.zeroifnull(F.length("value"))).alias("payload_bytes"),

@@ -34,7 +34,21 @@ class Folder:
         entries = self._system.listStatus(self._child(subfolder))
         return [entry.getPath().getName() for entry in entries]
 
-    def size(self, name: str = "") -> int:
+    def is_file(self) -> bool:
+        """Whether the path names a single file rather than a folder."""
+        return self._system.isFile(self._child(""))
+
+    def is_smaller_than(self, limit: int) -> bool:
+        """Whether the path, which may be a pattern, holds under `limit` bytes. Lists no more."""
+        for match in self._system.globStatus(self._child("")) or []:
+            files = self._system.listFiles(match.getPath(), True)
+            while files.hasNext():
+                limit -= files.next().getLen()
+                if limit <= 0:
+                    return False
+        return True
+
+    def size(self, name: str) -> int:
         """Total bytes under `name`."""
         return self._system.getContentSummary(self._child(name)).getLength()
 
@@ -49,14 +63,18 @@ class Folder:
         self._made.add(name)
         return name
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. Raises FileExistsError if taken."""
-        draft, target = self._child(f"{name}.{uuid4().hex}.draft"), self._child(name)
-        with closing(self._system.create(draft, False)) as stream:
+    def publish_text(self, name: str, text: str) -> bool:
+        """Create a file that readers see whole or not at all. False if the name is taken."""
+        draft = self.new_name(f"{name}.draft-")
+        with closing(self._system.create(self._child(draft), False)) as stream:
             stream.write(bytearray(text.encode()))
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(self.locate(name))
-        self._made.add(name)
+        is_published = not self.has(name) and self._system.rename(*map(self._child, (draft, name)))
+        self.remove_if_own(draft)
+        if is_published:
+            self._made.add(name)
+        elif not self.has(name):
+            raise OSError(f"Could not create {self.locate(name)}.")
+        return is_published
 
     def remove_if_own(self, name: str) -> None:
         """Remove an entry that this object made. Any other name is left alone."""

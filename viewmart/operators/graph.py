@@ -20,6 +20,7 @@ from viewmart.workspace import cached, materialize_observing, parallelism
 Send = Callable[[DataFrame], DataFrame]
 
 _STEPS_PER_PASS = 4
+_FEWEST_EDGES_PER_TASK = 10_000
 _MOVING_PERCENT = 70
 
 
@@ -30,10 +31,10 @@ def sending_along(edges: DataFrame) -> Iterator[Send]:
     The edges are salted, partitioned and sorted once, so that a step shuffles only the states and
     what they send, and the edges of a hub are shared by many tasks.
     """
-    stored, hot, _ = materialize_with_hot_keys(edges, ["source"])
+    stored, hot, seen = materialize_with_hot_keys(edges, ["source"])
     keys = ["source", SALT] if hot.parts else ["source"]
     salted = hot.split(stored, ["source"]) if hot.parts else stored
-    tasks = parallelism(edges.sparkSession)
+    tasks = min(parallelism(edges.sparkSession), 2 + seen["rows"] // _FEWEST_EDGES_PER_TASK)
     laid_out = salted.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
     def send(state: DataFrame) -> DataFrame:

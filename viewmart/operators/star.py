@@ -61,20 +61,27 @@ def fact_views(views: DataFrame, loaded_at: datetime | None = None) -> DataFrame
     return views.select(*fields, stamp_ingest_time(loaded_at), *lineage)
 
 
-def build_star(views: DataFrame, rules: AgentRules, arrival: Sequence[str]) -> dict[str, DataFrame]:
-    """All five tables by name. `arrival` decides between views of one product in one second.
-
-    The tables share `views`, which should be cached while they are written.
-    """
+def build_dimensions(
+    views: DataFrame, rules: AgentRules, recency: Sequence[str]
+) -> dict[str, DataFrame]:
+    """The four dimensions of views or facts, by name. `recency` is as in `dim_product`."""
     return {
         "dim_time": dim_time(views),
-        "dim_product": dim_product(views, ["time_stamp", *arrival]),
+        "dim_product": dim_product(views, recency),
         "dim_referrer": dim_referrer(views),
         "dim_user_agent": dim_user_agent(views, rules),
-        FACT_TABLE: fact_views(views),
     }
 
 
+def build_star(views: DataFrame, rules: AgentRules, arrival: Sequence[str]) -> dict[str, DataFrame]:
+    """All five tables by name. `arrival` decides between views of one product in one second.
+
+    The tables share `views`, which should be cached while they are written.
+    """
+    dimensions = build_dimensions(views, rules, ["time_stamp", *arrival])
+    return {**dimensions, FACT_TABLE: fact_views(views)}
+
+
 def with_time_key(facts: DataFrame) -> DataFrame:
     """Add `date` and `hour`, the key of the time dimension, which facts do not store."""
     return facts.withColumns({"date": utc_date(), "hour": utc_hour()})

@@ -8,6 +8,8 @@ from viewmart.operators.counts import row_counts
 from viewmart.sources.datasets import read_agent_rules, read_messages
 from viewmart.workspace import materialize
 
+_DIMENSION_SOURCES = ("time_stamp", "product_id", "referrer_url", "user_agent")
+
 
 def _views(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return events.views_in_messages(read_messages(spark, data_dir), names)
@@ -31,6 +33,19 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.kept_views(flatten_event(spark, data_dir), events.LOG_ORDER)
 
 
+@job
+def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept views that name a time, a product, a referrer and a user agent."""
+    return events.drop_null_keys(dedup_by_key(spark, data_dir), _DIMENSION_SOURCES)
+
+
+@job
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every URL under which each product was viewed; the product dimension keeps one of them."""
+    columns = ["product_id", "current_url"]
+    return events.distinct_rows(_views(spark, data_dir, *columns), columns)
+
+
 @job
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension of the topic's views."""

@@ -87,8 +87,13 @@ FACT_FIELDS = {
     "inserted_at": "timestamp",
 }
 
-# Where a fact came from. Null for facts that were not loaded from the topic.
-LINEAGE_FIELDS = {"partition": "bigint", "offset": "bigint", "batch_no": "int"}
+# Where a fact came from: the topic, or else the archive. What does not apply is null.
+LINEAGE_FIELDS = {
+    "partition": "bigint",
+    "offset": "bigint",
+    "batch_no": "int",
+    "archive_id": "bigint",
+}
 
 # The dimensions, in the order in which they are loaded.
 DIMENSION_FIELDS = {

@@ -218,13 +218,14 @@ def embedded_database(spark: SparkSession) -> DatabaseWarehouse:
 
     No other process can see it, so it serves only sessions whose tasks run in this one.
     """
-    scheme, _, folder = Folder(spark, output_folder(spark, "database")).path.partition(":")
-    if scheme != "file" or not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"Name a database that all executors can reach in {_SETTINGS}url.")
     # Without this, Derby writes a log file to the working directory. Errors are raised anyway.
     no_log = "java.io.OutputStream.nullOutputStream"
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", no_log)
-    return DatabaseWarehouse(spark, f"jdbc:derby:{folder};create=true")
+    scheme, _, folder = Folder(spark, output_folder(spark, "database")).path.partition(":")
+    storage = "directory" if scheme == "file" else "memory"
+    return DatabaseWarehouse(spark, f"jdbc:derby:{storage}:{folder};create=true")
 
 
 def session_database(spark: SparkSession) -> DatabaseWarehouse:

@@ -22,7 +22,7 @@ from viewmart.files import Folder
 from viewmart.operators.counts import union_all
 from viewmart.operators.ranking import dedup_by_key
 from viewmart.schemas import Fields, ddl
-from viewmart.sinks.versions import BatchId, Change, Version
+from viewmart.sinks.versions import BatchId, Change, Version, commit
 
 # How long replaced folders stay, so that queries which started earlier can finish.
 GRACE_SECONDS = 3_600
@@ -78,7 +78,7 @@ class Table:
         """Add rows, unless `batch` was added before. Returns the added rows, as read back."""
         change = self.prepare_append(rows, batch)
         self.publish(change)
-        return self._scan(change.added)
+        return self.read_prepared(change)
 
     def prepare_append(self, rows: DataFrame, batch: BatchId | None = None) -> Change:
         """Write the files of an `append`. They stay out of sight until they are published."""
@@ -120,12 +120,15 @@ class Table:
             added += self._write(self._scan(flat).where(stays))
         self.publish(Change(added, touched))
 
+    def read_prepared(self, change: Change) -> DataFrame:
+        """The rows that a change adds, whether or not it has been published."""
+        return self._scan(change.added)
+
     def publish(self, change: Change) -> None:
         """Make a prepared change visible."""
         if change.added or change.replaced:
-            current = self.version()
-            current.after(change).save(self._root)
-            self._retire([*change.replaced, current.file])
+            superseded = commit(self._root, change)
+            self._retire([*change.replaced, superseded.file])
 
     def unused_folders(self) -> list[str]:
         """The paths of written folders that are no longer, or not yet, part of the table.

@@ -65,6 +65,14 @@ class Version:
             {**self.batches, batch.writer: batch.number} if batch else self.batches,
         )
 
-    def save(self, table: Folder) -> None:
-        """Make this the current version. Fails if another job has taken its number."""
-        table.publish_text(self.file, json.dumps(asdict(self)))
+
+def commit(table: Folder, change: Change) -> Version:
+    """Add the version that has `change`, and return the one that it supersedes.
+
+    If another job takes the next number first, the change is applied to that job's version.
+    """
+    while True:
+        current = Version.latest(table)
+        following = current.after(change)
+        if table.publish_text(following.file, json.dumps(asdict(following))):
+            return current

@@ -20,6 +20,7 @@ from viewmart.schemas import (
 )
 from viewmart.sinks.warehouse import FolderWarehouse
 from viewmart.sources.topic import read_saved_log, stream_saved_log
+from viewmart.workspace import parallelism
 
 # The names under which a dataset holds the tables of an existing warehouse.
 STORED_NAMES = {
@@ -40,6 +41,8 @@ TABLE_FIELDS = {
     **{STORED_NAMES[name]: fields for name, fields in DIMENSION_FIELDS.items()},
 }
 
+_BATCH_BYTES_PER_TASK = 64 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of files."""
@@ -59,8 +62,9 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved topic as a stream."""
-    return stream_saved_log(spark, table_path(data_dir, "topic_messages"))
+    """The saved topic as a stream, in batches of a size that suits the cluster."""
+    batch_size = {"maxBytesPerTrigger": str(parallelism(spark) * _BATCH_BYTES_PER_TASK)}
+    return stream_saved_log(spark, table_path(data_dir, "topic_messages"), batch_size)
 
 
 def read_agent_rules(spark: SparkSession, data_dir: str) -> AgentRules:

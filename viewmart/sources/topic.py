@@ -37,9 +37,12 @@ def stream_saved_log(
 
     `options` go to Spark's file source unchanged, `maxBytesPerTrigger` for example.
     """
-    # The file source accepts a single file only if it is named by a pattern.
-    parent, _, name = Folder(spark, path).path.rpartition("/")
     reader = spark.readStream.schema(ddl(MESSAGE_FIELDS)).options(**(options or {}))
+    location = Folder(spark, path)
+    if not location.is_file():
+        return reader.parquet(path)
+    # The file source accepts a single file only if it is named by a pattern.
+    parent, _, name = location.path.rpartition("/")
     return _spread_if_small(reader.parquet(f"{parent}/{{{name}}}"), path)
 
 
@@ -60,5 +63,5 @@ def _spread_if_small(messages: DataFrame, path: str) -> DataFrame:
     """
     spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, path).size() / _SMALLEST_SPLIT < cores / 2
+    is_small = Folder(spark, path).is_smaller_than(cores // 2 * _SMALLEST_SPLIT)
     return messages.repartition(cores) if is_small else messages

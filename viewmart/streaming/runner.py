@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from viewmart.sinks.streams import StreamSink, folder_sink
 from viewmart.sinks.versions import BatchId
-from viewmart.workspace import output_folder, session_defaults
+from viewmart.workspace import SHUFFLE_PARTITIONS, output_folder, parallelism, session_defaults
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def triggered_run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{schedule.every_seconds} seconds")
-    with session_defaults(spark, _STATE_ON_DISK):
+    with session_defaults(spark, {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: str(parallelism(spark))}):
         return writer.option("checkpointLocation", schedule.checkpoint).start()
 
 
@@ -81,24 +82,37 @@ def start_batches(
 
 
 def await_query(query: StreamingQuery) -> Counter[str]:
-    """Wait until the query ends, logging the counts that it observes. Returns their totals."""
+    """Wait until the query ends, logging the counts of each batch. Returns their totals."""
     totals: Counter[str] = Counter()
     reported, ended = -1, False
     while not ended:
         ended = query.awaitTermination(_POLL_SECONDS)
         for progress in query.recentProgress:
-            if progress.batchId <= reported or not progress.observedMetrics:
-                continue
-            reported = progress.batchId
-            for name, counts in progress.observedMetrics.items():
-                logger.info("%s, batch %d: %s", name, progress.batchId, counts.asDict())
-                totals.update(counts.asDict())
+            if progress.batchId > reported and (counts := _counts(progress)):
+                logger.info("batch %d: %s", progress.batchId, counts)
+                totals.update(counts)
+                reported = progress.batchId
     return totals
 
 
+def await_first_batch(query: StreamingQuery) -> None:
+    """Wait until the query has finished a batch, found nothing to read, or ended."""
+    ended = False
+    while not ended and query.lastProgress is None:
+        ended = query.awaitTermination(0.1)
+
+
 def run_into_folder(stream: DataFrame, purpose: str) -> DataFrame:
     """Append all that the stream has now to a new folder, and return the rows as read back."""
     spark = stream.sparkSession
     path = output_folder(spark, purpose)
     await_query(start_appending(stream, folder_sink(path), single_run(spark)))
     return spark.read.schema(stream.schema).parquet(path)
+
+
+def _counts(progress: StreamingQueryProgress) -> dict[str, int]:
+    """What the query observed in a batch, and the rows that it dropped for lateness, if any."""
+    observed = progress.observedMetrics.values()
+    counts = {name: count for metrics in observed for name, count in metrics.asDict().items()}
+    too_late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+    return {**counts, "too_late": too_late} if too_late else counts

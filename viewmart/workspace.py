@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from viewmart.files import Folder
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 Result = TypeVar("Result")
 
 
@@ -24,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="viewmart-"))
     return context.getCheckpointDir()
@@ -95,12 +97,18 @@ def side_by_side(
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle spreads its rows."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """The number of tasks over which to spread rows where Spark cannot adapt it to the data."""
+    context = spark.sparkContext
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), context.defaultParallelism)
 
 
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings whose names start with `prefix`, without that prefix."""
     settings = spark.conf.getAll.items()
     return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
