@@ -10,7 +10,7 @@ from viewmart.audits.warehouse import star_integrity
 from viewmart.catalog import expand_sql
 from viewmart.functions.times import instant_date, utc_date, week_start
 from viewmart.operators.events import views_in_archive
-from viewmart.operators.star import dim_product
+from viewmart.operators.star import build_star, dim_product
 from viewmart.plans import derived, dimensions, facts, loads, maintenance
 from viewmart.plans.copies import copy_of_stored, empty_warehouse
 from viewmart.schemas import DIMENSION_KEYS, FACT_FIELDS, FACT_TABLE, VIEW_COLUMNS
@@ -70,6 +70,15 @@ def test_compaction_lays_facts_out_by_date_and_is_final(warehouse):
     assert_rows(warehouse.facts.read_with_date(utc_date()), once)
 
 
+def test_the_star_does_not_depend_on_how_its_input_is_partitioned(archive, rules):
+    whole, shuffled = (
+        build_star(views_in_archive(events), rules, ["archive_id"])
+        for events in (archive, archive.repartition(7))
+    )
+    for name, table in whole.items():
+        assert_rows(shuffled[name].drop("inserted_at"), table.drop("inserted_at"))
+
+
 def test_weekly_updates_equal_merging_week_by_week(spark, awkward_dir, archive, warehouse):
     weekly = archive.withColumn("week", week_start(instant_date("received_at")))
     for (week,) in sorted(tuples(weekly.select("week").distinct())):

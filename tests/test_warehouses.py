@@ -10,6 +10,7 @@ from tests.support.compare import assert_rows
 from tests.support.tables import failing, frame
 from viewmart.schemas import FACT_FIELDS, FACT_TABLE, LINEAGE_FIELDS
 from viewmart.sinks.database import (
+    POSTGRESQL,
     embedded_database,
     insert_statement,
     merge_statement,
@@ -135,6 +136,10 @@ def test_tables_made_by_another_loader_are_used_as_they_are(spark, products):
         warehouse.append("x; DROP TABLE fact_views", facts)
 
 
+def test_a_character_that_postgresql_rejects_cannot_stop_a_load(products):
+    assert_rows(POSTGRESQL.storable(products(("a\0b", None))), [("a\ufffdb", None)])
+
+
 def test_statements_also_run_in_a_postgresql_like_dialect():
     with duckdb.connect() as database:
         database.sql("CREATE TABLE target AS FROM (VALUES (1, 'a'), (2, 'b')) t(\"offset\", url)")

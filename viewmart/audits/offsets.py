@@ -17,10 +17,7 @@ from viewmart.operators.offsets import (
 from viewmart.operators.ordered import BLOCK, gaps, maxima_before
 from viewmart.operators.skew import broadcast_if_small
 from viewmart.sources.datasets import read_table
-from viewmart.workspace import materialize_observing
-
-# The list of partitions is sent to every task, as Spark's Kafka source does with its offsets.
-MAX_PARTITIONS = 1_000_000
+from viewmart.workspace import materialize_observing, parallelism
 
 
 def missing_offsets(messages: DataFrame) -> DataFrame:
@@ -69,13 +66,16 @@ def reader_positions(
 
 
 def _subscriptions(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Every group with the range of every partition, since a group reads them all."""
-    ranges, seen = materialize_observing(partition_ranges(messages), partitions=F.count("*"))
-    if seen["partitions"] > MAX_PARTITIONS:
-        raise ValueError(f"The log has over {MAX_PARTITIONS} partitions; audit its topics apart.")
-    layout = ranges.agg(F.collect_list(F.struct(*ranges.columns))).scalar()
-    groups = commits.select("group_id").distinct()
-    return groups.withColumn("layout", layout).select("group_id", F.inline("layout"))
+    """Every group with the range of every partition, since a group is meant to read them all.
+
+    These are the rows of the report, so their number follows the broker's layout and not its
+    traffic. The partitions are dealt out over the tasks.
+    """
+    shards = parallelism(messages.sparkSession)
+    ranges = partition_ranges(messages).withColumn("shard", F.pmod(F.hash(*PARTITION_KEYS), shards))
+    each_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    groups = commits.select("group_id").distinct().withColumn("shard", each_shard)
+    return groups.join(ranges, "shard").drop("shard")
 
 
 def _backlogs(messages: DataFrame, readers: DataFrame) -> DataFrame:

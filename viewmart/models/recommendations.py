@@ -1,8 +1,9 @@
 """Item-to-item recommendations, filled up with popular products.
 
-A product's score for a device is the share of all devices that viewed it, plus, for each product
-that the device has viewed, the share of that product's devices that moved between the two. Devices
-are never compared with the whole catalogue: the work is a small multiple of the views.
+A product's score for a device is the share of all devices that viewed it. To that comes, for each
+viewed product of which it is a nearest neighbour, the share of that product's devices that moved
+between the two. The best scores of the whole catalogue are therefore found among the neighbours and
+the most popular unseen products, and the work is a small multiple of the views.
 """
 
 from datetime import UTC, datetime

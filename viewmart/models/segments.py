@@ -5,6 +5,7 @@ the segmentation that a shop would make by hand, and every step improves on that
 KMeans cannot be given a start, and from a random one it may spend a segment on a single crawler.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -109,14 +110,10 @@ def _centre() -> Column:
 
 def _nearest(centres: Centres) -> Column:
     """The struct (distance, segment) of the closest centre; null if there is none."""
-
-    def choice(number: int, centre: Sequence[float]) -> str:
-        squares = (f"pow(log1p({name}) - {at!r}D, 2)" for name, at in zip(MEASURES, centre))
-        return f"struct({' + '.join(squares)} AS distance, {number} AS segment)"
-
-    choices = ", ".join(choice(number, centre) for number, centre in enumerate(centres))
-    listed = F.expr(f"array({choices})").cast("array<struct<distance:double,segment:int>>")
-    return F.array_min(listed)
+    listed = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
+    distance = " + ".join(f"pow(log1p({name}) - at[{i}], 2)" for i, name in enumerate(MEASURES))
+    choices = f"transform({listed}, (at, n) -> struct({distance} AS distance, n AS segment))"
+    return F.array_min(F.expr(choices))
 
 
 @job

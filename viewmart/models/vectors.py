@@ -33,7 +33,7 @@ def learn_vectors(views: DataFrame, size: int = 16, min_views: int = 5) -> DataF
     vectors = products.selectExpr("node", *(f"double(xxhash64('{a}', node)) AS {a}" for a in axes))
     with sending_along(edges.toDF("source", "target", "weight")) as send:
         for _ in range(_SMOOTHING_STEPS):
-            pulls = send(_unit_length(vectors, axes)).groupBy(F.col("target").alias("node"))
+            pulls = send(_unit_length(vectors, axes)).groupBy("node")
             vectors = pulls.agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
         vectors = materialize(_unit_length(vectors, axes))
     return (

@@ -16,7 +16,8 @@ from viewmart.operators.counts import union_all
 from viewmart.operators.skew import SALT, HotKeys, materialize_with_hot_keys, salted_join
 from viewmart.workspace import cached, materialize_observing, parallelism
 
-# Joins every edge with the state of its source node.
+# From the states of nodes to one row per edge: the edge's columns and its source's state, addressed
+# to its target in the column `node`.
 Send = Callable[[DataFrame], DataFrame]
 
 _STEPS_PER_PASS = 4
@@ -31,30 +32,32 @@ def sending_along(edges: DataFrame) -> Iterator[Send]:
     The edges are salted, partitioned and sorted once, so that a step shuffles only the states and
     what they send, and the edges of a hub are shared by many tasks.
     """
-    stored, hot, seen = materialize_with_hot_keys(edges, ["source"])
-    keys = ["source", SALT] if hot.parts else ["source"]
-    salted = hot.split(stored, ["source"]) if hot.parts else stored
+    edges, hubs, seen = materialize_with_hot_keys(edges, ["source"])
+    keys, all_salts = ["source"], {}
+    if hubs.parts:
+        edges, all_salts = hubs.split(edges, keys), {SALT: hubs.each_salt(keys)}
+        keys = ["source", SALT]
     tasks = min(parallelism(edges.sparkSession), 2 + seen["rows"] // _FEWEST_EDGES_PER_TASK)
-    laid_out = salted.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    addressed = edges.withColumnRenamed("target", "node")
+    laid_out = addressed.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
-    def send(state: DataFrame) -> DataFrame:
-        sources = state.withColumnRenamed("node", "source")
-        copies = hot.copy(sources, ["source"]) if hot.parts else sources
-        return laid_out.join(copies.hint("merge"), keys).drop(SALT)
+    def send(states: DataFrame) -> DataFrame:
+        sources = states.withColumnRenamed("node", "source").withColumns(all_salts)
+        return laid_out.join(sources.hint("merge"), keys)
 
     with cached(laid_out, keep_partitions=True):
         yield send
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for the nodes of undirected edges. A component is named by some member.
+    """(node, component) for the nodes that edges join to another. A member names the component.
 
     Each pass merges every node into the one with the lowest random draw within two steps. That
     shrinks any graph by a constant factor, so even a long chain takes a logarithmic number of
     passes (Lacki et al., "Connected components at scale via local contractions", 2018).
     """
-    reverse = edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    links = edges.select("source", "target").unionByName(reverse)
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
+    links = edges.select(both_ways).toDF("source", "target")
     merges: list[tuple[DataFrame, HotKeys]] = []
     for draw in count():
         between = links.where(F.col("source") != F.col("target")).distinct()
@@ -67,7 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             links = salted_join(links, leaders.withColumnRenamed("node", end), [end], hot=hubs)
             links = links.withColumn(end, F.col("component")).drop("component")
 
-    components = links.select(F.col("source").alias("node"), F.col("target").alias("component"))
+    components = links.select("source", "target").toDF("node", "component")
     for leaders, popular in reversed(merges):
         merged_into = components.toDF("component", "final")
         components = salted_join(leaders, merged_into, ["component"], "left", popular).select(
@@ -78,7 +81,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(links: DataFrame, hubs: HotKeys, draw: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(draw), end).alias("number"), F.col(end).alias("node"))
+        return F.struct(_random(end, draw).alias("number"), F.col(end).alias("node"))
 
     lowest = F.min(F.least(ticket("source"), ticket("target")))
     within_one_step = links.groupBy("source").agg(lowest.alias("ticket"))
@@ -115,21 +118,25 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 
 
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """(node, depth): the fewest edges from any start to each node that can be reached."""
-    own_and_outgoing = F.stack(F.lit(2), "source", "target", "target", "target")
-    links = edges.select(own_and_outgoing).union(starts.select("node", "node")).distinct()
-    reached = starts.select("node", F.lit(0).alias("depth"))
-    depth, stays = F.col("depth"), F.col("source") == F.col("target")
-    nearest = F.min(F.when(stays, depth).otherwise(depth + 1)).alias("depth")
+    """(node, depth): the fewest edges from any start to each node that can be reached.
+
+    A step reaches one level further. Nodes keep their depth by an edge to themselves.
+    """
+    outgoing_and_own = F.stack(F.lit(2), "source", "target", "target", "target")
+    links = edges.select(outgoing_and_own).union(starts.select("node", "node")).distinct()
+    is_own, is_new, depth = F.col("source") == F.col("node"), F.col("is_new"), F.col("depth")
+    nearest = F.min(F.when(is_own, depth).otherwise(depth + 1)).alias("depth")
+    first_reached = F.bool_and(~is_own).alias("is_new")
+
+    reached = starts.select("node", F.lit(0).alias("depth"), F.lit(True).alias("is_new"))
     with sending_along(links.toDF("source", "target")) as send:
-        for levels in _passes():
-            for level in levels:
-                sent = send(reached).where(stays | (depth == level))
-                reached = sent.groupBy(F.col("target").alias("node")).agg(nearest)
-            frontier = F.count_if(depth == levels.stop)
-            reached, seen = materialize_observing(reached, frontier=frontier)
+        while True:
+            for _ in range(_STEPS_PER_PASS):
+                sent = send(reached).where(is_own | is_new)
+                reached = sent.groupBy("node").agg(nearest, first_reached)
+            reached, seen = materialize_observing(reached, frontier=F.count_if(is_new))
             if not seen["frontier"]:
-                return reached
+                return reached.select("node", "depth")
 
 
 def pagerank(
@@ -138,42 +145,35 @@ def pagerank(
     """(node, score) for weighted edges. Scores sum to 1, each within `tolerance` of the exact one.
 
     A node without edges passes its score to all nodes evenly. So every node receives the same
-    base amount besides what its edges bring, and exact scores are those for which the remainder,
-    score minus what the edges bring, is equal everywhere. The ratio of the greatest remainder to
-    the least bounds the relative error of every single score, and the loop stops on that bound.
+    base amount besides what its edges bring; scores are scaled so that this amount is 1. In the
+    exact solution the remainder, score minus what the edges bring, is equal everywhere. The ratio
+    of the greatest remainder to the least bounds the relative error of every single score, and the
+    loop stops on that bound.
     """
-    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
-    score, change = F.col("score"), F.col("score") - F.col("previous")
-    metrics = {
+    score, outgoing = F.col("score"), F.col("outgoing")
+    received = damping * F.zeroifnull(F.sum(score * F.col("weight") / outgoing))
+    step = _own("outgoing"), (1 + received).alias("score"), (_own("score") - received).alias("rest")
+    totals = {
         "nodes": F.count("*"),
         "total": F.sum(score),
-        "passed_on": F.zeroifnull(F.sum(F.when(F.col("outgoing") > 0, score * damping))),
-        "least_change": F.min(change),
-        "greatest_change": F.max(change),
+        "base": F.avg(F.when(outgoing > 0, score * (1 - damping)).otherwise(score)),
     }
-    start = nodes.join(outgoing, "node", "left").withColumns(
-        {"score": F.lit(1.0), "previous": F.lit(1.0)}
-    )
-    scores, seen = materialize_observing(start, **metrics)
+
+    weights = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
+    start = nodes.join(weights, "node", "left").withColumn("score", F.lit(1.0))
+    scores, seen = materialize_observing(start, **totals)
+    if not seen["nodes"]:
+        return scores.select("node", "score")
     with sending_along(_with_own_edges(edges, scores)) as send:
-        settled = seen["nodes"] == 0
-        while not settled:
-            base = (seen["total"] - seen["passed_on"]) / seen["nodes"]
+        while True:
+            scores = scores.withColumn("score", score / seen["base"])
             for _ in range(_STEPS_PER_PASS):
-                scores = _pagerank_step(send(scores), base, damping)
-            scores, seen = materialize_observing(scores, **metrics)
-            least, greatest = base - seen["greatest_change"], base - seen["least_change"]
-            settled = greatest <= least * (1 + tolerance)
-    return scores.select("node", (score / (seen["total"] or 1.0)).alias("score"))
-
-
-def _pagerank_step(sent: DataFrame, base: float, damping: float) -> DataFrame:
-    received = F.zeroifnull(F.sum(F.col("score") * F.col("weight") / F.col("outgoing")))
-    return sent.groupBy(F.col("target").alias("node")).agg(
-        _own("outgoing"),
-        (base + damping * received).alias("score"),
-        _own("score").alias("previous"),
-    )
+                scores = send(scores).groupBy("node").agg(*step)
+            scores, seen = materialize_observing(
+                scores, least=F.min("rest"), greatest=F.max("rest"), **totals
+            )
+            if seen["greatest"] <= seen["least"] * (1 + tolerance):
+                return scores.select("node", (score / seen["total"]).alias("score"))
 
 
 def propagate_labels(nodes: DataFrame, edges: DataFrame, unsettled: float = 0.02) -> DataFrame:
@@ -183,11 +183,21 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, unsettled: float = 0.02
     each step, so that neighbours cannot swap labels for ever. The loop ends when at most the share
     `unsettled` of the nodes would still move (Raghavan, Albert and Kumara, 2007).
     """
-    labels = nodes.select("node", F.col("node").alias("label"))
+    label, winner = F.col("label"), F.col("winner")
+    tally = F.zeroifnull(F.sum("weight")).alias("weight"), F.bool_or("own").alias("own")
+    best = F.max(F.struct("weight", "own", F.xxhash64(label), label))["label"].alias("winner")
+    choice = best, _own("label")
+
+    labels, draws = nodes.select("node", F.col("node").alias("label")), count()
     with sending_along(_with_own_edges(edges, nodes)) as send:
-        for steps in _passes():
-            for step in steps:
-                labels = _label_step(send(labels.select("node", "label")), step)
+        while True:
+            for _ in range(_STEPS_PER_PASS):
+                moves = F.pmod(_random("node", next(draws)), 100) < _MOVING_PERCENT
+                votes = send(labels).groupBy("node", "label").agg(*tally)
+                choices = votes.groupBy("node").agg(*choice)
+                labels = choices.withColumns(
+                    {"restless": winner != label, "label": F.when(moves, winner).otherwise(label)}
+                )
             labels, seen = materialize_observing(
                 labels, nodes=F.count("*"), restless=F.count_if("restless")
             )
@@ -195,35 +205,17 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, unsettled: float = 0.02
                 return labels.select("node", "label")
 
 
-def _label_step(sent: DataFrame, step: int) -> DataFrame:
-    votes = sent.groupBy(F.col("target").alias("node"), "label").agg(
-        F.zeroifnull(F.sum("weight")).alias("weight"), F.bool_or("own").alias("own")
-    )
-    winner = F.max(F.struct("weight", "own", F.xxhash64("label"), "label"))["label"]
-    moves = F.pmod(F.xxhash64(F.lit(step), "node"), F.lit(100)) < _MOVING_PERCENT
-    return (
-        votes.groupBy("node")
-        .agg(winner.alias("winner"), _own("label"))
-        .select(
-            "node",
-            F.when(moves, F.col("winner")).otherwise(F.col("label")).alias("label"),
-            (F.col("winner") != F.col("label")).alias("restless"),
-        )
-    )
-
-
-def _passes() -> Iterator[range]:
-    """The step numbers of each pass, without end."""
-    return (range(first, first + _STEPS_PER_PASS) for first in count(step=_STEPS_PER_PASS))
+def _random(column: str, draw: int) -> Column:
+    """A number that is fixed for a value within a draw, so that a repeated task gets it again."""
+    return F.xxhash64(F.lit(f"draw {draw}"), column)
 
 
 def _with_own_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add a weightless edge, marked `own`, by which each node hands its state to itself."""
-    own = nodes.select(
-        F.col("node").alias("source"), F.col("node").alias("target"), F.lit(True).alias("own")
-    )
+    own = nodes.select("node", "node", F.lit(True)).toDF("source", "target", "own")
     return union_all([edges.withColumn("own", F.lit(False)), own])
 
 
 def _own(column: str) -> Column:
+    """Among all that a node is sent, its own earlier value of a column."""
     return F.max(F.when(F.col("own"), F.col(column))).alias(column)

@@ -42,9 +42,9 @@ class HotKeys:
         part = F.pmod(F.hash(*rows.columns), self._parts_of(keys))
         return rows.withColumn(SALT, part)
 
-    def copy(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Repeat the rows of each hot key once for every salt that `split` gives it."""
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts_of(keys) - 1)))
+    def each_salt(self, keys: Sequence[str]) -> Column:
+        """A generator that repeats a row once for every salt that `split` gives its key."""
+        return F.explode(F.sequence(F.lit(0), self._parts_of(keys) - 1))
 
     def _parts_of(self, keys: Sequence[str]) -> Column:
         if not self.parts:
@@ -86,7 +86,8 @@ def salted_join(
         (hot,) = find_hot_keys(rows, keys)
     if not hot.parts:
         return rows.join(table, list(keys), how)
-    return hot.split(rows, keys).join(hot.copy(table, keys), [*keys, SALT], how).drop(SALT)
+    copies = table.withColumn(SALT, hot.each_salt(keys))
+    return hot.split(rows, keys).join(copies, [*keys, SALT], how).drop(SALT)
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from itertools import pairwise
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,25 @@ _DEFAULT_PROPERTIES = {"numPartitions": "8", "batchsize": "10000", "fetchsize":
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
+class Dialect(NamedTuple):
+    """What differs between databases: their names for Spark's types, and what text may hold."""
+
+    types: Mapping[str, str]
+    stores_nul: bool
+
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """The rows with U+FFFD for NUL where the database would otherwise reject the batch."""
+        texts = [] if self.stores_nul else [name for name, kind in rows.dtypes if kind == "string"]
+        nul, replacement = F.lit("\0"), F.lit("\ufffd")
+        return rows.withColumns({name: F.replace(name, nul, replacement) for name in texts})
+
+
+DERBY = Dialect({"string": "CLOB"}, stores_nul=True)
+POSTGRESQL = Dialect(
+    {"string": "TEXT", "timestamp": "TIMESTAMPTZ", "double": "FLOAT8"}, stores_nul=False
+)
+
+
 class Database:
     """Runs the few statements that Spark's JDBC source cannot. No table rows pass through here."""
 
@@ -104,7 +124,7 @@ class DatabaseWarehouse(Warehouse):
         self.url = url
         self._properties = {**_DEFAULT_PROPERTIES, **(properties or {})}
         self._connections = int(self._properties.pop("numPartitions"))
-        self._text_type = "CLOB" if url.startswith("jdbc:derby:") else "TEXT"
+        self._dialect = DERBY if url.startswith("jdbc:derby:") else POSTGRESQL
         self._columns: dict[str, list[str]] = {}
         self.database = Database(spark, url, self._properties)
         self._create_missing_tables()
@@ -114,7 +134,7 @@ class DatabaseWarehouse(Warehouse):
             return
         keys = DIMENSION_KEYS[name]
         values = [column for column in DIMENSION_FIELDS[name] if column not in keys]
-        keyed = drop_null_keys(rows, keys).select(*keys, *values)
+        keyed = self._dialect.storable(drop_null_keys(rows, keys).select(*keys, *values))
         rows = dedup_by_key(keyed, keys, [F.desc(value) for value in values])
         if KEY_DIGEST in self._columns[name]:
             rows = rows.withColumn(KEY_DIGEST, F.sha2(F.concat_ws("|", *keys), 256))
@@ -127,7 +147,7 @@ class DatabaseWarehouse(Warehouse):
         self._ensure_table(name, dict(rows.dtypes))
         if self._has_loaded(name, batch):
             return
-        rows = rows.drop(*(LINEAGE_FIELDS.keys() - self._columns[name]))
+        rows = self._dialect.storable(rows.drop(*(LINEAGE_FIELDS.keys() - self._columns[name])))
         with self._staged(name, rows) as staging:
             insert = insert_statement(name, staging, rows.columns)
             self.database.execute(*_batch_note(name, batch), insert)
@@ -169,7 +189,7 @@ class DatabaseWarehouse(Warehouse):
         if name in self._columns:
             return
         if not self.database.columns(_checked(name)):
-            self.database.execute(create_statement(name, fields, self._text_type))
+            self.database.execute(create_statement(name, fields, self._dialect))
         self._columns[name] = self.database.columns(name)
 
     def _has_loaded(self, name: str, batch: BatchId | None) -> bool:
@@ -236,12 +256,10 @@ def session_database(spark: SparkSession) -> DatabaseWarehouse:
     return DatabaseWarehouse(spark, properties.pop("url"), properties)
 
 
-def create_statement(name: str, fields: Fields, text_type: str) -> str:
-    """DDL for a warehouse table. `text_type` is the database's type for text of any length."""
-    types = {"string": text_type, "double": "DOUBLE PRECISION"}
-    columns = [
-        f"{_quoted(column)} {types.get(kind, kind.upper())}" for column, kind in fields.items()
-    ]
+def create_statement(name: str, fields: Fields, dialect: Dialect) -> str:
+    """SQL that creates a warehouse table."""
+    types = {column: dialect.types.get(kind, kind.upper()) for column, kind in fields.items()}
+    columns = [f"{_quoted(column)} {kind}" for column, kind in types.items()]
     if name in DIMENSION_KEYS:
         columns.append(f"{_quoted(KEY_DIGEST)} VARCHAR(64) PRIMARY KEY")
     else:

@@ -149,20 +149,24 @@ class Table:
         self, folders: Sequence[str], date: Column | None = None, located: bool = False
     ) -> DataFrame:
         """The stored rows, with their `date` if that is given and their `folder` if `located`."""
-        dated = [self._root.locate(folder) for folder in folders if _date_of(folder)]
-        flat = [self._root.locate(folder) for folder in folders if not _date_of(folder)]
         columns = [*self.fields, "date"] if date is not None else list(self.fields)
         if located:
             folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
             columns.append(folder.alias("folder"))
-        parts = []
-        if dated:
+        # Spark reads several folders in one scan only if they are laid out alike.
+        dated = [folder for folder in folders if _date_of(folder)]
+        flat = [folder for folder in folders if not _date_of(folder) and not _is_adopted(folder)]
+        adopted = [[folder] for folder in folders if _is_adopted(folder)]
+        layouts = [alike for alike in (dated, flat, *adopted) if alike] or [[]]
+        return union_all(self._scan_alike(alike, date).select(*columns) for alike in layouts)
+
+    def _scan_alike(self, folders: Sequence[str], date: Column | None) -> DataFrame:
+        paths = map(self._root.locate, folders)
+        if folders and _date_of(folders[0]):
             reader = self.spark.read.schema(ddl({**self.fields, "date": "date"}))
-            parts.append(reader.option("basePath", self._root.path).parquet(*dated))
-        if flat or not dated:
-            rows = self.spark.read.schema(ddl(self.fields)).parquet(*flat)
-            parts.append(rows if date is None else rows.withColumn("date", date))
-        return union_all(part.select(*columns) for part in parts)
+            return reader.option("basePath", self._root.path).parquet(*paths)
+        rows = self.spark.read.schema(ddl(self.fields)).parquet(*paths)
+        return rows if date is None else rows.withColumn("date", date)
 
     def _write(self, rows: DataFrame, then: Transform | None = None) -> list[str]:
         """Write `then(rows)` to a new folder. Returns no folder if `rows` turns out to be empty."""
