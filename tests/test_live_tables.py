@@ -33,6 +33,7 @@ def run_with_mishaps(awkward_dir, log, schedule):
         log.add_messages(rows[0::2])
         await_query(start(log.stream()))
         forget_last_commit(schedule)
+        log.add(b"a batch without any event")
         log.add_messages(rows[1::2])
         await_query(start(log.stream()))
 

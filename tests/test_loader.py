@@ -72,10 +72,12 @@ def test_batches_are_deduplicated_counted_and_written_in_order(log, run, caplog)
     assert "batch 0: {'messages': 6}" in caplog.text and "batch 1: {'messages': 1}" in caplog.text
 
 
-def test_batches_without_views_write_nothing(log, run):
+def test_batches_without_views_are_counted_but_write_nothing(log, run, caplog):
     log.add()
     log.add(None, {"collection": "search"})
-    assert run().writes == []
+    with caplog.at_level(logging.INFO, "viewmart"):
+        assert run().writes == []
+    assert "batch 1: {'messages': 2}" in caplog.text
 
 
 @pytest.mark.parametrize("stop_after", ["dim_user_agent", FACT_TABLE])

@@ -15,6 +15,7 @@ import time
 from collections import deque
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,9 +172,9 @@ class Table:
     def _write(self, rows: DataFrame, then: Transform | None = None) -> list[str]:
         """Write `then(rows)` to a new folder. Returns no folder if `rows` turns out to be empty."""
         folder, seen = self._root.new_name(_WRITE_FOLDER), Observation()
-        rows = rows.observe(seen, F.count("*").alias("rows"))
-        (then(rows) if then else rows).write.parquet(self._root.locate(folder))
-        if seen.get.get("rows"):
+        counted = rows.observe(seen, F.count("*").alias("rows"))
+        (then(counted) if then else counted).write.parquet(self._root.locate(folder))
+        if _had_rows(rows, seen):
             return [folder]
         self._root.remove_if_own(folder)
         return []
@@ -266,6 +267,14 @@ def write_by_date(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance", "date").write.partitionBy("date").parquet(path)
 
 
+def _had_rows(rows: DataFrame, seen: Observation) -> bool:
+    try:
+        return seen.get["rows"] > 0
+    except (KeyError, Py4JJavaError):
+        # Spark may drop an input that turns out empty from the plan, along with its observation.
+        return not rows.isEmpty()
+
+
 def _is_adopted(folder: str) -> bool:
     return not folder.startswith(_WRITE_FOLDER)
 
