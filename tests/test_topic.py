@@ -18,6 +18,7 @@ from viewmart.sources.datasets import read_table, table_path
 from viewmart.sources.topic import kafka_source
 from viewmart.streaming.relay import resume_relay, start_relay, topic_relay_resume
 from viewmart.streaming.runner import await_query
+from viewmart.workspace import parallelism
 
 BROKER = {
     "kafka.bootstrap.servers": "broker.example.com:9093",
@@ -35,16 +36,19 @@ def commits(spark, tmp_path, awkward_dir):
     return table
 
 
-def test_kafka_settings_reach_the_connector_unchanged(spark):
-    session = Mock()
-    reader = session.readStream.format.return_value
-    reader.options.return_value.load.return_value = spark.createDataFrame(
+def test_kafka_settings_reach_the_connector_unchanged(spark, monkeypatch):
+    reader = Mock()
+    for step in (reader.format, reader.option, reader.options):
+        step.return_value = reader
+    reader.load.return_value = spark.createDataFrame(
         [],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp,"
         " timestampType int",
     )
-    assert kafka_source(session, BROKER).dtypes == list(MESSAGE_FIELDS.items())
-    session.readStream.format.assert_called_once_with("kafka")
+    monkeypatch.setattr(type(spark), "readStream", reader)
+    assert kafka_source(spark, BROKER).dtypes == list(MESSAGE_FIELDS.items())
+    reader.format.assert_called_once_with("kafka")
+    reader.option.assert_called_once_with("minPartitions", parallelism(spark))
     reader.options.assert_called_once_with(**BROKER)
 
 

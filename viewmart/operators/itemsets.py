@@ -30,16 +30,34 @@ def frequent_itemsets(
     `contents` has one row per distinct (basket, item). It is read several times. Baskets with more
     than `large_basket` frequent items may be set aside, which never changes the result.
     """
-    frequent_items = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
+    codes = _code_frequent_items(contents, min_baskets)
     baskets = materialize(
-        salted_join(contents, frequent_items.select("item"), ["item"], "left_semi")
+        salted_join(contents, codes, ["item"])
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
         .where(F.size("rest") > 1)
         .select("rest", F.monotonically_increasing_id().alias("basket"))
     )
-    proposing, holders, aside = _set_large_aside(baskets, min_baskets, large_basket)
+    members = _grow_sets(baskets, min_baskets, max_size, large_basket).select(
+        F.col("items").alias("set"), "baskets", F.explode("items").alias("code")
+    )
+    return (
+        salted_join(members, codes, ["code"])
+        .groupBy("set", "baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", "baskets")
+    )
 
+
+def _code_frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
+    """Number the frequent items from rare to common. Sets grow in that order, so few start hot."""
+    frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
+    code = F.monotonically_increasing_id().alias("code")
+    return materialize(frequent.orderBy("count", "item").select("item", code))
+
+
+def _grow_sets(baskets: DataFrame, min_baskets: int, max_size: int, large_basket: int) -> DataFrame:
+    proposing, holders, aside = _set_large_aside(baskets, min_baskets, large_basket)
     # An opening says that `weight` baskets hold `items` and, after those in order, `rest`.
     no_items = F.slice("rest", 1, 0).alias("items")
     openings = proposing.select(no_items, "rest", F.lit(1).alias("weight"))
@@ -49,8 +67,9 @@ def frequent_itemsets(
         sets = _proposed_sets(openings).where(F.col("baskets") + aside >= min_baskets)
         if aside:
             sets = _add_large_baskets(sets, size, holders)
-        found.append(materialize(sets.where(F.col("baskets") >= min_baskets)))
-        extensions = found[-1].groupBy(F.slice("items", 1, size - 1).alias("items")).agg(
+        frequent = materialize(sets.where(F.col("baskets") >= min_baskets))
+        found.append(frequent)
+        extensions = frequent.groupBy(F.slice("items", 1, size - 1).alias("items")).agg(
             F.collect_list(F.element_at("items", size)).alias("allowed")
         )
         openings = salted_join(openings, extensions, ["items"], hot=hot).select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewmart.files import Folder
 from viewmart.schemas import MESSAGE_FIELDS, ddl
+from viewmart.workspace import parallelism
 
 _SUBSCRIPTIONS = ("subscribe", "subscribePattern", "assign")
 
@@ -18,14 +19,15 @@ def kafka_source(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Subscribe to a topic.
 
     `options` go to Spark's Kafka source unchanged. They name the brokers and the topic, and may
-    set `startingOffsets`, `failOnDataLoss`, the `kafka.sasl.*` login, `maxOffsetsPerTrigger` to
-    bound a batch, and `minPartitions` to split a busy partition over several tasks.
+    set `startingOffsets`, `failOnDataLoss`, the `kafka.sasl.*` login, and `maxOffsetsPerTrigger` to
+    bound a batch. Unless they set `minPartitions`, a busy partition is split over several tasks.
     """
     if "kafka.bootstrap.servers" not in options:
         raise ValueError("The Kafka source lacks the setting kafka.bootstrap.servers.")
     if sum(key in options for key in _SUBSCRIPTIONS) != 1:
         raise ValueError(f"The Kafka source needs exactly one of {', '.join(_SUBSCRIPTIONS)}.")
-    stream = spark.readStream.format("kafka").options(**options).load()
+    reader = spark.readStream.format("kafka").option("minPartitions", parallelism(spark))
+    stream = reader.options(**options).load()
     declared = [F.col(name).cast(kind).alias(name) for name, kind in MESSAGE_FIELDS.items()]
     return stream.select(declared)
 
