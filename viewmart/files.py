@@ -14,7 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        root = self._hadoop_path(path)
+        root = self._hadoop_path(str(path))
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._made: set[str] = set()
         self.path: str = self._system.makeQualified(root).toString()
