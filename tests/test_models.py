@@ -196,3 +196,10 @@ def test_the_forecast_does_not_look_ahead(spark, awkward_dir):
     facts = read_table(spark, awkward_dir, "stored_views")
     earlier = facts.where(F.col("time_stamp") < start)
     assert_rows(forecast.forecast_week(facts, start), forecast.forecast_week(earlier, start))
+
+
+def test_one_burst_does_not_become_a_weekly_pattern(spark):
+    steady = [("shop", hour * 3600) for hour in range(840)] * 4
+    facts = frame(spark, "store_id string, time_stamp bigint", steady + [("shop", 0)] * 5_000)
+    predicted = forecast.forecast_week(facts, 5 * WEEK).toPandas().predicted_views
+    assert predicted.tolist() == pytest.approx([4] * 168)

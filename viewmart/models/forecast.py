@@ -6,7 +6,7 @@ towards 1 where a store has few views, so that a small store's noise is not take
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmart.catalog import job
@@ -17,6 +17,7 @@ from viewmart.sources.datasets import read_table
 DEFAULT_FORECAST_FROM = datetime(2024, 2, 5, tzinfo=UTC)
 
 _WEEK_HOURS = WEEK // HOUR
+_BURST_QUANTILE = 0.99
 
 # How many views' worth of "no rhythm" each hour of the day and each weekday starts with.
 _HOUR_PRIOR = 10
@@ -31,10 +32,10 @@ def forecast_week(facts: DataFrame, start: int, training_weeks: int = 5) -> Data
     hour = F.col("hour")
     hour_of_day, weekday = hour % 24, F.floor(hour / 24) % 7
     profiles = (
-        _hours_since(facts, start - training_weeks * WEEK, training_weeks)
+        _without_bursts(_hourly_views(facts, start - training_weeks * WEEK, training_weeks))
         .groupBy("store_id")
         .agg(
-            F.count("*").alias("views"),
+            F.sum("views").alias("views"),
             _histogram(hour_of_day, 24).alias("by_hour"),
             _histogram(weekday, 7).alias("by_weekday"),
         )
@@ -56,26 +57,31 @@ def forecast_week(facts: DataFrame, start: int, training_weeks: int = 5) -> Data
 
 def with_actual_views(forecast: DataFrame, facts: DataFrame, start: int) -> DataFrame:
     """Put the views that each hour of a forecast really had beside the prediction."""
-    actual = (
-        _hours_since(facts, start, weeks=1)
-        .groupBy("store_id", (F.col("hour") * HOUR + start).alias("hour_start"))
-        .count()
-    )
+    hour_start = F.col("hour") * HOUR + start
+    actual = _hourly_views(facts, start, weeks=1).withColumn("hour_start", hour_start)
     return forecast.join(actual, ["store_id", "hour_start"], "left").select(
-        "store_id", "hour_start", F.zeroifnull("count").alias("actual_views"), "predicted_views"
+        "store_id", "hour_start", F.zeroifnull("views").alias("actual_views"), "predicted_views"
     )
 
 
-def _hours_since(facts: DataFrame, start: int, weeks: int) -> DataFrame:
-    """(store_id, hour) for the facts of the weeks from `start`, with hours counted from there."""
+def _hourly_views(facts: DataFrame, start: int, weeks: int) -> DataFrame:
+    """(store_id, hour, views) for the weeks from `start`, with hours counted from there."""
     time = F.col("time_stamp")
     last_second = start + weeks * WEEK - 1
     in_span = drop_null_keys(facts, ["store_id"]).where(time.between(start, last_second))
-    return in_span.select("store_id", F.floor((time - start) / HOUR).alias("hour"))
+    hours = in_span.groupBy("store_id", F.floor((time - start) / HOUR).alias("hour"))
+    return hours.agg(F.count("*").alias("views"))
+
+
+def _without_bursts(hours: DataFrame) -> DataFrame:
+    """Level off a store's few busiest hours: a crawler's visit says nothing about next week."""
+    ceiling = F.percentile("views", _BURST_QUANTILE).over(Window.partitionBy("store_id"))
+    return hours.withColumn("views", F.least("views", ceiling))
 
 
 def _histogram(slot: Column, slots: int) -> Column:
-    return F.array(*(F.count_if(slot == number) for number in range(slots)))
+    views = (F.when(slot == number, F.col("views")).otherwise(0) for number in range(slots))
+    return F.array(*map(F.sum, views))
 
 
 def _rhythm(views_in_slot: Column, slots: int, prior: int) -> Column:
