@@ -13,6 +13,7 @@ from viewmart.cli import main
 from viewmart.schemas import FACT_TABLE
 from viewmart.sinks.warehouse import FolderWarehouse
 from viewmart.streaming.devices import recently_viewed_table
+from viewmart.streaming.products import unknown_products_table
 from viewmart.workspace import shared_root
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -30,7 +31,7 @@ def output(spark, tmp_path, log, monkeypatch):
     return tmp_path
 
 
-def test_load_maintain_and_report(spark, output):
+def test_load_maintain_and_report(spark, output, capsys):
     (output / "dump.jsonl").write_text(json.dumps(view("a")))
     warehouse = FolderWarehouse(spark, str(output / "warehouse"))
     main(["load", FOLDERS, "--once"])
@@ -38,7 +39,8 @@ def test_load_maintain_and_report(spark, output):
         main(["load-dump", FOLDERS, str(output / "dump.jsonl")])
     assert_rows(warehouse.read(FACT_TABLE).select("_id"), [("a",), ("a",), ("b",)])
 
-    main(["compact", FOLDERS])
+    for command in ("compact", "repair", "relabel"):
+        main([command, FOLDERS])
     main(["export", FOLDERS, str(output / "wide")])
     exported = spark.read.parquet(str(output / "wide"))
     assert_rows(exported.select("_id", "browser"), [("a", "curl"), ("b", "curl")])
@@ -47,6 +49,11 @@ def test_load_maintain_and_report(spark, output):
     main(["expire", FOLDERS, "--before", "9999-01-01"])
     assert all(table.isEmpty() for table in warehouse.read_star().values())
 
+    capsys.readouterr()
+    main(["unused", FOLDERS])
+    on_disk = {f"file:{folder}" for folder in output.glob("warehouse/*/write=*")}
+    assert set(capsys.readouterr().out.splitlines()) == on_disk
+
 
 def test_the_warehouse_can_be_rebuilt_from_the_archived_stream(spark, output):
     main(["archive", FOLDERS, str(output / "archive"), "--once"])
@@ -63,6 +70,9 @@ def test_relay_tap_and_follow(spark, output):
     assert spark.read.parquet(str(output / "tapped")).count() == 3
     main(["follow", FOLDERS, "recently-viewed", str(output / "recent"), "--once"])
     assert_rows(recently_viewed_table(spark, str(output / "recent")).read(), [("d", 1, "1", 0)])
+    main(["follow", FOLDERS, "unknown-products", str(output / "unknown"), "--once"])
+    unknown = unknown_products_table(spark, str(output / "unknown")).read()
+    assert_rows(unknown.select("product_id", "messages"), [("1", 2)])
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.support.compare import assert_rows, query, records
-from tests.support.tables import messages, view
+from tests.support.tables import START, frame, message, messages, view
 from viewmart.audits.messages import find_rejected, preview
 from viewmart.audits.offsets import offset_policy
 from viewmart.catalog import specification
@@ -85,6 +85,18 @@ def test_a_second_restart_forwards_nothing(spark, tmp_path, awkward_dir, commits
     assert all(row["start_offset"] == row["next_offset"] and not row["forwarded"] for row in second)
 
 
+@pytest.mark.parametrize("partitions", [128, 129])
+def test_the_relay_resumes_any_number_of_partitions(spark, tmp_path, partitions):
+    log = [message(offset, b"1", partition=at) for at in range(partitions) for offset in (0, 1)]
+    commit = {"group_id": "copy", "topic": "clicks", "next_offset": 1, "committed_at": START}
+    saved = [{**commit, "partition": at} for at in range(partitions)]
+    commits = Table(spark, str(tmp_path / "commits"), COMMIT_FIELDS)
+    commits.append(frame(spark, COMMIT_FIELDS, saved))
+    target = folder_sink(str(tmp_path / "target"))
+    report = resume_relay(frame(spark, MESSAGE_FIELDS, log), commits, target, "copy")
+    assert_rows(report.select("forwarded"), [(1,)] * partitions)
+
+
 def test_positions_are_not_saved_if_the_target_fails(spark, tmp_path, awkward_dir, commits):
     log = read_table(spark, awkward_dir, "topic_messages")
     with pytest.raises(Exception, match="unreachable"):

@@ -45,8 +45,11 @@ def preview(messages: DataFrame, rows: int = 5) -> DataFrame:
     """The earliest messages, decoded and numbered, whatever they hold. Logs the decoded schema."""
     order = ["timestamp", *LOG_ORDER]
     in_order = F.sort_array(F.collect_list(F.struct(*order, "value")))
+    # Finding the times first spares reading the payloads of all later messages.
+    until = messages.orderBy("timestamp").limit(rows).agg(F.max("timestamp")).scalar()
     earliest = (
-        messages.orderBy(*order)
+        messages.where(F.col("timestamp") <= until)
+        .orderBy(*order)
         .limit(rows)
         .select(F.posexplode(in_order).alias("index", "message"))
         .select((F.col("index") + 1).alias("position"), "message.*")

@@ -129,6 +129,13 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     maintenance.expire(args.settings.folder_warehouse(spark), args.before).show()
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the warehouse no longer uses, so that an operator can delete them."""
+    for table in args.settings.folder_warehouse(spark).tables.values():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the facts with all dimension attributes as one flat table."""
     derived.export_wide(args.settings.folder_warehouse(spark).read_star(), args.output)
@@ -197,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     add(repair)
     add(relabel)
     add(expire).add_argument("--before", required=True, type=_instant, help="ISO load time, UTC")
+    add(unused)
     add(export).add_argument("output", help="new folder for the flat table")
     options = add(run, settings=False)
     options.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")

@@ -2,6 +2,9 @@
 
 The rows of a key are cut into blocks that follow their order. A window runs inside each block, and
 a second one, over a single summary row per block, supplies what the earlier blocks contribute.
+
+The caller puts the block in the column `BLOCK`. Any value will do that never falls from one of a
+key's rows to the next, such as the hour of a time; `with_even_blocks` makes one for any order.
 """
 
 from collections.abc import Callable, Sequence
@@ -38,7 +41,7 @@ def sums_before(
 ) -> DataFrame:
     """Add the sum of each value over the key's earlier rows, 0 if there are none.
 
-    `rows` needs the block column, and its keys must not be null.
+    `rows` needs the column `BLOCK`, and its keys must not be null.
     """
     return _scan(rows, values, keys, order, F.sum, _add)
 
@@ -49,7 +52,7 @@ def maxima_before(
     """Add the greatest of each value over the key's earlier rows, null if there are none.
 
     With a struct that starts with the order columns, this is the latest earlier row: an as-of
-    lookup. `rows` needs the block column, and its keys must not be null.
+    lookup. `rows` needs the column `BLOCK`, and its keys must not be null.
     """
     return _scan(rows, values, keys, order, F.max, F.greatest)
 

@@ -91,7 +91,7 @@ def salted_join(
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Add to each row the aggregates of its group, as a window would, for groups of any size."""
+    """Add to each row the aggregates of its group, however large. Keys must not be null."""
     rows, hot, _ = materialize_with_hot_keys(rows, keys)
     return salted_join(rows, rows.groupBy(*keys).agg(*aggregates), keys, hot=hot)
 

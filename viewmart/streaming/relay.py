@@ -5,6 +5,9 @@ value is counted and skipped. Progress is saved only after the target has the me
 may repeat some but loses none.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +32,8 @@ from viewmart.workspace import cached, materialize, output_folder
 # The consumer group under which the relay has always saved its positions.
 RELAY_GROUP = "bridge-consumer-group"
 
+_MOST_PUSHED_STARTS = 128
+
 
 def start_relay(messages: DataFrame, target: StreamSink, schedule: Schedule) -> StreamingQuery:
     """Forward messages as they arrive, observing the counts `forwarded` and `skipped`."""
@@ -54,10 +59,7 @@ def resume_relay(
             F.col("end").alias("next_offset"),
         )
     )
-    unread = messages.join(spans, PARTITION_KEYS).where(
-        F.col("offset").between(F.col("start_offset"), F.col("next_offset") - 1)
-    )
-    with cached(_with_validity(unread, [*PARTITION_KEYS, "value"])) as checked:
+    with cached(_with_validity(_within(messages, spans), [*PARTITION_KEYS, "value"])) as checked:
         target.write(checked.where("valid").select("value"))
         tallies = materialize(checked.groupBy(*PARTITION_KEYS).agg(*_tallies()))
     commits.append(_new_commits(spans, saved, group_id))
@@ -70,6 +72,18 @@ def resume_relay(
     )
 
 
+def _within(messages: DataFrame, spans: DataFrame) -> DataFrame:
+    """The messages inside their partition's span of offsets."""
+    starts = spans.select("partition", "start_offset").take(_MOST_PUSHED_STARTS + 1)
+    if len(starts) <= _MOST_PUSHED_STARTS:
+        # The join below decides. Said in literals too, it lets the scan skip what has been read.
+        unread = ((F.col("partition") == at) & (F.col("offset") >= start) for at, start in starts)
+        messages = messages.where(reduce(or_, unread, F.lit(False)))
+    return messages.join(spans, PARTITION_KEYS).where(
+        F.col("offset").between(F.col("start_offset"), F.col("next_offset") - 1)
+    )
+
+
 def _with_validity(messages: DataFrame, keep: list[str]) -> DataFrame:
     return flatten_event(messages, F.struct(is_json().alias("valid")), keep)
 
