@@ -118,14 +118,27 @@ def test_bounded_deduplication_forgets_ids_after_the_lateness(spark, tmp_path, l
     assert running.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_a_late_event_joins_two_sessions(spark, tmp_path, log, schedule):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_late_event_joins_two_sessions(spark, tmp_path, log, schedule, is_large):
     table = devices.sessions_table(spark, str(tmp_path / "sessions"))
+    if is_large:
+        table.small_folder_bytes = 0
     log.add(*({"device_id": "d", "time_stamp": time} for time in (0, 3600)))
     await_query(devices.start_sessions(log.stream(), table, schedule))
     assert_rows(table.read(), [("d", 0, 0, 1, False), ("d", 3600, 3600, 1, False)])
     log.add({"device_id": "d", "time_stamp": 1800, "collection": "place_order"})
     await_query(devices.start_sessions(log.stream(), table, schedule))
     assert_rows(table.read(), [("d", 0, 3600, 3, True)])
+    assert len(table.version().folders) == (2 if is_large else 1)
+
+
+def test_an_old_view_displaces_nothing_from_a_large_table_of_lists(spark, tmp_path, log, schedule):
+    table = devices.recently_viewed_table(spark, str(tmp_path / "lists"))
+    table.small_folder_bytes = 0
+    for times in ({"a": 10, "b": 20, "c": 30, "d": 40, "e": 50}, {"old": 1, "e": 2, "a": 60}):
+        log.add(*(view(None, device_id="x", product_id=p, time_stamp=t) for p, t in times.items()))
+    await_query(devices.start_recently_viewed(log.stream(), table, schedule))
+    assert_rows(table.read().select("rank", "product_id"), enumerate("aedcb", 1))
 
 
 def test_the_archiver_files_events_by_date_and_counts_the_rest(spark, tmp_path, log, schedule):

@@ -215,7 +215,7 @@ class MergingTable(Table):
     ):
         super().__init__(spark, path, fields, grace_seconds)
         self._combine = combine
-        self._small_folder_bytes = small_folder_bytes
+        self.small_folder_bytes = small_folder_bytes
 
     def merge(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Combine `rows` with the stored ones, unless `batch` was merged before."""
@@ -247,7 +247,7 @@ class MergingTable(Table):
     def _folders_to_rewrite(self, folders: Sequence[str]) -> Sequence[str]:
         sizes = [self._root.size(folder) for folder in folders]
         for at, size in enumerate(sizes):
-            if size <= max(self._small_folder_bytes, sum(sizes[at + 1 :])):
+            if size <= max(self.small_folder_bytes, sum(sizes[at + 1 :])):
                 return folders[at:]
         return []
 
