@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows
 from tests.support.tables import failing, frame
 from viewmart.sinks.tables import MergingTable, Table, newest_wins
-from viewmart.sinks.versions import BatchId, ConcurrentChange, Version
+from viewmart.sinks.versions import BatchId, Change, ConcurrentChange, Version
 
 FIELDS = {"key": "string", "value": "string"}
 
@@ -40,6 +40,13 @@ def test_a_batch_is_appended_once_per_writer(table, pairs):
     assert_rows(table.read(), [("a", "1"), ("a", "2")])
 
 
+def test_the_highest_of_many_versions_is_the_current_one(tmp_path, table):
+    for number in range(120):
+        table.publish(Change([f"write={number}"]))
+    (tmp_path / "table" / "_versions" / "999999999999.json.draft-1").write_text("half a fi")
+    assert table.version().number == len(table.version().folders) == 120
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
     table.append(pairs(("a", "1")))
     for write in (table.append, table.replace):

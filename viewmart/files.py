@@ -34,6 +34,11 @@ class Folder:
         entries = self._system.listStatus(self._child(subfolder))
         return [entry.getPath().getName() for entry in entries]
 
+    def last_match(self, pattern: str) -> str | None:
+        """The path of the entry that sorts last among those matching a glob pattern, if any."""
+        matches = self._system.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
     def is_file(self) -> bool:
         """Whether the path names a single file rather than a folder."""
         return self._system.isFile(self._child(""))

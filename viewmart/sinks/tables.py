@@ -14,6 +14,7 @@ version also records the last batch of each writer, so that a replayed batch is
 import time
 from collections import deque
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -216,6 +217,8 @@ class MergingTable(Table):
         super().__init__(spark, path, fields, grace_seconds)
         self._combine = combine
         self.small_folder_bytes = small_folder_bytes
+        # Folders never change, and measuring a large one means listing all its files.
+        self._size_of = lru_cache(self._root.size)
 
     def merge(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Combine `rows` with the stored ones, unless `batch` was merged before."""
@@ -245,7 +248,7 @@ class MergingTable(Table):
         return self._combine(union_all(aged)).select(*self.fields)
 
     def _folders_to_rewrite(self, folders: Sequence[str]) -> Sequence[str]:
-        sizes = [self._root.size(folder) for folder in folders]
+        sizes = [self._size_of(folder) for folder in folders]
         for at, size in enumerate(sizes):
             if size <= max(self.small_folder_bytes, sum(sizes[at + 1 :])):
                 return folders[at:]

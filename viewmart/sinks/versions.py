@@ -40,8 +40,8 @@ class Version:
     @classmethod
     def latest(cls, table: Folder) -> "Version":
         """The table's current version. That of a table never written to is 0 and empty."""
-        files = [name for name in table.names(_VERSIONS) if name.endswith(".json")]
-        return cls(**json.loads(table.read_text(f"{_VERSIONS}/{max(files)}"))) if files else cls()
+        file = table.last_match(f"{_VERSIONS}/*.json")
+        return cls(**json.loads(table.read_text(file))) if file else cls()
 
     @property
     def file(self) -> str:
