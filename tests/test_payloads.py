@@ -12,8 +12,10 @@ from tests.support.tables import messages
 from viewmart.functions.payloads import (
     decode_payload,
     is_json,
+    listed_objects,
     member_types,
     object_outline,
+    options_from_json,
     options_to_json,
 )
 from viewmart.operators.events import decode_collection, decode_events
@@ -47,6 +49,19 @@ DECODED = [
     (b'{"_id": "a", "_id": "b", "ip": "c", "ip": null}', {"_id": "b"}),
     (b'{"time_stamp": 1, "time_stamp": "x"}', {}),
     (b'{"utm_source": 0, "utm_source": true}', {"utm_source": True}),
+    (b'{"_id": 1.50, "ip": 1e3, "id": -0}', {"_id": "1.50", "ip": "1e3", "id": "-0"}),
+    (b'{"_id": 12345678901234567890.123}', {"_id": "12345678901234567890.123"}),
+    (b'{"option": [{"value_id": 1.50}]}', {"option": [{**NO_MEMBERS, "value_id": "1.50"}]}),
+    (
+        b'{"id": "a:1.50", "time_stamp": 7, "utm_source": true, "utm_medium": "true", "ip": false}',
+        {"id": "a:1.50", "time_stamp": 7, "utm_source": True, "ip": "false"},
+    ),
+    (b'{"x": 0.5, "time_stamp": "7", "option": [], "option": "[]"}', {}),
+    (
+        b'{"_id":"a","time_stamp":{"k":{"z":1,"z":2},"ip":"inner"},"ip":"x"}',
+        {"_id": "a", "ip": "x"},
+    ),
+    (b'{"_id": "a", 1.5: 2.5}', {}),
     (b'{"_id": "a"},{"seal": "1"}', {}),
     (b'{"_id": "a"},{"seal": "1"}]', {}),
     *((payload, {}) for payload in BROKEN_PAYLOADS),
@@ -138,4 +153,34 @@ def test_filters_do_not_parse_the_payload_again(spark, capsys):
     parses = capsys.readouterr().out.count("from_json")
     events.where((F.col("collection") == "a") & F.col("_id").isNotNull()).explain()
     plan = capsys.readouterr().out
-    assert plan.count("from_json") == parses and plan.count("from_json(ArrayType") == 1
+    assert plan.count("from_json") == parses
+    assert plan.count("from_json(ArrayType") == 2, "one quick parse, and one where that cannot do"
+
+
+@pytest.mark.parametrize("unknown", [1, 0.5], ids=["quick parse", "by literals"])
+def test_a_callers_fields_are_decoded_by_the_same_rules(spark, unknown):
+    fields = {"utm_source": "string", "n": "int", "x": "double", "consent": "struct<ads:boolean>"}
+    cases = [
+        (("mail", 7, 2, {"ads": True}), ["mail", 7, 2.0, {"ads": True}]),
+        ((False, 2**31, "2", {"ads": "true"}), ["false", None, None, {"ads": None}]),
+        ((None, "7", True, [{"ads": True}]), [None] * 4),
+    ]
+    sent = messages(
+        spark, [{**dict(zip(fields, values)), "unknown": unknown} for values, _ in cases]
+    )
+    events = by_offset(decode_events(sent, fields))
+    assert [[event[name] for name in fields] for event in events] == [wanted for _, wanted in cases]
+    with pytest.raises(ValueError, match="cannot have the type date"):
+        decode_events(sent, {"day": "date"})
+
+
+def test_only_objects_are_options_and_their_numbers_keep_their_spelling(spark):
+    text = r'["{\"option_label\": \"a\"}", [{}], null, {"option_label": "s1", "value_label": 1.50}]'
+    assert spark.range(1).select(options_from_json(F.lit(text))).first()[0] == [("s1", "1.50")]
+
+
+def test_the_objects_of_a_list_come_out_as_they_were_written(spark):
+    first, second = r'{"a": [1.50, {"b": "}]\""}]}', "{ }"
+    payloads = [f' [1, {first}, "{{}}", [{{}}],\n{second}]'.encode(), b"[]", b"{}", b"[{}", None]
+    found = by_offset(messages(spark, payloads).select("offset", listed_objects().alias("objects")))
+    assert [record["objects"] for record in found] == [[first, second], [], None, None, None]

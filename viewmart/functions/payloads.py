@@ -10,19 +10,30 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from viewmart.functions import ColumnOrName, as_column
-from viewmart.schemas import EVENT_FIELDS, ddl
+from viewmart.schemas import EVENT_FIELDS, Fields, ddl, typed_fields
 
 Step = Callable[[Column], Column]
 
+_SEAL = "seal"
 # Switches off the parser's extensions to RFC 8259.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_BRACKET_OR_RUN = rf'[\[\]{{}}]|(?:{_STRING_LITERAL}|[^"\[\]{{}}]++)++'
+_NUMBER_LITERAL = r"(-?[0-9][0-9.eE+-]*+)"
+# A number that the parser would spell differently as text: 1.50 as 1.5, or -0 as 0.
+_RESPELLED_NUMBER = r":\s*+(?:-?[0-9]++[.eE]|-0)"
 
-# The parser's own type check lets an earlier value of a repeated key stand when the last one is
-# mistyped. So fields of these types are read as variants and checked afterwards.
-_CHECKED_TYPES = ("bigint", "boolean")
+# For each type but text: the types of variant, and the JSON literals, that it is read from.
+_WHOLE_NUMBER = "^BIGINT", r"\A-?[0-9]+\z"
+_ACCEPTED = {
+    "boolean": ("^BOOLEAN", "^[tf]"),
+    "int": _WHOLE_NUMBER,
+    "bigint": _WHOLE_NUMBER,
+    "double": ("^(BIGINT|DECIMAL|DOUBLE)", "^[0-9-]"),
+}
 
 
 def decode_payload(value: ColumnOrName = "value") -> Column:
@@ -46,27 +57,53 @@ def may_hold(word: str, value: ColumnOrName = "value") -> Column:
     return _text(value).contains(word) | _text(value).contains("\\u00")
 
 
-def parse_events(value: ColumnOrName = "value", names: Iterable[str] = EVENT_FIELDS) -> Column:
-    """The named event fields as a struct, or null unless the payload is one JSON object.
+def parse_events(
+    value: ColumnOrName = "value", names: Fields | Iterable[str] = EVENT_FIELDS
+) -> Column:
+    """The named fields as a struct, or null unless the payload is one JSON object.
 
-    A text field takes any JSON value as its text. Any other field of the wrong type is null, and
-    the rest of the event survives. Fields that are not named are skipped without being decoded.
+    `names` picks from the standard fields, or maps any names to their types. A text field takes any
+    JSON value as its text, a number as it is written. Any other field of the wrong type is null,
+    and the rest of the event survives. Fields that are not named are skipped without being decoded.
     """
-    fields = {name: EVENT_FIELDS[name] for name in names}
-    checked = {name: kind for name, kind in fields.items() if kind in _CHECKED_TYPES}
-    read_as = {**fields, **dict.fromkeys(checked, "variant"), "seal": "string"}
+    text, kind = _text(value), DataType.fromDDL(ddl(typed_fields(names)))
 
-    def typed(parsed: Column) -> Column:
-        event = parsed.dropFields("seal")
-        for name, kind in checked.items():
-            is_right_type = F.schema_of_variant(parsed[name]) == kind.upper()
-            event = event.withField(name, F.when(is_right_type, parsed[name].cast(kind)))
-        if "option" in fields:
-            is_list = parsed["option"].isNotNull() & _last_is_list(_text(value), "option")
-            event = event.withField("option", F.when(is_list, parsed["option"]))
-        return event
+    def parsed(leaf: str, then: Step) -> Column:
+        sealed = StructType([*kind, StructField(_SEAL, StringType())])
+        return _parse_object(text, _read_as(sealed, leaf), lambda raw: then(raw.dropFields(_SEAL)))
 
-    return _parse_object(_text(value), f"struct<{ddl(read_as)}>", then=typed)
+    # The parser's own type check lets an earlier value of a repeated key stand when the last one
+    # is mistyped, so types are checked afterwards. One parse into variants does for nearly every
+    # payload. The others, and those that a variant cannot hold, are judged by their literals.
+    quick = parsed("variant", lambda raw: _rebuilt(kind, _from_variant, raw))
+    exact = parsed("string", lambda raw: _by_literals(kind, raw, _tagged(text)))
+
+    def without_replaced_containers(event: Column) -> Column:
+        checked = event
+        for member in kind:
+            if opening := {ArrayType: "[", StructType: "{"}.get(type(member.dataType)):
+                stands = event[member.name].isNotNull() & _last_opens(text, member.name, opening)
+                checked = checked.withField(f"`{member.name}`", F.when(stands, event[member.name]))
+        return checked
+
+    decoded = F.coalesce(F.when(~text.rlike(_RESPELLED_NUMBER), quick), exact)
+    return _bind(decoded, without_replaced_containers)
+
+
+def listed_objects(value: ColumnOrName = "value") -> Column:
+    """The text, as written, of each object in a payload that is one JSON list; else null."""
+    tokens = F.regexp_extract_all(_text(value), F.lit(_BRACKET_OR_RUN), 0)
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        element, is_over = F.concat(state["open"], token), (depth == 1) & (token == "}")
+        done = F.when(is_over, F.array_append(state["done"], element)).otherwise(state["done"])
+        still_open = F.when(depth > 1, element).otherwise("")
+        return F.struct(depth.alias("depth"), still_open.alias("open"), done.alias("done"))
+
+    start = F.expr("struct(0 AS depth, '' AS open, CAST(array() AS array<string>) AS done)")
+    is_list = _text(value).rlike(r"\A\s*\[") & is_json(value)
+    return F.when(is_list, F.aggregate(tokens, start, read)["done"])
 
 
 def object_outline(value: ColumnOrName = "value") -> Column:
@@ -74,8 +111,7 @@ def object_outline(value: ColumnOrName = "value") -> Column:
 
     Payloads can be counted by outline, and `member_types` then describes each outline once.
     """
-    # Every string literal gets a leading "s", so that "12" and 12 differ once both are text.
-    marked = F.regexp_replace(F.try_validate_utf8(_text(value)), _STRING_LITERAL, '"s$1"')
+    marked = _marked(F.try_validate_utf8(_text(value)))
 
     def outline(members: Column) -> Column:
         initials = F.transform(F.map_values(members), lambda member: member.substr(1, 1))
@@ -110,14 +146,21 @@ def options_to_json(option: ColumnOrName = "option") -> Column:
 
 
 def options_from_json(option: ColumnOrName = "option") -> Column:
-    """The (option_label, value_label) of each element of JSON text; null unless it is a list."""
-    labels = "option_label string, value_label string"
+    """The (option_label, value_label) of each object in JSON text; null unless it is a list."""
+    labels = DataType.fromDDL("option_label string, value_label string")
+
+    def read(element: Column, tagged: Column) -> Column:
+        return F.when(
+            tagged.startswith("{"), _by_literals(labels, F.from_json(element, labels), tagged)
+        )
+
+    tagged_elements = F.from_json(_tagged(_text(option)), "array<string>")
     return _parse_sealed(
         _text(option),
         "array<string>",
         '["SEAL"]',
         seal_of=lambda seal: F.get(seal, 0),
-        then=lambda elements: F.transform(elements, lambda text: F.from_json(text, labels)),
+        then=lambda elements: F.array_compact(F.zip_with(elements, tagged_elements, read)),
     )
 
 
@@ -125,11 +168,70 @@ def _text(value: ColumnOrName) -> Column:
     return as_column(value).cast("string")
 
 
-def _last_is_list(text: Column, key: str) -> Column:
-    """For an object that has a list under `key`: whether no other kind of value replaces it."""
+def _marked(text: Column) -> Column:
+    """Every string literal gets a leading "s", so that "12" and 12 differ once both are text."""
+    return F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+
+
+def _tagged(text: Column) -> Column:
+    """Valid JSON with its strings marked and its numbers quoted, which keeps their spelling."""
+    return F.regexp_replace(_marked(text), f"{_STRING_LITERAL}|{_NUMBER_LITERAL}", '"$1$2"')
+
+
+def _read_as(kind: DataType, leaf: str, mark: str = "") -> str:
+    """The type with `leaf` for each number and boolean in it, and `mark` before each name."""
+    if isinstance(kind, StructType):
+        members = {mark + member.name: _read_as(member.dataType, leaf, mark) for member in kind}
+        return f"struct<{ddl(members)}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{_read_as(kind.elementType, leaf, mark)}>"
+    if kind.simpleString() not in ("string", *_ACCEPTED):
+        raise ValueError(f"An event field cannot have the type {kind.simpleString()}.")
+    return "string" if isinstance(kind, StringType) else leaf
+
+
+def _rebuilt(kind: DataType, leaf: Callable[..., Column], *readings: Column) -> Column:
+    """A value of the type, each plain part of which `leaf` makes from that part of the readings."""
+    if isinstance(kind, StructType):
+        members = (
+            _rebuilt(kind[name].dataType, leaf, *(read[name] for read in readings)).alias(name)
+            for name in kind.names
+        )
+        return F.when(readings[0].isNotNull(), F.struct(*members))
+    if isinstance(kind, ArrayType):
+        names = [str(number) for number in range(len(readings))]
+        return F.transform(
+            F.arrays_zip(*(read.alias(name) for read, name in zip(readings, names))),
+            lambda elements: _rebuilt(kind.elementType, leaf, *(elements[name] for name in names)),
+        )
+    return leaf(kind.simpleString(), *readings)
+
+
+def _from_variant(kind: str, value: Column) -> Column:
+    if kind == "string":
+        return value
+    return F.when(F.schema_of_variant(value).rlike(_ACCEPTED[kind][0]), value.try_cast(kind))
+
+
+def _from_literal(kind: str, text: Column, literal: Column) -> Column:
+    if kind == "string":
+        return F.when(literal.rlike("^[0-9-]"), literal).otherwise(text)
+    return F.when(literal.rlike(_ACCEPTED[kind][1]), literal.try_cast(kind))
+
+
+def _by_literals(kind: DataType, texts: Column, tagged: Column) -> Column:
+    """A value of the type, from its parts read as `texts` and from its `_tagged` JSON."""
+    with_marked_names = F.from_json(tagged, _read_as(kind, "string", mark="s"))
+    literals = with_marked_names.cast(_read_as(kind, "string"))
+    return _bind(literals, lambda bound: _rebuilt(kind, _from_literal, texts, bound))
+
+
+def _last_opens(text: Column, key: str, opening: str) -> Column:
+    """For a list or object under `key`: whether no other kind of value replaces it."""
     quoted = F.lit(f'"{key}"')
     occurs_once = F.position(quoted, text, F.position(quoted, text) + 1) == 0
-    return occurs_once | F.from_json(text, f"{key} string")[key].startswith("[")
+    last = F.from_json(_marked(text), f"`s{key}` string")[f"s{key}"]
+    return occurs_once | last.startswith(opening)
 
 
 def _bind(value: Column, use: Step) -> Column:
@@ -138,7 +240,7 @@ def _bind(value: Column, use: Step) -> Column:
 
 
 def _parse_object(text: Column, kind: str, then: Step) -> Column:
-    return _parse_sealed(text, kind, '{"seal":"SEAL"}', lambda seal: seal["seal"], then)
+    return _parse_sealed(text, kind, f'{{"{_SEAL}":"SEAL"}}', lambda seal: seal[_SEAL], then)
 
 
 def _parse_sealed(text: Column, kind: str, seal_form: str, seal_of: Step, then: Step) -> Column:

@@ -9,7 +9,7 @@ from viewmart.functions import ColumnOrName
 from viewmart.functions.payloads import may_hold, parse_events
 from viewmart.functions.times import is_usable_time
 from viewmart.operators.ranking import dedup_by_key
-from viewmart.schemas import EVENT_FIELDS, PRODUCT_VIEW, VIEW_COLUMNS
+from viewmart.schemas import EVENT_FIELDS, PRODUCT_VIEW, VIEW_COLUMNS, Fields, typed_fields
 
 # The columns that put events in order of arrival, in the topic and in the archive.
 LOG_ORDER = ("partition", "offset")
@@ -24,7 +24,7 @@ def flatten_event(rows: DataFrame, event: Column, keep: Sequence[ColumnOrName] =
 
 def decode_events(
     messages: DataFrame,
-    names: Iterable[str] = EVENT_FIELDS,
+    names: Fields | Iterable[str] = EVENT_FIELDS,
     keep: Sequence[ColumnOrName] = LOG_ORDER,
 ) -> DataFrame:
     """One row per message: `keep` and the named event fields, all null for an unreadable one."""
@@ -38,13 +38,13 @@ def filter_collection(events: DataFrame, collection: str = PRODUCT_VIEW) -> Data
 
 def decode_collection(
     messages: DataFrame,
-    names: Iterable[str],
+    names: Fields | Iterable[str],
     collection: str = PRODUCT_VIEW,
     keep: Sequence[ColumnOrName] = LOG_ORDER,
 ) -> DataFrame:
     """The decoded events of one kind. Most messages of other kinds are dropped unparsed."""
     candidates = messages.where(may_hold(collection))
-    events = decode_events(candidates, dict.fromkeys((*names, "collection")), keep)
+    events = decode_events(candidates, {**typed_fields(names), "collection": "string"}, keep)
     return filter_collection(events, collection)
 
 
@@ -74,9 +74,12 @@ def kept_views(events: DataFrame, arrival: Sequence[ColumnOrName]) -> DataFrame:
     return dedup_by_key(filter_collection(events), ["_id"], arrival)
 
 
-def views_in_messages(messages: DataFrame, names: Iterable[str] = VIEW_COLUMNS) -> DataFrame:
+def views_in_messages(
+    messages: DataFrame, names: Fields | Iterable[str] = VIEW_COLUMNS
+) -> DataFrame:
     """The kept views of a batch of messages, with their place in the log and the named fields."""
-    return dedup_by_key(decode_collection(messages, ("_id", *names)), ["_id"], LOG_ORDER)
+    views = decode_collection(messages, {"_id": "string", **typed_fields(names)})
+    return dedup_by_key(views, ["_id"], LOG_ORDER)
 
 
 def views_in_archive(archive: DataFrame, arrival: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:

@@ -52,13 +52,15 @@ def stamp_ingest_time(loaded_at: datetime | None = None) -> Column:
     return (F.current_timestamp() if loaded_at is None else F.lit(loaded_at)).alias("inserted_at")
 
 
-def fact_views(views: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """One fact per view, also where keys are null, with the lineage columns that `views` has."""
+def fact_views(
+    views: DataFrame, loaded_at: datetime | None = None, added: Sequence[str] = ()
+) -> DataFrame:
+    """One fact per view, also where keys are null, with its lineage and the `added` columns."""
     fields = [options_to_json().alias(name) if name == "option" else name for name in VIEW_COLUMNS]
     lineage = [
         F.col(name).cast(kind) for name, kind in LINEAGE_FIELDS.items() if name in views.columns
     ]
-    return views.select(*fields, stamp_ingest_time(loaded_at), *lineage)
+    return views.select(*fields, stamp_ingest_time(loaded_at), *lineage, *added)
 
 
 def build_dimensions(
@@ -73,13 +75,16 @@ def build_dimensions(
     }
 
 
-def build_star(views: DataFrame, rules: AgentRules, arrival: Sequence[str]) -> dict[str, DataFrame]:
+def build_star(
+    views: DataFrame, rules: AgentRules, arrival: Sequence[str], added: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """All five tables by name. `arrival` decides between views of one product in one second.
 
-    The tables share `views`, which should be cached while they are written.
+    Facts also get the `added` columns. The tables share `views`, which should be cached while they
+    are written.
     """
     dimensions = build_dimensions(views, rules, ["time_stamp", *arrival])
-    return {**dimensions, FACT_TABLE: fact_views(views)}
+    return {**dimensions, FACT_TABLE: fact_views(views, added=added)}
 
 
 def with_time_key(facts: DataFrame) -> DataFrame:

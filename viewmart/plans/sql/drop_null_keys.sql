@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (timestamp) FROM ({{kept_message_views}})
-WHERE time_stamp IS NOT NULL AND product_id IS NOT NULL
+WHERE {{usable_time}} AND product_id IS NOT NULL
     AND referrer_url IS NOT NULL AND user_agent IS NOT NULL

@@ -35,8 +35,8 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept views that name a time, a product, a referrer and a user agent."""
-    return events.drop_null_keys(dedup_by_key(spark, data_dir), _DIMENSION_SOURCES)
+    """The kept views that name a usable time, a product, a referrer and a user agent."""
+    return events.timed(dedup_by_key(spark, data_dir), *_DIMENSION_SOURCES)
 
 
 @job

@@ -1,6 +1,7 @@
 """Declared schemas of the messages, the events and the warehouse. Nothing is ever inferred."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -112,6 +113,45 @@ DIMENSION_KEYS = {
 
 AGENT_RULE_FIELDS = {"rule_no": "bigint", "kind": "string", "pattern": "string", "family": "string"}
 
+ERASURE_FIELDS = {
+    "request_id": "bigint",
+    "requested_at": "timestamp",
+    "email_address": "string",
+    "device_id": "string",
+}
+
+
+@dataclass(frozen=True)
+class EventSchema:
+    """The fields by which messages are decoded, and those of them that facts get besides their own.
+
+    A field may be a string, boolean, int, bigint or double, or a struct or array of such.
+    """
+
+    fields: Fields = field(default_factory=lambda: EVENT_FIELDS)
+    added: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        _require(self.fields, {name: EVENT_FIELDS[name] for name in VIEW_COLUMNS})
+        for name in self.added:
+            if name not in self.fields or name.lower() in (*FACT_FIELDS, *LINEAGE_FIELDS, "date"):
+                raise ValueError(f"{name} must be an event field that facts do not have already.")
+
+    @property
+    def added_fields(self) -> Fields:
+        """The further fields of a fact, with their types."""
+        return {name: self.fields[name] for name in self.added}
+
+    @property
+    def view_fields(self) -> Fields:
+        """All fields that must be decoded to make a fact."""
+        return {name: self.fields[name] for name in (*VIEW_COLUMNS, *self.added)}
+
+
+def typed_fields(names: Fields | Iterable[str]) -> Fields:
+    """Fields as they are given, or standard event fields by their names."""
+    return names if isinstance(names, Mapping) else {name: EVENT_FIELDS[name] for name in names}
+
 
 def ddl(fields: Fields) -> str:
     """The schema as the text that Spark's readers take."""
@@ -120,7 +160,10 @@ def ddl(fields: Fields) -> str:
 
 def require_fields(rows: DataFrame, fields: Fields) -> None:
     """Raise ValueError, naming every offender, unless `rows` has all `fields` with their types."""
-    found = dict(rows.dtypes)
+    _require(dict(rows.dtypes), fields)
+
+
+def _require(found: Fields, fields: Fields) -> None:
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
         for name, kind in fields.items()
