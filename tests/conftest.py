@@ -32,6 +32,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.autoBroadcastJoinThreshold", "-1")
         .config(MIN_PART_ROWS, "50")
+        .config("spark.viewmart.triggerSeconds", "1")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

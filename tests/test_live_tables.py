@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_rows, query, tuples
-from tests.support.tables import START, view
+from tests.support.tables import START, frame, view
 from viewmart.catalog import specification
 from viewmart.plans.stages import filter_collection
 from viewmart.sinks.streams import folder_sink
+from viewmart.sinks.versions import BatchId
 from viewmart.sources.datasets import read_table, table_path
 from viewmart.streaming import dedup, devices, products, taps
 from viewmart.streaming.runner import await_query, start_appending
@@ -49,6 +50,7 @@ def run_with_mishaps(awkward_dir, log, schedule):
             products.start_hourly_views,
         ),
         (products.stream_trending_products, products.trending_table, products.start_trending),
+        (devices.stream_view_to_cart, devices.CartMatches, devices.start_cart_matches),
         (devices.stream_device_sessions, devices.sessions_table, devices.start_sessions),
         (
             devices.stream_recently_viewed,
@@ -72,15 +74,6 @@ def test_unknown_products(spark, tmp_path, awkward_dir, schedule, run_with_misha
     assert_rows(table.read(), query(awkward_dir, specification(products.stream_unknown_products)))
 
 
-def test_view_to_cart_matches(spark, tmp_path, awkward_dir, schedule, run_with_mishaps):
-    path = str(tmp_path / "matches")
-    run_with_mishaps(
-        lambda log: start_appending(devices.view_cart_matches(log), folder_sink(path), schedule)
-    )
-    expected = query(awkward_dir, specification(devices.stream_view_to_cart))
-    assert_rows(spark.read.parquet(path), expected)
-
-
 def assert_one_real_view_per_id(stored, data_dir) -> None:
     columns = ", ".join(f'"{name}"' for name in stored.columns)
     all_views = f"SELECT {columns} FROM ({specification(filter_collection)})"
@@ -103,42 +96,66 @@ def test_deduplication_jobs_keep_one_view_per_id(spark, shop_dir, job):
     assert_one_real_view_per_id(job(spark, shop_dir).drop("received_at"), shop_dir)
 
 
-def test_bounded_deduplication_forgets_ids_after_the_lateness(spark, tmp_path, log, schedule):
-    log.add(view("a"), view("from a fast clock", time_stamp=2**40), timestamp=START)
-    log.add(view("a"), view("b"), timestamp=START + timedelta(minutes=59))
-    log.add(view("c"), timestamp=START + timedelta(hours=5))
-    log.add(view("c"), timestamp=START + timedelta(hours=5))
-    log.add(view("a"), timestamp=START + timedelta(hours=5))
-    log.add(view("from a lagging partition"), timestamp=START)
-    path = str(tmp_path / "views")
-    views = dedup.unique_views(log.stream(), "1 hour")
-    running = start_appending(views, folder_sink(path), schedule)
-    assert await_query(running) == {"too_late": 1}
-    assert_rows(spark.read.parquet(path).select("offset"), [(0,), (1,), (3,), (4,), (6,)])
-    assert running.lastProgress.stateOperators[0].numRowsTotal == 2
+def test_bounded_deduplication_forgets_old_ids_but_loses_no_view(spark, tmp_path, log, schedule):
+    hour, tick = timedelta(hours=1), timedelta(microseconds=1)
+    log.add(
+        view("a"), view(None), view("from a fast clock", time_stamp=2**40), timestamp=START - tick
+    )
+    log.add(view("a"), view(None), view("b"), view("b"), timestamp=START - tick + hour)
+    log.add(view("a"), view("b"), timestamp=START + hour)
+    log.add(view("from a lagging partition"), timestamp=START - 1_000 * hour)
+    table = dedup.recent_views_table(spark, str(tmp_path / "views"))
+    await_query(dedup.start_recent_views(log.stream(), table, schedule, hour))
+    forget_last_commit(schedule)
+    await_query(running := dedup.start_recent_views(log.stream(), table, schedule, hour))
+    assert_rows(table.read().select("offset"), zip([0, 1, 2, 5, 7, 9]))
+    assert not running.lastProgress.stateOperators
+
+
+def last_written(spark, table, folder):
+    """The rows in the files of the table's latest batch, read without the table's help."""
+    return spark.read.parquet(str(folder / table.version().folders[-1]))
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_a_late_event_joins_two_sessions(spark, tmp_path, log, schedule, is_large):
+def test_a_late_event_joins_two_sessions_and_only_its_device_is_written(
+    spark, tmp_path, log, schedule
+):
     table = devices.sessions_table(spark, str(tmp_path / "sessions"))
-    if is_large:
-        table.small_folder_bytes = 0
-    log.add(*({"device_id": "d", "time_stamp": time} for time in (0, 3600)))
-    await_query(devices.start_sessions(log.stream(), table, schedule))
-    assert_rows(table.read(), [("d", 0, 0, 1, False), ("d", 3600, 3600, 1, False)])
+    log.add(*({"device_id": device, "time_stamp": time} for device in "de" for time in (0, 3600)))
+    log.add({"device_id": "d", "time_stamp": 9_000})
     log.add({"device_id": "d", "time_stamp": 1800, "collection": "place_order"})
     await_query(devices.start_sessions(log.stream(), table, schedule))
-    assert_rows(table.read(), [("d", 0, 3600, 3, True)])
-    assert len(table.version().folders) == (2 if is_large else 1)
+    finished = [("d", 0, 3600, 3, True), ("d", 9_000, 9_000, 1, False)]
+    assert_rows(last_written(spark, table, tmp_path / "sessions"), finished)
+    assert_rows(table.read(), [*finished, ("e", 0, 0, 1, False), ("e", 3600, 3600, 1, False)])
 
 
-def test_an_old_view_displaces_nothing_from_a_large_table_of_lists(spark, tmp_path, log, schedule):
+def test_a_batch_publishes_whole_lists_and_old_views_displace_nothing(
+    spark, tmp_path, log, schedule
+):
     table = devices.recently_viewed_table(spark, str(tmp_path / "lists"))
-    table.small_folder_bytes = 0
+    log.add(view(None, device_id="other", product_id="z", time_stamp=1))
     for times in ({"a": 10, "b": 20, "c": 30, "d": 40, "e": 50}, {"old": 1, "e": 2, "a": 60}):
         log.add(*(view(None, device_id="x", product_id=p, time_stamp=t) for p, t in times.items()))
     await_query(devices.start_recently_viewed(log.stream(), table, schedule))
-    assert_rows(table.read().select("rank", "product_id"), enumerate("aedcb", 1))
+    written = last_written(spark, table, tmp_path / "lists")
+    assert_rows(written.select("rank", "product_id"), enumerate("aedcb", 1))
+    assert_rows(table.read().select("rank", "product_id"), [(1, "z"), *enumerate("aedcb", 1)])
+
+
+def test_cart_matches_cross_midnight_and_survive_a_stop_halfway(spark, tmp_path, monkeypatch):
+    def events(is_cart, *times):
+        columns = "device_id string, product_id string, time_stamp bigint, is_cart boolean"
+        return frame(spark, columns, [("d", "p", time, is_cart) for time in times])
+
+    table, carts = devices.CartMatches(spark, str(tmp_path)), events(True, -2, -1, 1799, 1800)
+    table.match(events(False, -1), BatchId("query", 0))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table._events, "append_by_date", lambda *_: None)
+        table.match(carts, BatchId("query", 1))
+    table.match(carts, BatchId("query", 1))
+    table.match(events(False, -1, 1800), BatchId("query", 2))
+    assert_rows(table.read().select("view_time", "cart_time"), [(-1, -1), (-1, 1799), (1800, 1800)])
 
 
 def test_the_archiver_files_events_by_date_and_counts_the_rest(spark, tmp_path, log, schedule):

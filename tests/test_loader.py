@@ -11,7 +11,7 @@ from viewmart.functions.agent_families import BUILT_IN_RULES
 from viewmart.functions.agents import AgentRules
 from viewmart.operators.events import LOG_ORDER, views_in_messages
 from viewmart.operators.star import build_star
-from viewmart.schemas import DIMENSION_KEYS, FACT_TABLE
+from viewmart.schemas import DIMENSION_KEYS, EVENT_FIELDS, FACT_TABLE, EventSchema
 from viewmart.sinks.warehouse import FolderWarehouse
 from viewmart.streaming.loader import start_loader
 from viewmart.streaming.runner import Schedule, await_query
@@ -109,6 +109,35 @@ def test_ids_can_be_remembered_across_batches_and_restarts(log, run):
     assert_rows(stored_facts(run(remember_ids=True)), [(0, "a", 0), (1, "b", 2)])
 
 
+def test_a_preview_shows_unfiltered_messages_and_changes_no_table(log, run, caplog):
+    log.add(b"not JSON", {"collection": "search"}, view("a"))
+    log.add(*[view("b")] * 9)
+    previews = []
+    with caplog.at_level(logging.INFO, "viewmart"):
+        assert_rows(stored_facts(run(preview=previews.append)), [(0, "a", 2), (1, "b", 3)])
+    assert [(p.number, p.messages, len(p.shown)) for p in previews] == [(0, 3, 3), (1, 9, 5)]
+    assert [row.collection for row in previews[0].shown][:2] == [None, "search"]
+    assert previews[0].schema.names == list(EVENT_FIELDS)
+    assert "batch 1: {'messages': 9}" in caplog.text
+
+
+def test_a_callers_schema_widens_the_facts_from_then_on(spark, tmp_path, log, schedule, run):
+    log.add(view("a", utm_source="mail"))
+    run()
+    log.add(view("b", utm_source="mail"))
+    schema = EventSchema({**EVENT_FIELDS, "utm_source": "string"}, added=["utm_source"])
+    wider = FolderWarehouse(spark, str(tmp_path / "warehouse"), schema.added_fields)
+    await_query(start_loader(log.stream(), wider, NO_RULES, schedule, schema=schema))
+    assert_rows(wider.read(FACT_TABLE).select("_id", "utm_source"), [("a", None), ("b", "mail")])
+
+
+def test_a_schema_that_cannot_give_facts_is_refused():
+    with pytest.raises(ValueError, match="ip should be string but is missing"):
+        EventSchema({name: kind for name, kind in EVENT_FIELDS.items() if name != "ip"})
+    with pytest.raises(ValueError, match="depth must be an event field"):
+        EventSchema(added=["depth"])
+
+
 def test_no_table_of_the_star_needs_python_on_the_executors(spark, capsys):
     views = views_in_messages(messages(spark, [view("a")]))
     for table in build_star(views, BUILT_IN_RULES, LOG_ORDER).values():

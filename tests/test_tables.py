@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.tables import failing, frame
-from viewmart.sinks.tables import MergingTable, Table, newest_wins
+from viewmart.sinks.tables import KeyedTable, Table
 from viewmart.sinks.versions import BatchId, Change, ConcurrentChange, Version
 
 FIELDS = {"key": "string", "value": "string"}
@@ -25,8 +25,8 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "table"), FIELDS)
 
 
-def keyed(spark, tmp_path, **options) -> MergingTable:
-    return MergingTable(spark, str(tmp_path / "table"), FIELDS, newest_wins(["key"]), **options)
+def keyed(spark, tmp_path, **options) -> KeyedTable:
+    return KeyedTable(spark, str(tmp_path / "table"), FIELDS, ["key"], **options)
 
 
 def written_folders(tmp_path: Path) -> set[str]:
@@ -124,6 +124,8 @@ def test_upserts_overwrite_insert_and_never_delete(spark, tmp_path, pairs):
         assert_rows(table.read(), [("1", "a"), ("2", "c"), ("3", "d")])
     table.merge(pairs(("1", None)))
     assert_rows(table.read(), [("1", None), ("2", "c"), ("3", "d")])
+    table.compact()
+    assert_rows(table.read(), [("1", None), ("2", "c"), ("3", "d")])
     assert len(table.version().folders) == 1
 
 
@@ -136,9 +138,9 @@ def test_an_empty_batch_publishes_nothing(spark, tmp_path, pairs):
     assert table.version() == version
 
 
-def test_a_large_table_is_not_rewritten_by_small_merges(spark, tmp_path, pairs):
+def test_a_merge_writes_only_the_keys_that_it_touches(spark, tmp_path, pairs):
     dice = random.Random(5)
-    table = keyed(spark, tmp_path, small_folder_bytes=0)
+    table = keyed(spark, tmp_path)
     expected = {str(key): dice.randbytes(16).hex() for key in range(3_000)}
     table.merge(pairs(*expected.items()))
     (base,) = table.version().folders
@@ -146,11 +148,34 @@ def test_a_large_table_is_not_rewritten_by_small_merges(spark, tmp_path, pairs):
         batch = {str(dice.randrange(2_990, 3_010)): f"batch {number}" for _ in range(8)}
         table.merge(pairs(*batch.items()))
         expected.update(batch)
+        written = spark.read.parquet(str(tmp_path / "table" / table.version().folders[-1]))
+        assert_rows(written, batch.items())
     assert table.version().folders[0] == base
-    assert 2 <= len(table.version().folders) <= 5
     assert_rows(table.read(), expected.items())
 
 
+def test_a_merge_during_a_compaction_is_not_undone(spark, tmp_path, pairs):
+    table = keyed(spark, tmp_path)
+    table.merge(pairs(("a", "old"), ("b", "old")))
+    compaction = table.prepare_rewrite(lambda rows: rows)
+    table.merge(pairs(("a", "new")))
+    table.publish(compaction)
+    assert_rows(table.read(), [("a", "new"), ("b", "old")])
+
+
+def test_sorting_into_dates_touches_only_the_new_folders(table, pairs):
+    day = F.col("value").cast("date")
+    table.append(pairs(("a", "2024-01-01")))
+    table.sort_into_dates(day)
+    (settled,) = table.version().folders
+    table.append(pairs(("b", "2024-01-01")))
+    table.append(pairs(("c", "2024-01-01"), ("d", None)))
+    table.sort_into_dates(day)
+    assert len(table.version().folders) == 3 and settled in table.version().folders
+    assert_rows(table.read_dates([date(2024, 1, 1)]).select("key"), zip("abc"))
+    assert table.read().count() == 4
+
+
 def test_only_folders_written_by_this_object_are_removed(spark, tmp_path, pairs):
     adopted = tmp_path / "adopted"
     pairs(("a", "adopted")).write.parquet(str(adopted))
@@ -162,6 +187,7 @@ def test_only_folders_written_by_this_object_are_removed(spark, tmp_path, pairs)
     table = keyed(spark, tmp_path, grace_seconds=0)
     table.merge(pairs(("b", "1")))
     table.merge(pairs(("b", "2")))
+    table.compact()
     assert written_folders(tmp_path) == left_by_earlier_run | set(table.version().folders)
     assert {Path(folder).name for folder in table.unused_folders()} == left_by_earlier_run
     assert_rows(spark.read.parquet(str(adopted)), [("a", "adopted")])

@@ -1,6 +1,8 @@
 """Small-file operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+from collections.abc import Iterator
 from contextlib import closing
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -43,19 +45,17 @@ class Folder:
         """Whether the path names a single file rather than a folder."""
         return self._system.isFile(self._child(""))
 
-    def is_smaller_than(self, limit: int) -> bool:
-        """Whether the path, which may be a pattern, holds under `limit` bytes. Lists no more."""
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The path and size of each file under the path, which may be a pattern."""
         for match in self._system.globStatus(self._child("")) or []:
-            files = self._system.listFiles(match.getPath(), True)
-            while files.hasNext():
-                limit -= files.next().getLen()
-                if limit <= 0:
-                    return False
-        return True
+            listing = self._system.listFiles(match.getPath(), True)
+            while listing.hasNext():
+                file = listing.next()
+                yield file.getPath().toString(), file.getLen()
 
-    def size(self, name: str) -> int:
-        """Total bytes under `name`."""
-        return self._system.getContentSummary(self._child(name)).getLength()
+    def is_smaller_than(self, limit: int) -> bool:
+        """Whether the files hold under `limit` bytes. Lists no more than it takes to tell."""
+        return all(total < limit for total in accumulate(size for _, size in self.files()))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -82,17 +82,17 @@ class Folder:
         return is_published
 
     def remove_if_own(self, name: str) -> None:
-        """Remove an entry that this object made. Any other name is left alone."""
-        if name in self._made:
-            self._made.remove(name)
+        """Remove an entry that this object made, or a part of one. Any other is left alone."""
+        if name in self._made or name.rpartition("/")[0] in self._made:
+            self._made.discard(name)
             self._system.delete(self._child(name), True)
 
-    def new_temporary_path(self, prefix: str) -> str:
-        """The path of a new, empty subfolder that is removed when the application ends."""
-        child = self._child(self.new_name(prefix))
-        self._system.mkdirs(child)
-        self._system.deleteOnExit(child)
-        return child.toString()
+    def new_temporary(self, prefix: str) -> str:
+        """The name of a new, empty subfolder that is removed when the application ends."""
+        name = self.new_name(prefix)
+        self._system.mkdirs(self._child(name))
+        self._system.deleteOnExit(self._child(name))
+        return name
 
     def _child(self, name: str):
         return self._hadoop_path(self.locate(name))

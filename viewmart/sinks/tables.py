@@ -13,11 +13,10 @@ version also records the last batch of each writer, so that a replayed batch is
 
 import time
 from collections import deque
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmart.files import Folder
@@ -25,15 +24,13 @@ from viewmart.operators.counts import union_all
 from viewmart.operators.ranking import dedup_by_key
 from viewmart.schemas import Fields, ddl
 from viewmart.sinks.versions import BatchId, Change, Version, commit
+from viewmart.workspace import cached
 
 # How long replaced folders stay, so that queries which started earlier can finish.
 GRACE_SECONDS = 3_600
 
-# A merge rewrites folders up to this size rather than leaving them for readers to combine.
-SMALL_FOLDER_BYTES = 32 << 20
-
-# In the input of a merging table's `combine`: 0 for the newest rows, higher for older ones.
-AGE = "_age"
+# The column by which `delete_marked` is told which rows go.
+DOOMED = "_doomed"
 
 _WRITE_FOLDER = "write="
 _DATE_FOLDER = "/date="
@@ -86,6 +83,21 @@ class Table:
         """Write the files of an `append`. They stay out of sight until they are published."""
         return Change() if self.version().holds(batch) else Change(self._write(rows), batch=batch)
 
+    def append_by_date(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Add rows in a folder for each value of their `date`, unless `batch` was added before."""
+        if not self.version().holds(batch):
+            self.publish(Change(self._write_by_date(rows), batch=batch))
+
+    def read_dates(self, dates: Iterable[object]) -> DataFrame:
+        """The rows in the folders of these dates. No other folder is even listed."""
+        wanted = set(map(str, dates))
+        return self._scan([name for name in self.version().folders if _date_of(name) in wanted])
+
+    def sort_into_dates(self, date: Column) -> None:
+        """Move the rows that lie in no date's folder into one. All others stay untouched."""
+        if loose := [folder for folder in self.version().folders if not _date_of(folder)]:
+            self.publish(Change(self._write_by_date(self._scan(loose, date)), loose))
+
     def replace(self, rows: DataFrame, by_date: bool = False) -> None:
         """Replace the table's rows. With `by_date`, each value of their `date` gets a folder."""
         self.rewrite(lambda _: rows, by_date)
@@ -108,18 +120,22 @@ class Table:
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which `condition` is true. Only their folders are rewritten."""
+        self.delete_marked(lambda rows: rows.withColumn(DOOMED, condition))
+
+    def delete_marked(self, mark: Transform) -> None:
+        """Like `delete_where`, for a condition that `mark` adds as the column `DOOMED`."""
         folders = self.version().folders
-        holders = self._scan(folders, located=True).where(condition).select("folder").distinct()
+        holders = mark(self._scan(folders, located=True)).where(DOOMED).select("folder").distinct()
         found = {row.folder for row in holders.collect()}
         in_adopted = not found <= set(folders)
         touched = [name for name in folders if name in found or in_adopted and _is_adopted(name)]
         flat = [folder for folder in touched if not _date_of(folder)]
         dated = [folder for folder in touched if _date_of(folder)]
-        stays, added = ~condition.eqNullSafe(True), []
+        added = []
         if dated:
-            added += self._write_by_date(self._scan(dated, date=F.lit(None)).where(stays))
+            added += self._write_by_date(_unmarked(self._scan(dated, date=F.lit(None)), mark))
         if flat:
-            added += self._write(self._scan(flat).where(stays))
+            added += self._write(_unmarked(self._scan(flat), mark))
         self.publish(Change(added, touched))
 
     def read_prepared(self, change: Change) -> DataFrame:
@@ -132,6 +148,14 @@ class Table:
             superseded = commit(self._root, change)
             self._retire([*change.replaced, superseded.file])
 
+    def purge(self) -> None:
+        """Remove at once what this object wrote and the table no longer uses.
+
+        Queries that still read an earlier version will fail.
+        """
+        while self._retired:
+            self._root.remove_if_own(self._retired.popleft()[1])
+
     def unused_folders(self) -> list[str]:
         """The paths of written folders that are no longer, or not yet, part of the table.
 
@@ -170,20 +194,25 @@ class Table:
         rows = self.spark.read.schema(ddl(self.fields)).parquet(*paths)
         return rows if date is None else rows.withColumn("date", date)
 
-    def _write(self, rows: DataFrame, then: Transform | None = None) -> list[str]:
-        """Write `then(rows)` to a new folder. Returns no folder if `rows` turns out to be empty."""
-        folder, seen = self._root.new_name(_WRITE_FOLDER), Observation()
-        counted = rows.observe(seen, F.count("*").alias("rows"))
-        (then(counted) if then else counted).write.parquet(self._root.locate(folder))
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write the rows to a new folder. Returns no folder if there turn out to be none."""
+        folder, seen = self._new_folder(), Observation()
+        rows.observe(seen, F.count("*").alias("rows")).write.parquet(self._root.locate(folder))
         if _had_rows(rows, seen):
             return [folder]
         self._root.remove_if_own(folder)
         return []
 
     def _write_by_date(self, rows: DataFrame) -> list[str]:
-        folder = self._root.new_name(_WRITE_FOLDER)
+        folder = self._new_folder()
         write_by_date(rows, self._root.locate(folder))
-        return self._dates_in(folder)
+        if not (dates := self._dates_in(folder)):
+            self._root.remove_if_own(folder)
+        return dates
+
+    def _new_folder(self) -> str:
+        """A name that sorts after those of all folders that the table has now."""
+        return self._root.new_name(f"{_WRITE_FOLDER}v{self.version().number:012d}-")
 
     def _dates_in(self, folder: str) -> list[str]:
         return sorted(filter(_date_of, (f"{folder}/{name}" for name in self._root.names(folder))))
@@ -196,13 +225,14 @@ class Table:
             self._root.remove_if_own(self._retired.popleft()[1])
 
 
-class MergingTable(Table):
-    """A table into which batches are merged by `combine`, an associative reduction of rows.
+class KeyedTable(Table):
+    """A table in which a batch replaces all rows of the keys that it touches. Keys are not null.
+
+    A merge writes the finished rows of those keys to a folder of its own and rewrites nothing, at
+    any size. A key's rows are those in the latest folder that has it. `compact` drops the others.
 
-    Rewriting a large table for every batch would cost far more than the batch. A merge therefore
-    rewrites only the newest folders, up to the first large one that outweighs them, and readers
-    combine the few folders that remain. A small table is always a single folder; in a large one,
-    each row is rewritten a logarithmic number of times.
+    Without `combine`, a key has one row, and of several in a batch the greatest is taken. With it,
+    the touched keys' stored rows are read and `combine` turns them and the batch into the new rows.
     """
 
     def __init__(
@@ -210,59 +240,51 @@ class MergingTable(Table):
         spark: SparkSession,
         path: str,
         fields: Fields,
-        combine: Transform,
-        small_folder_bytes: int = SMALL_FOLDER_BYTES,
+        keys: Sequence[str],
+        combine: Transform | None = None,
         grace_seconds: float = GRACE_SECONDS,
     ):
         super().__init__(spark, path, fields, grace_seconds)
+        self._keys = list(keys)
         self._combine = combine
-        self.small_folder_bytes = small_folder_bytes
-        # Folders never change, and measuring a large one means listing all its files.
-        self._size_of = lru_cache(self._root.size)
 
     def merge(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Combine `rows` with the stored ones, unless `batch` was merged before."""
+        """Bring the keys of `rows` up to date, unless `batch` was merged before."""
         self.publish(self.prepare_merge(rows, batch))
 
     def prepare_merge(self, rows: DataFrame, batch: BatchId | None = None) -> Change:
         """Write the files of a `merge`. They stay out of sight until they are published."""
-        version = self.version()
-        if version.holds(batch):
-            return Change()
-        newest = self._folders_to_rewrite(version.folders)
-        stored = [self._scan([folder]) for folder in newest]
-        added = self._write(rows, lambda new: self._combined([*stored, new]))
-        return Change(added, newest, batch) if added else Change()
-
-    def delete_where(self, condition: Column) -> None:
-        """Delete combined rows. All folders are rewritten, so that no older row comes back."""
-        self.rewrite(lambda rows: rows.where(~condition.eqNullSafe(True)))
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if self._combine is None:
+            greatest = [F.desc(name) for name in self.fields if name not in self._keys]
+            return self._prepare_finished(dedup_by_key(rows, self._keys, greatest), batch)
+        with cached(rows):
+            stored = self._read(self.version().folders, rows.select(self._keys).distinct())
+            return self._prepare_finished(self._combine(union_all([rows, stored])), batch)
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder of its current rows. Merges may go on meanwhile."""
+        if len(self.version().folders) > 1:
+            self.rewrite(lambda rows: rows)
+
+    def delete_marked(self, mark: Transform) -> None:
+        """Delete current rows. All folders are rewritten, so that no older row comes back."""
+        self.rewrite(lambda rows: _unmarked(rows, mark))
+
+    def _prepare_finished(self, rows: DataFrame, batch: BatchId | None) -> Change:
+        return self.prepare_append(rows.select(*self.fields), batch)
+
+    def _read(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of `keys`. The first, large folder is never ranked."""
+        first, later = self._scan(folders[:1]), self._scan(folders[1:], located=True)
+        if keys is not None and folders:
+            first, later = (rows.join(keys, self._keys, "left_semi") for rows in (first, later))
         if len(folders) <= 1:
-            return self._scan(folders)
-        return self._combined([self._scan([folder]) for folder in folders])
-
-    def _combined(self, layers: Sequence[DataFrame]) -> DataFrame:
-        aged = (layer.withColumn(AGE, F.lit(age)) for age, layer in enumerate(reversed(layers)))
-        return self._combine(union_all(aged)).select(*self.fields)
-
-    def _folders_to_rewrite(self, folders: Sequence[str]) -> Sequence[str]:
-        sizes = [self._size_of(folder) for folder in folders]
-        for at, size in enumerate(sizes):
-            if size <= max(self.small_folder_bytes, sum(sizes[at + 1 :])):
-                return folders[at:]
-        return []
-
-
-def newest_wins(keys: Sequence[str]) -> Transform:
-    """The `combine` of an upsert: a key's newest row replaces its older ones entirely."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in (*keys, AGE)]
-        return dedup_by_key(rows, keys, [F.col(AGE), *(F.desc(name) for name in values)])
-
-    return combine
+            return first
+        unchanged = first.join(later, self._keys, "left_anti")
+        if len(folders) > 2:
+            age = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc("folder")))
+            later = later.withColumn("_age", age).where(F.col("_age") == 1)
+        return union_all([unchanged, later]).select(*self.fields)
 
 
 def write_by_date(rows: DataFrame, path: str) -> None:
@@ -270,6 +292,10 @@ def write_by_date(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance", "date").write.partitionBy("date").parquet(path)
 
 
+def _unmarked(rows: DataFrame, mark: Transform) -> DataFrame:
+    return mark(rows).where(~F.col(DOOMED).eqNullSafe(True)).select(rows.columns)
+
+
 def _had_rows(rows: DataFrame, seen: Observation) -> bool:
     try:
         return seen.get["rows"] > 0

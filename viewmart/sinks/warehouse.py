@@ -12,8 +12,9 @@ from viewmart.schemas import (
     FACT_FIELDS,
     FACT_TABLE,
     LINEAGE_FIELDS,
+    Fields,
 )
-from viewmart.sinks.tables import MergingTable, Table, newest_wins
+from viewmart.sinks.tables import KeyedTable, Table
 from viewmart.sinks.versions import BatchId, Change
 from viewmart.workspace import side_by_side
 
@@ -25,10 +26,9 @@ class Warehouse(ABC):
     A table that has received a `batch` ignores it when it comes again.
     """
 
+    @abstractmethod
     def load(self, tables: Mapping[str, DataFrame], batch: BatchId | None = None) -> None:
         """Write the tables of one batch, dimensions first so that no fact precedes its rows."""
-        for name in load_order(tables):
-            self.route_table_write(name, tables[name], batch)
 
     def route_table_write(self, name: str, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Upsert a dimension, or append to a table of any other name."""
@@ -47,22 +47,30 @@ class Warehouse(ABC):
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
 
+    @abstractmethod
+    def last_batch(self, name: str, writer: str) -> int | None:
+        """The number of the writer's last batch that the table has received, if any."""
+
     def read_star(self) -> dict[str, DataFrame]:
         """The four dimensions and the facts, by table name."""
         return {name: self.read(name) for name in (*DIMENSION_KEYS, FACT_TABLE)}
 
 
 class FolderWarehouse(Warehouse):
-    """A warehouse with one Parquet table per subfolder of `path`."""
+    """A warehouse with one Parquet table per subfolder of `path`.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Facts also have the `added_fields`, which are null in those that were stored without them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, added_fields: Fields | None = None):
         self._spark = spark
         self._path = path
         self.dimensions = {
-            name: MergingTable(spark, f"{path}/{name}", fields, newest_wins(DIMENSION_KEYS[name]))
+            name: KeyedTable(spark, f"{path}/{name}", fields, DIMENSION_KEYS[name])
             for name, fields in DIMENSION_FIELDS.items()
         }
-        self.facts = Table(spark, f"{path}/{FACT_TABLE}", {**FACT_FIELDS, **LINEAGE_FIELDS})
+        fact_fields = {**FACT_FIELDS, **LINEAGE_FIELDS, **(added_fields or {})}
+        self.facts = Table(spark, f"{path}/{FACT_TABLE}", fact_fields)
         self.tables: dict[str, Table] = {**self.dimensions, FACT_TABLE: self.facts}
 
     def load(self, tables: Mapping[str, DataFrame], batch: BatchId | None = None) -> None:
@@ -85,6 +93,9 @@ class FolderWarehouse(Warehouse):
     def read(self, name: str) -> DataFrame:
         return self.tables[name].read()
 
+    def last_batch(self, name: str, writer: str) -> int | None:
+        return self.tables[name].version().batches.get(writer)
+
     def publish(self, name: str, change: Change) -> None:
         """The moment at which a table changes."""
         self.tables[name].publish(change)

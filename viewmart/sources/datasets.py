@@ -13,6 +13,7 @@ from viewmart.schemas import (
     ARCHIVE_FIELDS,
     COMMIT_FIELDS,
     DIMENSION_FIELDS,
+    ERASURE_FIELDS,
     FACT_FIELDS,
     FACT_TABLE,
     MESSAGE_FIELDS,
@@ -37,10 +38,14 @@ TABLE_FIELDS = {
     "consumer_commits": COMMIT_FIELDS,
     "event_archive": ARCHIVE_FIELDS,
     "agent_rules": AGENT_RULE_FIELDS,
+    "erasure_requests": ERASURE_FIELDS,
     "stored_views": FACT_FIELDS,
     **{STORED_NAMES[name]: fields for name, fields in DIMENSION_FIELDS.items()},
 }
 
+# The session setting for the bytes of saved messages that a streaming batch takes at most.
+BATCH_BYTES = "spark.viewmart.batchBytes"
+
 _BATCH_BYTES_PER_TASK = 64 << 20
 
 
@@ -63,7 +68,8 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved topic as a stream, in batches of a size that suits the cluster."""
-    batch_size = {"maxBytesPerTrigger": str(parallelism(spark) * _BATCH_BYTES_PER_TASK)}
+    suitable = str(parallelism(spark) * _BATCH_BYTES_PER_TASK)
+    batch_size = {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES, suitable)}
     return stream_saved_log(spark, table_path(data_dir, "topic_messages"), batch_size)
 
 

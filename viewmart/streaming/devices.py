@@ -1,31 +1,31 @@
 """Live tables about what each device is doing. No event is ever too late for them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.catalog import job
+from viewmart.functions.payloads import may_hold
+from viewmart.functions.times import utc_date
 from viewmart.operators.events import decode_collection, decode_events, timed
 from viewmart.operators.ranking import top_per_key
 from viewmart.operators.timeline import merge_sessions
 from viewmart.schemas import CART, ORDER, PRODUCT_VIEW
-from viewmart.sinks.tables import MergingTable
+from viewmart.sinks.tables import KeyedTable, Table
+from viewmart.sinks.versions import BatchId
 from viewmart.sources.datasets import stream_messages
-from viewmart.streaming.dedup import drop_repeats
-from viewmart.streaming.runner import (
-    Schedule,
-    await_query,
-    run_into_folder,
-    single_run,
-    start_batches,
-)
-from viewmart.workspace import output_folder
+from viewmart.streaming.runner import Schedule, await_query, single_run, start_batches
+from viewmart.workspace import cached, output_folder
 
 RECENT_PLACES = 5
 CART_SECONDS = 1_800
 
+_IDS = {"device_id": "string", "product_id": "string"}
+
 
-def sessions_table(spark: SparkSession, path: str) -> MergingTable:
+def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each device's visits. Merging an event in extends or joins the visits next to it."""
     fields = {
         "device_id": "string",
@@ -34,12 +34,11 @@ def sessions_table(spark: SparkSession, path: str) -> MergingTable:
         "messages": "bigint",
         "ordered": "boolean",
     }
-    return MergingTable(
-        spark, path, fields, lambda rows: merge_sessions(rows, messages=F.sum, ordered=F.bool_or)
-    )
+    merged = partial(merge_sessions, messages=F.sum, ordered=F.bool_or)
+    return KeyedTable(spark, path, fields, ["device_id"], merged)
 
 
-def start_sessions(messages: DataFrame, table: MergingTable, schedule: Schedule) -> StreamingQuery:
+def start_sessions(messages: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Keep a `sessions_table` current from events of every kind."""
     events = decode_events(messages, ["time_stamp", "device_id", "collection"])
     pieces = timed(events, "device_id").select(
@@ -52,7 +51,7 @@ def start_sessions(messages: DataFrame, table: MergingTable, schedule: Schedule)
     return start_batches(pieces, table.merge, schedule)
 
 
-def recently_viewed_table(spark: SparkSession, path: str) -> MergingTable:
+def recently_viewed_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each device's most recently viewed products, by event time.
 
     A product that has dropped off a list can return only through a newer view, so the table need
@@ -66,44 +65,74 @@ def recently_viewed_table(spark: SparkSession, path: str) -> MergingTable:
         return top_per_key(seen, ["device_id"], order, RECENT_PLACES)
 
     fields = {"device_id": "string", "rank": "int", "product_id": "string", "last_viewed": "bigint"}
-    return MergingTable(spark, path, fields, most_recent)
+    return KeyedTable(spark, path, fields, ["device_id"], most_recent)
 
 
 def start_recently_viewed(
-    messages: DataFrame, table: MergingTable, schedule: Schedule
+    messages: DataFrame, table: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
     """Keep a `recently_viewed_table` current."""
-    views = _product_events(messages, PRODUCT_VIEW, "last_viewed")
-    return start_batches(views, table.merge, schedule)
+    views = timed(decode_collection(messages, ["time_stamp", *_IDS]), *_IDS)
+    sightings = views.select(*_IDS, F.col("time_stamp").alias("last_viewed"))
+    return start_batches(sightings, table.merge, schedule)
 
 
-def view_cart_matches(messages: DataFrame) -> DataFrame:
+class CartMatches(Table):
     """Each view paired, once, with the device's cart additions of that product within 30 minutes.
 
-    Either may arrive first. The join key includes a slot of 30 minutes, so an event is compared
-    only with those of its own hour rather than with the device's whole history.
+    Either may arrive first, so the distinct events are kept by date in the subfolder `events`. A
+    batch reads only the dates that its own events can reach.
     """
-    views = _product_events(messages, PRODUCT_VIEW, "view_time")
-    carts = _product_events(messages, CART, "cart_time")
-    cart_slot = F.floor(F.col("cart_time") / CART_SECONDS)
-    slotted_views = drop_repeats(views, views.columns).withColumn(
-        "slot", F.floor(F.col("view_time") / CART_SECONDS)
+
+    def __init__(self, spark: SparkSession, path: str):
+        times = dict.fromkeys(("view_time", "cart_time", "seconds_to_cart"), "bigint")
+        super().__init__(spark, path, {**_IDS, **times})
+        event_fields = {**_IDS, "time_stamp": "bigint", "is_cart": "boolean"}
+        self._events = Table(spark, f"{path}/events", event_fields)
+
+    def match(self, events: DataFrame, batch: BatchId) -> None:
+        """Add the matches that the events complete, and only then remember the events."""
+        shifts = (-CART_SECONDS, CART_SECONDS, 0)
+        reached = F.explode(F.array(*(utc_date(F.col("time_stamp") + shift) for shift in shifts)))
+        with cached(events.distinct()) as arrived:
+            dates = arrived.select(reached).distinct().collect()
+            stored = self._events.read_dates(date for (date,) in dates)
+            known = stored.join(arrived.select(*_IDS).distinct(), list(_IDS), "left_semi")
+            both = arrived.withColumn("is_new", F.lit(True)).union(known.select("*", F.lit(False)))
+            related = both.groupBy(events.columns).agg(F.min("is_new").alias("is_new"))
+            with cached(related):
+                self.append(_new_matches(related), batch)
+                new = related.where("is_new").select(*events.columns, utc_date().alias("date"))
+                self._events.append_by_date(new, batch)
+
+
+def _new_matches(events: DataFrame) -> DataFrame:
+    """The matches with a new event. Slots of 30 minutes bound what an event is compared with."""
+    time, slot = F.col("time_stamp"), F.floor(F.col("time_stamp") / CART_SECONDS)
+    views = events.where("NOT is_cart").select(
+        *_IDS, slot.alias("slot"), time.alias("view_time"), F.col("is_new").alias("is_new_view")
     )
-    slotted_carts = drop_repeats(carts, carts.columns).withColumn(
-        "slot", F.explode(F.array(cart_slot - 1, cart_slot))
+    carts = events.where("is_cart").select(
+        *_IDS, F.explode(F.array(slot - 1, slot)).alias("slot"), time.alias("cart_time"), "is_new"
     )
+    seconds = F.col("cart_time") - F.col("view_time")
     return (
-        slotted_views.join(slotted_carts, ["device_id", "product_id", "slot"])
-        .drop("slot")
-        .withColumn("seconds_to_cart", F.col("cart_time") - F.col("view_time"))
-        .where(F.col("seconds_to_cart").between(0, CART_SECONDS))
+        views.join(carts, [*_IDS, "slot"])
+        .where(seconds.between(0, CART_SECONDS) & (F.col("is_new_view") | F.col("is_new")))
+        .select(*_IDS, "view_time", "cart_time", seconds.alias("seconds_to_cart"))
     )
 
 
-def _product_events(messages: DataFrame, collection: str, time_name: str) -> DataFrame:
-    ids = ["device_id", "product_id"]
-    events = decode_collection(messages, ["time_stamp", *ids], collection)
-    return timed(events, *ids).select(*ids, F.col("time_stamp").alias(time_name))
+def start_cart_matches(
+    messages: DataFrame, table: CartMatches, schedule: Schedule
+) -> StreamingQuery:
+    """Keep a table of `CartMatches` current. Each message is read and decoded once."""
+    candidates = messages.where(may_hold(PRODUCT_VIEW) | may_hold(CART))
+    decoded = timed(decode_events(candidates, [*_IDS, "time_stamp", "collection"]), *_IDS)
+    events = decoded.where(F.col("collection").isin(PRODUCT_VIEW, CART)).select(
+        *_IDS, "time_stamp", (F.col("collection") == CART).alias("is_cart")
+    )
+    return start_batches(events, table.match, schedule)
 
 
 @job
@@ -125,4 +154,6 @@ def stream_recently_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_view_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed product views matched with the cart additions that follow them."""
-    return run_into_folder(view_cart_matches(stream_messages(spark, data_dir)), "view-to-cart")
+    table = CartMatches(spark, output_folder(spark, "view-to-cart"))
+    await_query(start_cart_matches(stream_messages(spark, data_dir), table, single_run(spark)))
+    return table.read()

@@ -1,8 +1,8 @@
 """Live tables about products.
 
 Counts are kept in Spark's state store without a watermark, so an event corrects them however late
-it comes. Each batch passes only the changed rows on to the table. They hold totals rather than
-increments, so merging a replayed batch again does no harm.
+it comes. Each batch passes only the changed rows on to the table. Where they hold totals rather
+than increments, merging a replayed batch again does no harm.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from viewmart.catalog import job
 from viewmart.functions.times import HOUR, floor_to
 from viewmart.operators.events import LOG_ORDER, decode_collection, drop_null_keys, timed
 from viewmart.operators.ranking import top_per_key
-from viewmart.sinks.tables import MergingTable, newest_wins
+from viewmart.sinks.tables import KeyedTable
 from viewmart.sinks.versions import BatchId
 from viewmart.sources.datasets import read_table, stream_messages
 from viewmart.streaming.dedup import drop_repeats
@@ -23,8 +23,10 @@ from viewmart.workspace import output_folder
 TREND_SLIDE_SECONDS = 900
 TREND_PLACES = 3
 
+_HOURLY = ["hour_start", "product_id"]
 
-def hourly_views_table(spark: SparkSession, path: str) -> MergingTable:
+
+def hourly_views_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per hour of event time and product: messages delivered, and distinct views among them."""
     fields = {
         "hour_start": "bigint",
@@ -32,31 +34,49 @@ def hourly_views_table(spark: SparkSession, path: str) -> MergingTable:
         "deliveries": "bigint",
         "views": "bigint",
     }
-    return MergingTable(spark, path, fields, newest_wins(["hour_start", "product_id"]))
+    totals = F.max("deliveries").alias("deliveries"), F.sum("views").alias("views")
+    return KeyedTable(spark, path, fields, _HOURLY, lambda rows: rows.groupBy(_HOURLY).agg(*totals))
 
 
 def start_hourly_views(
-    messages: DataFrame, table: MergingTable, schedule: Schedule
+    messages: DataFrame, table: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep an `hourly_views_table` current."""
-    views = decode_collection(messages, ["_id", "time_stamp", "product_id"])
-    deliveries = timed(views, "product_id").select(
-        floor_to("time_stamp", HOUR).alias("hour_start"), "product_id", "_id"
-    )
-    first_deliveries = drop_repeats(deliveries, deliveries.columns)
+    """Keep an `hourly_views_table` current, with one reading of the topic and one aggregation.
+
+    Each delivery counts under its `_id` and under the whole hour. The hour's count is the total of
+    deliveries, and an id that has been seen in no other batch is one more view.
+    """
+    views = timed(decode_collection(messages, ["_id", "time_stamp", "product_id"]), "product_id")
     counts = (
-        deliveries.withColumn("is_view", F.lit(False))
-        .unionByName(first_deliveries.withColumn("is_view", F.lit(True)))
-        .groupBy("hour_start", "product_id")
+        views.select(
+            floor_to("time_stamp", HOUR).alias("hour_start"),
+            "product_id",
+            F.explode(F.array(F.struct("_id"), F.lit(None))).alias("view"),
+        )
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_HOURLY, "view")
         .agg(
-            F.count_if(~F.col("is_view")).alias("deliveries"),
-            F.count_if("is_view").alias("views"),
+            F.count("*").alias("count"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .select(
+            *_HOURLY,
+            F.when(F.isnull("view"), F.col("count")).alias("deliveries"),
+            (F.isnotnull("view") & F.col("is_new")).cast("bigint").alias("views"),
         )
     )
-    return start_batches(counts, lambda changed, _: table.merge(changed), schedule)
+
+    def merge(changed: DataFrame, batch: BatchId) -> None:
+        if table.version().holds(batch):
+            # Reading the rows is what saves the state, so even a replayed batch must be read.
+            changed.count()
+        else:
+            table.merge(changed, batch)
+
+    return start_batches(counts, merge, schedule)
 
 
-def trending_table(spark: SparkSession, path: str) -> MergingTable:
+def trending_table(spark: SparkSession, path: str) -> KeyedTable:
     """The products with the most devices in each sliding window of an hour.
 
     Counts only rise, so the new leaders are always among the old ones and the changed rows, and
@@ -69,10 +89,10 @@ def trending_table(spark: SparkSession, path: str) -> MergingTable:
         return top_per_key(counts, ["window_start"], order, TREND_PLACES)
 
     fields = {"window_start": "bigint", "rank": "int", "product_id": "string", "devices": "bigint"}
-    return MergingTable(spark, path, fields, leaders)
+    return KeyedTable(spark, path, fields, ["window_start"], leaders)
 
 
-def start_trending(messages: DataFrame, table: MergingTable, schedule: Schedule) -> StreamingQuery:
+def start_trending(messages: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Keep a `trending_table` current."""
     ids = ["device_id", "product_id"]
     views = timed(decode_collection(messages, ["time_stamp", *ids]), *ids)
@@ -89,7 +109,7 @@ def start_trending(messages: DataFrame, table: MergingTable, schedule: Schedule)
     return start_batches(counts, lambda changed, _: table.merge(changed), schedule)
 
 
-def unknown_products_table(spark: SparkSession, path: str) -> MergingTable:
+def unknown_products_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per viewed product that the dimension lacks: its messages, and its first time and URL."""
     fields = {
         "product_id": "string",
@@ -97,11 +117,11 @@ def unknown_products_table(spark: SparkSession, path: str) -> MergingTable:
         "first_seen": "timestamp",
         "first_url": "string",
     }
-    return MergingTable(spark, path, fields, newest_wins(["product_id"]))
+    return KeyedTable(spark, path, fields, ["product_id"])
 
 
 def start_unknown_products(
-    messages: DataFrame, products: DataFrame, table: MergingTable, schedule: Schedule
+    messages: DataFrame, products: DataFrame, table: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
     """Keep an `unknown_products_table` current against the dimension `products`.
 

@@ -95,13 +95,6 @@ def await_query(query: StreamingQuery) -> Counter[str]:
     return totals
 
 
-def await_first_batch(query: StreamingQuery) -> None:
-    """Wait until the query has finished a batch, found nothing to read, or ended."""
-    ended = False
-    while not ended and query.lastProgress is None:
-        ended = query.awaitTermination(0.1)
-
-
 def run_into_folder(stream: DataFrame, purpose: str) -> DataFrame:
     """Append all that the stream has now to a new folder, and return the rows as read back."""
     spark = stream.sparkSession
@@ -111,8 +104,6 @@ def run_into_folder(stream: DataFrame, purpose: str) -> DataFrame:
 
 
 def _counts(progress: StreamingQueryProgress) -> dict[str, int]:
-    """What the query observed in a batch, and the rows that it dropped for lateness, if any."""
+    """What the query observed in a batch."""
     observed = progress.observedMetrics.values()
-    counts = {name: count for metrics in observed for name, count in metrics.asDict().items()}
-    too_late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-    return {**counts, "too_late": too_late} if too_late else counts
+    return {name: count for metrics in observed for name, count in metrics.asDict().items()}

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 Result = TypeVar("Result")
 
+_temporary_tables: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back on a temporary one."""
@@ -43,9 +46,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and tells the planner the true size.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_root(spark)).new_temporary_path("step-")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    root = Folder(spark, shared_root(spark))
+    name = root.new_temporary("step-")
+    rows.write.mode("append").parquet(root.locate(name))
+    table = spark.read.schema(rows.schema).parquet(root.locate(name))
+    _temporary_tables[table] = root, name
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Free the files of a result of `materialize` that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    if table in _temporary_tables:
+        root, name = _temporary_tables.pop(table)
+        root.remove_if_own(name)
 
 
 def materialize_observing(
