@@ -5,20 +5,23 @@ from datetime import UTC, date, datetime
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.tables import failing, frame
-from viewmart.schemas import FACT_FIELDS, FACT_TABLE, LINEAGE_FIELDS
+from viewmart.schemas import DIMENSION_FIELDS, FACT_FIELDS, FACT_TABLE, LINEAGE_FIELDS
 from viewmart.sinks.database import (
     POSTGRESQL,
+    create_statement,
     embedded_database,
     insert_statement,
-    merge_statement,
+    merge_statements,
+    on_conflict_statement,
     session_database,
 )
 from viewmart.sinks.versions import BatchId
 from viewmart.sinks.warehouse import FolderWarehouse
-from viewmart.workspace import session_defaults
+from viewmart.workspace import session_defaults, side_by_side
 
 HOURS = "date date, hour int, day_of_week string"
 
@@ -65,11 +68,8 @@ def test_dates_and_instants_come_back_unchanged(spark, warehouse):
     assert_rows(warehouse.read("load_notes"), notes)
 
 
-def test_days_that_the_calendar_reform_skipped_come_back_unchanged(request, spark, warehouse):
-    if not isinstance(warehouse, FolderWarehouse):
-        reason = "JDBC and Derby have no dates from 5 to 14 October 1582."
-        request.applymarker(pytest.mark.xfail(reason=reason, strict=True))
-    hours = [(date(1582, 10, 10), 0, "Sun")]
+def test_days_that_the_calendar_reform_skipped_come_back_unchanged(spark, warehouse):
+    hours = [(date(1582, 10, day), 0, "Sun") for day in range(4, 16)]
     warehouse.upsert("dim_time", frame(spark, HOURS, hours))
     assert_rows(warehouse.read("dim_time"), hours)
 
@@ -144,7 +144,43 @@ def test_statements_also_run_in_a_postgresql_like_dialect():
     with duckdb.connect() as database:
         database.sql("CREATE TABLE target AS FROM (VALUES (1, 'a'), (2, 'b')) t(\"offset\", url)")
         database.sql("CREATE TABLE staged AS FROM (VALUES (2, 'c'), (3, 'd')) t(\"offset\", url)")
-        database.sql(merge_statement("target", "staged", ["offset", "url"], ["offset"], ["url"]))
+        for sql in merge_statements("target", "staged", ["offset", "url"], ["offset"], ["url"]):
+            database.sql(sql)
         database.sql(insert_statement("target", "staged", ["url"]))
         rows = database.sql("FROM target ORDER BY ALL").fetchall()
     assert rows == [(1, "a"), (2, "c"), (3, "d"), (None, "c"), (None, "d")]
+
+
+def test_the_upsert_for_postgresql_runs_in_a_like_dialect():
+    columns = [*DIMENSION_FIELDS["dim_time"], "key_digest"]
+    upsert = on_conflict_statement("dim_time", "staged", columns, ["key_digest"], ["day_of_week"])
+    with duckdb.connect() as database:
+        database.sql(create_statement("dim_time", DIMENSION_FIELDS["dim_time"], POSTGRESQL))
+        database.sql(
+            "INSERT INTO dim_time VALUES ('2024-01-01', 1, 'old', 'a'), (NULL, 2, 'old', 'b')"
+        )
+        staged = "VALUES ('2024-01-01', 1, NULL, 'a'), ('1582-10-10', 3, 'new', 'c')"
+        database.sql(f"CREATE TABLE staged AS FROM ({staged}) t({', '.join(columns)})")
+        database.sql(upsert)
+        rows = database.sql("SELECT date, day_of_week FROM dim_time ORDER BY hour").fetchall()
+    assert rows == [(date(2024, 1, 1), None), (None, "old"), (date(1582, 10, 10), "new")]
+
+
+def test_two_writers_may_bring_the_same_new_keys_at_once(spark, warehouse, products):
+    def write(writer):
+        for turn in range(2):
+            warehouse.upsert(
+                "dim_product", products(*((f"{turn} {n}", writer) for n in range(200)))
+            )
+
+    side_by_side(spark, write, ["one", "other"])
+    expected = [(f"{turn} {n}",) for turn in range(2) for n in range(200)]
+    assert_rows(warehouse.read("dim_product").select("product_id"), expected)
+
+
+def test_the_database_gains_a_column_for_each_added_field(spark):
+    warehouse, fact = embedded_database(spark), frame(spark, FACT_FIELDS, [{"_id": "a"}])
+    warehouse.append(FACT_TABLE, fact)
+    added = {"depth": F.lit(3), "consent": F.struct(F.lit(True).alias("ads"))}
+    warehouse.append(FACT_TABLE, fact.withColumns(added))
+    assert_rows(warehouse.read(FACT_TABLE).select(*added), [(None, None), (3, '{"ads":true}')])

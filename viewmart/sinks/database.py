@@ -2,20 +2,23 @@
 
 Executors write each batch to a staging table in parallel. One statement then moves it into the
 target inside a transaction, together with a note of the batch in `loaded_batches`. The statements
-are standard SQL, written for PostgreSQL 15 or later and for Apache Derby.
+are written for PostgreSQL 10 or later and for Apache Derby, and several writers may run at once.
 
 Missing tables are created. Dimensions get a `key_digest` by which keys are matched, because
 databases limit the length of indexed text and some ignore trailing spaces or case. Other tables get
-a `row_no` by which reads are split. Tables that exist already are used as they are.
+a `row_no` by which reads are split. Tables that exist already are used as they are, but gain a
+column for each new field, a nested one as JSON text. A dimension's dates travel as text, since the
+calendar of JDBC lacks ten days of October 1582.
 """
 
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,27 +32,37 @@ from viewmart.schemas import (
     FACT_TABLE,
     LINEAGE_FIELDS,
     Fields,
+    ddl,
 )
 from viewmart.sinks.versions import BatchId
-from viewmart.sinks.warehouse import Warehouse
-from viewmart.workspace import output_folder, settings_under
+from viewmart.sinks.warehouse import Warehouse, load_order
+from viewmart.workspace import output_folder, settings_under, side_by_side
 
 ROW_NO = "row_no"
 KEY_DIGEST = "key_digest"
 BATCH_LOG = "loaded_batches"
 
 _SETTINGS = "spark.viewmart.jdbc."
-_STAGED_NO = "staged_no"
-_STAGING_ATTEMPTS = 3
+_STAGED_PART = "staged_part"
+_ATTEMPTS = 3
+_DATE_TEXT = "VARCHAR(10)"
+# The class of SQL states with which a database ends one of two transactions that block each other.
+_LOST_RACE = "40"
 _DEFAULT_PROPERTIES = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
 class Dialect(NamedTuple):
-    """What differs between databases: their names for Spark's types, and what text may hold."""
+    """What differs between databases: their types, what text may hold, and how they upsert."""
 
     types: Mapping[str, str]
+    dimension_date: str
     stores_nul: bool
+    has_on_conflict: bool
+
+    def type_of(self, kind: str) -> str:
+        """The database's name for one of Spark's types."""
+        return self.types.get(kind, kind.upper())
 
     def storable(self, rows: DataFrame) -> DataFrame:
         """The rows with U+FFFD for NUL where the database would otherwise reject the batch."""
@@ -58,9 +71,12 @@ class Dialect(NamedTuple):
         return rows.withColumns({name: F.replace(name, nul, replacement) for name in texts})
 
 
-DERBY = Dialect({"string": "CLOB"}, stores_nul=True)
+DERBY = Dialect({"string": "CLOB"}, _DATE_TEXT, stores_nul=True, has_on_conflict=False)
 POSTGRESQL = Dialect(
-    {"string": "TEXT", "timestamp": "TIMESTAMPTZ", "double": "FLOAT8"}, stores_nul=False
+    {"string": "TEXT", "timestamp": "TIMESTAMPTZ", "double": "FLOAT8"},
+    dimension_date="DATE",
+    stores_nul=False,
+    has_on_conflict=True,
 )
 
 
@@ -76,11 +92,22 @@ class Database:
         self._factory = dialect.createConnectionFactory(options)
 
     def execute(self, *statements: str) -> None:
-        """Run the statements in one transaction, which is rolled back if any fails."""
-        with self._connection() as connection, closing(connection.createStatement()) as runner:
-            for statement in statements:
-                runner.executeUpdate(statement)
-            connection.commit()
+        """Run the statements in one transaction, which is rolled back if any fails.
+
+        A transaction that the database gave up in favour of another writer's is tried again.
+        """
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                with self._connection() as connection:
+                    with closing(connection.createStatement()) as runner:
+                        for statement in statements:
+                            runner.executeUpdate(statement)
+                    return connection.commit()
+            except Py4JJavaError as error:
+                cause = error.java_exception
+                state = cause.getSQLState() if "getSQLState" in dir(cause) else None
+                if not (attempts_left and (state or "").startswith(_LOST_RACE)):
+                    raise
 
     def numbers(self, query: str) -> list[int]:
         """The only row of a query for whole numbers, with 0 for null."""
@@ -116,7 +143,7 @@ class DatabaseWarehouse(Warehouse):
     """A warehouse whose tables all lie in the database at `url`.
 
     `properties` are options of Spark's JDBC source, such as `user`, `password` and
-    `numPartitions`, the number of tasks that may talk to the database at a time.
+    `numPartitions`, the number of tasks that may read or write one table at a time.
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
@@ -129,28 +156,31 @@ class DatabaseWarehouse(Warehouse):
         self.database = Database(spark, url, self._properties)
         self._create_missing_tables()
 
+    def load(self, tables: Mapping[str, DataFrame], batch: BatchId | None = None) -> None:
+        """Stage all tables at once, then change them one by one, dimensions first."""
+        due = [name for name in load_order(tables) if not self._has_loaded(name, batch)]
+        shaped = {name: self._shaped(name, tables[name]) for name in due}
+        with ExitStack() as cleanup:
+            staged = {
+                name: cleanup.enter_context(self._staging(name, shaped[name])) for name in due
+            }
+            side_by_side(self._spark, lambda name: self._stage(staged[name], shaped[name]), due)
+            for name in due:
+                statements = self._moving(name, staged[name], shaped[name].columns)
+                self.database.execute(*statements, *_batch_note(name, batch))
+
     def upsert(self, name: str, rows: DataFrame, batch: BatchId | None = None) -> None:
-        if self._has_loaded(name, batch):
-            return
-        keys = DIMENSION_KEYS[name]
-        values = [column for column in DIMENSION_FIELDS[name] if column not in keys]
-        keyed = self._dialect.storable(drop_null_keys(rows, keys).select(*keys, *values))
-        rows = dedup_by_key(keyed, keys, [F.desc(value) for value in values])
-        if KEY_DIGEST in self._columns[name]:
-            rows = rows.withColumn(KEY_DIGEST, F.sha2(F.concat_ws("|", *keys), 256))
-            keys = [KEY_DIGEST]
-        with self._staged(name, rows) as staging:
-            merge = merge_statement(name, staging, rows.columns, keys, values)
-            self.database.execute(*_batch_note(name, batch), merge)
+        self.load({name: rows.select(*DIMENSION_FIELDS[name])}, batch)
 
     def append(self, name: str, rows: DataFrame, batch: BatchId | None = None) -> None:
-        self._ensure_table(name, dict(rows.dtypes))
-        if self._has_loaded(name, batch):
-            return
-        rows = self._dialect.storable(rows.drop(*(LINEAGE_FIELDS.keys() - self._columns[name])))
-        with self._staged(name, rows) as staging:
-            insert = insert_statement(name, staging, rows.columns)
-            self.database.execute(*_batch_note(name, batch), insert)
+        self.load({name: rows}, batch)
+
+    def last_batch(self, name: str, writer: str) -> int | None:
+        notes, number = self.database.numbers(
+            f"SELECT COUNT(*), MAX(batch_no) FROM {BATCH_LOG}"
+            f" WHERE table_name = {_literal(name)} AND writer = {_literal(writer)}"
+        )
+        return number if notes else None
 
     def read(self, name: str, split_on: str = ROW_NO) -> DataFrame:
         """The rows of a table, read in parallel by ranges of the digest or of `split_on`.
@@ -171,8 +201,10 @@ class DatabaseWarehouse(Warehouse):
                 "upperBound": high + 1,
                 "numPartitions": self._connections,
             }
-        table = self._spark.read.jdbc(self.url, name, properties=self._properties, **split)
-        return table.drop(ROW_NO, KEY_DIGEST)
+        dates = {column: F.col(column).cast("date") for column in _dates_of(name)}
+        reader = self._spark.read.option("customSchema", ddl(dict.fromkeys(dates, "string")))
+        table = reader.jdbc(self.url, name, properties=self._properties, **split)
+        return table.withColumns(dates).drop(ROW_NO, KEY_DIGEST)
 
     def _create_missing_tables(self) -> None:
         for name, fields in DIMENSION_FIELDS.items():
@@ -192,42 +224,77 @@ class DatabaseWarehouse(Warehouse):
             self.database.execute(create_statement(name, fields, self._dialect))
         self._columns[name] = self.database.columns(name)
 
+    def _add_missing_columns(self, name: str, fields: Fields) -> None:
+        for column, kind in fields.items():
+            if column not in self._columns[name]:
+                declared = f"{_quoted(column)} {self._dialect.type_of(kind)}"
+                self.database.execute(f"ALTER TABLE {name} ADD COLUMN {declared}")
+                self._columns[name].append(column)
+
     def _has_loaded(self, name: str, batch: BatchId | None) -> bool:
-        if batch is None:
-            return False
-        (notes,) = self.database.numbers(
-            f"SELECT COUNT(*) FROM {BATCH_LOG} WHERE table_name = {_literal(name)}"
-            f" AND writer = {_literal(batch.writer)} AND batch_no >= {batch.number:d}"
-        )
-        return notes > 0
+        last = batch and self.last_batch(name, batch.writer)
+        return last is not None and last >= batch.number
+
+    def _shaped(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows as the table takes them; for a dimension, one per key."""
+        if name not in DIMENSION_KEYS:
+            nested = [column for column, kind in rows.dtypes if kind.endswith(">")]
+            rows = rows.withColumns({column: F.to_json(column) for column in nested})
+            self._ensure_table(name, dict(rows.dtypes))
+            rows = rows.drop(*(LINEAGE_FIELDS.keys() - self._columns[name]))
+            self._add_missing_columns(name, dict(rows.dtypes))
+            return self._dialect.storable(rows)
+        keys, values = DIMENSION_KEYS[name], _attributes_of(name)
+        keyed = self._dialect.storable(drop_null_keys(rows, keys).select(*keys, *values))
+        rows = dedup_by_key(keyed, keys, [F.desc(value) for value in values])
+        if KEY_DIGEST in self._columns[name]:
+            rows = rows.withColumn(KEY_DIGEST, F.sha2(F.concat_ws("|", *keys), 256))
+        return rows.withColumns({date: F.col(date).cast("string") for date in _dates_of(name)})
+
+    def _moving(self, name: str, staging: str, columns: Sequence[str]) -> list[str]:
+        """The statements that bring the staged rows into the table."""
+        if name not in DIMENSION_KEYS:
+            return [insert_statement(name, staging, columns)]
+        keys = [KEY_DIGEST] if KEY_DIGEST in columns else DIMENSION_KEYS[name]
+        if self._dialect.has_on_conflict:
+            return [on_conflict_statement(name, staging, columns, keys, _attributes_of(name))]
+        # Without the lock, two merges could both find a key missing and both insert it.
+        lock = f"LOCK TABLE {name} IN EXCLUSIVE MODE"
+        return [lock, *merge_statements(name, staging, columns, keys, _attributes_of(name))]
 
     @contextmanager
-    def _staged(self, name: str, rows: DataFrame) -> Iterator[str]:
-        """A temporary table that holds `rows` exactly once.
+    def _staging(self, name: str, rows: DataFrame) -> Iterator[str]:
+        """An empty table for the rows, which is dropped afterwards."""
+        staging = f"staging_{uuid4().hex}"
+        dates = {date: f"CAST(NULL AS {_DATE_TEXT}) AS {_quoted(date)}" for date in _dates_of(name)}
+        columns = (dates.get(column, _quoted(column)) for column in rows.columns)
+        self.database.execute(
+            f"CREATE TABLE {staging} AS SELECT {', '.join(columns)},"
+            f" CAST(NULL AS INT) AS {_quoted(_STAGED_PART)} FROM {name} WITH NO DATA"
+        )
+        try:
+            yield staging
+        finally:
+            self.database.execute(f"DROP TABLE {staging}")
+
+    def _stage(self, staging: str, rows: DataFrame) -> None:
+        """Fill a staging table with the rows exactly once.
 
-        An executor can be lost after it has committed its part, which Spark then writes again.
-        The repeated row numbers give that away, and staging starts over.
+        An executor can be lost after it has committed its part, which Spark then writes again. The
+        first row of each part bears its number, so that shows, and staging starts over.
         """
-        numbered = rows.coalesce(self._connections).withColumn(
-            _STAGED_NO, F.monotonically_increasing_id()
-        )
-        for _ in range(_STAGING_ATTEMPTS):
-            staging = f"staging_{uuid4().hex}"
-            self.database.execute(
-                f"CREATE TABLE {staging} AS SELECT {_listed(rows.columns)},"
-                f" CAST(0 AS BIGINT) AS {_quoted(_STAGED_NO)} FROM {name} WITH NO DATA"
+        is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+        number, part = F.when(is_first, F.spark_partition_id()), _quoted(_STAGED_PART)
+        parts = rows.repartition(self._connections).withColumn(_STAGED_PART, number)
+        for _ in range(_ATTEMPTS):
+            self._fill(staging, parts)
+            written, distinct = self.database.numbers(
+                f"SELECT COUNT(*), COUNT(DISTINCT {part}) FROM {staging} WHERE {part} >= 0"
             )
-            try:
-                self._fill(staging, numbered)
-                stored, distinct = self.database.numbers(
-                    f"SELECT COUNT(*), COUNT(DISTINCT {_quoted(_STAGED_NO)}) FROM {staging}"
-                )
-                if stored == distinct:
-                    yield staging
-                    return
-            finally:
-                self.database.execute(f"DROP TABLE {staging}")
-        raise RuntimeError(f"Tasks kept being repeated while the rows for {name} were staged.")
+            if written == distinct:
+                return
+            self.database.execute(f"DELETE FROM {staging}")
+        raise RuntimeError(f"Tasks kept being repeated while {staging} was filled.")
 
     def _fill(self, staging: str, rows: DataFrame) -> None:
         rows.write.jdbc(self.url, staging, mode="append", properties=self._properties)
@@ -258,7 +325,8 @@ def session_database(spark: SparkSession) -> DatabaseWarehouse:
 
 def create_statement(name: str, fields: Fields, dialect: Dialect) -> str:
     """SQL that creates a warehouse table."""
-    types = {column: dialect.types.get(kind, kind.upper()) for column, kind in fields.items()}
+    types = {column: dialect.type_of(kind) for column, kind in fields.items()}
+    types |= dict.fromkeys(_dates_of(name), dialect.dimension_date)
     columns = [f"{_quoted(column)} {kind}" for column, kind in types.items()]
     if name in DIMENSION_KEYS:
         columns.append(f"{_quoted(KEY_DIGEST)} VARCHAR(64) PRIMARY KEY")
@@ -267,16 +335,34 @@ def create_statement(name: str, fields: Fields, dialect: Dialect) -> str:
     return f"CREATE TABLE {name} ({', '.join(columns)})"
 
 
-def merge_statement(
+def merge_statements(
     name: str, staging: str, columns: Sequence[str], keys: Sequence[str], values: Sequence[str]
-) -> str:
-    """SQL that upserts the staged rows by `keys`."""
+) -> list[str]:
+    """Standard SQL that upserts the staged rows by `keys`.
+
+    New keys get an INSERT of their own, as Derby's MERGE checks constraints on its last row only.
+    """
     matches = " AND ".join(f"t.{_quoted(key)} = s.{_quoted(key)}" for key in keys)
     updates = ", ".join(f"{_quoted(value)} = s.{_quoted(value)}" for value in values)
-    return (
+    is_new = f"NOT EXISTS (SELECT 1 FROM {name} t WHERE {matches})"
+    return [
         f"MERGE INTO {name} t USING {staging} s ON {matches}"
-        f" WHEN MATCHED THEN UPDATE SET {updates}"
-        f" WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({_listed(columns, 's.')})"
+        f" WHEN MATCHED THEN UPDATE SET {updates}",
+        f"{insert_statement(name, staging, columns)} s WHERE {is_new}",
+    ]
+
+
+def on_conflict_statement(
+    name: str, staging: str, columns: Sequence[str], keys: Sequence[str], values: Sequence[str]
+) -> str:
+    """PostgreSQL's upsert. Rows go in the order of their keys, so two writers cannot deadlock."""
+    dates = _dates_of(name)
+    selected = (f"CAST({_quoted(c)} AS DATE)" if c in dates else _quoted(c) for c in columns)
+    updates = ", ".join(f"{_quoted(value)} = EXCLUDED.{_quoted(value)}" for value in values)
+    return (
+        f"INSERT INTO {name} ({_listed(columns)})"
+        f" SELECT {', '.join(selected)} FROM {staging} s ORDER BY {_listed(keys, 's.')}"
+        f" ON CONFLICT ({_listed(keys)}) DO UPDATE SET {updates}"
     )
 
 
@@ -285,6 +371,14 @@ def insert_statement(name: str, staging: str, columns: Sequence[str]) -> str:
     return f"INSERT INTO {name} ({_listed(columns)}) SELECT {_listed(columns)} FROM {staging}"
 
 
+def _attributes_of(name: str) -> list[str]:
+    return [column for column in DIMENSION_FIELDS[name] if column not in DIMENSION_KEYS[name]]
+
+
+def _dates_of(name: str) -> list[str]:
+    return [column for column, kind in DIMENSION_FIELDS.get(name, {}).items() if kind == "date"]
+
+
 def _digest_ranges(parts: int) -> list[str]:
     cuts = ["0", *(f"{0x10000 * part // parts:04x}" for part in range(1, parts)), "g"]
     digest = _quoted(KEY_DIGEST)
