@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate, combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,10 +13,12 @@ from tests.support.compare import assert_rows, query, tuples
 from tests.support.tables import frame
 from viewmart.catalog import expand_sql
 from viewmart.graphs.products import product_pagerank
-from viewmart.operators import graph
+from viewmart.operators import graph, skew
 from viewmart.operators.itemsets import frequent_itemsets
 from viewmart.operators.ordered import BLOCK, sums_before, with_even_blocks
 from viewmart.operators.skew import SALT, broadcast_if_small, find_hot_keys, salted_join
+from viewmart.operators.timeline import product_moves
+from viewmart.workspace import shared_root
 
 EDGES = "source int, target int"
 
@@ -143,6 +146,7 @@ def test_labels_settle_on_tightly_linked_groups(spark):
 
 @pytest.mark.parametrize("large_basket", [3, 100])
 def test_itemsets_are_exact_whichever_baskets_are_set_aside(spark, dice, large_basket):
+    """Four baskets can be set aside. At the lower limit far more are large, and must be split."""
     sizes = [14, 13, 12, 9, 9, 9, *(dice.randint(1, 6) for _ in range(40))]
     baskets = [sorted(dice.sample(range(16), size)) for size in sizes]
     counts = Counter(
@@ -153,3 +157,38 @@ def test_itemsets_are_exact_whichever_baskets_are_set_aside(spark, dice, large_b
     expected = [(items, count) for items, count in counts.items() if count >= 5]
     assert any(len(items) == 4 for items, _ in expected)
     assert_rows(found, expected)
+
+
+def test_a_larger_cluster_finds_more_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(skew, "parallelism", lambda _: 1_000)
+    rows = spark.range(60_000).withColumn("key", F.col("id") % 300)
+    (hot,) = find_hot_keys(rows, ["key"])
+    assert len(hot.parts) == 300
+    assert salted_join(rows, spark.range(300).toDF("key"), ["key"], hot=hot).count() == 60_000
+
+
+def test_views_of_one_second_keep_their_neighbours_across_blocks(spark):
+    views = [("crawler", 0, f"{number:02}") for number in range(30)]
+    table = frame(spark, "device_id string, time_stamp bigint, product_id string", views)
+    pairs = [(a, b) for a, b in combinations(range(30), 2) if b - a <= 3]
+    assert_rows(
+        product_moves(table, places=3), [("crawler", f"{a:02}", f"{b:02}") for a, b in pairs]
+    )
+
+
+def test_labels_end_settled_and_only_the_last_pass_stays_on_disk(spark, dice):
+    weights = {tuple(sorted(dice.sample(range(150), 2))): dice.randint(1, 99) for _ in range(300)}
+    edges = [
+        edge for (a, b), weight in weights.items() for edge in ((a, b, weight), (b, a, weight))
+    ]
+    folder = Path(shared_root(spark))
+    before = set(folder.glob("step-*"))
+    nodes, links = frame(spark, "node int", zip(range(150))), frame(
+        spark, f"{EDGES}, weight int", edges
+    )
+    labels = dict(tuples(graph.propagate_labels(nodes, links)))
+    votes = Counter()
+    for source, target, weight in edges:
+        votes[target, labels[source]] += weight
+    assert all(weight <= votes[node, labels[node]] for (node, _), weight in votes.items())
+    assert len(set(folder.glob("step-*")) - before) == 1

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmart.catalog import job
-from viewmart.functions.times import HOUR, floor_to, instant_date
+from viewmart.functions.times import instant_date
 from viewmart.operators.counts import union_all
 from viewmart.operators.offsets import (
     PARTITION_KEYS,
@@ -14,7 +14,7 @@ from viewmart.operators.offsets import (
     saved_positions,
     start_offset,
 )
-from viewmart.operators.ordered import BLOCK, gaps, maxima_before
+from viewmart.operators.ordered import gaps, maxima_before, with_even_blocks
 from viewmart.operators.skew import broadcast_if_small
 from viewmart.sources.datasets import read_table
 from viewmart.workspace import materialize_observing, parallelism
@@ -108,11 +108,11 @@ def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         (F.max("offset") + 1).alias("end")
     )
     timeline = union_all([arrivals, commits.distinct().withColumnRenamed("committed_at", "at")])
-    hours = timeline.withColumn(BLOCK, floor_to(F.unix_seconds("at"), HOUR))
     arrivals_first = ["at", F.asc_nulls_first("group_id")]
+    blocks = with_even_blocks(timeline, [*PARTITION_KEYS, *arrivals_first])
     lag = F.greatest(F.col("log_end") - F.col("next_offset"), F.lit(0))
     return (
-        maxima_before(hours, PARTITION_KEYS, arrivals_first, log_end=F.col("end"))
+        maxima_before(blocks, PARTITION_KEYS, arrivals_first, log_end=F.col("end"))
         .dropna(subset=["group_id", "log_end"])
         .groupBy("group_id", *PARTITION_KEYS, instant_date("at").alias("date"))
         .agg(F.count("*").alias("commits"), F.max(lag).alias("max_lag"))

@@ -2,7 +2,8 @@
 
 Edges have the columns `source` and `target`; anything about a node has the column `node`. Loops
 run until their result is settled rather than for a fixed number of steps. Each pass is written to
-the shared folder, which keeps plans short and limits what a lost executor costs.
+the shared folder, which keeps plans short and limits what a lost executor costs, and is removed
+once the next has taken its place.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from viewmart.operators.counts import union_all
 from viewmart.operators.skew import SALT, HotKeys, materialize_with_hot_keys, salted_join
-from viewmart.workspace import cached, materialize_observing, parallelism
+from viewmart.workspace import cached, materialize, materialize_observing, parallelism, release
 
 # From the states of nodes to one row per edge: the edge's columns and its source's state, addressed
 # to its target in the column `node`.
 Send = Callable[[DataFrame], DataFrame]
 
 _STEPS_PER_PASS = 4
+_LEVELS_PER_TABLE = 8
 _FEWEST_EDGES_PER_TASK = 10_000
 _MOVING_PERCENT = 70
 
@@ -32,8 +34,8 @@ def sending_along(edges: DataFrame) -> Iterator[Send]:
     The edges are salted, partitioned and sorted once, so that a step shuffles only the states and
     what they send, and the edges of a hub are shared by many tasks.
     """
-    edges, hubs, seen = materialize_with_hot_keys(edges, ["source"])
-    keys, all_salts = ["source"], {}
+    table, hubs, seen = materialize_with_hot_keys(edges, ["source"])
+    edges, keys, all_salts = table, ["source"], {}
     if hubs.parts:
         edges, all_salts = hubs.split(edges, keys), {SALT: hubs.each_salt(keys)}
         keys = ["source", SALT]
@@ -47,6 +49,7 @@ def sending_along(edges: DataFrame) -> Iterator[Send]:
 
     with cached(laid_out, keep_partitions=True):
         yield send
+    release(table)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,9 +62,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
     links = edges.select(both_ways).toDF("source", "target")
     merges: list[tuple[DataFrame, HotKeys]] = []
+    last_pass = links
     for draw in count():
         between = links.where(F.col("source") != F.col("target")).distinct()
         links, hubs, seen = materialize_with_hot_keys(between, ["source"])
+        release(last_pass)
+        last_pass = links
         if not seen["rows"]:
             break
         leaders, popular, _ = materialize_with_hot_keys(_leaders(links, hubs, draw), ["component"])
@@ -120,23 +126,24 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 def hop_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """(node, depth): the fewest edges from any start to each node that can be reached.
 
-    A step reaches one level further. Nodes keep their depth by an edge to themselves.
+    A step follows only the edges of the nodes that the step before reached for the first time.
     """
-    outgoing_and_own = F.stack(F.lit(2), "source", "target", "target", "target")
-    links = edges.select(outgoing_and_own).union(starts.select("node", "node")).distinct()
-    is_own, is_new, depth = F.col("source") == F.col("node"), F.col("is_new"), F.col("depth")
-    nearest = F.min(F.when(is_own, depth).otherwise(depth + 1)).alias("depth")
-    first_reached = F.bool_and(~is_own).alias("is_new")
-
-    reached = starts.select("node", F.lit(0).alias("depth"), F.lit(True).alias("is_new"))
-    with sending_along(links.toDF("source", "target")) as send:
-        while True:
-            for _ in range(_STEPS_PER_PASS):
-                sent = send(reached).where(is_own | is_new)
-                reached = sent.groupBy("node").agg(nearest, first_reached)
-            reached, seen = materialize_observing(reached, frontier=F.count_if(is_new))
-            if not seen["frontier"]:
-                return reached.select("node", "depth")
+    frontier = materialize(starts.select("node", F.lit(0).alias("depth")).distinct())
+    levels = [frontier]
+    with sending_along(edges.select("source", "target").distinct()) as send:
+        for depth in count(1):
+            reached = union_all(levels)
+            new = send(frontier).select("node").distinct().join(reached, "node", "left_anti")
+            frontier, seen = materialize_observing(
+                new.withColumn("depth", F.lit(depth)), nodes=F.count("*")
+            )
+            if not seen["nodes"]:
+                return reached
+            if len(levels) == _LEVELS_PER_TABLE:
+                superseded, levels = levels, [materialize(reached)]
+                for level in superseded:
+                    release(level)
+            levels.append(frontier)
 
 
 def pagerank(
@@ -166,22 +173,23 @@ def pagerank(
         return scores.select("node", "score")
     with sending_along(_with_own_edges(edges, scores)) as send:
         while True:
-            scores = scores.withColumn("score", score / seen["base"])
+            last_pass, scores = scores, scores.withColumn("score", score / seen["base"])
             for _ in range(_STEPS_PER_PASS):
                 scores = send(scores).groupBy("node").agg(*step)
             scores, seen = materialize_observing(
                 scores, least=F.min("rest"), greatest=F.max("rest"), **totals
             )
+            release(last_pass)
             if seen["greatest"] <= seen["least"] * (1 + tolerance):
                 return scores.select("node", (score / seen["total"]).alias("score"))
 
 
-def propagate_labels(nodes: DataFrame, edges: DataFrame, unsettled: float = 0.02) -> DataFrame:
+def propagate_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): groups in which each node has the label that its edges weigh most for.
 
     `edges` must list both directions with equal weights. Only a random part of the nodes moves in
-    each step, so that neighbours cannot swap labels for ever. The loop ends when at most the share
-    `unsettled` of the nodes would still move (Raghavan, Albert and Kumara, 2007).
+    each step, so that neighbours cannot swap labels for ever. The loop ends when no node would
+    move any more (Raghavan, Albert and Kumara, 2007).
     """
     label, winner = F.col("label"), F.col("winner")
     tally = F.zeroifnull(F.sum("weight")).alias("weight"), F.bool_or("own").alias("own")
@@ -191,6 +199,7 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, unsettled: float = 0.02
     labels, draws = nodes.select("node", F.col("node").alias("label")), count()
     with sending_along(_with_own_edges(edges, nodes)) as send:
         while True:
+            last_pass = labels
             for _ in range(_STEPS_PER_PASS):
                 moves = F.pmod(_random("node", next(draws)), 100) < _MOVING_PERCENT
                 votes = send(labels).groupBy("node", "label").agg(*tally)
@@ -198,10 +207,9 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, unsettled: float = 0.02
                 labels = choices.withColumns(
                     {"restless": winner != label, "label": F.when(moves, winner).otherwise(label)}
                 )
-            labels, seen = materialize_observing(
-                labels, nodes=F.count("*"), restless=F.count_if("restless")
-            )
-            if seen["restless"] <= unsettled * seen["nodes"]:
+            labels, seen = materialize_observing(labels, restless=F.count_if("restless"))
+            release(last_pass)
+            if not seen["restless"]:
                 return labels.select("node", "label")
 
 

@@ -4,22 +4,23 @@ Spark's FPGrowth has no limit on size, and a few crawler baskets that share thir
 make it list a billion sets. Here, sets grow one item at a time, and a basket goes on with a set
 only by those items with which the set has proved frequent.
 
-Two facts keep large baskets in check. Only frequent items are kept, and at a minimum support of a
-share s there are at most 1/s of them per item in the average basket, at any volume. And if fewer
-baskets than the minimum are set aside, each frequent set still occurs in one of the rest. So the
-largest baskets propose no sets; they are only asked whether they contain the proposed ones.
+No row or task ever holds a whole large basket: its items are dealt into chunks, and each two chunks
+meet in a task of their own. And if fewer baskets than the minimum are set aside, each frequent set
+still occurs in one of the rest. So the largest baskets propose no sets at all; they are only asked
+whether they contain the proposed ones.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.operators.counts import union_all
-from viewmart.operators.skew import materialize_with_hot_keys, salted_join
-from viewmart.workspace import materialize
+from viewmart.operators.skew import salted_join
+from viewmart.workspace import materialize, parallelism, release
 
 LARGE_BASKET = 200
 
 _MOST_SET_ASIDE = 4_096
+_OPENING = ["basket", "items"]
 
 
 def frequent_itemsets(
@@ -28,17 +29,11 @@ def frequent_itemsets(
     """(items, baskets) for each sorted set of 2 to `max_size` items in `min_baskets` or more.
 
     `contents` has one row per distinct (basket, item). It is read several times. Baskets with more
-    than `large_basket` frequent items may be set aside, which never changes the result.
+    than `large_basket` frequent items are split or set aside, which never changes the result.
     """
     codes = _code_frequent_items(contents, min_baskets)
-    baskets = materialize(
-        salted_join(contents, codes, ["item"])
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
-        .where(F.size("rest") > 1)
-        .select("rest", F.monotonically_increasing_id().alias("basket"))
-    )
-    members = _grow_sets(baskets, min_baskets, max_size, large_basket).select(
+    coded = salted_join(contents, codes, ["item"]).select("basket", F.col("code").alias("item"))
+    members = _grow_sets(materialize(coded), min_baskets, max_size, large_basket).select(
         F.col("items").alias("set"), "baskets", F.explode("items").alias("code")
     )
     return (
@@ -56,64 +51,75 @@ def _code_frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(frequent.orderBy("count", "item").select("item", code))
 
 
-def _grow_sets(baskets: DataFrame, min_baskets: int, max_size: int, large_basket: int) -> DataFrame:
-    proposing, holders, aside = _set_large_aside(baskets, min_baskets, large_basket)
-    # An opening says that `weight` baskets hold `items` and, after those in order, `rest`.
-    no_items = F.slice("rest", 1, 0).alias("items")
-    openings = proposing.select(no_items, "rest", F.lit(1).alias("weight"))
-    found = []
+def _grow_sets(
+    contents: DataFrame, min_baskets: int, max_size: int, large_basket: int
+) -> DataFrame:
+    proposing, holders, aside = _set_large_aside(contents, min_baskets, large_basket)
+    # An opening says that a basket holds the set `items` and, later in the order, `item`.
+    openings = proposing.withColumn("items", F.array().cast("array<long>"))
+    found, chunks = [], openings
     for size in range(2, max_size + 1):
-        openings, hot, _ = materialize_with_hot_keys(_advance(openings), ["items"])
-        sets = _proposed_sets(openings).where(F.col("baskets") + aside >= min_baskets)
+        superseded, chunks = chunks, materialize(_chunks(openings, large_basket))
+        release(superseded)
+        grown = _grown(chunks)
+        sets = grown.groupBy(F.array_append("items", F.col("item")).alias("items")).count()
+        sets = sets.toDF("items", "baskets").where(F.col("baskets") + aside >= min_baskets)
         if aside:
             sets = _add_large_baskets(sets, size, holders)
-        frequent = materialize(sets.where(F.col("baskets") >= min_baskets))
-        found.append(frequent)
-        extensions = frequent.groupBy(F.slice("items", 1, size - 1).alias("items")).agg(
-            F.collect_list(F.element_at("items", size)).alias("allowed")
-        )
-        openings = salted_join(openings, extensions, ["items"], hot=hot).select(
-            "items", F.sort_array(F.array_intersect("allowed", "rest")).alias("rest"), "weight"
-        )
+        found.append(materialize(sets.where(F.col("baskets") >= min_baskets)))
+        if size < max_size:
+            proven = found[-1].select(F.slice("items", 1, size - 1), F.element_at("items", size))
+            openings = salted_join(grown, proven.toDF("items", "item"), ["items", "item"], "semi")
+    release(chunks)
     return union_all(found)
 
 
 def _set_large_aside(
-    baskets: DataFrame, min_baskets: int, large_basket: int
+    contents: DataFrame, min_baskets: int, large_basket: int
 ) -> tuple[DataFrame, DataFrame, int]:
-    """The baskets that stay, each item's `holders` among those set aside, and their number."""
-    size, most = F.size("rest"), min(min_baskets - 1, _MOST_SET_ASIDE)
-    largest = baskets.where(size > large_basket).select(size.alias("size")).orderBy(F.desc("size"))
-    sizes = [row.size for row in largest.take(most + 1)]
-    cut = sizes[most] if len(sizes) > most else large_basket
-    holders = (
-        baskets.where(size > cut)
-        .select("basket", F.explode("rest").alias("item"))
-        .groupBy("item")
-        .agg(F.collect_list("basket").alias("holders"))
+    """The rows that stay, each item's `holders` among the baskets set aside, and their number."""
+    large = contents.groupBy("basket").count().where(F.col("count") > large_basket)
+    largest = large.orderBy(F.desc("count"), "basket").limit(min(min_baskets - 1, _MOST_SET_ASIDE))
+    numbered = largest.select("basket", F.monotonically_increasing_id().alias("number"))
+    aside = F.broadcast(materialize(numbered))
+    holders = contents.join(aside, "basket").groupBy("item").agg(
+        F.collect_list("number").alias("holders")
     )
-    return baskets.where(size <= cut), holders, sum(size > cut for size in sizes)
+    return contents.join(aside, "basket", "left_anti"), holders, aside.count()
 
 
-def _advance(openings: DataFrame) -> DataFrame:
-    """Move each item of `rest` but the last into `items`, and merge the openings that are equal."""
-    remaining = F.size("rest") - F.col("at")
+def _chunks(openings: DataFrame, chunk_size: int) -> DataFrame:
+    """The items that may follow each basket's set, dealt into `chunks` lists of about that size."""
+    counts = openings.groupBy(_OPENING).count().where(F.col("count") > chunk_size)
+    large = materialize(
+        counts.select(*_OPENING, F.ceil(F.col("count") / chunk_size).alias("chunks"))
+    )
     return (
-        openings.where(F.size("rest") > 1)
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.size("rest") - 1)))
-        .groupBy(
-            F.concat("items", F.slice("rest", "at", 1)).alias("items"),
-            F.slice("rest", F.col("at") + 1, remaining).alias("rest"),
-        )
-        .agg(F.sum("weight").alias("weight"))
+        salted_join(openings, large, _OPENING, "left")
+        .fillna({"chunks": 1})
+        .groupBy(*_OPENING, "chunks", F.pmod(F.hash("item"), "chunks").alias("chunk"))
+        .agg(F.collect_list("item").alias("members"))
+        .where((F.col("chunks") > 1) | (F.size("members") > 1))
     )
 
 
-def _proposed_sets(openings: DataFrame) -> DataFrame:
+def _grown(chunks: DataFrame) -> DataFrame:
+    """The openings of the next size: of each two members, the first joins the set."""
+    ends, pair = ("chunk", "other_chunk"), ("one", "other")
+    meetings = (
+        chunks.withColumn("other_chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
+        .repartition(parallelism(chunks.sparkSession), *_OPENING, "low", "high")
+        .groupBy(*_OPENING, "low", "high")
+        .agg(F.collect_list("members").alias("sides"))
+        .where("low = high OR size(sides) = 2")
+    )
     return (
-        openings.select("items", F.explode("rest").alias("item"), "weight")
-        .groupBy(F.array_append("items", F.col("item")).alias("items"))
-        .agg(F.sum("weight").alias("baskets"))
+        meetings.withColumn("one", F.explode(F.element_at("sides", 1)))
+        .withColumn("other", F.explode(F.element_at("sides", -1)))
+        .where("low < high OR one < other")
+        .select("basket", F.array_append("items", F.least(*pair)), F.greatest(*pair))
+        .toDF(*_OPENING, "item")
     )
 
 

@@ -6,7 +6,7 @@ it never changes the result of a join. Null counts as a key.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, log2
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -16,15 +16,15 @@ from pyspark.sql.types import DataType
 from viewmart.workspace import materialize_observing, parallelism
 
 SALT = "_salt"
-MAX_HOT_KEYS = 64
 MAX_BROADCAST_ROWS = 100_000
 
 # The session setting for the fewest rows that are worth a part of their own.
 MIN_PART_ROWS = "spark.viewmart.skew.minPartRows"
 DEFAULT_MIN_PART_ROWS = 2_000
 
-_TRACKED_KEYS = 2_048
 _PARTS_PER_TASK = 4
+_FEWEST_TRACKED_KEYS, _MOST_TRACKED_KEYS = 2_048, 1_000_000
+_SKETCH_GROUPS = 64
 
 
 @dataclass(frozen=True)
@@ -47,17 +47,39 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self._parts_of(keys) - 1))
 
     def _parts_of(self, keys: Sequence[str]) -> Column:
-        if not self.parts:
-            return F.lit(1)
-        entries = ", ".join(f"{key}L, {parts}" for key, parts in self.parts.items())
-        typed = (F.col(key).cast(kind) for key, kind in zip(keys, self.key_types, strict=True))
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*typed)), F.lit(1))
+        """Parts are powers of two, so a row needs a few set lookups however many keys are hot."""
+        typed = [F.col(key).cast(kind) for key, kind in zip(keys, self.key_types, strict=True)]
+        parts = F.lit(1)
+        for count in sorted(set(self.parts.values())):
+            alike = [key for key, own in self.parts.items() if own == count]
+            parts = F.when(F.xxhash64(*typed).isin(alike), count).otherwise(parts)
+        return parts
+
+
+def frequent_values(
+    rows: DataFrame, values: Sequence[Column], listed: int, tracked: int
+) -> DataFrame:
+    """One row: the number of rows, then the `listed` most frequent of each value with their counts.
+
+    The tasks' sketches of `tracked` items are merged in two levels, so no task gets them all.
+    """
+    names, size = [f"sketch{number}" for number in range(len(values))], F.lit(tracked)
+    filled = (F.call_function("approx_top_k_accumulate", value, size) for value in values)
+    merged = (F.call_function("approx_top_k_combine", F.col(name), size) for name in names)
+    leaders = (F.call_function("approx_top_k_estimate", sketch, F.lit(listed)) for sketch in merged)
+    return (
+        rows.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*"), *filled)
+        .toDF("_group", "rows", *names)
+        .agg(F.zeroifnull(F.sum("rows")), *leaders)
+    )
 
 
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     """For each list of key columns, the keys with enough rows to hold up a task. One pass."""
-    tasks = parallelism(rows.sparkSession)
-    total, *leaders = rows.coalesce(tasks).agg(F.count("*"), *map(_leaders, key_sets)).first()
+    hashes = [F.xxhash64(*keys) for keys in key_sets]
+    total, *leaders = frequent_values(rows, hashes, *_sketch_sizes(rows)).first()
     return [_hot_keys(rows, keys, total, top) for keys, top in zip(key_sets, leaders, strict=True)]
 
 
@@ -65,7 +87,8 @@ def materialize_with_hot_keys(
     rows: DataFrame, keys: Sequence[str], **metrics: Column
 ) -> tuple[DataFrame, HotKeys, dict[str, Any]]:
     """Materialize `rows`; the same pass finds their hot keys, their number `rows` and `metrics`."""
-    table, seen = materialize_observing(rows, rows=F.count("*"), leaders=_leaders(keys), **metrics)
+    leaders = F.call_function("approx_top_k", F.xxhash64(*keys), *map(F.lit, _sketch_sizes(rows)))
+    table, seen = materialize_observing(rows, rows=F.count("*"), leaders=leaders, **metrics)
     return table, _hot_keys(rows, keys, seen["rows"], seen["leaders"]), seen
 
 
@@ -102,14 +125,15 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table) if seen["rows"] <= max_rows else table
 
 
-def _leaders(keys: Sequence[str]) -> Column:
-    sizes = F.lit(MAX_HOT_KEYS), F.lit(_TRACKED_KEYS)
-    return F.call_function("approx_top_k", F.xxhash64(*keys), *sizes)
+def _sketch_sizes(rows: DataFrame) -> tuple[int, int]:
+    """How many keys can be hot among this many tasks, and how many are tracked to find them."""
+    possible = min(parallelism(rows.sparkSession) * _PARTS_PER_TASK, _MOST_TRACKED_KEYS // 8)
+    return possible, max(8 * possible, _FEWEST_TRACKED_KEYS)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], total: int, leaders: list[Row]) -> HotKeys:
     spark = rows.sparkSession
     smallest = int(spark.conf.get(MIN_PART_ROWS, str(DEFAULT_MIN_PART_ROWS)))
     part = max(total / (parallelism(spark) * _PARTS_PER_TASK), smallest)
-    parts = {key: ceil(count / part) for key, count in leaders if count > part}
+    parts = {key: 1 << ceil(log2(count / part)) for key, count in leaders if count > part}
     return HotKeys(parts, [rows.schema[key].dataType for key in keys])

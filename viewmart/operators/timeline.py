@@ -1,7 +1,7 @@
 """What a device did shortly before or after an event: neighbours, sessions and follow-ups.
 
 A crawler can produce a large share of all events, so no operator here sorts a device's events in
-one task. They work on blocks of time, or on one summary row per block.
+one task. They work on blocks of bounded size, or on one summary row per block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,15 +10,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewmart.functions.times import HOUR
+from viewmart.operators.counts import union_all
 from viewmart.operators.events import timed
-from viewmart.operators.ordered import BLOCK, earlier_rows
-from viewmart.operators.skew import salted_join
+from viewmart.operators.ordered import BLOCK, earlier_rows, with_even_blocks
+from viewmart.operators.ranking import top_per_key
+from viewmart.operators.skew import materialize_with_hot_keys, salted_join
 
 # A pause longer than this ends a visit.
 IDLE_SECONDS = 1_800
 
 _BLOCK_SECONDS = 3 * HOUR
 
+WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
+
 
 def device_views(facts: DataFrame) -> DataFrame:
     """The distinct (device_id, time_stamp, product_id) with no null and a usable time."""
@@ -26,32 +30,46 @@ def device_views(facts: DataFrame) -> DataFrame:
     return timed(facts, "device_id", "product_id").select(columns).distinct()
 
 
-def over_nearby_events(
-    events: DataFrame,
-    keys: Sequence[str],
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    *,
-    behind: int = 0,
-    ahead: int = 0,
-    tie_break: Sequence[str] = (),
+def over_following_seconds(
+    events: DataFrame, keys: Sequence[str], columns: WindowColumns, ahead: int
 ) -> DataFrame:
-    """Add window `columns` over each key's events in time order.
+    """Add window `columns` over each key's rows in time order, of which a second has at most one.
 
-    The window is sure to hold the events from `behind` seconds before the current one to `ahead`
-    seconds after it; the columns must ignore any others. Events near the edge of a block of time
-    are copied into the next block to serve as neighbours there.
+    The window is sure to hold the rows up to `ahead` seconds after the current one; the columns
+    must ignore any others. Rows near the start of a block of time also serve in the block before.
     """
     time = F.col("time_stamp")
-    blocks = F.sequence(_block(time - ahead, _BLOCK_SECONDS), _block(time + behind, _BLOCK_SECONDS))
-    window = Window.partitionBy(*keys, BLOCK).orderBy(time, *tie_break)
+    blocks = F.sequence(_block(time - ahead, _BLOCK_SECONDS), _block(time, _BLOCK_SECONDS))
     return (
         events.withColumn(BLOCK, F.explode(blocks))
-        .withColumns(dict(columns(window)))
+        .withColumns(dict(columns(Window.partitionBy(*keys, BLOCK).orderBy(time))))
         .where(F.col(BLOCK) == _block(time, _BLOCK_SECONDS))
         .drop(BLOCK)
     )
 
 
+def over_neighbouring_views(
+    views: DataFrame, columns: WindowColumns, *, behind: int = 0, ahead: int = 0
+) -> DataFrame:
+    """Add window `columns` over each device's `device_views`, in order of time and product.
+
+    The window is sure to hold the `behind` views before the current one and the `ahead` views after
+    it. Views are cut into blocks of equal size, however they crowd, and those at the ends of a
+    block also serve in the blocks next to it.
+    """
+    order = ["device_id", "time_stamp", "product_id"]
+    blocks = with_even_blocks(views, order)
+    parts = [blocks]
+    for reach, step, direction in ((ahead, -1, F.asc), (behind, 1, F.desc)):
+        if reach:
+            ends = top_per_key(blocks, [BLOCK], list(map(direction, order)), reach, "_guest")
+            hosts = F.sequence(F.col(BLOCK) + step, F.col(BLOCK) + step * reach)
+            parts.append(ends.withColumn(BLOCK, F.explode(hosts)))
+    window = Window.partitionBy(order[0], BLOCK).orderBy(order[1:])
+    framed = union_all(parts).withColumns(dict(columns(window)))
+    return framed.where(F.isnull("_guest")).drop(BLOCK, "_guest")
+
+
 def within_visit(window: WindowSpec, places: int) -> Column:
     """Whether the event `places` further on (back, if negative) is at most the idle time away."""
     distance = F.abs(F.lead("time_stamp", places).over(window) - F.col("time_stamp"))
@@ -73,9 +91,7 @@ def product_moves(views: DataFrame, places: int = 1) -> DataFrame:
         return {"followers": F.array(*products)}
 
     return (
-        over_nearby_events(
-            views, ["device_id"], followers, ahead=IDLE_SECONDS, tie_break=["product_id"]
-        )
+        over_neighbouring_views(views, followers, ahead=places)
         .select("device_id", "product_id", F.explode("followers").alias("next_product_id"))
         .where(F.col("next_product_id") != F.col("product_id"))
     )
@@ -99,11 +115,12 @@ def co_viewed_products(views: DataFrame, places: int = 3) -> DataFrame:
 def assign_sessions(events: DataFrame) -> DataFrame:
     """Add `session_start`, the first time of the device's visit to which each event belongs."""
     slotted = events.withColumn(BLOCK, _block(F.col("time_stamp"), IDLE_SECONDS))
+    slotted, hot, _ = materialize_with_hot_keys(slotted, ["device_id", BLOCK])
     slots = slotted.groupBy("device_id", BLOCK).agg(
         F.min("time_stamp").alias("session_start"), F.max("time_stamp").alias("session_end")
     )
     starts = _join_slots(slots).drop("session_end")
-    return slotted.join(starts, ["device_id", BLOCK]).drop(BLOCK)
+    return salted_join(slotted, starts, ["device_id", BLOCK], hot=hot).drop(BLOCK)
 
 
 def merge_sessions(pieces: DataFrame, **totals: Callable[[str], Column]) -> DataFrame:

@@ -9,10 +9,11 @@ from viewmart.catalog import job
 from viewmart.functions.times import utc_date, week_start
 from viewmart.operators.counts import at_levels
 from viewmart.operators.events import drop_null_keys, timed
-from viewmart.operators.timeline import IDLE_SECONDS, over_nearby_events
+from viewmart.operators.skew import frequent_values
+from viewmart.operators.timeline import IDLE_SECONDS, over_following_seconds
 from viewmart.sinks.tables import Table
 from viewmart.sources.datasets import read_table
-from viewmart.workspace import output_folder, parallelism
+from viewmart.workspace import output_folder
 
 AUDIENCE_FIELDS = {"store_id": "string", "date": "date", "audience": "binary"}
 
@@ -77,7 +78,7 @@ def dwell_quantiles(facts: DataFrame) -> DataFrame:
     times = timed(facts, "device_id").select(*keys, "time_stamp").distinct()
     quantiles = F.percentile_approx("dwell", list(_DWELL_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        over_nearby_events(times, keys, dwell, ahead=IDLE_SECONDS)
+        over_following_seconds(times, keys, dwell, ahead=IDLE_SECONDS)
         .where(F.col("dwell") <= IDLE_SECONDS)
         .groupBy("store_id")
         .agg(
@@ -95,11 +96,10 @@ def heavy_referrers(events: DataFrame, share: float = 0.002) -> DataFrame:
     """
     error = share / 4
     listed, tracked = ceil(2 / share), ceil(_ITEMS_PER_ERROR / error)
-    leaders = F.call_function("approx_top_k", F.col("referrer_url"), F.lit(listed), F.lit(tracked))
+    referrer = F.col("referrer_url")
     return (
-        events.where(F.col("referrer_url") != "")
-        .coalesce(parallelism(events.sparkSession))
-        .agg(F.count("*").alias("events"), leaders.alias("leaders"))
+        frequent_values(events.where(referrer != ""), [referrer], listed, tracked)
+        .toDF("events", "leaders")
         .select("events", F.inline("leaders").alias("referrer_url", "approx_events"))
         .where(F.col("approx_events") >= F.col("events") * (share - error))
         .drop("events")

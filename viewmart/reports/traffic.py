@@ -62,7 +62,16 @@ def local_hour_profile(facts: DataFrame) -> DataFrame:
 
 def store_rollup(facts: DataFrame) -> DataFrame:
     """Views and exact distinct devices and products per store and day or month, with totals."""
-    periods = timed(facts).withColumns({"day": utc_date(), "month": F.trunc(utc_date(), "month")})
+    members = F.stack(F.lit(2), F.lit(True), "device_id", F.lit(False), "product_id")
+    is_device, member = F.col("is_device"), F.col("member")
+    # Only the distinct devices and products of each day are repeated for the four levels.
+    periods = (
+        timed(facts)
+        .select("store_id", "email_address", "time_stamp", members.alias("is_device", "member"))
+        .groupBy("store_id", utc_date().alias("day"), is_device, member)
+        .agg(F.count("*").alias("all"), F.count(non_empty("email_address")).alias("signed_in"))
+        .withColumn("month", F.trunc("day", "month"))
+    )
     levels = {
         "day": ["store_id", "day"],
         "month": ["store_id", "month"],
@@ -70,13 +79,16 @@ def store_rollup(facts: DataFrame) -> DataFrame:
         "all": [],
     }
     measures = {
-        "views": F.count("*"),
-        "devices": F.count_distinct("device_id"),
-        "products": F.count_distinct("product_id"),
-        "signed_in_views": F.count(non_empty("email_address")),
+        "views": F.sum(F.when(is_device, F.col("all"))),
+        "devices": F.count(F.when(is_device, member)),
+        "products": F.count(F.when(~is_device, member)),
+        "signed_in_views": F.sum(F.when(is_device, F.col("signed_in"))),
     }
-    return at_levels(periods, levels, **measures).select(
-        "level", "store_id", F.coalesce("day", "month").alias("period_start"), *measures
+    by_member = {name: [*keys, "is_device", "member"] for name, keys in levels.items()}
+    return (
+        at_levels(periods, by_member, all=F.sum("all"), signed_in=F.sum("signed_in"))
+        .groupBy("level", "store_id", F.coalesce("day", "month").alias("period_start"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
 
 

@@ -7,11 +7,11 @@ from viewmart.catalog import job
 from viewmart.operators.events import timed
 from viewmart.operators.ranking import top_per_key
 from viewmart.operators.timeline import (
-    IDLE_SECONDS,
     assign_sessions,
     co_viewed_products,
     device_views,
-    over_nearby_events,
+    over_following_seconds,
+    over_neighbouring_views,
     within_visit,
 )
 from viewmart.sources.datasets import read_table
@@ -39,14 +39,7 @@ def entries_and_exits(facts: DataFrame) -> DataFrame:
     def ends(window: WindowSpec) -> dict[str, Column]:
         return {"is_entry": ~within_visit(window, -1), "is_exit": ~within_visit(window, 1)}
 
-    views = over_nearby_events(
-        device_views(facts),
-        ["device_id"],
-        ends,
-        behind=IDLE_SECONDS,
-        ahead=IDLE_SECONDS,
-        tie_break=["product_id"],
-    )
+    views = over_neighbouring_views(device_views(facts), ends, behind=1, ahead=1)
     return (
         views.groupBy("product_id")
         .agg(
@@ -81,7 +74,7 @@ def bursts(facts: DataFrame, seconds: int = 60, at_least: int = 10) -> DataFrame
 
     largest_then_earliest = F.struct((-F.col("burst")).alias("size"), "time_stamp")
     return (
-        over_nearby_events(per_second, ["device_id"], burst, ahead=seconds - 1)
+        over_following_seconds(per_second, ["device_id"], burst, ahead=seconds - 1)
         .groupBy("device_id")
         .agg(
             F.max("burst").alias("peak_views"),
