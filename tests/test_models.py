@@ -13,7 +13,7 @@ from viewmart.catalog import expand_sql
 from viewmart.functions.times import WEEK
 from viewmart.graphs.products import product_families
 from viewmart.models import forecast, propensity, recommendations, segments, vectors
-from viewmart.schemas import ARCHIVE_FIELDS, PRODUCT_VIEW
+from viewmart.schemas import ARCHIVE_FIELDS, CART, PRODUCT_VIEW
 from viewmart.sources.datasets import read_table
 
 TRAIN_UNTIL = int(recommendations.DEFAULT_TRAIN_UNTIL.timestamp())
@@ -79,6 +79,13 @@ def test_cart_propensity_can_be_fitted_without_any_cart(spark):
     assert 0 < views.select(propensity.fit(views).probability()).first()[0] < 0.05
 
 
+def test_repeated_views_count_in_the_cart_model(spark):
+    event = {"collection": PRODUCT_VIEW, "device_id": "d", "product_id": "p", "time_stamp": 0}
+    events = [event] * 90 + [{**event, "collection": CART}] + [{**event, "product_id": "q"}] * 10
+    views = propensity.labelled_views(frame(spark, ARCHIVE_FIELDS, events))
+    assert views.select(propensity.fit(views).probability()).first()[0] == pytest.approx(0.9, 0.01)
+
+
 def checked_recommendations(spark, data_dir) -> tuple[dict, dict]:
     """(viewed, recommended) by device, once the form of the lists has been checked."""
     views = device_views(data_dir)
@@ -114,6 +121,30 @@ def test_recommendations_beat_the_most_popular_products(spark, large_shop_dir):
     assert hits > 1.25 * popular_hits > 0
 
 
+def test_recommendations_equal_scoring_the_whole_catalogue(spark):
+    dice = np.random.default_rng(2)
+    paths = [[0, *dice.choice(np.arange(1, 90), dice.choice([1, 3, 25]), False)] for _ in range(90)]
+    paths = [[f"{product:02}" for product in path] for path in [*paths, [0], [99]]]
+    audience = Counter(product for path in paths for product in path)
+    near = [(a, b) for path in paths for at, a in enumerate(path) for b in path[at + 1 : at + 4]]
+    moved, prior = Counter(near + [(b, a) for a, b in near]), recommendations.PRIOR_DEVICES
+
+    def chance(a, b):
+        return (moved[a, b] + prior * (audience[b] / len(paths))) / (audience[a] + prior)
+
+    expected = []
+    for device, path in enumerate(paths):
+        scored = sorted((-max(chance(a, b) for a in path), b) for b in audience if b not in path)
+        expected += [
+            (str(device), rank, b, -score) for rank, (score, b) in enumerate(scored[:10], 1)
+        ]
+    views = [
+        (str(device), *entry) for device, path in enumerate(paths) for entry in enumerate(path)
+    ]
+    views = frame(spark, "device_id string, time_stamp bigint, product_id string", views)
+    assert_rows(recommendations.recommend(views), expected)
+
+
 def test_a_small_catalogue_gives_all_unseen_products(spark, awkward_dir):
     _, recommended = checked_recommendations(spark, awkward_dir)
     assert recommended["crawler"] == set() and any(recommended.values())

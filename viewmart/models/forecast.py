@@ -2,11 +2,14 @@
 
 Each rhythm is the ratio of the views in a slot to those of an average slot. The ratios are pulled
 towards 1 where a store has few views, so that a small store's noise is not taken for a pattern.
+
+All views are counted. A crawler's visit says nothing about next week, so where one week stands out
+in a slot, that slot's typical count is estimated by the median of the weeks rather than their mean.
 """
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.catalog import job
@@ -17,11 +20,13 @@ from viewmart.sources.datasets import read_table
 DEFAULT_FORECAST_FROM = datetime(2024, 2, 5, tzinfo=UTC)
 
 _WEEK_HOURS = WEEK // HOUR
-_BURST_QUANTILE = 0.99
 
-# How many views' worth of "no rhythm" each hour of the day and each weekday starts with.
-_HOUR_PRIOR = 10
-_WEEKDAY_PRIOR = 100
+# A week's count this many standard deviations of chance above the median is taken for a burst.
+_BURST_DEVIATIONS = 6
+
+# How many weekly views' worth of "no rhythm" each hour of the day and each weekday starts with.
+_HOUR_PRIOR = 2
+_WEEKDAY_PRIOR = 20
 
 # An hour of the day borrows from the hours next to it: offset -> weight.
 _HOUR_SMOOTHING = {-1: 0.2, 0: 0.6, 1: 0.2}
@@ -31,20 +36,24 @@ def forecast_week(facts: DataFrame, start: int, training_weeks: int = 5) -> Data
     """Predicted views per store for the 168 hours from `start`, from the weeks before it only."""
     hour = F.col("hour")
     hour_of_day, weekday = hour % 24, F.floor(hour / 24) % 7
+    counts = F.struct(
+        _histogram(hour_of_day, 24).alias("hours"), _histogram(weekday, 7).alias("days")
+    )
+    empty_weeks = F.array_repeat(F.lit(None), training_weeks - F.count("*").cast("int"))
     profiles = (
-        _without_bursts(_hourly_views(facts, start - training_weeks * WEEK, training_weeks))
+        _hourly_views(facts, start - training_weeks * WEEK, training_weeks)
+        .groupBy("store_id", F.floor(hour / _WEEK_HOURS))
+        .agg(counts.alias("week"))
         .groupBy("store_id")
-        .agg(
-            F.sum("views").alias("views"),
-            _histogram(hour_of_day, 24).alias("by_hour"),
-            _histogram(weekday, 7).alias("by_weekday"),
-        )
+        .agg(F.concat(F.collect_list("week"), empty_weeks).alias("weeks"))
+        .withColumns({"by_hour": _typical("hours", 24), "by_weekday": _typical("days", 7)})
+        .withColumn("views", _sum(F.col("by_hour")))
     )
     around_this_hour = sum(
         weight * F.get("by_hour", F.pmod(hour + offset, 24))
         for offset, weight in _HOUR_SMOOTHING.items()
     )
-    level = F.col("views") / (training_weeks * _WEEK_HOURS)
+    level = F.col("views") / _WEEK_HOURS
     daily = _rhythm(around_this_hour, slots=24, prior=_HOUR_PRIOR)
     weekly = _rhythm(F.get("by_weekday", weekday.cast("int")), slots=7, prior=_WEEKDAY_PRIOR)
     coming_hours = F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1)))
@@ -73,10 +82,24 @@ def _hourly_views(facts: DataFrame, start: int, weeks: int) -> DataFrame:
     return hours.agg(F.count("*").alias("views"))
 
 
-def _without_bursts(hours: DataFrame) -> DataFrame:
-    """Level off a store's few busiest hours: a crawler's visit says nothing about next week."""
-    ceiling = F.percentile("views", _BURST_QUANTILE).over(Window.partitionBy("store_id"))
-    return hours.withColumn("views", F.least("views", ceiling))
+def _typical(counts: str, slots: int) -> Column:
+    """Each slot's mean over the weeks, or its median where a week lies far from that."""
+
+    def typical(weekly: Column) -> Column:
+        weeks, ordered = F.size(weekly), F.sort_array(weekly)
+        lower, upper = (F.get(ordered, F.shiftright(place, 1)) for place in (weeks - 1, weeks))
+        median = (lower + upper) / 2
+        has_burst = F.array_max(weekly) > median + _BURST_DEVIATIONS * F.sqrt(median + 1)
+        return F.when(has_burst, median).otherwise(_sum(weekly) / weeks)
+
+    def of_slot(slot: Column) -> Column:
+        return F.transform("weeks", lambda week: F.zeroifnull(F.get(week[counts], slot)))
+
+    return F.transform(F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), of_slot), typical)
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def _histogram(slot: Column, slots: int) -> Column:

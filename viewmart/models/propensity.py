@@ -74,13 +74,12 @@ def labelled_views(archive: DataFrame) -> DataFrame:
 
 
 def fit(labelled: DataFrame) -> CartModel:
-    """Fit the model to labelled views, less their redeliveries. Without any it says one half."""
+    """Fit the model to labelled views, repeats included. Without any it says one half."""
     names = list(_signals())
-    examples = labelled.drop("archive_id").distinct()
     views = F.count("*") + 2 * _PRIOR_VIEWS
     rate = (F.count_if("carted") + _PRIOR_VIEWS) / views
     cells, seen = materialize_observing(
-        examples.groupBy(*names).agg(views.alias("views"), rate.alias("label")),
+        labelled.groupBy(*names).agg(views.alias("views"), rate.alias("label")),
         views=F.sum("views"),
     )
     if not seen["views"]:

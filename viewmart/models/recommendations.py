@@ -1,14 +1,18 @@
 """Item-to-item recommendations, filled up with popular products.
 
-A product's score for a device is the share of all devices that viewed it. To that comes, for each
-viewed product of which it is a nearest neighbour, the share of that product's devices that moved
-between the two. The best scores of the whole catalogue are therefore found among the neighbours and
-the most popular unseen products, and the work is a small multiple of the views.
+The chance that a viewer of one product moves to another is estimated from the devices that did,
+pulled towards the other's popularity where the first has few viewers. A product's score for a
+device is the greatest such chance from any product that the device viewed.
+
+With a maximum, a device that viewed n products needs only the best n + 10 links of each, and the
+n + 10 most popular products: whatever ranks lower is beaten by ten products that are new to it. So
+the lists equal those from scoring the whole catalogue, and no bestseller multiplies its viewers by
+all its links.
 """
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.catalog import job
@@ -18,46 +22,56 @@ from viewmart.operators.ranking import top_per_key
 from viewmart.operators.skew import materialize_with_hot_keys, salted_join
 from viewmart.operators.timeline import co_viewed_products, device_views
 from viewmart.sources.datasets import read_table
-from viewmart.workspace import materialize, materialize_observing
+from viewmart.workspace import materialize
 
 DEFAULT_TRAIN_UNTIL = datetime(2024, 1, 29, tzinfo=UTC)
 
-# The k of this k-nearest-neighbours model: how many related products it learns for each product.
-NEIGHBOURS = 20
+# A product's viewers count as if this many more had gone on to products by popularity alone.
+PRIOR_DEVICES = 5
 
-# Added to a product's devices, so that one chance co-view of a rare product is weak evidence.
-_PRIOR_DEVICES = 5
 _PLACES_PER_ROW = 1_024
+_FIRST_TIER_BITS = 4
 
 
-def recommend(views: DataFrame, wanted: int = 10, neighbours: int = NEIGHBOURS) -> DataFrame:
+def recommend(views: DataFrame, wanted: int = 10) -> DataFrame:
     """For each device in the distinct `views`, the `wanted` best products that are new to it."""
     viewed, bestsellers, _ = materialize_with_hot_keys(
         views.select("device_id", "product_id").distinct(), ["product_id"]
     )
-    devices, seen = materialize_observing(viewed.groupBy("device_id").count(), devices=F.count("*"))
-    products = _by_popularity(viewed, seen["devices"])
-
-    related = _related_products(views, products, neighbours)
-    suggested = salted_join(viewed, related, ["product_id"], hot=bestsellers).select(
-        "device_id", F.col("other_product_id").alias("product_id"), "popularity", "affinity"
+    products = _by_popularity(viewed, viewed.select("device_id").distinct().count())
+    devices = materialize(
+        salted_join(viewed, products, ["product_id"], hot=bestsellers)
+        .groupBy("device_id")
+        .agg(F.count("*").alias("count"), F.min("audience").alias("audience"))
     )
-    popular = salted_join(_places_to_try(devices, wanted), products, ["place"]).select(
-        "device_id", "product_id", "popularity"
+    tiers = F.explode(F.sequence(F.lit(0), _tier(F.col("count") + wanted - 1))).alias("tier")
+    asking = salted_join(viewed, devices, ["device_id"]).select("device_id", "product_id", tiers)
+    asking, hot, _ = materialize_with_hot_keys(asking, ["product_id", "tier"])
+    linked = salted_join(asking, _links(views, products), ["product_id", "tier"], hot=hot).select(
+        "device_id", F.col("other_product_id").alias("product_id"), "score"
     )
+    popular = salted_join(_places_to_try(devices, wanted), products.drop("audience"), ["place"])
     scores = (
-        union_all([suggested, popular, viewed.withColumn("viewed", F.lit(True))])
+        union_all([linked, popular.select("device_id", "product_id", _chance(F.lit(0))), viewed])
         .groupBy("device_id", "product_id")
-        .agg(
-            (F.max("popularity") + F.zeroifnull(F.sum("affinity"))).alias("score"),
-            F.count("viewed").alias("viewed"),
-        )
-        .where(F.col("viewed") == 0)
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("viewed"))
+        .where(~F.col("viewed"))
     )
     best = top_per_key(scores, ["device_id"], [F.desc("score"), "product_id"], wanted)
     return best.select("device_id", "rank", "product_id", "score")
 
 
+def _chance(moved: Column) -> Column:
+    """From a product with an `audience` to one with a `popularity`, if so many devices `moved`."""
+    expected = moved + PRIOR_DEVICES * F.col("popularity")
+    return (expected / (F.col("audience") + PRIOR_DEVICES)).alias("score")
+
+
+def _tier(place: Column) -> Column:
+    """0 for the first 16 places, then one more for each doubling."""
+    return F.greatest(F.length(F.bin(place)) - _FIRST_TIER_BITS, F.lit(0))
+
+
 def _by_popularity(viewed: DataFrame, all_devices: int) -> DataFrame:
     """Each product's `audience`, that as a share of all devices, and its `place` from 0."""
     order = [F.desc("audience"), "product_id"]
@@ -67,21 +81,17 @@ def _by_popularity(viewed: DataFrame, all_devices: int) -> DataFrame:
     return materialize(placed.select("product_id", "audience", popularity, "place"))
 
 
-def _related_products(views: DataFrame, products: DataFrame, neighbours: int) -> DataFrame:
-    """The model: each product's nearest others, with their affinity to it and their popularity."""
-    order = [F.desc("devices"), "other_product_id"]
-    nearest, hubs, _ = materialize_with_hot_keys(
-        top_per_key(co_viewed_products(views), ["product_id"], order, neighbours),
-        ["other_product_id"],
-    )
+def _links(views: DataFrame, products: DataFrame) -> DataFrame:
+    """The model: all links of each product, with their scores and the tiers of their places."""
+    links, hubs, _ = materialize_with_hot_keys(co_viewed_products(views), ["product_id"])
     others = products.select(F.col("product_id").alias("other_product_id"), "popularity")
-    # A decimal sums to the same value in any order, which keeps ties, and so ranks, repeatable.
-    affinity = (F.col("devices") / (F.col("audience") + _PRIOR_DEVICES)).cast("decimal(8,7)")
-    return (
-        salted_join(nearest, others, ["other_product_id"], hot=hubs)
-        .join(products.select("product_id", "audience"), "product_id")
-        .select("product_id", "other_product_id", "popularity", affinity.alias("affinity"))
-    )
+    links = salted_join(links, others, ["other_product_id"], hot=hubs)
+    links = salted_join(links, products.select("product_id", "audience"), ["product_id"], hot=hubs)
+    scored = links.select("product_id", "other_product_id", _chance(F.col("devices")))
+    order = [F.desc("score"), "other_product_id"]
+    blocks = with_even_blocks(scored, ["product_id", *order])
+    placed = sums_before(blocks, ["product_id"], order, place=F.lit(1))
+    return placed.select(*scored.columns, _tier(F.col("place")).alias("tier"))
 
 
 def _places_to_try(devices: DataFrame, wanted: int) -> DataFrame:
@@ -93,7 +103,7 @@ def _places_to_try(devices: DataFrame, wanted: int) -> DataFrame:
     piece = F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last))
     return devices.withColumn(
         "first", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_ROW)))
-    ).select("device_id", F.explode(piece).alias("place"))
+    ).select("device_id", "audience", F.explode(piece).alias("place"))
 
 
 @job
