@@ -106,6 +106,12 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
             for hour in range(20)
         ],
         agent_rules=AGENT_RULES,
+        erasure_requests=[
+            {"request_id": number, "device_id": device, "email_address": address}
+            for number, (device, address) in enumerate(
+                [("d", " "), ("", " ANN@example.com"), (None, "É@example.com")]
+            )
+        ],
     )
 
 

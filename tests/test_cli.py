@@ -7,10 +7,11 @@ from unittest.mock import Mock
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.tables import view
+from tests.support.tables import frame, view
 from viewmart import settings
 from viewmart.cli import main
-from viewmart.schemas import FACT_TABLE
+from viewmart.plans.exports import export_table
+from viewmart.schemas import ERASURE_FIELDS, FACT_TABLE
 from viewmart.sinks.warehouse import FolderWarehouse
 from viewmart.streaming.devices import recently_viewed_table
 from viewmart.streaming.products import unknown_products_table
@@ -41,6 +42,8 @@ def test_load_maintain_and_report(spark, output, capsys):
 
     for command in ("compact", "repair", "relabel"):
         main([command, FOLDERS])
+    assert warehouse.read(FACT_TABLE).count() == 3
+    main(["compact", FOLDERS, "--drop-repeats"])
     main(["export", FOLDERS, str(output / "wide")])
     exported = spark.read.parquet(str(output / "wide"))
     assert_rows(exported.select("_id", "browser"), [("a", "curl"), ("b", "curl")])
@@ -55,6 +58,42 @@ def test_load_maintain_and_report(spark, output, capsys):
     assert set(capsys.readouterr().out.splitlines()) == on_disk
 
 
+def test_a_loaded_folder_that_gains_files_is_refused_loudly(output):
+    (output / "dumps").mkdir()
+    (output / "dumps" / "1.jsonl").write_text(json.dumps(view("a")))
+    main(["load-dump", FOLDERS, str(output / "dumps")])
+    (output / "dumps" / "2.jsonl").write_text(json.dumps(view("b")))
+    with pytest.raises(ValueError, match="has changed since it was loaded"):
+        main(["load-dump", FOLDERS, str(output / "dumps")])
+
+
+def test_export_and_erase(spark, output, capsys):
+    main(["load", FOLDERS, "--once", "--preview"])
+    main(["export-new", FOLDERS, str(output / "export"), "--settle-hours", "0"])
+    assert export_table(spark, str(output / "export")).read().count() == 2
+    frame(spark, ERASURE_FIELDS, [{"device_id": "d"}]).write.parquet(str(output / "requests"))
+    capsys.readouterr()
+    main(["erase", FOLDERS, str(output / "requests"), str(output / "report")])
+    assert FolderWarehouse(spark, str(output / "warehouse")).read(FACT_TABLE).isEmpty()
+    left = {f"file:{folder}" for folder in output.glob("warehouse/fact_views/write=*")}
+    assert set(capsys.readouterr().out.splitlines()) == left != set()
+
+
+def test_the_console_must_be_asked_for_and_then_shows_everything(spark, output, log):
+    with pytest.raises(SystemExit):
+        main(["tap", FOLDERS, "--once"])
+    log.add(*(view(f"number {number}") for number in range(30)))
+    java, printed = spark._jvm.java, spark._jvm.java.io.ByteArrayOutputStream()
+    console = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    terminal = console.out()
+    console.setOutDirect(java.io.PrintStream(printed, True))
+    try:
+        main(["tap", FOLDERS, "--once", "--console"])
+    finally:
+        console.setOutDirect(terminal)
+    assert LONG_URL in printed.toString() and printed.toString().count("number ") == 30
+
+
 def test_the_warehouse_can_be_rebuilt_from_the_archived_stream(spark, output):
     main(["archive", FOLDERS, str(output / "archive"), "--once"])
     for _ in range(2):

@@ -65,8 +65,7 @@ def find_rejected(messages: DataFrame, quarantine: StreamSink) -> DataFrame:
     The unreadable ones are also written to `quarantine`, with their original bytes.
     """
     judged = materialize(_judge_each(messages))
-    unreadable = judged.where(F.col("reason").isin(*QUARANTINED_REASONS))
-    quarantine.write(unreadable.select("topic", *LOG_ORDER, "reason", "value"))
+    quarantine.write(_unreadable(judged))
 
     views = judged.where(F.col("reason").isNull())
     first_views = dedup_by_key(views, ["_id"], LOG_ORDER)
@@ -78,6 +77,16 @@ def find_rejected(messages: DataFrame, quarantine: StreamSink) -> DataFrame:
     )
 
 
+def unreadable_messages(messages: DataFrame) -> DataFrame:
+    """The place, reason and original bytes of the messages that point to a broken producer."""
+    return _unreadable(_judge_each(messages))
+
+
+def _unreadable(judged: DataFrame) -> DataFrame:
+    faulty = judged.where(F.col("reason").isin(*QUARANTINED_REASONS))
+    return faulty.select("topic", *LOG_ORDER, "reason", "value")
+
+
 def _judge_each(messages: DataFrame) -> DataFrame:
     """The reason that a message has by itself, null for a product view."""
     event = F.col("event")

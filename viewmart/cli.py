@@ -5,21 +5,21 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from viewmart.catalog import all_jobs
+from viewmart.functions.times import utc_date
 from viewmart.operators.counts import row_counts
 from viewmart.operators.events import decode_events
-from viewmart.plans import derived, facts, loads, maintenance
+from viewmart.plans import derived, erasure, exports, facts, loads, maintenance
 from viewmart.settings import Settings, SettingsError, rules_at
 from viewmart.sinks.streams import console_sink, folder_sink
-from viewmart.sinks.versions import BatchId
 from viewmart.sinks.warehouse import FolderWarehouse
 from viewmart.sources.topic import read_dump
 from viewmart.streaming import dedup, devices, products
-from viewmart.streaming.loader import start_loader
+from viewmart.streaming.loader import log_preview, start_loader
 from viewmart.streaming.relay import start_relay
 from viewmart.streaming.runner import Schedule, await_query, start_appending
 from viewmart.streaming.taps import raw_payloads, start_archiver
@@ -34,9 +34,15 @@ _UPDATED_TABLES = {
     "trending": (products.trending_table, products.start_trending),
     "sessions": (devices.sessions_table, devices.start_sessions),
     "recently-viewed": (devices.recently_viewed_table, devices.start_recently_viewed),
+    "view-to-cart": (devices.CartMatches, devices.start_cart_matches),
 }
 
-_OTHER_LIVE_TABLES = ("unknown-products", "unique-views", "view-to-cart")
+_OTHER_LIVE_TABLES = ("unknown-products", "unique-views", "recent-views")
+
+_KEYED_LIVE_TABLES = {
+    **{name: opened for name, (opened, _) in _UPDATED_TABLES.items() if name != "view-to-cart"},
+    "unknown-products": products.unknown_products_table,
+}
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -48,6 +54,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
         settings.agent_rules(spark),
         settings.schedule("load", args.once),
         args.remember_ids,
+        settings.event_schema(),
+        log_preview if args.preview else None,
     )
     await_query(query)
 
@@ -79,11 +87,10 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     messages = args.settings.source(spark)
     schedule = args.settings.schedule(args.table, args.once)
     if args.table == "unique-views":
-        views = dedup.unique_views(messages, args.lateness)
-        query = start_appending(views, folder_sink(args.output), schedule)
-    elif args.table == "view-to-cart":
-        matches = devices.view_cart_matches(messages)
-        query = start_appending(matches, folder_sink(args.output), schedule)
+        query = start_appending(dedup.unique_views(messages), folder_sink(args.output), schedule)
+    elif args.table == "recent-views":
+        table = dedup.recent_views_table(spark, args.output)
+        query = dedup.start_recent_views(messages, table, schedule, args.lateness_hours)
     elif args.table == "unknown-products":
         known = materialize(args.settings.warehouse(spark).read("dim_product"))
         table = products.unknown_products_table(spark, args.output)
@@ -102,14 +109,41 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_dump(spark: SparkSession, args: Namespace) -> None:
-    """Load JSON-lines files into the warehouse, unless that path has been loaded before."""
+    """Load JSON-lines files into the warehouse, unless they have been loaded before."""
     warehouse, rules = args.settings.warehouse(spark), args.settings.agent_rules(spark)
-    loads.load_dump(read_dump(spark, args.input), warehouse, rules, BatchId(args.input, 0))
+    batch = loads.batch_of_files(spark, args.input, warehouse)
+    loads.load_dump(read_dump(spark, args.input), warehouse, rules, batch)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the facts by day and without repeats. The loader may keep running."""
-    facts.compact(args.settings.folder_warehouse(spark).facts)
+    """Sort new facts into days and fold the dimensions' changes. The loader may keep running."""
+    warehouse = args.settings.folder_warehouse(spark)
+    if args.drop_repeats:
+        facts.compact(warehouse.facts)
+    else:
+        warehouse.facts.sort_into_dates(utc_date())
+    for dimension in warehouse.dimensions.values():
+        dimension.compact()
+
+
+def compact_live(spark: SparkSession, args: Namespace) -> None:
+    """Fold a live table's changes into one folder. Its stream may keep running."""
+    _KEYED_LIVE_TABLES[args.table](spark, args.folder).compact()
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Delete the facts of visitors who ask for it, and list the old folders left to remove."""
+    table = args.settings.folder_warehouse(spark).facts
+    erasure.erase_visitors(table, spark.read.parquet(args.requests), args.report)
+    for folder in table.unused_folders():
+        print(folder)
+
+
+def export_new(spark: SparkSession, args: Namespace) -> None:
+    """Copy the facts that were loaded since the last export into daily folders."""
+    export = exports.export_table(spark, args.output)
+    until = datetime.now(UTC) - args.settle_hours
+    exports.export_new_facts(args.settings.warehouse(spark), export, until)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -183,24 +217,44 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--once", action="store_true", help="stop when caught up")
         return options
 
-    add(load, streams=True).add_argument(
-        "--remember-ids", action="store_true", help="store each _id once, not once per batch"
-    )
+    either = add(load, streams=True).add_mutually_exclusive_group()
+    either.add_argument("--remember-ids", action="store_true", help="store each _id once ever")
+    either.add_argument("--preview", action="store_true", help="log five messages of each batch")
     add(relay, streams=True)
     options = add(tap, streams=True)
     options.add_argument("--raw", action="store_true", help="do not parse the payloads")
-    options.add_argument("--output", help="new folder to write to instead of the console")
+    either = options.add_mutually_exclusive_group(required=True)
+    either.add_argument("--output", help="new folder to write to")
+    either.add_argument("--console", action="store_true", help="print all; for a quiet topic only")
     add(archive, streams=True).add_argument("output", help="folder of the archive")
     options = add(follow, streams=True)
     options.add_argument("table", choices=[*_UPDATED_TABLES, *_OTHER_LIVE_TABLES])
     options.add_argument("output", help="folder of the table")
-    options.add_argument("--lateness", help='for unique-views: forget ids after, say, "5 days"')
+    options.add_argument(
+        "--lateness-hours",
+        type=_hours,
+        default=dedup.DEFAULT_LATENESS,
+        help="for recent-views: when ids are forgotten",
+    )
     options = add(backfill, settings=False)
     options.add_argument("input", help="Parquet files of decoded events")
     options.add_argument("output", help="folder of the warehouse")
     options.add_argument("--agent-rules", help="Parquet table to use for the built-in rules")
     add(load_dump).add_argument("input", help="file or folder of JSON lines")
-    add(compact)
+    add(compact).add_argument(
+        "--drop-repeats", action="store_true", help="rewrite all facts, keeping each _id once"
+    )
+    options = add(compact_live, settings=False)
+    options.add_argument("table", choices=_KEYED_LIVE_TABLES)
+    options.add_argument("folder", help="folder of the table")
+    options = add(erase)
+    options.add_argument("requests", help="Parquet table of the requests")
+    options.add_argument("report", help="new folder for the number of facts of each request")
+    options = add(export_new)
+    options.add_argument("output", help="folder of the export")
+    options.add_argument(
+        "--settle-hours", type=_hours, default="1", help="longest time that a load may take"
+    )
     add(repair)
     add(relabel)
     add(expire).add_argument("--before", required=True, type=_instant, help="ISO load time, UTC")
@@ -225,6 +279,10 @@ def _settings(path: str) -> Settings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

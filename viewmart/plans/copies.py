@@ -2,22 +2,25 @@
 
 from pyspark.sql import SparkSession
 
+from viewmart.schemas import Fields
 from viewmart.sinks.warehouse import FolderWarehouse
 from viewmart.sources.datasets import STORED_NAMES, table_path
 from viewmart.workspace import output_folder
 
 
-def empty_warehouse(spark: SparkSession) -> FolderWarehouse:
+def empty_warehouse(spark: SparkSession, added_fields: Fields | None = None) -> FolderWarehouse:
     """A new warehouse in the session's shared folder."""
-    return FolderWarehouse(spark, output_folder(spark, "warehouse"))
+    return FolderWarehouse(spark, output_folder(spark, "warehouse"), added_fields)
 
 
-def copy_of_stored(spark: SparkSession, data_dir: str, *names: str) -> FolderWarehouse:
+def copy_of_stored(
+    spark: SparkSession, data_dir: str, *names: str, added_fields: Fields | None = None
+) -> FolderWarehouse:
     """A new warehouse that starts with the stored rows of the named tables, or of all five.
 
     The copy shares the stored files until it changes them, so it costs nothing at any size.
     """
-    warehouse = empty_warehouse(spark)
+    warehouse = empty_warehouse(spark, added_fields)
     for name in names or STORED_NAMES:
         warehouse.tables[name].adopt(table_path(data_dir, STORED_NAMES[name]))
     return warehouse

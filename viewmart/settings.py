@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.functions.agent_families import BUILT_IN_RULES
 from viewmart.functions.agents import AgentRules
+from viewmart.schemas import EVENT_FIELDS, EventSchema
 from viewmart.sinks.database import DatabaseWarehouse
 from viewmart.sinks.streams import StreamSink, folder_sink, kafka_sink
 from viewmart.sinks.warehouse import FolderWarehouse, Warehouse
@@ -58,7 +59,15 @@ class Settings:
         options = self._section("warehouse")
         if "path" not in options:
             raise SettingsError("This command needs the path of a folder in [warehouse].")
-        return FolderWarehouse(spark, options["path"])
+        return FolderWarehouse(spark, options["path"], self.event_schema().added_fields)
+
+    def event_schema(self) -> EventSchema:
+        """The standard events, with the typed `[added_fields]` that facts are to keep as well."""
+        added = self._values.get("added_fields", {})
+        try:
+            return EventSchema({**EVENT_FIELDS, **added}, tuple(added))
+        except ValueError as error:
+            raise SettingsError(f"In [added_fields]: {error}") from error
 
     def relay_target(self) -> StreamSink:
         """The sink of `[relay]`: options of the Kafka sink, or the `path` of a folder."""
