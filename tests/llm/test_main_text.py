@@ -30,7 +30,12 @@ LAYOUTS = [
     f"<form><p>Get our letter each week.</p><input></form>",
     f"<div>{MENU}</div><div>{STORY}</div><div><h3>2 comments</h3><div><p>{OPINION}</p></div></div>"
     "<div>&copy; The Daily</div>",
-    f"<table><tr><td>{MENU}<td>{STORY}</table>",
+    f"<table><tr><td>{MENU}<td>{STORY}<tr><td>&copy; The Daily</table>",
+    f'<div class="sidebar-left"><nav>{MENU}</nav><div class="ad-free comments-open">{STORY}</div>'
+    f'<div class="sidebar"><p>{OPINION}</p></div></div>',
+    f"<article>{STORY}</article><section>"
+    + f'<article><h3><a href="/b">Thaw</a></h3><p>{OPINION}</p></article>' * 2,
+    f"<form><div>{MENU}</div><div>{STORY}</div></form>",
     STORY,
 ]
 

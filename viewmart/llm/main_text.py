@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from viewmart.llm import crf
 from viewmart.llm.batches import text_runs
 from viewmart.llm.corpus import read_corpus
-from viewmart.llm.page_blocks import Block, block_features, leaf_blocks
+from viewmart.llm.page_blocks import Block, leaf_blocks
 from viewmart.llm.page_examples import labelled_pages
+from viewmart.llm.page_features import block_features
 
-MAX_TRAINING_PAGES = 1_000
+MAX_TRAINING_PAGES = 1_500
 
 _TRAINING_STEPS = 80
-_WEIGHT_DECAY = 0.3
+_WEIGHT_DECAY = 1.0
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
-"""Cut a web page into its leaf blocks of text, and describe each for the main-text model."""
+"""Cut a web page into its leaf blocks of text, each with what its ancestors say about it."""
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -23,7 +23,7 @@ _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dd", "dt"),
 # Blocks that structure a text rather than a page.
 _TEXTUAL = set(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody "
-    "td tfoot th thead tr ul".split()
+    "tfoot th thead tr ul".split()
 )
 
 # Tags, and words of class, id and role attributes, by the part of a page that they suggest.
@@ -41,8 +41,9 @@ CUE_WORDS = {
     "extra": "share sharing social tags byline meta hidden",
 }
 _CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
-_INVITING = {"article", "main"}
+INVITING = {"article", "main"}
 
+_BETWEEN_LINKS = " \t\r\n\xa0|·•›»>/-,"
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))"""
     r"""|<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?"""
@@ -52,25 +53,25 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
-_STOCK_WORDS = re.compile(
-    r"©|copyright|rights reserved|cookie|privacy|subscribe|newsletter|sign (?:in|up)|log in"
-    r"|advertisement|sponsored|share|read more|related|comment|repl[yi]|says:|wrote:"
-)
-_DISCUSSION = re.compile(r"(?:\d+ |reader |leave a )?(?:comments?|repl(?:y|ies)|responses?)\W*\d*\W*")
 
 
 @dataclass(slots=True, eq=False)
-class _Element:
-    """An open element, with all that it inherits, so that depth costs nothing."""
+class Element:
+    """An element with all that it inherits, so that depth costs nothing.
+
+    `block` is the nearest block around it, `container` the nearest that is a part of the page rather
+    than of a text, and `outer` the container around that. Each may be the element itself.
+    """
 
     tag: str
+    classes: str = ""
     ancestors: frozenset[str] = frozenset()
     cues: tuple[str, ...] = ()
     is_link: bool = False
     is_unread: bool = False
-    block: "_Element | None" = None
-    container: "_Element | None" = None
-    outer: "_Element | None" = None
+    block: "Element | None" = None
+    container: "Element | None" = None
+    outer: "Element | None" = None
 
 
 class Block(NamedTuple):
@@ -78,25 +79,25 @@ class Block(NamedTuple):
 
     text: str
     link_share: float
-    element: _Element
+    element: Element
 
 
 class _Reader:
     """Follows the open elements of a page that may be cut off or wrongly nested."""
 
     def __init__(self) -> None:
-        root = _Element("html")
+        root = Element("html")
         root.block = root.container = root.outer = root
         self.blocks: list[Block] = []
         self._open, self._depths = [root], defaultdict(list)
-        self._parts, self._link_chars, self._holder = [], 0, None
+        self._parts, self._chars, self._holder = [], [0, 0], None
 
     def text(self, text: str) -> None:
         element = self._open[-1]
         if text and not element.is_unread:
             text = unescape(_HUGE_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text
             self._parts.append(text)
-            self._link_chars += element.is_link * len(text.strip())
+            self._chars[element.is_link] += len(text.strip(_BETWEEN_LINKS))
             if self._holder is None and text.strip():
                 self._holder = element
             elif self._holder is not None and element.cues != self._holder.cues and text.strip():
@@ -127,41 +128,40 @@ class _Reader:
     def flush(self) -> None:
         if self._holder:
             text = " ".join("".join(self._parts).split())
-            self.blocks.append(Block(text, min(self._link_chars / len(text), 1), self._holder))
-        self._parts, self._link_chars, self._holder = [], 0, None
+            plain, linked = self._chars
+            self.blocks.append(Block(text, linked / max(plain + linked, 1), self._holder))
+        self._parts, self._chars, self._holder = [], [0, 0], None
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
-    own, is_hidden = _cues_of(tag, attributes) if len(attributes) > 200 else _known(tag, attributes)
+def _child(parent: Element, tag: str, attributes: str) -> Element:
+    classes, own, is_hidden = (_declared if len(attributes) > 200 else _known)(tag, attributes)
     cues = (*(cue for cue in parent.cues if cue not in own), *own) if own else parent.cues
     is_link = parent.is_link or tag == "a" and "href" in attributes.lower()
     is_unread = parent.is_unread or is_hidden or tag in _UNREAD
-    child = _Element(tag, parent.ancestors, cues, is_link, is_unread)
+    child = Element(tag, classes, parent.ancestors, cues, is_link, is_unread)
     child.block, child.container, child.outer = parent.block, parent.container, parent.outer
     if tag in _BLOCKS:
         child.block, child.ancestors = child, parent.ancestors | {tag}
         if tag not in _TEXTUAL:
             child.container, child.outer = child, parent.container
-        elif parent.block.tag == "td":
-            child.container, child.outer = parent.block, parent.container
     return child
 
 
-def _cues_of(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
-    """What an element says it is, and whether it is hidden. A warning outweighs an invitation."""
+def _declared(tag: str, attributes: str) -> tuple[str, tuple[str, ...], bool]:
+    """An element's classes, its cues and whether it is hidden. Warnings outweigh invitations."""
+    if tag in ("html", "body"):
+        return "", (), False
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     # Names such as has-sidebar or tag-cookies describe the page rather than the element.
     names = re.sub(r"\b(?:has|with|no|tag|category)-[\w-]+", "", names)
     words = [tag, *map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names))]
     cues = {_CUES[word] for word in words if word in _CUES}
-    if tag in ("html", "body"):
-        return (), False
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return tuple(sorted(cues - _INVITING or cues, reverse=True)), is_hidden
+    return values.get("class", ""), tuple(sorted(cues - INVITING or cues, reverse=True)), is_hidden
 
 
-_known = lru_cache(1 << 14)(_cues_of)
+_known = lru_cache(1 << 14)(_declared)
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -180,54 +180,3 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.text(html[at:])
     reader.flush()
     return reader.blocks
-
-
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """For each block, the names of what is true of its ancestors, its text and its place."""
-    plain = [block for block in blocks if _INVITING.issuperset(block.element.cues)]
-    marked = [block for block in plain if "article" in block.element.cues]
-    marked = marked or [block for block in plain if block.element.cues]
-    headline = next((b.element for b in marked + plain if b.element.block.tag == "h1"), None)
-    prose: Counter = Counter()
-    for text, link_share, element in marked or plain or blocks:
-        prose[element.container] += len(text) * (1 - link_share)
-    densest = max(prose, key=prose.get, default=None)
-    page = min(marked[0].element.cues) if marked else "plain" if plain else "wrapped"
-
-    features, is_past_headline, is_discussion = [], False, False
-    for text, link_share, element in blocks:
-        lowered, cues = text[:200].lower(), element.cues
-        is_past_headline |= element is headline
-        is_discussion |= not link_share and is_past_headline and bool(_DISCUSSION.fullmatch(lowered))
-        length, links = min(len(text).bit_length(), 9), round(4 * link_share)
-        place = f"{_relation(element, densest)} {_relation(element, headline and headline.container)}"
-        standing = min(cues, default="plain") if _INVITING.issuperset(cues) else "warned"
-        features.append(
-            [
-                *(f"in {tag}" for tag in element.ancestors),
-                *(f"cue {cue}" for cue in cues),
-                f"tag {element.block.tag}",
-                f"nearest {cues[-1:]}",
-                f"nearest two {cues[-2:]} {element.block.tag == 'h1'}",
-                f"{standing} on {page} page",
-                f"{standing} place {place}",
-                f"{standing} links {links}",
-                f"{standing} length {length}",
-                f"{standing} sentence {text[-1] in '.!?'}",
-                f"{standing} stock words {length < 8 and bool(_STOCK_WORDS.search(lowered))}",
-                f"{standing} past headline {is_past_headline if headline else None}",
-                f"{standing} bare {element.block is element.container}",
-                f"discussion {is_discussion}",
-            ]
-        )
-    return features
-
-
-def _relation(element: _Element, container: _Element | None) -> str:
-    if container is None:
-        return "none"
-    if element.container is container:
-        return "in"
-    if element.outer is container or container.outer is element.container:
-        return "nested"
-    return "beside" if element.outer is container.outer else "away"

@@ -4,6 +4,7 @@ A page names its parts by semantic tags, by class names, by a mixture or not at
 model also learns to tell them by their text and their place.
 """
 
+from itertools import batched
 from random import Random
 
 from viewmart.llm.filler import phrase, sentences, word
@@ -18,6 +19,7 @@ _TAGS = {
     "side": "aside",
     "form": "form",
 }
+_SUBHEADINGS = ("h2", "h3", "h4")
 
 
 def labelled_pages(count: int, seed: int = 0) -> list[tuple[str, list[str]]]:
@@ -29,21 +31,24 @@ def labelled_pages(count: int, seed: int = 0) -> list[tuple[str, list[str]]]:
 class _Page:
     def __init__(self, random: Random):
         self._random, self._main = random, []
-        self._semantic, self._named = random.choice(((1, 1), (1, 0.5), (0, 1), (0.5, 0.7), (0, 0)))
+        self._semantic, self._named = random.choice(((1, 1), (1, 0.5), (0, 1), (0.5, 0.7), (0, 0), (0, 0)))
+        self._is_flat = not self._named and self._chance(0.25)
 
     def build(self) -> tuple[str, list[str]]:
         story = self._article() if self._chance(0.95) else ""
         if story:
             story = self._some(0.1, "menu", "advert") + story + self._some(0.25, "side", "comment")
+            story += self._teasers() if self._chance(0.15) else ""
         else:
             self._named = 1
         columns = [self._part("main", story) if self._chance(0.5) else story, self._some(0.5, "side")]
         self._random.shuffle(columns)
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         top = self._some(0.6, "notice", "header", "menu", "advert")
-        body = top + "".join(columns) + self._some(0.2, "advert", "form", "notice")
-        body += self._some(0.9, "footer")
+        bottom = self._some(0.2, "advert", "form", "notice") + self._some(0.9, "footer")
+        if self._chance(0.12):
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
+        else:
+            body = top + "".join(columns) + bottom
         if story and self._chance(0.4):
             wrappers = ["div", "div", 'div id="content"', "form", 'div class="sidebar-layout"']
             wrapper = self._random.choice(wrappers)
@@ -57,13 +62,22 @@ class _Page:
         if cue in _TAGS and self._chance(self._semantic):
             return f"<{_TAGS[cue]}>{content}</{_TAGS[cue]}>"
         tag = self._random.choice(("div", "div", "div", "section"))
-        name = self._random.choice(CUE_WORDS[cue].split())
-        return f'<{tag} class="{name if is_named or self._chance(self._named) else "x"}">{content}</{tag}>'
+        if is_named or self._chance(self._named):
+            name = self._random.choice(CUE_WORDS[cue].split())
+        elif self._is_flat and cue in ("menu", "article", "footer"):
+            return content
+        else:
+            name = self._random.choice((f"x{self._random.randrange(999)}",) * 3 + ("",))
+        return f'<{tag} class="{name}">{content}</{tag}>' if name else f"<div>{content}</div>"
 
     def _some(self, probability: float, *cues: str, is_named: bool = False) -> str:
         chosen = (cue for cue in cues if self._chance(probability))
         return "".join(self._part(cue, self._boilerplate(cue), is_named) for cue in chosen)
 
+    def _heading(self, text: str) -> str:
+        tag = self._random.choice(_SUBHEADINGS)
+        return f"<{tag}>{text}</{tag}>"
+
     def _links(self, most_words: int) -> str:
         count = self._random.randint(2, 7)
         links = [f'<a href="/">{phrase(self._random, 1, most_words)}</a>' for _ in range(count)]
@@ -71,15 +85,21 @@ class _Page:
 
     def _boilerplate(self, cue: str) -> str:
         random = self._random
-        prose, title = sentences(random, 3), phrase(random, 1, 3)
+        prose, title = sentences(random, random.choice((1, 3))), phrase(random, 1, 3)
         if cue == "comment":
             heading = random.choice(("Comments", "3 replies", "Leave a comment", title))
-            return f"<h3>{heading}</h3>" + "".join(self._comment() for _ in range(random.randint(1, 6)))
+            return self._heading(heading) + "".join(self._comment() for _ in range(random.randint(1, 6)))
         choices = {
             "menu": [self._links(2)],
             "header": [f"<h1>{title}</h1>", f"<h1>{title}</h1><p>{prose}</p>", title + self._links(2)],
-            "footer": [f"&copy; {title} {prose}", f"<p>{prose}</p>{self._links(2)}"],
-            "side": [f"<h3>{title}</h3>{self._links(8)}", f"<h3>{title}</h3><p>{prose}</p>"],
+            "footer": [
+                f"&copy; {title} {prose}",
+                f"<p>&copy; {title}</p>",
+                f'<p>&copy; {title} <a href="/">{phrase(random, 1, 2)}</a></p>',
+                f"<div>{sentences(random, 1)}</div>",
+                f"<p>{prose}</p>{self._links(2)}",
+            ],
+            "side": [self._heading(title) + rest for rest in (self._links(8), f"<p>{prose}</p>")],
             "notice": [f'We use cookies. {prose} <a href="/">{title}</a>', f"<p>{prose}</p>"],
             "advert": [prose, f"<p>{prose}</p>", f'<a href="/">{prose}</a>', f"Sponsored: {title}"],
             "form": [f"<label>{title}</label><input>", f"<p>Subscribe. {prose}</p><input>"],
@@ -87,6 +107,13 @@ class _Page:
         }
         return random.choice(choices[cue])
 
+    def _teasers(self) -> str:
+        tag, cards = "article" if self._chance(self._semantic) else "div", ""
+        for _ in range(self._random.randint(2, 4)):
+            title, summary = phrase(self._random, 2, 8), sentences(self._random, 2)
+            cards += f'<{tag}><h3><a href="/">{title}</a></h3><p>{summary}</p></{tag}>'
+        return f"<section>{self._heading(phrase(self._random, 1, 3))}{cards}</section>"
+
     def _comment(self) -> str:
         tag = self._random.choice(("div", "div", "li", "article"))
         author = self._random.choice((f"<b>{word(self._random)} says:</b>", ""))
@@ -97,7 +124,9 @@ class _Page:
     def _kept(self, tag: str, text: str) -> str:
         self._main.append(text)
         words = text.split()
-        if tag in ("p", "li") and len(words) > 2 and self._chance(0.25):
+        if tag in ("h1", "h2") and self._chance(0.15):
+            text = f'<a href="/">{text}</a>'
+        elif tag in ("p", "li") and len(words) > 2 and self._chance(0.25):
             end = self._random.randint(1, min(len(words) - 1, 8))
             text = f'<a href="/">{" ".join(words[:end])}</a> {" ".join(words[end:])}'
         return f"<{tag}>{text}</{tag}>"
@@ -105,31 +134,33 @@ class _Page:
     def _passage(self, paragraph_tag: str) -> str:
         random, draw = self._random, self._random.random()
         if draw < 0.1:
-            return self._kept(random.choice(("h2", "h3", "h4")), phrase(random, 1, 6))
+            return self._kept(random.choice(_SUBHEADINGS), phrase(random, 1, 6))
         if draw < 0.2:
             outer, inner = random.choice((("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd")))
             items = (self._kept(inner, phrase(random, 1, 9)) for _ in range(random.randint(2, 5)))
             return f"<{outer}>{''.join(items)}</{outer}>"
         if draw < 0.23:
             return f"<figure><img>{self._kept('figcaption', sentences(random, 1))}</figure>"
-        tag = random.choice(("blockquote", "pre")) if draw < 0.3 else paragraph_tag
+        tag = random.choice(("blockquote", "pre", "li")) if draw < 0.3 else paragraph_tag
         stock = random.choice((" All rights reserved.", " Share it.")) * self._chance(0.05)
         return self._kept(tag, sentences(random, random.choice((1, 3, 8))) + stock)
 
     def _article(self) -> str:
         random = self._random
-        headline = self._kept("h1", phrase(random, 1, 10)) if self._chance(0.85) else ""
-        paragraph_tag = "p" if self._chance(0.85) else "div"
+        heading_tag = random.choice(("h1",) * 6 + ("h2", "div"))
+        headline = self._kept(heading_tag, phrase(random, 1, 10)) if self._chance(0.9) else ""
+        paragraph_tag = "p" if self._chance(0.8) else "div"
         passages = [
             self._passage(paragraph_tag)
             + self._some(0.025, "advert", "side", "form", "notice", "menu", is_named=True)
             for _ in range(random.choice((1, 2, 4, 8, 12)))
         ]
-        if self._chance(0.2):
-            pairs = ("".join(passages[at : at + 2]) for at in range(0, len(passages), 2))
-            passages = [f"<section>{pair}</section>" for pair in pairs]
+        if self._chance(0.3):
+            form = random.choice(("<section>{}</section>", '<div class="y">{}</div>'))
+            groups = batched(passages, random.choice((1, 2, 4)))
+            passages = [form.format("".join(group)) for group in groups]
         text = f"<div>{''.join(passages)}</div>" if self._chance(0.3) else "".join(passages)
         text += self._some(0.15, "extra", "footer", "comment", is_named=True)
-        if self._chance(0.25 * self._semantic):
-            return f"<article><header>{headline}</header>{text}</article>"
+        if self._chance(0.25 * self._named):
+            return self._part("article", self._part("header", headline, True) + text, True)
         return self._part("article", headline + text) if self._chance(0.85) else headline + text
