@@ -56,11 +56,17 @@ def with_findings(docs: DataFrame, key: Column, found: DataFrame, **columns: Col
     """
     key_name = spare_name(docs, "key")
     keyed = docs.withColumn(key_name, key).alias("doc")
-    joined = keyed.join(found.alias("found"), F.col(f"doc.{key_name}") == F.col("found.key"), "left")
+    matches = F.col(f"doc.{key_name}") == F.col("found.key")
+    joined = keyed.join(hashed(found).alias("found"), matches, "left")
     others = (F.col(f"doc.{quoted(name)}") for name in docs.columns if name.lower() not in columns)
     return joined.select(*others, *(column.alias(name) for name, column in columns.items()))
 
 
+def hashed(findings: DataFrame) -> DataFrame:
+    """Mark a narrow table with a row per document at most, so that a join with it sorts no text."""
+    return findings.hint("shuffle_hash")
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the documents' text, keeping `n_chars` true if they have that column."""
     changed = docs.withColumn("text", text)

@@ -14,9 +14,9 @@ from viewmart.llm.batches import binaries_of, bytes_of, text_runs
 
 ID_LISTS = pa.list_(pa.int32())
 
-_RUN_BYTES = 8 << 20
-_ENCODE_BYTES = 128 << 10
-_MEMORY_BYTES = 48 << 20
+_RUN_BYTES = 4 << 20
+_ENCODE_BYTES = 4 << 10
+_MEMORY_BYTES = 40 << 20
 
 
 class SegmentEncoder:
@@ -39,6 +39,7 @@ class SegmentEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
         encoded = [self._encode_run(texts[run]) for run in text_runs(texts, _RUN_BYTES)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([pa.array([], ID_LISTS), *encoded])
 
     def _encode_run(self, texts: pa.Array) -> pa.ListArray:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from viewmart.llm.corpus import read_corpus, row_key, spare_name
+from viewmart.llm.corpus import hashed, read_corpus, row_key, spare_name
 from viewmart.operators.counts import union_all
 from viewmart.operators.graph import connected_components
 from viewmart.operators.skew import materialize_with_hot_keys, salted_join, with_group_aggregates
@@ -177,15 +177,22 @@ def drop_near_duplicates(
     in both, any one stays.
     """
     prints = materialize(_fingerprints(docs, shingle_words))
-    key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
-    leaders = _group_leaders(prints, max_distance, MAX_BUCKET).select(F.col("leader").alias(key))
-    return (
-        docs.withColumn(key, row_key())
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        .where(F.col(copy) == 1)
-        .join(leaders.distinct(), key, "left_semi")
-        .drop(key, copy)
+    leaders = _group_leaders(prints, max_distance, MAX_BUCKET).select(F.col("leader").alias("key"))
+    is_repeated = F.col("count") > 1
+    staying, seen = materialize_observing(
+        prints.groupBy("key").count().join(leaders.distinct(), "key"), repeated=F.count_if(is_repeated)
     )
+    key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
+
+    def rows_of(chosen: Column) -> DataFrame:
+        keys = staying.where(chosen).select(F.col("key").alias(key))
+        return docs.withColumn(key, row_key()).join(hashed(keys), key, "left_semi")
+
+    kept = rows_of(~is_repeated)
+    if seen["repeated"]:
+        number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+        kept = kept.union(rows_of(is_repeated).withColumn(copy, number).where(f"{copy} = 1").drop(copy))
+    return kept.drop(key)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
