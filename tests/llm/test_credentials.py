@@ -13,7 +13,11 @@ from viewmart.llm.spans import span_report
 ACCESS = "AKIA" + "MADEUP0" * 2
 OPAQUE = "madeUp0/madeUp1+madeUp2madeUp3"
 PLAIN_RULES = [
-    (r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    (
+        r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        8,
+    ),
     (r"AKIA[A-Z0-9]+", 0, 16),
     (r"[0-9a-f]+", 0, 32),
 ]

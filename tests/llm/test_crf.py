@@ -14,7 +14,9 @@ def test_paths_and_gradients_equal_those_of_all_paths():
     by_scores, by_transitions = np.zeros((11, 3)), np.zeros((3, 3))
     for rows in filter(len, np.split(np.arange(11), np.cumsum(lengths))):
         paths = list(product(range(3), repeat=len(rows)))
-        odds = np.exp([scores[rows, p].sum() + sum(transitions[s] for s in pairwise(p)) for p in paths])
+        odds = np.exp(
+            [scores[rows, p].sum() + sum(transitions[s] for s in pairwise(p)) for p in paths]
+        )
         best += paths[odds.argmax()]
         for path, weight in [*zip(paths, odds / odds.sum()), (tags[rows], -1)]:
             by_scores[rows, path] += weight

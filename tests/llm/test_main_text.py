@@ -66,7 +66,9 @@ def test_held_out_accuracy_by_words():
     hits = found = due = 0
     for text, blocks in zip(built_in_page_model().main_texts(htmls), wanted):
         got, expected = Counter(text.split()), Counter(" ".join(blocks).split())
-        hits, found, due = hits + (got & expected).total(), found + got.total(), due + expected.total()
+        hits, found, due = hits + (
+            got & expected
+        ).total(), found + got.total(), due + expected.total()
     assert hits > 0.97 * found and hits > 0.97 * due
 
 
@@ -81,14 +83,20 @@ def test_the_sample_pages(spark, corpus_dir):
 
 def test_odd_pages(spark):
     deep = "<article>" + "<div>" * 20_000 + f"<p>{FIRST}" * 5_000
-    cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), (deep, " ".join([FIRST] * 5_000))] * 2
-    pages = with_clashing_columns(frame(spark, "html string, text string", [(h, "old") for h, _ in cases]))
+    cases = [
+        (None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), (deep, " ".join([FIRST] * 5_000))
+    ] * 2
+    pages = with_clashing_columns(
+        frame(spark, "html string, text string", [(h, "old") for h, _ in cases])
+    )
     assert_rows(extract_main_text(pages).select("html", "text"), cases)
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
 def test_training_on_a_table_with_another_idea_of_main_text(spark):
     rows = [(f"<p>Story {n}.</p><footer>Note {n}</footer>", [f"Note {n}"]) for n in range(30)]
-    table = spark.createDataFrame([*rows, (None, []), ("", None)], "html string, main_blocks array<string>")
+    table = spark.createDataFrame(
+        [*rows, (None, []), ("", None)], "html string, main_blocks array<string>"
+    )
     model = main_text.train_page_model(table, max_pages=20)
     assert model.main_texts(["<p>New story.</p><footer>New note</footer>"]) == ["New note"]

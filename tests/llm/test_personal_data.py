@@ -96,7 +96,9 @@ def test_the_tagger_adds_to_the_patterns_and_odd_rows_pass(spark):
 
 
 def test_the_sample_corpus(spark, corpus_dir, sample_rows):
-    report = {row["doc_id"]: row for row in records(personal_data.personal_data_report(spark, corpus_dir))}
+    report = {
+        row["doc_id"]: row for row in records(personal_data.personal_data_report(spark, corpus_dir))
+    }
     assert len(report) == len(sample_rows)
     for doc_id, text in sample_rows:
         spans, row = sorted(plain_spans(text), key=lambda span: span.start), report[doc_id]

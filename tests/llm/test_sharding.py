@@ -29,7 +29,9 @@ def one_by_one(sizes, capacity) -> list[list[int]]:
 def assert_gapless(sharded) -> None:
     places = tuples(sharded.select("shard", "slot"))
     sizes = Counter(shard for shard, _ in places)
-    assert sorted(places) == [(shard, n) for shard in range(len(sizes)) for n in range(sizes[shard])]
+    assert sorted(places) == [
+        (shard, n) for shard in range(len(sizes)) for n in range(sizes[shard])
+    ]
 
 
 @settings(deadline=None, database=None)
@@ -44,7 +46,9 @@ def test_runs_equal_placing_one_by_one(sizes, capacity, bins):
 
 def test_groups_fill_shards_of_a_fixed_capacity(spark, tmp_path):
     random = Random(2)
-    rows = [(n, -1 if n % 3 == 0 else n // 2, random.choice((1, 1, 1, 7, 30))) for n in range(2_400)]
+    rows = [
+        (n, -1 if n % 3 == 0 else n // 2, random.choice((1, 1, 1, 7, 30))) for n in range(2_400)
+    ]
     table = frame(spark, "doc_id bigint, family bigint, bytes bigint", rows)
     sharded = assign_shards(table, F.col("family"), F.col("bytes"), capacity=700)
     write_shards(sharded, str(tmp_path / "shards"))

@@ -59,7 +59,9 @@ def test_links_connect_what_all_near_pairs_do(spark, radius, max_bucket):
     for _ in range(6):
         centre = random.getrandbits(64)
         for _ in range(50):
-            values.add(centre ^ sum(1 << bit for bit in random.sample(range(64), random.randint(1, 5))))
+            values.add(
+                centre ^ sum(1 << bit for bit in random.sample(range(64), random.randint(1, 5)))
+            )
     values = [value - 2**63 for value in values]
     table = frame(spark, "fingerprint bigint", [(value,) for value in values])
     links = tuples(simhash.covering_links(table, radius, max_bucket))

@@ -44,7 +44,9 @@ def test_the_collision_rate_follows_the_weights(spark):
 
 
 def test_whole_texts_and_odd_rows(spark, odd_docs, capsys):
-    texts = [f"{prose(3_000 - n, n)} {prose(n, n + e)}" for n in range(75, 3_000, 75) for e in (1, 2)]
+    texts = [
+        f"{prose(3_000 - n, n)} {prose(n, n + e)}" for n in range(75, 3_000, 75) for e in (1, 2)
+    ]
     docs = odd_docs.unionByName(documents(spark, enumerate(texts, 100)), allowMissingColumns=True)
     signed = sampling.fingerprint_documents(docs)
     assert not runs_python(signed, capsys)

@@ -14,11 +14,13 @@ from viewmart.llm.sentence_pieces import piece_round_trip
 from viewmart.llm.sharding import document_shards
 from viewmart.llm.simhash import simhash_components
 from viewmart.llm.token_files import token_file_index
+from viewmart.llm.weighted_sampling import document_fingerprints
 
 JOBS = (
     page_main_text,
     document_quality,
     simhash_components,
+    document_fingerprints,
     personal_data_report,
     secret_report,
     document_shards,

@@ -44,7 +44,10 @@ class OpenBins:
         """Remove and return the (room, number) of the fullest bin that holds `size`, if any."""
         node, tightest = self._root, None
         while node:
-            node, tightest = (node.left, node.key) if node.key[0] >= size else (node.right, tightest)
+            if node.key[0] >= size:
+                node, tightest = node.left, node.key
+            else:
+                node = node.right
         if tightest:
             below, others = _split(self._root, tightest)
             self._root = _merge(below, _split(others, (tightest[0], tightest[1] + 1))[1])

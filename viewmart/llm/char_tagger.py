@@ -1,10 +1,10 @@
 """A character-level bidirectional LSTM with CRF transitions that marks spans of text.
 
-Tag 0 is outside any span. For the kind numbered k, tag 2k + 1 begins a span and 2k + 2 continues it.
+Tag 0 is outside any span. For kind number k, tag 2k + 1 begins a span and 2k + 2 continues it.
 Arrays hold windows of text along their last axis, so each step of the network serves them all.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from typing import NamedTuple
@@ -60,7 +60,8 @@ class Tagger:
         places, owners, tags = places[tags > 0], owners[is_text][tags > 0], tags[tags > 0]
 
         kinds = (tags - 1) // 2
-        begins = (tags % 2 == 1) | (np.diff(places, prepend=-2) > 1) | (np.diff(kinds, prepend=0) != 0)
+        is_adjacent = np.diff(places, prepend=-2) == 1
+        begins = (tags % 2 == 1) | ~is_adjacent | (np.diff(kinds, prepend=0) != 0)
         firsts, found = np.flatnonzero(begins), [[] for _ in texts]
         for first, length in zip(firsts, np.diff(firsts, append=len(tags)).tolist()):
             start = int(places[first] - starts[owners[first]])
@@ -133,11 +134,13 @@ def _scores(weights: crf.Weights, symbols: np.ndarray, trace: list | None = None
 
 
 def _gradient(weights: crf.Weights, symbols: np.ndarray, tags: np.ndarray) -> crf.Weights:
-    """The gradient of the CRF's loss plus each character's own, which makes most scores decisive."""
+    """The gradient of the CRF's loss plus each character's own, which makes scores decisive."""
     trace, (width, count), hidden = [], symbols.shape, weights["output"].shape[2]
     scores = _scores(weights, symbols, trace).transpose(2, 0, 1).reshape(width * count, -1)
     tags = tags.T.ravel()
-    errors, by_transitions = crf.gradients(scores, np.full(count, width), weights["transitions"], tags)
+    errors, by_transitions = crf.gradients(
+        scores, np.full(count, width), weights["transitions"], tags
+    )
     errors += crf.softmax(scores) - np.eye(scores.shape[1])[tags]
     errors = errors.astype(np.float32).reshape(count, width, -1).transpose(1, 2, 0)
     by_votes = np.stack([errors, errors[::-1]], axis=1)
@@ -162,7 +165,9 @@ def _gradient(weights: crf.Weights, symbols: np.ndarray, tags: np.ndarray) -> cr
     embedded = by_inputs[:width, :, hidden:-1]
     by_symbol = (embedded[:, 0] + embedded[::-1, 1]).swapaxes(0, 1).reshape(_EMBEDDING, -1)
     return {
-        "embedding": np.array([np.bincount(symbols.ravel(), row, len(_SYMBOLS)) for row in by_symbol]),
+        "embedding": np.array(
+            [np.bincount(symbols.ravel(), row, len(_SYMBOLS)) for row in by_symbol]
+        ),
         "gates": (by_gates @ inputs.swapaxes(2, 3)).sum(axis=0),
         "output": (by_votes @ (show * squashed).swapaxes(2, 3)).sum(axis=0),
         "bias": errors.sum(axis=(0, 2)),

@@ -21,7 +21,8 @@ def _rows_by_step(lengths: np.ndarray) -> list[np.ndarray]:
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The tags of each sequence's best path. Ties go to the lower tag."""
-    steps, best, came_from = _rows_by_step(lengths), scores.astype(float), np.zeros(scores.shape, "u1")
+    steps, best = _rows_by_step(lengths), scores.astype(float)
+    came_from = np.zeros(scores.shape, np.uint8)
     for rows in steps:
         paths = best[rows - 1][:, None, :] + transitions.T
         came_from[rows] = paths.argmax(axis=2)

@@ -69,7 +69,9 @@ def fit_page_model(examples: Sequence[tuple[str, Sequence[str]]]) -> PageModel:
 
     def gradient() -> crf.Weights:
         scores = _scores(np.bincount(rows, weights["features"][columns]))
-        errors, by_transitions = crf.gradients(scores, _lengths(pages), weights["transitions"], tags)
+        errors, by_transitions = crf.gradients(
+            scores, _lengths(pages), weights["transitions"], tags
+        )
         by_features = np.bincount(columns, errors[:, 1][rows]) + _WEIGHT_DECAY * weights["features"]
         return {"features": by_features, "transitions": by_transitions}
 
@@ -106,7 +108,9 @@ def extract_main_text(pages: DataFrame, model: PageModel | None = None) -> DataF
     def extracted(htmls: pa.Array) -> pa.Array:
         texts = []
         for run in text_runs(htmls, 1 << 20):
-            group = [(html or b"").decode("utf-8-sig", "replace") for html in htmls[run].to_pylist()]
+            group = [
+                (html or b"").decode("utf-8-sig", "replace") for html in htmls[run].to_pylist()
+            ]
             texts += model.main_texts(group)
         return pa.array(texts, pa.string())
 

@@ -56,7 +56,9 @@ def pack_documents(
         for batch in vocabulary.tokenized(batches):
             yield _cut_to_capacity(batch, capacity, vocabulary.id_type)
 
-    def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         first_sequence = key[0].as_py() << 32
         for pieces in regrouped(batches, token_counts, _MAX_TOKENS_AT_ONCE):
             pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
@@ -151,4 +153,6 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
     pieces = pack_documents(read_corpus(spark, data_dir), word_vocabulary())
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

@@ -22,8 +22,8 @@ _ENDS = {"li": {"li"}, "tr": {"td", "th", "tr"}}
 _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dd", "dt"), {"dd", "dt"})
 # Blocks that structure a text rather than a page.
 _TEXTUAL = set(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody "
-    "tfoot th thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table "
+    "tbody tfoot th thead tr ul".split()
 )
 
 # Tags, and words of class, id and role attributes, by the part of a page that they suggest.
@@ -59,8 +59,8 @@ _HUGE_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 class Element:
     """An element with all that it inherits, so that depth costs nothing.
 
-    `block` is the nearest block around it, `container` the nearest that is a part of the page rather
-    than of a text, and `outer` the container around that. Each may be the element itself.
+    `block` is the nearest block around it, `container` the nearest that is a part of the page
+    rather than of a text, and `outer` the container around that. Each may be the element itself.
     """
 
     tag: str

@@ -19,6 +19,8 @@ _TAGS = {
     "side": "aside",
     "form": "form",
 }
+# For a style of page, the chances that a part has a semantic tag, or else a telling class.
+_STYLES = ((1, 1), (1, 0.5), (0, 1), (0.5, 0.7), (0, 0), (0, 0))
 _SUBHEADINGS = ("h2", "h3", "h4")
 
 
@@ -31,7 +33,7 @@ def labelled_pages(count: int, seed: int = 0) -> list[tuple[str, list[str]]]:
 class _Page:
     def __init__(self, random: Random):
         self._random, self._main = random, []
-        self._semantic, self._named = random.choice(((1, 1), (1, 0.5), (0, 1), (0.5, 0.7), (0, 0), (0, 0)))
+        self._semantic, self._named = random.choice(_STYLES)
         self._is_flat = not self._named and self._chance(0.25)
 
     def build(self) -> tuple[str, list[str]]:
@@ -41,7 +43,9 @@ class _Page:
             story += self._teasers() if self._chance(0.15) else ""
         else:
             self._named = 1
-        columns = [self._part("main", story) if self._chance(0.5) else story, self._some(0.5, "side")]
+        columns = [
+            self._part("main", story) if self._chance(0.5) else story, self._some(0.5, "side")
+        ]
         self._random.shuffle(columns)
         top = self._some(0.6, "notice", "header", "menu", "advert")
         bottom = self._some(0.2, "advert", "form", "notice") + self._some(0.9, "footer")
@@ -88,10 +92,13 @@ class _Page:
         prose, title = sentences(random, random.choice((1, 3))), phrase(random, 1, 3)
         if cue == "comment":
             heading = random.choice(("Comments", "3 replies", "Leave a comment", title))
-            return self._heading(heading) + "".join(self._comment() for _ in range(random.randint(1, 6)))
+            opening = self._heading(heading)
+            return opening + "".join(self._comment() for _ in range(random.randint(1, 6)))
         choices = {
             "menu": [self._links(2)],
-            "header": [f"<h1>{title}</h1>", f"<h1>{title}</h1><p>{prose}</p>", title + self._links(2)],
+            "header": [
+                f"<h1>{title}</h1>", f"<h1>{title}</h1><p>{prose}</p>", title + self._links(2)
+            ],
             "footer": [
                 f"&copy; {title} {prose}",
                 f"<p>&copy; {title}</p>",
@@ -136,7 +143,9 @@ class _Page:
         if draw < 0.1:
             return self._kept(random.choice(_SUBHEADINGS), phrase(random, 1, 6))
         if draw < 0.2:
-            outer, inner = random.choice((("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd")))
+            outer, inner = random.choice(
+                (("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd"))
+            )
             items = (self._kept(inner, phrase(random, 1, 9)) for _ in range(random.randint(2, 5)))
             return f"<{outer}>{''.join(items)}</{outer}>"
         if draw < 0.23:

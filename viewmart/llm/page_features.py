@@ -25,6 +25,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     marked = marked or [block for block in plain if cues[block.element]]
     page = min(cues[marked[0].element]) if marked else "plain" if plain else "wrapped"
     headline = next((b.element for b in marked + plain if b.element.block.tag == "h1"), None)
+    headed = headline and headline.container
     densest, families = _densest(marked or plain or blocks), _families(plain or blocks)
 
     features, is_past_headline, is_discussion = [], False, False
@@ -37,7 +38,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         standing = min(own, default="plain") if INVITING.issuperset(own) else "warned"
         traits = [
             f"on {page} page",
-            f"place {_relation(element, densest)} {_relation(element, headline and headline.container)}",
+            f"place {_relation(element, densest)} {_relation(element, headed)}",
             f"links {round(4 * link_share)}",
             f"length {length}",
             f"sentence {text[-1] in '.!?'}",

@@ -114,10 +114,12 @@ def train_tagger(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS, **optio
     At most `max_rows` rows, chosen by a hash of their text, are brought together for training. Null
     texts and spans that do not lie in their text are ignored. `options` go to `fit_tagger`.
     """
-    is_sound = "s -> s.kind IS NOT NULL AND 0 <= s.start AND s.start < s.end AND s.end <= length(text)"
+    is_sound = "s -> s.kind <> '' AND 0 <= s.start AND s.start < s.end AND s.end <= length(text)"
     usable = labelled.where("text IS NOT NULL").selectExpr("text", f"filter(spans, {is_sound})")
     sample = usable.orderBy(F.xxhash64("text")).take(max_rows)
-    examples = [(text, [Span(s.kind, s.start, s.end) for s in spans or []]) for text, spans in sample]
+    examples = [
+        (text, [Span(s.kind, s.start, s.end) for s in spans or []]) for text, spans in sample
+    ]
     return fit_tagger(examples, **options)
 
 

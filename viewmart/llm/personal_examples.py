@@ -11,7 +11,9 @@ from viewmart.llm.filler import word
 FORMS = {
     "email": ["U@W.D", "U@W9.W.D", "U@W-W.D", "U [at] W [dot] D", "U(at)W.D", "U[at]W[dot]D"],
     "ip": ["N.N.N.N", "N.N.N.N", "H:H:H:H:H:H:H:H", "H:H::H:H", "H:H:H::H"],
-    "card": ["9" * 16, "9" * 15, "9999 9999 9999 9999", "9999-9999-9999-9999", "9999.9999.9999.9999"],
+    "card": [
+        "9" * 16, "9" * 15, "9999 9999 9999 9999", "9999-9999-9999-9999", "9999.9999.9999.9999"
+    ],
     "phone": [
         "+9 (999) 999-9999",
         "+99 99 9999 9999",
@@ -26,9 +28,9 @@ FORMS = {
 }
 # What looks similar and is nobody's: dates, times, amounts, versions, addresses of pages, hashes.
 HARMLESS_FORMS = """
-    9 99 N 9999 99999 9999999 9.9 9.9.9 v9.N.9 99.99 9,999 9,999,999.99 $N.99 99% (9999) [N] 9999-9999
-    9999-99-99 99/99/9999 99.99.9999 99:99 99:99:99 N-N #99999 W99 W_W W-W W.W @W W.D www.W.D (W)
-    https://W.D/W/9999 W=N "HHHHHHHHHH" HHHH | - = + W:
+    9 99 N 9999 99999 9999999 9.9 9.9.9 v9.N.9 99.99 9,999 9,999,999.99 $N.99 99% (9999) [N]
+    9999-9999 9999-99-99 99/99/9999 99.99.9999 99:99 99:99:99 N-N #99999 W99 W_W W-W W.W @W W.D
+    www.W.D (W) https://W.D/W/9999 W=N "HHHHHHHHHH" HHHH | - = + W:
 """.split()
 
 _ENDINGS = ["com", "org", "net", "de", "edu", "co.uk", "io"]

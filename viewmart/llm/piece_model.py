@@ -54,7 +54,9 @@ class PieceModel:
             raise ValueError("Only unigram and BPE models without user symbols are supported.")
 
         pieces = model.id_to_piece(list(range(len(types))))
-        self._ids = {piece: number for number, piece in enumerate(pieces) if types[number] == _NORMAL}
+        self._ids = {
+            piece: number for number, piece in enumerate(pieces) if types[number] == _NORMAL
+        }
         self._scores = {piece: model.get_score(number) for piece, number in self._ids.items()}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._byte_ids = [number for number, kind in enumerate(types) if kind == _BYTE]
@@ -95,7 +97,9 @@ class PieceModel:
                 committed = converged
         yield from self._commit(newest)
 
-    def _best_step(self, window: list[tuple[dict, _Boundary]], last: _Boundary, char: str) -> _Boundary:
+    def _best_step(
+        self, window: list[tuple[dict, _Boundary]], last: _Boundary, char: str
+    ) -> _Boundary:
         """The best path through one more character. Of equal ones, the longer last piece wins."""
         steps = [(node[""], start) for node, start in window if "" in node]
         if char not in self._ids:

@@ -24,7 +24,7 @@ _COUNT_BITS, _WEIGHT_BITS = 20, 8
 _TOTAL_BITS = _COUNT_BITS + _WEIGHT_BITS
 _WORD = 1 << 32
 
-_PAIR_SLOTS = 1 << 18
+_PAIR_SLOTS, _PAIR_STRIDE = 1 << 18, 40_503
 _TRUST_BITS = 4
 _MAX_TRUST, _TRUST_GAIN = (1 << _TRUST_BITS) - 1, 4
 _WEIGHING_STEPS, _REFRESH_STEPS = 16, 256
@@ -68,7 +68,7 @@ class _Model:
         self._guess, self._trust = entries >> _TRUST_BITS, entries & _MAX_TRUST
         self._state = (self._trust[0] << _TRUST_BITS | self._trust[1]).astype(np.intp)
         self._mass = self._masses.take(self._state, axis=1)
-        self._scale = (1 << _WEIGHT_BITS) - (self._mass[0] + self._mass[1] >> _COUNT_BITS)
+        self._scale = (1 << _WEIGHT_BITS) - ((self._mass[0] + self._mass[1]) >> _COUNT_BITS)
 
     def ids_at(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the points. A guess's mass leads its id's interval."""
@@ -91,10 +91,12 @@ class _Model:
         width = self._scale * self._frequency.take(places) + own[0] + own[1]
 
         trust = np.minimum(self._trust + is_hit * np.int32(_TRUST_GAIN + 1) - 1, _MAX_TRUST)
+        # -1 where the trust has run out: there the id becomes the new guess, with a trust of 0.
         is_spent = trust >> 31
         guess = self._guess ^ (self._guess ^ ids) & is_spent
         self._followers[self._contexts.ravel()] = (guess << _TRUST_BITS | trust - is_spent).ravel()
-        self._contexts[1] = self._vocabulary + (self._contexts[0] * 40_503 + places & _PAIR_SLOTS - 1)
+        pairs = self._contexts[0] * _PAIR_STRIDE + places
+        self._contexts[1] = self._vocabulary + (pairs & (_PAIR_SLOTS - 1))
         self._contexts[0] = places
         self._learn(places, own, width)
         self._predict()
@@ -122,7 +124,7 @@ def _shape(count: int) -> tuple[int, int]:
 
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     """One block that holds the ids, which must lie below `vocabulary`."""
-    if vocabulary > MAX_VOCABULARY or not 0 <= ids.min(initial=0) <= ids.max(initial=0) < vocabulary:
+    if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"Ids must lie within a vocabulary of at most {MAX_VOCABULARY}.")
     lanes, steps = _shape(len(ids))
     by_step = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T
@@ -178,7 +180,8 @@ def decode_block(block: bytes) -> np.ndarray:
         span *= width
         due = np.flatnonzero(span < _WORD)
         place = cursor[due]
-        cursor[due], code[due], span[due] = place + 1, code[due] << 32 | words[place], span[due] << 32
+        code[due] = code[due] << 32 | words[place]
+        cursor[due], span[due] = place + 1, span[due] << 32
     ids = by_step.T.ravel()[:count]
     if crc32(ids) != checksum:
         raise DamagedBlock("The ids of a token block do not match their checksum.")

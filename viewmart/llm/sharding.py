@@ -70,13 +70,15 @@ def _numbered(rows: DataFrame, key: str, identity: list[str], name: str) -> Data
 
 def _place_groups(groups: DataFrame, runs: list[Run]) -> DataFrame:
     """(group, shard). Ranks meet their run within cells, so a common size makes no large join."""
-    columns = {name: pa.array([getattr(run, name) for run in runs], "int64") for name in Run._fields}
+    columns = {
+        name: pa.array([getattr(run, name) for run in runs], "int64") for name in Run._fields
+    }
     cells = F.sequence(*(F.shiftright(end, _RANK_CELL_BITS) for end in ("first", "last")))
-    plan = groups.sparkSession.createDataFrame(pa.table(columns)).withColumn("cell", F.explode(cells))
+    plan = groups.sparkSession.createDataFrame(pa.table(columns))
     return (
         _numbered(groups, "size", ["group"], "rank")
         .withColumn("cell", F.shiftright("rank", _RANK_CELL_BITS))
-        .join(plan, ["size", "cell"])
+        .join(plan.withColumn("cell", F.explode(cells)), ["size", "cell"])
         .where(F.col("rank").between(F.col("first"), F.col("last")))
         .select("group", F.col("shard").cast("int"))
     )

@@ -110,7 +110,8 @@ def _spanning_forests(batches: Iterator[pa.RecordBatch], radius: int) -> Iterato
         parent, left = np.arange(len(values)), np.arange(len(members))
         for step in range(1, sizes.max(initial=0)):
             left = left[left + step < bucket_end[left]]
-            near = left[np.bitwise_count((members[left] ^ members[left + step]).view("u8")) <= radius]
+            differing = (members[left] ^ members[left + step]).view(np.uint64)
+            near = left[np.bitwise_count(differing) <= radius]
             _unite(parent, node[near], node[near + step])
         leaders = values[_roots(parent, np.arange(len(values)))]
         follows = leaders != values
@@ -137,7 +138,7 @@ def _group_leaders(prints: DataFrame, max_distance: int, max_bucket: int) -> Dat
     first = F.min(F.struct(F.isnull("key.doc_id").alias("nameless"), "key")).alias("first")
     classes = materialize(prints.groupBy("fingerprint").agg(first))
     components = connected_components(covering_links(classes, max_distance, max_bucket))
-    members = classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = classes.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     leader = F.min("first")["key"].alias("leader")
     return with_group_aggregates(members, ["component"], leader).select("fingerprint", "leader")
@@ -180,7 +181,9 @@ def drop_near_duplicates(
     leaders = _group_leaders(prints, max_distance, MAX_BUCKET).select(F.col("leader").alias("key"))
     is_repeated = F.col("count") > 1
     staying, seen = materialize_observing(
-        prints.groupBy("key").count().join(leaders.distinct(), "key"), repeated=F.count_if(is_repeated)
+        prints.groupBy("key").count().join(
+            leaders.distinct(), "key"
+        ), repeated=F.count_if(is_repeated)
     )
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
 
@@ -191,7 +194,8 @@ def drop_near_duplicates(
     kept = rows_of(~is_repeated)
     if seen["repeated"]:
         number = F.row_number().over(Window.partitionBy(key).orderBy(key))
-        kept = kept.union(rows_of(is_repeated).withColumn(copy, number).where(f"{copy} = 1").drop(copy))
+        numbered = rows_of(is_repeated).withColumn(copy, number)
+        kept = kept.union(numbered.where(F.col(copy) == 1).drop(copy))
     return kept.drop(key)
 
 

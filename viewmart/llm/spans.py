@@ -25,5 +25,7 @@ def span_report(docs: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    each = F.transform(
+        spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    )
     return F.array_join(each, ",")

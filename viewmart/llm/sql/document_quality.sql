@@ -17,7 +17,8 @@ WITH docs AS MATERIALIZED (
            count(*) FILTER (goes) AS removed_lines, sum(len(parts)) FILTER (goes) AS removed_words
     FROM judged_lines GROUP BY row_no
 ), runs AS (
-    SELECT row_no, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS run
+    SELECT row_no, place,
+           word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS run
     FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
     WINDOW onward AS (PARTITION BY row_no ORDER BY place)
 ), by_runs AS (

@@ -13,10 +13,10 @@ their greater weights.
 from collections.abc import Callable, Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.llm.corpus import BLANKS, quoted, text_or_empty
+from viewmart.llm.corpus import BLANKS, quoted, read_corpus, text_or_empty
 
 SAMPLES = 64
 
@@ -40,7 +40,9 @@ def term_counts(text: Column) -> Column:
 
             return F.transform(ends, run)
 
-        ends = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at))
+        ends = F.transform(
+            terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at)
+        )
         return _once(F.array_compact(ends), counted)
 
     words = F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
@@ -114,5 +116,12 @@ def likeness(one: Column, other: Column) -> Column:
 
 def signature_text(signature: Column) -> Column:
     """A signature as eight hexadecimal digits per sample."""
-    digits = F.transform(signature, lambda sample: F.right(F.lpad(F.hex(sample), 16, "0"), F.lit(8)))
+    digits = F.transform(
+        signature, lambda sample: F.right(F.lpad(F.hex(sample), 16, "0"), F.lit(8))
+    )
     return F.lower(F.array_join(digits, ""))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's signature, to be compared with `likeness`."""
+    return fingerprint_documents(read_corpus(spark, data_dir))
