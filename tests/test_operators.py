@@ -18,7 +18,7 @@ from viewmart.operators.itemsets import frequent_itemsets
 from viewmart.operators.ordered import BLOCK, sums_before, with_even_blocks
 from viewmart.operators.skew import SALT, broadcast_if_small, find_hot_keys, salted_join
 from viewmart.operators.timeline import product_moves
-from viewmart.workspace import shared_root
+from viewmart.workspace import session_defaults, shared_root
 
 EDGES = "source int, target int"
 
@@ -49,6 +49,12 @@ def test_salting_leaves_no_large_group(skewed):
     assert sizes.agg(F.max("count")).first()[0] < 9_000 / 20
 
 
+def test_hot_keys_are_found_although_most_tasks_get_no_rows(spark, skewed):
+    with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(find_hot_keys(skewed.coalesce(1), ["key"])[0].parts) == 2
+        assert not find_hot_keys(skewed.where("id < 0"), ["key"])[0].parts
+
+
 def test_only_a_small_table_is_broadcast(spark, skewed, capsys):
     for max_rows, is_broadcast in [(10, True), (9, False)]:
         skewed.join(broadcast_if_small(spark.range(10), max_rows), "id").explain()

@@ -59,9 +59,10 @@ class HotKeys:
 def frequent_values(
     rows: DataFrame, values: Sequence[Column], listed: int, tracked: int
 ) -> DataFrame:
-    """One row: the number of rows, then the `listed` most frequent of each value with their counts.
+    """The number of rows, then the `listed` most frequent of each value; no row if there are none.
 
-    The tasks' sketches of `tracked` items are merged in two levels, so no task gets them all.
+    The tasks' sketches of `tracked` items are merged in two levels, so no task gets them all. Both
+    levels group their rows, because Spark cannot merge sketches in a task that is given none.
     """
     names, size = [f"sketch{number}" for number in range(len(values))], F.lit(tracked)
     filled = (F.call_function("approx_top_k_accumulate", value, size) for value in values)
@@ -72,14 +73,17 @@ def frequent_values(
         .groupBy("_group")
         .agg(F.count("*"), *filled)
         .toDF("_group", "rows", *names)
-        .agg(F.zeroifnull(F.sum("rows")), *leaders)
+        .groupBy(F.lit(True).alias("_all"))
+        .agg(F.sum("rows"), *leaders)
+        .drop("_all")
     )
 
 
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     """For each list of key columns, the keys with enough rows to hold up a task. One pass."""
     hashes = [F.xxhash64(*keys) for keys in key_sets]
-    total, *leaders = frequent_values(rows, hashes, *_sketch_sizes(rows)).first()
+    found = frequent_values(rows, hashes, *_sketch_sizes(rows)).collect()
+    total, *leaders = found[0] if found else (0, *([] for _ in key_sets))
     return [_hot_keys(rows, keys, total, top) for keys, top in zip(key_sets, leaders, strict=True)]
 
 
