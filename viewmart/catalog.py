@@ -33,9 +33,11 @@ def all_jobs() -> dict[str, Job]:
 def specification(function: Job) -> str | None:
     """DuckDB SQL that states the job's result, or None if SQL cannot state it.
 
-    It is kept as `sql/<job>.sql` beside the job's module.
+    It is kept as `sql/<job>.sql` in the job's package.
     """
     package = function.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{function.__name__}.sql"
     return expand_sql(file.read_text(encoding="utf-8")) if file.is_file() else None
 
