@@ -36,7 +36,9 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return [_frozen(record) for record in records(result)]
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]
+) -> None:
     """The same rows, as often each, in any order. Floats may differ in their last digits."""
     if isinstance(expected, DataFrame | pa.Table):
         expected = tuples(expected)

@@ -197,7 +197,8 @@ CASES = {
         facts(
             event(
                 0,
-                option='[{"option_label": "a", "value_label": 1.50}, {"option_label": "a", "value_label": "1.50"}]',
+                option='[{"option_label": "a", "value_label": 1.50},'
+                ' {"option_label": "a", "value_label": "1.50"}]',
             )
         ),
         "value_label, views",

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.support.ahead import computed_ahead
 from tests.support.compare import assert_rows, query
 from viewmart.catalog import all_jobs, specification
 
@@ -20,15 +21,29 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(shop_dir, awkward_dir, empty_dir):
+    return {"shop": shop_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    def run(session, name, dataset="empty"):
+        return JOBS[name](session, folders[dataset]).toArrow()
+
+    yield from computed_ahead(request, spark, run)
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    expected = query(data_dir, specification(JOBS[name]))
+@pytest.mark.parametrize("dataset", ["shop", "awkward"])
+def test_job_matches_its_sql(results, folders, dataset, name):
+    expected = query(folders[dataset], specification(JOBS[name]))
+    result = results[frozenset([name, dataset])].result()
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).toArrow().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
+def test_job_runs_on_empty_tables(results, name):
+    assert results[frozenset([name])].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
