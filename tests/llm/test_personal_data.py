@@ -79,12 +79,13 @@ def test_skipping_decided_characters_gives_the_path_of_a_full_search(tagger):
 
 
 def test_the_tagger_adds_to_the_patterns_and_odd_rows_pass(spark):
+    harmless = "On 2024-03-25 at 10:30:00, v2.14.1 cost $19.99"
     masks = {
         "Write to ann@mail.example.org or 10.0.0.7.": "Write to [EMAIL] or [IP].",
         "Write to ann [at] example [dot] org today": "Write to [EMAIL] today",
         "Ring (212) 555-0143 or +1 (212) 555-0144 now": "Ring [PHONE] or [PHONE] now",
         "Paid 4111 1111 1111 1111, ref 4111111111111112": "Paid [CARD], ref 4111111111111112",
-        "On 2024-03-25 at 10:30:00, v2.14.1 cost $19.99": "On 2024-03-25 at 10:30:00, v2.14.1 cost $19.99",
+        harmless: harmless,
     }
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *enumerate(masks)]))
     masked = mask_personal_data(docs)
