@@ -66,9 +66,8 @@ def test_held_out_accuracy_by_words():
     hits = found = due = 0
     for text, blocks in zip(built_in_page_model().main_texts(htmls), wanted):
         got, expected = Counter(text.split()), Counter(" ".join(blocks).split())
-        hits, found, due = hits + (
-            got & expected
-        ).total(), found + got.total(), due + expected.total()
+        hits += (got & expected).total()
+        found, due = found + got.total(), due + expected.total()
     assert hits > 0.97 * found and hits > 0.97 * due
 
 

@@ -8,7 +8,7 @@ vectors leave some v with even overlaps, so two fingerprints within the radius a
 
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import cycle, repeat
+from itertools import cycle, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ MAX_DISTANCE = 4
 MAX_BUCKET = 2_048
 
 _SEED = 42
+_SHINGLES_AT_ONCE = 1 << 14
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -49,10 +50,12 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     if not words:
         return 0
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = b"".join(map(xxh64_digest, map(b" ".join, shingles), repeat(_SEED)))
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
+    hashes = map(xxh64_digest, map(b" ".join, shingles), repeat(_SEED))
+    ones = count = 0
+    while some := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, 64)
+        ones, count = ones + bits.sum(axis=0, dtype=np.uint32), count + len(bits)
+    return int.from_bytes(np.packbits(ones > count // 2).tobytes(), signed=True)
 
 
 @cache
@@ -180,11 +183,8 @@ def drop_near_duplicates(
     prints = materialize(_fingerprints(docs, shingle_words))
     leaders = _group_leaders(prints, max_distance, MAX_BUCKET).select(F.col("leader").alias("key"))
     is_repeated = F.col("count") > 1
-    staying, seen = materialize_observing(
-        prints.groupBy("key").count().join(
-            leaders.distinct(), "key"
-        ), repeated=F.count_if(is_repeated)
-    )
+    copies = prints.groupBy("key").count().join(leaders.distinct(), "key")
+    staying, seen = materialize_observing(copies, repeated=F.count_if(is_repeated))
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
 
     def rows_of(chosen: Column) -> DataFrame:
