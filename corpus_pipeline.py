@@ -5,13 +5,14 @@ written to the shared folder and read again, so a lost executor never repeats an
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewmart.llm.corpus import reach_local_workers, read_corpus
 from viewmart.llm.line_frequency import keep_good_documents
 from viewmart.llm.packing import pack_documents, word_vocabulary
 from viewmart.llm.personal_data import mask_personal_data
 from viewmart.llm.simhash import drop_near_duplicates
-from viewmart.workspace import materialize
+from viewmart.workspace import materialize, release
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, null texts as empty, and place its pieces in sequences of 2048 tokens."""
     reach_local_workers(spark)
-    return pack_documents(docs, word_vocabulary())
+    return pack_documents(docs, word_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -56,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of `<sf_dir>/documents.parquet`. No documents give no pieces."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        consumed, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(consumed)
     return docs
