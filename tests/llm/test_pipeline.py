@@ -29,7 +29,7 @@ SURVIVORS = [
 def test_every_stage_takes_effect(spark, tmp_path):
     pq.write_table(documents(spark, PLANTED).toArrow(), table_path(str(tmp_path), "documents"))
     expected = pack_documents(documents(spark, SURVIVORS), word_vocabulary())
-    assert_rows(corpus_pipeline.run(spark, str(tmp_path)), expected)
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)), expected.select("*", F.crc32("ids")))
 
 
 def test_stages_keep_the_columns_of_odd_documents(spark):
