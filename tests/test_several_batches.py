@@ -26,9 +26,8 @@ STREAMING = {
 def split_dir(spark, tmp_path_factory, awkward_dir):
     folder = tmp_path_factory.mktemp("split") / "tables"
     shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns("topic_messages*"))
-    topic, files = pq.read_table(
-        table_path(awkward_dir, "topic_messages")
-    ), folder / "topic_messages.parquet"
+    topic = pq.read_table(table_path(awkward_dir, "topic_messages"))
+    files = folder / "topic_messages.parquet"
     files.mkdir()
     for partition in (0, 1, 5):
         pq.write_table(

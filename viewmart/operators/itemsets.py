@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.operators.counts import union_all
-from viewmart.operators.skew import salted_join
+from viewmart.operators.skew import materialize_with_hot_keys, salted_join
 from viewmart.workspace import materialize, parallelism, release
 
 LARGE_BASKET = 200
@@ -59,7 +59,7 @@ def _grow_sets(
     openings = proposing.withColumn("items", F.array().cast("array<long>"))
     found, chunks = [], openings
     for size in range(2, max_size + 1):
-        superseded, chunks = chunks, materialize(_chunks(openings, large_basket))
+        superseded, chunks = chunks, _chunks(openings, large_basket)
         release(superseded)
         grown = _grown(chunks)
         sets = grown.groupBy(F.array_append("items", F.col("item")).alias("items")).count()
@@ -90,17 +90,18 @@ def _set_large_aside(
 
 def _chunks(openings: DataFrame, chunk_size: int) -> DataFrame:
     """The items that may follow each basket's set, dealt into `chunks` lists of about that size."""
+    openings, hot, _ = materialize_with_hot_keys(openings, _OPENING)
     counts = openings.groupBy(_OPENING).count().where(F.col("count") > chunk_size)
-    large = materialize(
-        counts.select(*_OPENING, F.ceil(F.col("count") / chunk_size).alias("chunks"))
-    )
-    return (
-        salted_join(openings, large, _OPENING, "left")
+    large = counts.select(*_OPENING, F.ceil(F.col("count") / chunk_size).alias("chunks"))
+    chunks = materialize(
+        salted_join(openings, large, _OPENING, "left", hot)
         .fillna({"chunks": 1})
         .groupBy(*_OPENING, "chunks", F.pmod(F.hash("item"), "chunks").alias("chunk"))
         .agg(F.collect_list("item").alias("members"))
         .where((F.col("chunks") > 1) | (F.size("members") > 1))
     )
+    release(openings)
+    return chunks
 
 
 def _grown(chunks: DataFrame) -> DataFrame:

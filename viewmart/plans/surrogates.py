@@ -37,9 +37,8 @@ class NumberedStar:
         self._spark = spark
         origin = {"surrogate": "bigint", "load_no": "int", "was_stored": "boolean"}
         self.dimensions = {
-            name: Table(
-                spark, f"{path}/{name}", {**DIMENSION_FIELDS[name], **origin}
-            ) for name in TEXTS
+            name: Table(spark, f"{path}/{name}", {**DIMENSION_FIELDS[name], **origin})
+            for name in TEXTS
         }
         plain = {name: kind for name, kind in FACT_FIELDS.items() if name not in TEXTS.values()}
         references = dict.fromkeys(REFERENCES.values(), "bigint")
