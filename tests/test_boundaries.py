@@ -7,12 +7,14 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from tests.support.ahead import computed_ahead
 from tests.support.compare import assert_rows
 from tests.support.tables import message, view, write_dataset
 from viewmart.catalog import all_jobs
 from viewmart.functions.times import DAY, LAST_SECOND, WEEK
 from viewmart.schemas import CART, CHECKOUT, ORDER, PRODUCT_VIEW
 
+JOBS = all_jobs()
 MONDAY = 4 * DAY
 ALMOST = 1e-6
 
@@ -303,9 +305,19 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in CASES}
+
+    def run(session, name):
+        tables, picked, _ = CASES[name]
+        columns, _, condition = picked.partition(" WHERE ")
+        result = JOBS[name](session, write_dataset(folders[name], **tables))
+        return result.where(condition or "true").select(columns.split(", ")).toArrow()
+
+    yield from computed_ahead(request, spark, run)
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_boundary(spark, tmp_path, name):
-    tables, picked, expected = CASES[name]
-    columns, _, condition = picked.partition(" WHERE ")
-    result = all_jobs()[name](spark, write_dataset(tmp_path, **tables))
-    assert_rows(result.where(condition or "true").select(columns.split(", ")), expected)
+def test_boundary(results, name):
+    assert_rows(results[frozenset([name])].result(), CASES[name][2])

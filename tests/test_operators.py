@@ -61,6 +61,14 @@ def test_only_a_small_table_is_broadcast(spark, skewed, capsys):
         assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+def test_a_batchs_keys_are_broadcast_only_while_they_are_few(skewed, capsys):
+    for max_bytes, is_broadcast in [(1_000, True), (100, False)]:
+        found = skew.with_keys_of(skewed.where("id IN (1, 2)"), ["key"], max_bytes)(skewed)
+        found.explain()
+        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+        assert found.count() == 3_001
+
+
 def test_running_sums_cross_the_blocks_of_a_hot_key(spark, dice):
     values = {key: [dice.randrange(9) for _ in range(size)] for key, size in [("a", 900), ("b", 2)]}
     rows = [(key, at, value) for key in values for at, value in enumerate(values[key])]

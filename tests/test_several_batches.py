@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support.ahead import computed_ahead
 from tests.support.compare import assert_rows, query
 from tests.test_live_tables import assert_one_real_view_per_id
 from viewmart.catalog import all_jobs, specification
@@ -37,14 +38,6 @@ def split_dir(spark, tmp_path_factory, awkward_dir):
         yield str(folder)
 
 
-@pytest.mark.parametrize("name", STREAMING)
-def test_batch_cuts_do_not_change_the_result(spark, split_dir, name):
-    expected = query(split_dir, specification(STREAMING[name]))
-    # A product's URL is by design that of the last batch that has the product.
-    settled = [column for column in expected.column_names if column != "url"]
-    assert_rows(STREAMING[name](spark, split_dir).select(settled), expected.select(settled))
-
-
 def test_deduplication_returns_every_id_once(spark, split_dir):
     assert_one_real_view_per_id(dedup.stream_dedup_views(spark, split_dir), split_dir)
 
@@ -74,3 +67,20 @@ def test_the_timed_loader_takes_all_batches_and_a_rerun_adds_nothing(spark, tmp_
         query(split_dir, f"SELECT DISTINCT partition, _id FROM ({views})"),
     )
     assert_rows(facts.select("batch_no").distinct(), zip(range(3)))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, split_dir):
+    def run(session, name):
+        session.conf.set(BATCH_BYTES, "1")
+        return STREAMING[name](session, split_dir).toArrow()
+
+    yield from computed_ahead(request, spark, run)
+
+
+@pytest.mark.parametrize("name", STREAMING)
+def test_batch_cuts_do_not_change_the_result(results, split_dir, name):
+    expected = query(split_dir, specification(STREAMING[name]))
+    # A product's URL is by design that of the last batch that has the product.
+    settled = [column for column in expected.column_names if column != "url"]
+    assert_rows(results[frozenset([name])].result().select(settled), expected.select(settled))

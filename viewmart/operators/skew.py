@@ -4,7 +4,7 @@ Hot keys are found with a frequent-items sketch of fixed size. A wrong estimate
 it never changes the result of a join. Null counts as a key.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, log2
 from typing import Any
@@ -17,6 +17,7 @@ from viewmart.workspace import materialize_observing, parallelism
 
 SALT = "_salt"
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_KEY_BYTES = 64 << 20
 
 # The session setting for the fewest rows that are worth a part of their own.
 MIN_PART_ROWS = "spark.viewmart.skew.minPartRows"
@@ -25,6 +26,7 @@ DEFAULT_MIN_PART_ROWS = 2_000
 _PARTS_PER_TASK = 4
 _FEWEST_TRACKED_KEYS, _MOST_TRACKED_KEYS = 2_048, 1_000_000
 _SKETCH_GROUPS = 64
+_KEY_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -129,6 +131,21 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table) if seen["rows"] <= max_rows else table
 
 
+def with_keys_of(
+    batch: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_KEY_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows of a large table whose keys occur in a cached batch, null included.
+
+    The batch's keys are measured. Up to `max_bytes` they are broadcast and the table stays where it
+    is; beyond that both are shuffled.
+    """
+    wanted = batch.select(F.struct(*keys).alias("_wanted")).distinct()
+    size = F.octet_length(F.col("_wanted").cast("string")) + _KEY_OVERHEAD_BYTES
+    if (wanted.agg(F.sum(size)).first()[0] or 0) <= max_bytes:
+        wanted = F.broadcast(wanted)
+    return lambda table: table.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
+
+
 def _sketch_sizes(rows: DataFrame) -> tuple[int, int]:
     """How many keys can be hot among this many tasks, and how many are tracked to find them."""
     possible = min(parallelism(rows.sparkSession) * _PARTS_PER_TASK, _MOST_TRACKED_KEYS // 8)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from viewmart.files import Folder
 from viewmart.operators.counts import union_all
 from viewmart.operators.ranking import dedup_by_key
+from viewmart.operators.skew import with_keys_of
 from viewmart.schemas import Fields, ddl
 from viewmart.sinks.versions import BatchId, Change, Version, commit
 from viewmart.workspace import cached
@@ -232,7 +233,8 @@ class KeyedTable(Table):
     any size. A key's rows are those in the latest folder that has it. `compact` drops the others.
 
     Without `combine`, a key has one row, and of several in a batch the greatest is taken. With it,
-    the touched keys' stored rows are read and `combine` turns them and the batch into the new rows.
+    the touched keys' stored rows are read and `combine` turns them and the batch into the new rows;
+    such merges must follow one another.
     """
 
     def __init__(
@@ -258,7 +260,8 @@ class KeyedTable(Table):
             greatest = [F.desc(name) for name in self.fields if name not in self._keys]
             return self._prepare_finished(dedup_by_key(rows, self._keys, greatest), batch)
         with cached(rows):
-            stored = self._read(self.version().folders, rows.select(self._keys).distinct())
+            folders = self.version().folders
+            stored = self._read(folders, with_keys_of(rows, self._keys) if folders else None)
             return self._prepare_finished(self._combine(union_all([rows, stored])), batch)
 
     def compact(self) -> None:
@@ -273,11 +276,11 @@ class KeyedTable(Table):
     def _prepare_finished(self, rows: DataFrame, batch: BatchId | None) -> Change:
         return self.prepare_append(rows.select(*self.fields), batch)
 
-    def _read(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of `keys`. The first, large folder is never ranked."""
+    def _read(self, folders: Sequence[str], only: Transform | None = None) -> DataFrame:
+        """The current rows, or `only` some keys'. The first, large folder is never ranked."""
         first, later = self._scan(folders[:1]), self._scan(folders[1:], located=True)
-        if keys is not None and folders:
-            first, later = (rows.join(keys, self._keys, "left_semi") for rows in (first, later))
+        if only:
+            first, later = only(first), only(later)
         if len(folders) <= 1:
             return first
         unchanged = first.join(later, self._keys, "left_anti")

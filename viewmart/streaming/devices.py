@@ -11,6 +11,7 @@ from viewmart.functions.payloads import may_hold
 from viewmart.functions.times import utc_date
 from viewmart.operators.events import decode_collection, decode_events, timed
 from viewmart.operators.ranking import top_per_key
+from viewmart.operators.skew import with_keys_of
 from viewmart.operators.timeline import merge_sessions
 from viewmart.schemas import CART, ORDER, PRODUCT_VIEW
 from viewmart.sinks.tables import KeyedTable, Table
@@ -97,7 +98,7 @@ class CartMatches(Table):
         with cached(events.distinct()) as arrived:
             dates = arrived.select(reached).distinct().collect()
             stored = self._events.read_dates(date for (date,) in dates)
-            known = stored.join(arrived.select(*_IDS).distinct(), list(_IDS), "left_semi")
+            known = with_keys_of(arrived, list(_IDS))(stored)
             both = arrived.withColumn("is_new", F.lit(True)).union(known.select("*", F.lit(False)))
             related = both.groupBy(events.columns).agg(F.min("is_new").alias("is_new"))
             with cached(related):
