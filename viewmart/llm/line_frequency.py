@@ -60,7 +60,8 @@ def text_measures(text: Column) -> Column:
         kind = pa.struct([(name, pa.int64()) for name in MEASURES])
         return pa.array([_measure(text.as_py() or b"") for text in texts], kind)
 
-    return measures(text.cast("binary"))
+    # Spark would otherwise measure each text again for a filter that it moves towards the scan.
+    return measures.asNondeterministic()(text.cast("binary"))
 
 
 def _measure(text: bytes) -> tuple[int, ...]:
