@@ -6,10 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.support import ODD_ROWS, prose
+from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support.compare import assert_rows
 from viewmart.llm.piece_model import PieceModel
-from viewmart.llm.sentence_pieces import decode_pieces, encode_documents, piece_round_trip
+from viewmart.llm.sentence_pieces import (
+    decode_pieces,
+    encode_documents,
+    encode_pieces,
+    piece_round_trip,
+)
 from viewmart.llm.tokens import tokenizer_path
 
 # Appended to a model file, this sets its kind, to which the last byte gives the number.
@@ -76,12 +81,18 @@ def test_the_sample_corpus(spark, corpus_dir, sample_rows, library):
 
 def test_odd_rows_round_trip(odd_docs, no_docs, path, library):
     encoded = encode_documents(odd_docs, path)
-    assert set(encoded.columns) == {*odd_docs.columns, "n_tokens"}
+    assert set(encoded.columns) == {*odd_docs.columns, "n_tokens", "round_trip"}
     expected = [(i, tuple(library.encode(text or "")), text or "") for i, text in ODD_ROWS]
     assert_rows(encoded.select("doc_id", "ids", decode_pieces(F.col("ids"), path)), expected)
     assert encode_documents(no_docs, path).isEmpty()
 
 
+def test_the_mark_for_a_space_is_reported_as_lost(spark, path):
+    encoded = encode_documents(documents(spark, [(1, "a▁b"), (2, "a b")]), path)
+    restored = decode_pieces(encode_pieces(F.col("text"), path), path)
+    assert_rows(encoded.select("round_trip", restored), [(False, "a b"), (True, "a b")])
+
+
 def test_decoding_ids_that_no_text_gives(spark, path, library):
     word, lone_byte = library.piece_to_id(["▁the", "<0xFF>"])
     lists = [None, [], [1, word, 2], [word, None, -1, 10**6], [word, lone_byte]]

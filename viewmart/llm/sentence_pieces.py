@@ -7,17 +7,18 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.llm.batches import binaries_of, bytes_of, runs_of, text_runs
-from viewmart.llm.corpus import read_corpus, text_or_empty
+from viewmart.llm.batches import binaries_of, bytes_of, offsets_of, runs_of, text_runs
+from viewmart.llm.corpus import read_corpus
 from viewmart.llm.piece_model import PieceModel
 from viewmart.llm.segments import ID_LISTS, SegmentEncoder
 from viewmart.llm.tokens import tokenizer_path
 
 _RUN_BYTES = 4 << 20
-_RUN_IDS = 1 << 20
+_RUN_IDS = 1 << 18
 
 
 @cache
@@ -31,21 +32,13 @@ def _load(path: str) -> tuple[PieceModel, SegmentEncoder]:
     )
 
 
-def encode_pieces(text: Column, model_path: str) -> Column:
-    """The ids of a whole text of any length, as an array. Null and empty texts have none."""
-
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        model, encoder = _load(model_path)
-        runs = [pa.array([], ID_LISTS)]
-        for run in text_runs(texts, _RUN_BYTES):
-            normalised = [model.normalize(text or b"") for text in texts[run].to_pylist()]
-            ids = encoder(pa.array(normalised, pa.binary()))
-            runs.append(_with_single_unknowns(ids, model.unknown_id))
-        return pa.concat_arrays(runs)
-
-    # Spark would otherwise repeat the search for each further function that uses the ids.
-    return encoded.asNondeterministic()(text.cast("binary"))
+def _encode(texts: pa.Array, model_path: str) -> pa.ListArray:
+    (model, encoder), runs = _load(model_path), [pa.array([], ID_LISTS)]
+    for run in text_runs(texts, _RUN_BYTES):
+        normalised = [model.normalize(text or b"") for text in texts[run].to_pylist()]
+        ids = encoder(pa.array(normalised, pa.binary()))
+        runs.append(_with_single_unknowns(ids, model.unknown_id))
+    return pa.concat_arrays(runs)
 
 
 def _with_single_unknowns(lists: pa.ListArray, unknown_id: int) -> pa.ListArray:
@@ -57,6 +50,30 @@ def _with_single_unknowns(lists: pa.ListArray, unknown_id: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(shifted, np.delete(ids, repeats)) if len(repeats) else lists
 
 
+def _decode(lists: pa.ListArray, model_path: str) -> pa.Array:
+    model, _ = _load(model_path)
+    surfaces, texts = pa.array(model.surfaces, pa.binary()), [pa.array([], pa.string())]
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    added = b" " if model.adds_space else b""
+    for run in runs_of(lengths, _RUN_IDS):
+        flat = lists[run].flatten().fill_null(-1).to_numpy()
+        known = np.where((flat >= 0) & (flat < len(surfaces)), flat, model.unknown_id)
+        data, offsets = bytes_of(surfaces.take(known))
+        joined = binaries_of(data, offsets[offsets_of(lengths[run])]).to_pylist()
+        texts.append(pa.array([t.removeprefix(added).decode(errors="replace") for t in joined]))
+    return pa.concat_arrays(texts)
+
+
+def encode_pieces(text: Column, model_path: str) -> Column:
+    """The ids of a whole text of any length, as an array. Null and empty texts have none."""
+
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        return _encode(texts, model_path)
+
+    return encoded(text.cast("binary"))
+
+
 def decode_pieces(ids: Column, model_path: str) -> Column:
     """The text of an array of ids; empty for null.
 
@@ -66,33 +83,32 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        model, _ = _load(model_path)
-        surfaces, texts = pa.array(model.surfaces, pa.binary()), [pa.array([], pa.string())]
-        lengths = lists.value_lengths().fill_null(0).to_numpy()
-        added = b" " if model.adds_space else b""
-        for run in runs_of(lengths, _RUN_IDS):
-            flat = lists[run].flatten().fill_null(-1).to_numpy()
-            known = np.where((flat >= 0) & (flat < len(surfaces)), flat, model.unknown_id)
-            data, offsets = bytes_of(surfaces.take(known))
-            joined = binaries_of(data, offsets[np.r_[0, np.cumsum(lengths[run])]]).to_pylist()
-            texts.append(pa.array([t.removeprefix(added).decode(errors="replace") for t in joined]))
-        return pa.concat_arrays(texts)
+        return _decode(lists, model_path)
 
     return decoded(ids)
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add `ids` and `n_tokens` to every row, whatever its id; none and 0 for a null or empty text.
+    """Add `ids`, `n_tokens` and `round_trip`, which says if decoding the ids gives the text back.
 
-    Columns of these names are replaced and all others kept. No rows give no rows.
+    Each row is handled on its own, whatever its id, and a null text counts as empty. Columns with
+    the new names are replaced and all others kept. No rows give no rows.
     """
-    encoded = docs.withColumn("ids", encode_pieces(F.col("text"), model_path))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def checked(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, model_path)
+        is_restored = pc.equal(_decode(ids, model_path).cast(texts.type), texts.fill_null(b""))
+        return pa.StructArray.from_arrays([ids, is_restored], ["ids", "round_trip"])
+
+    result = checked(F.col("text").cast("binary"))
+    count = F.size(result["ids"]).cast("long")
+    return docs.withColumns(
+        {"ids": result["ids"], "n_tokens": count, "round_trip": result["round_trip"]}
+    )
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ids, and whether decoding them gives its text back."""
-    path = tokenizer_path("piece_bpe_32k.model")
-    encoded = encode_documents(read_corpus(spark, data_dir).select("doc_id", "text"), path)
-    is_restored = decode_pieces(F.col("ids"), path) == text_or_empty()
-    return encoded.select("doc_id", "ids", "n_tokens", is_restored.alias("round_trip"))
+    encoded = encode_documents(read_corpus(spark, data_dir), tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
