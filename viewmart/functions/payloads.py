@@ -72,10 +72,18 @@ def parse_events(
         sealed = StructType([*kind, StructField(_SEAL, StringType())])
         return _parse_object(text, _read_as(sealed, leaf), lambda raw: then(raw.dropFields(_SEAL)))
 
+    def without_variants(raw: Column) -> Column:
+        event = raw
+        for member in kind:
+            if _read_as(member.dataType, "variant") != _read_as(member.dataType, "string"):
+                typed = _rebuilt(member.dataType, _from_variant, raw[member.name])
+                event = event.withField(f"`{member.name}`", typed)
+        return event
+
     # The parser's own type check lets an earlier value of a repeated key stand when the last one
     # is mistyped, so types are checked afterwards. One parse into variants does for nearly every
     # payload. The others, and those that a variant cannot hold, are judged by their literals.
-    quick = parsed("variant", lambda raw: _rebuilt(kind, _from_variant, raw))
+    quick = parsed("variant", without_variants)
     exact = parsed("string", lambda raw: _by_literals(kind, raw, _tagged(text)))
 
     def without_replaced_containers(event: Column) -> Column:
