@@ -2,9 +2,13 @@
 
 from collections import Counter
 from itertools import combinations
+from math import exp, floor, log
+from random import Random
 from statistics import mean
+from struct import pack, unpack
 
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_ROWS, documents, prose, runs_python
 from tests.support.compare import assert_rows, tuples
@@ -19,6 +23,35 @@ def agreement(one, other) -> float:
     return mean(left == right for left, right in zip(one, other, strict=True))
 
 
+def plain_a(term: int, weight: float, sample: int) -> float:
+    """A term's a by the published formula, from the hashes that Spark draws with."""
+    hashed = xxh64_intdigest(pack("<q", term), 42)
+    draw = pack("<Q", xxh64_intdigest(pack("<i", sample), xxh64_intdigest(pack("<Q", hashed), 42)))
+    uniforms = [(bits + 0.5) / 65536 for bits in unpack("<4H", draw)]
+    r, c = -log(uniforms[0] * uniforms[1]), -log(uniforms[2] * uniforms[3])
+    b = (xxh64_intdigest(draw, 42) / 2**64 + 0.5) % 1
+    return c / exp(r * (floor(log(weight) / r + b) - b + 1))
+
+
+def test_every_sample_is_the_winner_among_all_terms(spark):
+    random = Random(0)
+    sets = [
+        [(term, 1.0) for term in range(300)],
+        [(term, 300 / (term + 1)) for term in range(300)],
+        [(term, random.lognormvariate(0, 4)) for term in range(300)],
+    ]
+    whole = [(number, None, terms) for number, terms in enumerate(sets)]
+    alone = [(number, entry[0], [entry]) for number, terms in enumerate(sets) for entry in terms]
+    schema = "set int, only long, terms array<struct<term: long, weight: double>>"
+    table = spark.createDataFrame(whole + alone, schema)
+    signed = sampling.weighted_signatures(table, F.col("terms"), ["set", "only"])
+    signatures = {(number, only): signature for number, only, signature in tuples(signed)}
+    for number, terms in enumerate(sets):
+        for sample, value in enumerate(signatures[number, None]):
+            _, winner = min((plain_a(term, weight, sample), term) for term, weight in terms)
+            assert value == signatures[number, winner][sample]
+
+
 def test_terms_are_counted(spark):
     texts = documents(spark, [(1, "b A\ta\nB a 梦梦x"), (2, "  ")])
     weights = F.sort_array(sampling.term_counts(F.col("text"))["weight"])

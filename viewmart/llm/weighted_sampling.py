@@ -8,6 +8,9 @@ each sample, a term's hash draws r and c from Gamma(2, 1) and b from (0, 1). Wit
 and the sample is the (term, t) of the least a. Two documents have the same sample with a chance
 equal to their generalised Jaccard similarity: the sum of the terms' lesser weights over the sum of
 their greater weights.
+
+Logarithms are the main cost. Most terms need none: a cheap lower bound on their a already lies
+above the a of the document's heaviest term, so they cannot be the least. This changes no sample.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,10 +27,6 @@ SAMPLES = 64
 _UNSPACED = r"\x{2E80}-\x{9FFF}"
 TERM = f"[^{BLANKS}{_UNSPACED}]+|[{_UNSPACED}]"
 
-# The least a is exponential with the total weight as its rate, so it exceeds this many times its
-# mean once in 160,000 samples. A term that is sure to lie beyond that needs no logarithms.
-_HOPELESS = 12
-
 
 def term_counts(text: Column) -> Column:
     """An array of (term, weight): the hash of each lower-cased term and how often it occurs."""
@@ -66,34 +65,45 @@ def weighted_signatures(
     names = [f"key{number}" for number in range(len(keys))]
     present = F.filter(terms, lambda term: term["weight"] > 0)
     sets = rows.select(*map(quoted, keys), present).toDF(*names, "terms")
-    total = F.aggregate("terms.weight", F.lit(0.0), lambda so_far, weight: so_far + weight)
-    each = sets.withColumns({"content": F.xxhash64("terms"), "total": total}).select(
-        *names, "content", "total", F.posexplode_outer("terms").alias("number", "entry")
-    )
-    each = each.withColumns(
-        {
-            "term": F.xxhash64("entry.term"),
-            "log_weight": F.log("entry.weight"),
-            "limit": _HOPELESS * F.col("entry.weight") / F.col("total"),
-        }
+    heaviest = F.expr("array_max(transform(terms, entry -> struct(entry.weight, entry.term)))")
+    heaviest_a = _a("xxhash64(xxhash64(heaviest.term), sample)", "ln(heaviest.weight)")
+    ceilings = F.expr(f"transform(sequence(0, {samples - 1}), sample -> {heaviest_a})")
+    each = (
+        sets.withColumn("heaviest", heaviest)
+        .withColumns({"content": F.xxhash64("terms"), "ceilings": ceilings})
+        .select(*names, "content", "ceilings", F.posexplode_outer("terms").alias("number", "entry"))
+        .withColumns({"term": F.xxhash64("entry.term"), "weight": F.expr("double(entry.weight)")})
+        .withColumn("log_weight", F.log("weight"))
     )
+    least_a = (F.min(_a_if_it_may_win(sample)) for sample in range(samples))
     least = each.groupBy(*names, "content").agg(
         F.count_if(F.zeroifnull("number") == 0).cast("int").alias("copies"),
-        F.array(*(F.hash(F.min(_a(sample))) for sample in range(samples))).alias("signature"),
+        F.array(*map(F.hash, least_a)).alias("signature"),
     )
     signatures = F.explode(F.array_repeat("signature", "copies"))
     return least.select(*names, signatures).toDF(*keys, "signature")
 
 
-def _a(sample: int) -> Column:
-    """A term's a in one sample. It is null where the bound a > c exp(-r) / w rules the term out."""
-    draw = f"xxhash64(term, {sample})"
+def _products(draw: str) -> list[str]:
+    """SQL for two products of two uniform numbers. Their negative logarithms are Gamma(2, 1)."""
     uniforms = [f"((shiftright({draw}, {shift}) & 65535) + 0.5D)" for shift in range(0, 64, 16)]
-    # The negative logarithm of a product of two uniform numbers is drawn from Gamma(2, 1).
-    for_r, for_c = (f"({one} * {other} * {2.0**-32}D)" for one, other in batched(uniforms, 2))
-    r, c, b = f"(-ln({for_r}))", f"(-ln({for_c}))", f"(xxhash64({draw}) * {2.0**-64}D + 0.5D)"
-    t = f"IF(log_weight = 0, 0, floor(log_weight / {r} + {b}))"
-    return F.expr(f"IF((1 - {for_c}) * {for_r} < limit, {c} * exp({r} * ({b} - {t} - 1)), NULL)")
+    return [f"({one} * {other} * {2.0**-32}D)" for one, other in batched(uniforms, 2)]
+
+
+def _a(draw: str, log_weight: str) -> str:
+    """SQL for the a of a term, from the 64 bits that it draws in a sample."""
+    r, c = (f"(-ln({product}))" for product in _products(draw))
+    b = f"(xxhash64({draw}) * {2.0**-64}D + 0.5D)"
+    t = f"IF({log_weight} = 0, 0, floor({log_weight} / {r} + {b}))"
+    return f"{c} * exp({r} * ({b} - {t} - 1))"
+
+
+def _a_if_it_may_win(sample: int) -> Column:
+    """A term's a in one sample, or null if a > c exp(-r) / w puts it above the heaviest term's."""
+    draw = f"xxhash64(term, {sample})"
+    for_r, for_c = _products(draw)
+    may_win = f"(1 - {for_c}) * {for_r} <= weight * get(ceilings, {sample})"
+    return F.expr(f"IF({may_win}, {_a(draw, 'log_weight')}, NULL)")
 
 
 def fingerprint_documents(
