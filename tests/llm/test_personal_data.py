@@ -2,6 +2,7 @@
 
 import re
 from hashlib import sha256
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -60,6 +61,25 @@ def test_held_out_spans_are_found_exactly(tagger):
     assert hits > 0.93 * sum(map(len, wanted)) and hits > 0.93 * sum(map(len, found))
 
 
+def test_the_gradient_is_the_slope_of_the_loss():
+    random = np.random.default_rng(1)
+    weights = char_tagger._initial_weights(tags=3, hidden=4, random=random)
+    symbols, tags = random.integers(32, 128, (6, 1)), random.integers(0, 3, (6, 1))
+    steps, paths = np.arange(6), np.array([tags[:, 0], *product(range(3), repeat=6)])
+
+    def loss(weights):
+        scores = char_tagger._scores(weights, symbols)[:, :, 0].astype(float)
+        passes = weights["transitions"][paths[:, :-1], paths[:, 1:]]
+        wanted, *every = scores[steps, paths].sum(axis=1) + passes.sum(axis=1)
+        own = np.log(crf.softmax(scores)[steps, paths[0]]).sum()
+        return np.logaddexp.reduce(every) - wanted - own
+
+    for name, slope in char_tagger._gradient(weights, symbols, tags).items():
+        nudge = random.normal(0, 1e-4, slope.shape).astype(np.float32)
+        above, below = (loss({**weights, name: weights[name] + way}) for way in (nudge, -nudge))
+        assert (above - below) / 2 == pytest.approx((slope * nudge).sum(), rel=0.02), name
+
+
 def test_a_span_is_found_wherever_the_windows_part(tagger):
     value, leads = "(212) 555-0143", range(360, 400)
     texts = [f"{prose(200)[:lead]} {value} {prose(200)}" for lead in leads]

@@ -2,6 +2,9 @@
 
 Tag 0 is outside any span. For kind number k, tag 2k + 1 begins a span and 2k + 2 continues it.
 Arrays hold windows of text along their last axis, so each step of the network serves them all.
+
+The gates are hard sigmoids and values are squashed by softsign. Plain arithmetic is fast on every
+processor, whereas tanh would take most of the time on those without wide vector units.
 """
 
 from collections.abc import Iterable, Sequence
@@ -16,7 +19,7 @@ from viewmart.llm import crf
 from viewmart.llm.batches import offsets_of
 
 HIDDEN = 16
-TRAINING_STEPS = 700
+TRAINING_STEPS = 1_100
 
 # A window scores its middle characters and reads the margins, its neighbours' ends, for context.
 _MIDDLE, _MARGIN = 384, 32
@@ -24,6 +27,8 @@ _WINDOWS_AT_ONCE = 384
 _TRAINING_WIDTH, _TRAINING_WINDOWS = 64, 48
 _EMBEDDING = 8
 _MAX_TRANSITION = 1.5
+# A gate that shut fully would let cells fade into subnormal numbers, which are slow to multiply.
+_SHUT, _OPEN = np.float32(2**-16), np.float32(1)
 
 # The network reads ASCII with all digits alike and all white space alike; 127 is any other letter.
 _BLANK, _FOREIGN = ord(" "), 127
@@ -105,6 +110,20 @@ def _windows(text: str) -> np.ndarray:
     return sliding_window_view(padded, _MIDDLE + 2 * _MARGIN)[::_MIDDLE]
 
 
+def _softsign(values: np.ndarray) -> np.ndarray:
+    divisor = np.abs(values)
+    divisor += 1
+    return np.divide(values, divisor, out=divisor)
+
+
+def _softsign_slope(squashed: np.ndarray) -> np.ndarray:
+    return (1 - np.abs(squashed)) ** 2
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return np.float32(0.5) * ((_SHUT < gate) & (gate < _OPEN))
+
+
 def _scores(weights: crf.Weights, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
     """From symbols (step, window) to scores (step, tag, window). Both directions run together.
 
@@ -115,16 +134,18 @@ def _scores(weights: crf.Weights, symbols: np.ndarray, trace: list | None = None
     inputs[:, -1] = 1
     cell = np.zeros((2, hidden, count), np.float32)
     scores = np.tile(weights["bias"][:, None], (width, 1, count))
+    # A hard sigmoid is (x + 1) / 2, clipped. All but the clipping is done to the weights, once.
+    to_gates = weights["gates"].copy()
+    to_gates[:, : 3 * hidden, -1] += 1
+    to_gates[:, : 3 * hidden] *= 0.5
     for step in range(width):
         for direction, at in enumerate((step, ~step)):
             weights["embedding"].take(symbols[at], 1, inputs[direction, hidden:-1], mode="clip")
-        gates = weights["gates"] @ inputs
-        np.tanh(gates, out=gates)
-        gates[:, : 3 * hidden] += 1
-        gates[:, : 3 * hidden] *= 0.5
-        enter, keep, show, news = gates.reshape(2, 4, hidden, count).swapaxes(0, 1)
+        gates = (to_gates @ inputs).reshape(2, 4, hidden, count).swapaxes(0, 1)
+        enter, keep, show = gates[:3].clip(_SHUT, _OPEN, out=gates[:3])
+        news = _softsign(gates[3])
         before, cell = cell, keep * cell + enter * news
-        squashed = np.tanh(cell)
+        squashed = _softsign(cell)
         if trace is not None:
             trace.append((inputs.copy(), enter, keep, show, news, before, squashed))
         votes = weights["output"] @ np.multiply(show, squashed, out=inputs[:, :hidden])
@@ -147,12 +168,12 @@ def _gradient(weights: crf.Weights, symbols: np.ndarray, tags: np.ndarray) -> cr
 
     inputs, enter, keep, show, news, before, squashed = map(np.stack, zip(*trace))
     slopes = [
-        2 * enter * (1 - enter) * news,
-        2 * keep * (1 - keep) * before,
-        2 * show * (1 - show) * squashed,
-        (1 - news**2) * enter,
+        _gate_slope(enter) * news,
+        _gate_slope(keep) * before,
+        _gate_slope(show) * squashed,
+        _softsign_slope(news) * enter,
     ]
-    by_gates, through_cell = np.concatenate(slopes, axis=2), show * (1 - squashed**2)
+    by_gates, through_cell = np.concatenate(slopes, axis=2), show * _softsign_slope(squashed)
     by_state = weights["output"].swapaxes(1, 2) @ by_votes
     by_inputs, by_cell = np.zeros((width + 1, *inputs.shape[1:]), np.float32), 0
     for step in reversed(range(width)):
