@@ -33,7 +33,7 @@ def product_families(facts: DataFrame) -> DataFrame:
     A family is named by its smallest product id in `community_id`, and `products` is its size.
     """
     views = device_views(facts)
-    labels = propagate_labels(materialize(_nodes(views)), _affinities(views))
+    labels = propagate_labels(_nodes(views), _affinities(views))
     families = with_group_aggregates(
         labels, ["label"], F.min("node").alias("community_id"), F.count("*").alias("products")
     )
@@ -69,10 +69,13 @@ def _affinities(views: DataFrame) -> DataFrame:
         co_viewed_products(views).toDF("source", "target", "devices"), ["source"]
     )
     strengths = links.groupBy("source").agg(F.sqrt(F.sum("devices")))
+    pairs = links.where(F.col("source") < F.col("target"))
     for end in ("source", "target"):
-        links = salted_join(links, strengths.toDF(end, f"{end}_strength"), [end], hot=hubs)
+        pairs = salted_join(pairs, strengths.toDF(end, f"{end}_strength"), [end], hot=hubs)
     affinity = F.col("devices") / (F.col("source_strength") * F.col("target_strength"))
-    return links.select("source", "target", F.ceil(affinity / _AFFINITY_UNIT).alias("weight"))
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
+    weighted = pairs.select(both_ways, F.ceil(affinity / _AFFINITY_UNIT))
+    return weighted.toDF("source", "target", "weight")
 
 
 @job

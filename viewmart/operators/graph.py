@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins.
+"""Graph algorithms as repeated joins, of single edges or of whole blocks of them.
 
 Edges have the columns `source` and `target`; anything about a node has the column `node`. Loops
 run until their result is settled rather than for a fixed number of steps. Each pass is written to
@@ -6,17 +6,32 @@ the shared folder, which keeps plans short and limits what a lost executor costs
 once the next has taken its place.
 """
 
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.operators.counts import union_all
+from viewmart.operators.graph_blocks import (
+    Step,
+    home_blocks,
+    in_blocks,
+    summed_weights,
+    with_columns,
+)
 from viewmart.operators.skew import SALT, HotKeys, materialize_with_hot_keys, salted_join
 from viewmart.workspace import cached, materialize, materialize_observing, parallelism, release
 
+# Tasks bring this code along, so executors need not have the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # From the states of nodes to one row per edge: the edge's columns and its source's state, addressed
 # to its target in the column `node`.
 Send = Callable[[DataFrame], DataFrame]
@@ -25,6 +40,8 @@ _STEPS_PER_PASS = 4
 _LEVELS_PER_TABLE = 8
 _FEWEST_EDGES_PER_TASK = 10_000
 _MOVING_PERCENT = 70
+# Set in a vote for a node's own label, which thereby wins a tie against any other.
+_OWN_LABEL = 1 << 62
 
 
 @contextmanager
@@ -191,26 +208,60 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     each step, so that neighbours cannot swap labels for ever. The loop ends when no node would
     move any more (Raghavan, Albert and Kumara, 2007).
     """
-    label, winner = F.col("label"), F.col("winner")
-    tally = F.zeroifnull(F.sum("weight")).alias("weight"), F.bool_or("own").alias("own")
-    best = F.max(F.struct("weight", "own", F.xxhash64(label), label))["label"].alias("winner")
-    choice = best, _own("label")
-
-    labels, draws = nodes.select("node", F.col("node").alias("label")), count()
-    with sending_along(_with_own_edges(edges, nodes)) as send:
-        while True:
-            last_pass = labels
-            for _ in range(_STEPS_PER_PASS):
-                moves = F.pmod(_random("node", next(draws)), 100) < _MOVING_PERCENT
-                votes = send(labels).groupBy("node", "label").agg(*tally)
-                choices = votes.groupBy("node").agg(*choice)
-                labels = choices.withColumns(
-                    {"restless": winner != label, "label": F.when(moves, winner).otherwise(label)}
-                )
-            labels, seen = materialize_observing(labels, restless=F.count_if("restless"))
+    nodes = materialize(nodes.select("node").dropna().distinct())
+    with in_blocks(nodes, edges) as graph:
+        step = _label_step(graph.blocks)
+        labels = graph.nodes.withColumns({"label": F.col("number"), "restless": F.lit(True)})
+        for first_draw in count(0, _STEPS_PER_PASS):
+            draws = (F.pmod(_random("node", first_draw + at), 100) for at in range(_STEPS_PER_PASS))
+            moves = sum((d < _MOVING_PERCENT).cast("int") * 2**at for at, d in enumerate(draws))
+            last_pass, labels = labels, labels.withColumn("moves", moves)
+            labels, seen = materialize_observing(
+                graph.run(labels, step, _STEPS_PER_PASS), restless=F.count_if("restless")
+            )
             release(last_pass)
             if not seen["restless"]:
-                return labels.select("node", "label")
+                break
+    release(nodes)
+    names = labels.select("number", "node").toDF("label", "name")
+    named = salted_join(labels.select("node", "label"), names, ["label"])
+    return named.select("node", F.col("name").alias("label"))
+
+
+def _label_step(blocks: int) -> Step:
+    """Nodes vote for their labels. Bit by bit, `moves` says whether a node follows the outcome."""
+
+    def gather(edges: pa.Table) -> pa.Table:
+        label = edges["sent"].to_numpy()
+        vote = np.where(label == edges["own"].to_numpy(), label | _OWN_LABEL, label)
+        votes = summed_weights(with_columns(edges.select(["number", "hub", "weight"]), vote=vote))
+        # A block has only some of a hub's votes. Those for the same label meet in a further block.
+        partial = votes.filter(votes["hub"])
+        meeting = (partial["number"].to_numpy() + partial["vote"].to_numpy()) % blocks
+        decided = _heaviest(votes.filter(pc.invert(votes["hub"])))
+        return pa.concat_tables([decided, with_columns(partial, block=meeting)])
+
+    def update(states: pa.Table, votes: pa.Table) -> pa.Table:
+        winner = _heaviest(votes).sort_by("number")["vote"].to_numpy() & ~_OWN_LABEL
+        label, moves = states["label"].to_numpy(), states["moves"].to_numpy()
+        moved = np.where(moves & 1, winner, label)
+        return with_columns(states, restless=winner != label, label=moved, moves=moves >> 1)
+
+    def relay(votes: pa.Table) -> pa.Table:
+        return _heaviest(summed_weights(votes))
+
+    return Step(lambda states: states["label"], gather, update, relay)
+
+
+def _heaviest(votes: pa.Table) -> pa.Table:
+    """Each node's heaviest vote, of equals the greatest, addressed to the node's block."""
+    for column in ("weight", "vote"):
+        node = votes["number"].combine_chunks().dictionary_encode().indices.to_numpy()
+        values = votes[column].to_numpy()
+        greatest = np.full_like(values, values.min(initial=0))
+        np.maximum.at(greatest, node, values)
+        votes = votes.filter(values == greatest[node])
+    return with_columns(votes, block=home_blocks(votes))
 
 
 def _random(column: str, draw: int) -> Column:
