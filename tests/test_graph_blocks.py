@@ -79,3 +79,16 @@ def test_labels_ignore_repeated_nodes_and_unknown_ends_among_empty_blocks(spark,
     edges = frame(spark, EDGES, [(1, 2, 1), (2, 1, 1), (2, 3, None), (3, 2, None), *strays])
     labels = sorted(tuples(graph.propagate_labels(nodes, edges)))
     assert labels in ([(1, label), (2, label), (3, 3)] for label in (1, 2))
+
+
+def test_pagerank_does_not_spread_edges_over_many_small_tasks(spark, cliques):
+    with few_tasks_despite_many_partitions(spark):
+        scores = dict(tuples(graph.pagerank(*cliques)))
+    nodes = cliques[0].count()
+    assert scores == pytest.approx(dict.fromkeys(range(nodes), 1 / nodes))
+
+
+def test_sending_does_not_spread_edges_over_many_small_tasks(spark, cliques):
+    nodes, edges = cliques
+    with few_tasks_despite_many_partitions(spark), graph.sending_along(edges) as send:
+        assert send(nodes).count() == edges.count()

@@ -23,11 +23,13 @@ from viewmart.operators.graph_blocks import (
     Step,
     home_blocks,
     in_blocks,
+    places,
     summed_weights,
+    tasks_for_edges,
     with_columns,
 )
 from viewmart.operators.skew import SALT, HotKeys, materialize_with_hot_keys, salted_join
-from viewmart.workspace import cached, materialize, materialize_observing, parallelism, release
+from viewmart.workspace import cached, materialize, materialize_observing, release
 
 # Tasks bring this code along, so executors need not have the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +40,6 @@ Send = Callable[[DataFrame], DataFrame]
 
 _STEPS_PER_PASS = 4
 _LEVELS_PER_TABLE = 8
-_FEWEST_EDGES_PER_TASK = 10_000
 _MOVING_PERCENT = 70
 # Set in a vote for a node's own label, which thereby wins a tie against any other.
 _OWN_LABEL = 1 << 62
@@ -56,7 +57,7 @@ def sending_along(edges: DataFrame) -> Iterator[Send]:
     if hubs.parts:
         edges, all_salts = hubs.split(edges, keys), {SALT: hubs.each_salt(keys)}
         keys = ["source", SALT]
-    tasks = min(parallelism(edges.sparkSession), 2 + seen["rows"] // _FEWEST_EDGES_PER_TASK)
+    tasks = tasks_for_edges(edges.sparkSession, seen["rows"])
     addressed = edges.withColumnRenamed("target", "node")
     laid_out = addressed.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
@@ -175,8 +176,6 @@ def pagerank(
     loop stops on that bound.
     """
     score, outgoing = F.col("score"), F.col("outgoing")
-    received = damping * F.zeroifnull(F.sum(score * F.col("weight") / outgoing))
-    step = _own("outgoing"), (1 + received).alias("score"), (_own("score") - received).alias("rest")
     totals = {
         "nodes": F.count("*"),
         "total": F.sum(score),
@@ -184,23 +183,45 @@ def pagerank(
     }
 
     weights = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outgoing"))
-    start = nodes.join(weights, "node", "left").withColumn("score", F.lit(1.0))
+    reached = nodes.select("node").union(edges.select("target")).distinct()
+    start = reached.join(weights, "node", "left").withColumns(
+        {"outgoing": outgoing.cast("double"), "score": F.lit(1.0), "rest": F.lit(1.0)}
+    )
     scores, seen = materialize_observing(start, **totals)
     if not seen["nodes"]:
         return scores.select("node", "score")
-    with sending_along(_with_own_edges(edges, scores)) as send:
+    with in_blocks(scores, edges) as graph:
+        last_pass, scores = scores, graph.nodes
         while True:
-            last_pass, scores = scores, scores.withColumn("score", score / seen["base"])
-            for _ in range(_STEPS_PER_PASS):
-                scores = send(scores).groupBy("node").agg(*step)
+            scaled = scores.withColumn("score", score / seen["base"])
+            scores = graph.run(scaled, _score_step(damping), _STEPS_PER_PASS)
             scores, seen = materialize_observing(
                 scores, least=F.min("rest"), greatest=F.max("rest"), **totals
             )
             release(last_pass)
+            last_pass = scores
             if seen["greatest"] <= seen["least"] * (1 + tolerance):
                 return scores.select("node", (score / seen["total"]).alias("score"))
 
 
+def _score_step(damping: float) -> Step:
+    """Nodes pass their scores on in proportion to the weights of their edges."""
+
+    def send(states: pa.Table) -> pa.ChunkedArray:
+        return pc.divide_checked(states["score"], states["outgoing"]).fill_null(0.0)
+
+    def gather(edges: pa.Table) -> pa.Table:
+        brought = edges["sent"].to_numpy() * edges["weight"].to_numpy()
+        sums = summed_weights(pa.table({"number": edges["number"], "weight": brought}))
+        return with_columns(sums, block=home_blocks(sums))
+
+    def update(states: pa.Table, sums: pa.Table) -> pa.Table:
+        received = damping * np.bincount(places(sums), sums["weight"].to_numpy(), states.num_rows)
+        return with_columns(states, score=1 + received, rest=states["score"].to_numpy() - received)
+
+    return Step(send, gather, update)
+
+
 def propagate_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): groups in which each node has the label that its edges weigh most for.
 
@@ -267,14 +288,3 @@ def _heaviest(votes: pa.Table) -> pa.Table:
 def _random(column: str, draw: int) -> Column:
     """A number that is fixed for a value within a draw, so that a repeated task gets it again."""
     return F.xxhash64(F.lit(f"draw {draw}"), column)
-
-
-def _with_own_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add a weightless edge, marked `own`, by which each node hands its state to itself."""
-    own = nodes.select("node", "node", F.lit(True)).toDF("source", "target", "own")
-    return union_all([edges.withColumn("own", F.lit(False)), own])
-
-
-def _own(column: str) -> Column:
-    """Among all that a node is sent, its own earlier value of a column."""
-    return F.max(F.when(F.col("own"), F.col(column))).alias(column)
