@@ -16,6 +16,7 @@ from viewmart.graphs.products import product_pagerank
 from viewmart.operators import graph, skew
 from viewmart.operators.itemsets import frequent_itemsets
 from viewmart.operators.ordered import BLOCK, sums_before, with_even_blocks
+from viewmart.operators.ranking import dedup_by_key
 from viewmart.operators.skew import SALT, broadcast_if_small, find_hot_keys, salted_join
 from viewmart.operators.timeline import product_moves
 from viewmart.workspace import session_defaults, shared_root
@@ -35,6 +36,17 @@ def skewed(spark):
     return spark.range(9_000).withColumn("key", key)
 
 
+def test_spared_rows_all_stay_while_the_others_are_thinned_before_the_shuffle(spark, capsys):
+    spared = [("a", 0, True), ("a", 1, True), (None, 3, True), (None, None, True)]
+    firsts, repeats = [("a", 1, False), (None, 4, False)], [("a", 2, False), (None, 5, False)]
+    rows = frame(spark, "key string, place int, spared boolean", (spared + repeats + firsts) * 2)
+    kept = dedup_by_key(rows, ["key"], ["place"], F.col("spared"))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "1, Partial" in plan
+    assert_rows(kept, spared * 2 + firsts)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     labels = [(3, "hot"), (3, "too"), (4, "cold"), (None, "no")]

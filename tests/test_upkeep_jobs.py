@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, query, records, tuples
-from tests.support.tables import frame, messages, view
+from tests.support.tables import frame, message, messages, view, write_dataset
 from viewmart.audits.messages import unreadable_messages
 from viewmart.catalog import expand_sql
 from viewmart.functions.agent_families import BUILT_IN_RULES
@@ -116,6 +116,34 @@ def test_a_replay_loads_each_recovered_id_once_and_releases_its_messages(spark,
     assert_rows(warehouse.read("dim_product"), [("p", None)])
 
 
+def test_loading_and_quarantining_share_one_reading_of_the_topic(spark, empty_dir, monkeypatch):
+    # Made up for the test, including the corrupted payload.
+    topic = messages(spark, [view("a"), b"{", {"collection": "search"}])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(chunks):
+        for chunk in chunks:
+            rows_read.add(chunk.num_rows)
+            yield chunk
+
+    watched = topic.mapInArrow(counted, topic.schema)
+    monkeypatch.setattr(quarantine, "read_messages", lambda *_: watched)
+    assert_rows(quarantine.quarantine_replay(spark, empty_dir), [(0, 1, "malformed", 0, (), False)])
+    assert rows_read.value == 3
+
+
+def test_unreadable_messages_all_reach_the_quarantine_and_displace_no_view(spark, tmp_path):
+    # Made up for the test, including the corrupted payload.
+    listed = json.dumps([view(None), view("a"), view("b"), view("")]).encode()
+    payloads = [None, b"", b"\xff", {"_id": "a"}, {"_id": "b"}, view(None), view("a"), listed]
+    topic = [message(*numbered) for numbered in enumerate(payloads)]
+    reasons = ["empty", "empty", "malformed", "no_collection", "no_collection"]
+    expected = [(0, offset, reason, 0, (), False) for offset, reason in enumerate(reasons)]
+    expected.append((0, 7, "not_object", 4, ("b", ""), True))
+    data_dir = write_dataset(tmp_path, topic_messages=topic * 2)
+    assert_rows(quarantine.quarantine_replay(spark, data_dir), expected * 2)
+
+
 def test_two_concurrent_writers_leave_every_key_once_with_its_attributes(spark, awkward_dir):
     batches = "FROM ({{kept_archive_views}}) UNION ALL BY NAME FROM ({{kept_message_views}})"
     offered = """

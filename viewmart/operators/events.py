@@ -15,6 +15,9 @@ from viewmart.schemas import EVENT_FIELDS, PRODUCT_VIEW, VIEW_COLUMNS, Fields, t
 LOG_ORDER = ("partition", "offset")
 ARCHIVE_ORDER = ("archive_id",)
 
+# The column in which `views_in_messages` returns what it was asked to set aside.
+SET_ASIDE = "_set_aside"
+
 
 def flatten_event(rows: DataFrame, event: Column, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
     """The columns `keep`, followed by one column per field of the struct `event`."""
@@ -31,9 +34,11 @@ def decode_events(
     return flatten_event(messages, parse_events("value", names), keep)
 
 
-def filter_collection(events: DataFrame, collection: str = PRODUCT_VIEW) -> DataFrame:
-    """The events of exactly this kind; case and spaces count."""
-    return events.where(F.col("collection") == collection)
+def filter_collection(
+    events: DataFrame, collection: str = PRODUCT_VIEW, spared: Column | None = None
+) -> DataFrame:
+    """The events of exactly this kind, and any that are `spared`; case and spaces count."""
+    return events.where(_or_spared(F.col("collection") == collection, spared))
 
 
 def decode_collection(
@@ -41,11 +46,19 @@ def decode_collection(
     names: Fields | Iterable[str],
     collection: str = PRODUCT_VIEW,
     keep: Sequence[ColumnOrName] = LOG_ORDER,
+    spared: Column | None = None,
 ) -> DataFrame:
-    """The decoded events of one kind. Most messages of other kinds are dropped unparsed."""
-    candidates = messages.where(may_hold(collection))
+    """The decoded events of one kind. Most messages of other kinds are dropped unparsed.
+
+    Messages that meet `spared`, a condition on the columns `keep`, stay whatever they hold.
+    """
+    candidates = messages.where(_or_spared(may_hold(collection), spared))
     events = decode_events(candidates, {**typed_fields(names), "collection": "string"}, keep)
-    return filter_collection(events, collection)
+    return filter_collection(events, collection, spared)
+
+
+def _or_spared(condition: Column, spared: Column | None) -> Column:
+    return condition if spared is None else spared | condition
 
 
 def drop_null_keys(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -75,11 +88,27 @@ def kept_views(events: DataFrame, arrival: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def views_in_messages(
-    messages: DataFrame, names: Fields | Iterable[str] = VIEW_COLUMNS
+    messages: DataFrame,
+    names: Fields | Iterable[str] = VIEW_COLUMNS,
+    set_aside: Column | None = None,
 ) -> DataFrame:
-    """The kept views of a batch of messages, with their place in the log and the named fields."""
-    views = decode_collection(messages, {"_id": "string", **typed_fields(names)})
-    return dedup_by_key(views, ["_id"], LOG_ORDER)
+    """The kept views of a batch of messages, with their place in the log and the named fields.
+
+    `set_aside` saves a second reading of the batch: each message for which it is not null also
+    gives a row with that value in `SET_ASIDE` and null in all fields. Views have null there.
+    """
+    fields = {"_id": "string", **typed_fields(names)}
+    if set_aside is None:
+        return dedup_by_key(decode_collection(messages, fields), ["_id"], LOG_ORDER)
+
+    # Every message is decoded as usual. One that is set aside gets a second row, without a payload.
+    uses = F.explode(F.array_distinct(F.array(F.lit(None), set_aside)))
+    aside = F.col(SET_ASIDE).isNotNull()
+    rows = messages.withColumn(SET_ASIDE, uses).withColumn("value", F.when(~aside, F.col("value")))
+    views = decode_collection(rows, fields, keep=[*LOG_ORDER, SET_ASIDE], spared=aside)
+    kept = dedup_by_key(views, ["_id"], LOG_ORDER, spared=aside)
+    # All views have the same collection, so it need not pass through the sort and the shuffle.
+    return kept.withColumn("collection", F.when(~aside, PRODUCT_VIEW))
 
 
 def views_in_archive(archive: DataFrame, arrival: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:

@@ -6,7 +6,7 @@ sends at most that many rows from each, however common it is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions import ColumnOrName
@@ -25,7 +25,20 @@ def top_per_key(
 
 
 def dedup_by_key(
-    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order: Sequence[ColumnOrName],
+    spared: Column | None = None,
 ) -> DataFrame:
-    """One whole row per key: the first in `order`. All null keys count as one."""
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    """One whole row per key: the first in `order`. All null keys count as one.
+
+    Rows for which `spared` is true all stay, even copies, and displace no other row. With it,
+    `order` must be plain columns, without a direction.
+    """
+    if spared is None:
+        return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    # A spared row meets only those that tie with it, so the limit on the rank lets them all pass.
+    window = Window.partitionBy(*keys, F.when(spared, F.struct(*order))).orderBy(*order)
+    places = {"_rank": F.rank().over(window), "_place": F.row_number().over(window)}
+    leading = rows.withColumns(places).where(F.col("_rank") == 1)
+    return leading.where(spared | (F.col("_place") == 1)).drop(*places)

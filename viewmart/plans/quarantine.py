@@ -5,11 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.audits.messages import unreadable_messages
+from viewmart.audits.messages import is_unreadable, unreadable_messages
 from viewmart.catalog import job
 from viewmart.functions.agents import AgentRules
 from viewmart.functions.payloads import listed_objects
-from viewmart.operators.events import LOG_ORDER, decode_collection, views_in_messages
+from viewmart.operators.events import (
+    LOG_ORDER,
+    SET_ASIDE,
+    decode_collection,
+    drop_null_keys,
+    filter_collection,
+    views_in_messages,
+)
 from viewmart.operators.ranking import dedup_by_key
 from viewmart.operators.star import build_star
 from viewmart.plans.copies import empty_warehouse
@@ -66,8 +73,11 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic, quarantine what is unreadable, then recover the events that came in lists."""
     warehouse, rules = empty_warehouse(spark), read_agent_rules(spark, data_dir)
     messages = read_messages(spark, data_dir)
-    with cached(views_in_messages(messages)) as views:
-        warehouse.load(build_star(views, rules, LOG_ORDER))
     quarantine = quarantine_table(spark, output_folder(spark, "quarantine"))
-    quarantine.append(unreadable_messages(messages))
+    unreadable = F.when(is_unreadable(), F.struct("topic", *LOG_ORDER, "value"))
+    with cached(views_in_messages(messages, set_aside=unreadable)) as batch:
+        # This write fills the cache before the five writes of the load start side by side.
+        faulty = drop_null_keys(batch, [SET_ASIDE]).select(f"{SET_ASIDE}.*")
+        quarantine.append(unreadable_messages(faulty))
+        warehouse.load(build_star(filter_collection(batch), rules, LOG_ORDER))
     return replay(quarantine, warehouse, rules)
