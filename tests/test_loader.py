@@ -10,10 +10,11 @@ from tests.support.tables import messages, view
 from viewmart.functions.agent_families import BUILT_IN_RULES
 from viewmart.functions.agents import AgentRules
 from viewmart.operators.events import LOG_ORDER, views_in_messages
+from viewmart.operators.skew import SALT, HotKeys, find_hot_keys, hot_overall
 from viewmart.operators.star import build_star
 from viewmart.schemas import DIMENSION_KEYS, EVENT_FIELDS, FACT_TABLE, EventSchema
 from viewmart.sinks.warehouse import FolderWarehouse
-from viewmart.streaming.loader import start_loader
+from viewmart.streaming.loader import start_loader, stream_to_star
 from viewmart.streaming.runner import Schedule, await_query
 
 NO_RULES = AgentRules(browser=(), os=())
@@ -131,6 +132,53 @@ def test_a_callers_schema_widens_the_facts_from_then_on(spark, tmp_path, log, sc
     assert_rows(wider.read(FACT_TABLE).select("_id", "utm_source"), [("a", None), ("b", "mail")])
 
 
+@pytest.fixture
+def report(spark, log, empty_dir, monkeypatch):
+    """Runs `stream_to_star` on the log."""
+    monkeypatch.setattr("viewmart.streaming.loader.stream_messages", lambda *_: log.stream())
+    return lambda: stream_to_star(spark, empty_dir)
+
+
+def test_the_report_salts_hot_keys_without_searching_the_facts(log, report, monkeypatch, capsys):
+    from_cache = []
+
+    def watched(rows, *key_sets):
+        rows.explain()
+        from_cache.append("InMemoryTableScan" in capsys.readouterr().out)
+        return find_hot_keys(rows, *key_sets)
+
+    monkeypatch.setattr("viewmart.operators.star.find_hot_keys", watched)
+    ids = [str(number) for number in range(200)]
+    for batch in (ids[:120], ids[80:]):
+        log.add(*(view(_id, product_id="1", current_url="page") for _id in batch))
+    result = report()
+    assert from_cache == [True, True]
+    result.explain()
+    assert SALT in capsys.readouterr().out
+    assert_rows(result.select("_id", "url"), [(_id, "page") for _id in ids])
+
+
+def test_the_report_keeps_null_and_empty_keys_and_the_first_fact_of_each_id(log, report):
+    log.add(view(None, product_id="", current_url="page"), view("", referrer_url=""), view("a"))
+    log.add(None, b"")
+    log.add(view("a", time_stamp=0), view(None), view("b", time_stamp=0, user_agent=""))
+    assert_rows(
+        report().select("_id", "offset", "url", "domain_name", "day_of_week", "browser"),
+        [
+            (None, 0, "page", None, None, None),
+            ("", 1, None, "", None, None),
+            ("a", 2, None, None, None, None),
+            ("b", 7, None, None, "Thu", "Other"),
+        ],
+    )
+
+
+def test_keys_that_are_hot_in_few_of_many_batches_are_not_salted():
+    batches = [HotKeys({-1: 8, hour: 4}, []) for hour in range(9)] + [HotKeys({}, [])]
+    assert hot_overall(batches).parts == {-1: 8}
+    assert hot_overall(batches[:1]) == batches[0]
+
+
 def test_a_schema_that_cannot_give_facts_is_refused():
     with pytest.raises(ValueError, match="ip should be string but is missing"):
         EventSchema({name: kind for name, kind in EVENT_FIELDS.items() if name != "ip"})
