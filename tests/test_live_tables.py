@@ -15,6 +15,9 @@ from viewmart.sinks.versions import BatchId
 from viewmart.sources.datasets import read_table, table_path
 from viewmart.streaming import dedup, devices, products, taps
 from viewmart.streaming.runner import await_query, start_appending
+from viewmart.workspace import session_defaults
+
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def forget_last_commit(schedule) -> None:
@@ -67,6 +70,31 @@ def test_live_table(
     assert_rows(open_table(spark, path).read(), query(awkward_dir, specification(job)))
 
 
+def test_trending_looks_each_key_up_once(spark, tmp_path, log, schedule):
+    log.add(*(view(name, device_id=name, product_id=name, time_stamp=0) for name in "abc"))
+    table = products.trending_table(spark, str(tmp_path / "table"))
+    await_query(running := products.start_trending(log.stream(), table, schedule))
+    states = running.lastProgress.stateOperators
+    assert [state.customMetrics["rocksdbGetCount"] for state in states] == [12, 12]
+    assert spark.conf.get(COUNT_STATE_ROWS, None) is None
+
+
+def test_trending_resumes_from_counted_state_with_odd_views(spark, tmp_path, log, schedule):
+    def seen(device, product, time_stamp=0):
+        return view(None, device_id=device, product_id=product, time_stamp=time_stamp)
+
+    table = products.trending_table(spark, str(tmp_path / "table"))
+    log.add(*(seen("d", product) for product in ("", "a", "b", "c", None)), seen(None, "b"), None)
+    with session_defaults(spark, {COUNT_STATE_ROWS: "true"}):
+        await_query(running := products.start_trending(log.stream(), table, schedule))
+    assert [state.numRowsTotal for state in running.lastProgress.stateOperators] == [16, 16]
+
+    log.add(seen("d", "b"), seen("", "c"), seen("", "c"), seen("e", "b", None))
+    await_query(products.start_trending(log.stream(), table, schedule))
+    leaders, starts = [(1, "c", 2), (2, "", 1), (3, "a", 1)], [-2700, -1800, -900, 0]
+    assert_rows(table.read(), [(start, *leader) for start in starts for leader in leaders])
+
+
 def test_unknown_products(spark, tmp_path, awkward_dir, schedule, run_with_mishaps):
     table = products.unknown_products_table(spark, str(tmp_path / "table"))
     known = read_table(spark, awkward_dir, "stored_products")

@@ -18,13 +18,16 @@ from viewmart.sinks.versions import BatchId
 from viewmart.sources.datasets import read_table, stream_messages
 from viewmart.streaming.dedup import drop_repeats
 from viewmart.streaming.runner import Schedule, await_query, single_run, start_batches
-from viewmart.workspace import output_folder
+from viewmart.workspace import output_folder, session_defaults
 
 TREND_SLIDE_SECONDS = 900
 TREND_PLACES = 3
 
 _HOURLY = ["hour_start", "product_id"]
 
+# Just to report how many rows the state has, Spark looks up every key again before it writes it.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def hourly_views_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per hour of event time and product: messages delivered, and distinct views among them."""
@@ -93,7 +96,11 @@ def trending_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_trending(messages: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Keep a `trending_table` current."""
+    """Keep a `trending_table` current.
+
+    A view writes up to eight rows of state, so these are not counted unless the session asks for
+    it: the query's progress gives 0 as `numRowsTotal`.
+    """
     ids = ["device_id", "product_id"]
     views = timed(decode_collection(messages, ["time_stamp", *ids]), *ids)
     last_start = floor_to("time_stamp", TREND_SLIDE_SECONDS)
@@ -106,7 +113,8 @@ def start_trending(messages: DataFrame, table: KeyedTable, schedule: Schedule) -
         .groupBy("window_start", "product_id")
         .agg(F.count("*").alias("devices"))
     )
-    return start_batches(counts, lambda changed, _: table.merge(changed), schedule)
+    with session_defaults(messages.sparkSession, _UNCOUNTED_STATE):
+        return start_batches(counts, lambda changed, _: table.merge(changed), schedule)
 
 
 def unknown_products_table(spark: SparkSession, path: str) -> KeyedTable:
